@@ -1,27 +1,24 @@
 """Reading and writing JSON objects, with every digit of their numbers kept."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
+from pyspark.sql.types import DataType, DecimalType, MapType, StructType, VariantType
 
 from tillflow.functions.numbers import from_text
-from tillflow.schemas import IMAGE, TEXT, TEXT_FIELDS
+from tillflow.schemas import IMAGE, INT, TEXT, TEXT_FIELDS, record
 
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
-
-# Spark's parser ignores whatever follows a complete value. Parsing the text inside this frame
-# turns such a tail, for example a second line glued to the first, into a syntax error.
-_FRAME_OPEN, _FRAME_CLOSE, _FRAME_PATH = '[{"v":', "}]", "$[0].v"
-
-
-def parse_object(text: Column) -> Column:
-    """A document for `json_field` to read; null unless the text is exactly one JSON object."""
-    framed = F.concat(F.lit(_FRAME_OPEN), text, F.lit(_FRAME_CLOSE))
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(framed))
+_STRICT_READING = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "mismatch",
+}
 
 
 def computed_once(value: Column) -> Column:
@@ -29,34 +26,41 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def json_field(document: Column, *path: str, kind: DataType = TEXT) -> Column:
-    """The field at `path` as `kind`; null if it is missing, null or unreadable.
+def parse_object(text: Column, shape: StructType | MapType) -> Column:
+    """JSON text in the given shape; null unless the text is exactly one JSON object.
 
-    Names are case-sensitive. Integers and amounts may be quoted or not.
+    Names are case-sensitive. A field that does not fit its type is null and spoils no other.
     """
-    where = _FRAME_PATH + "".join(f'["{name}"]' for name in path)
-    if isinstance(kind, (IntegralType, DecimalType)):
-        return from_text(F.try_variant_get(document, where, "string"), kind)
-    return F.try_variant_get(document, where, kind.simpleString())
 
+    # The typed parser is fast, but one misfit can cost it the fields around it. Those few texts go
+    # to the slower variant parser, which judges each field on its own.
+    def checked(quick: Column) -> Column:
+        is_sound = quick["mismatch"].isNull() & quick["end"].isNotNull()
+        return F.when(is_sound, quick["body"]).otherwise(_parse_leniently(text, shape))
 
-def json_fields(document: Column, schema: StructType, *path: str) -> list[Column]:
-    """One column per field of `schema`, read from the object at `path`."""
-    return [
-        json_field(document, *path, field.name, kind=field.dataType).alias(field.name)
-        for field in schema
-    ]
+    frame = record(body=shape, end=INT, mismatch=TEXT)
+    parsed = _with(F.from_json(_framed(text), frame, _STRICT_READING), checked)
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), parsed)
 
 
-def is_object(document: Column, *path: str) -> Column:
-    """Whether the field at `path` is a JSON object."""
-    return json_field(document, *path, kind=StructType()).isNotNull()
+def untyped(schema: StructType) -> StructType:
+    """The shape in which to parse a flat record, so that its numbers may be quoted or not."""
+    return record(**{f.name: VariantType() if isinstance(f.dataType, DecimalType) else TEXT for f in schema})
+
+
+def typed_field(parsed: Column, name: str, kind: DataType = TEXT) -> Column:
+    """One field of an image or an untyped record as `kind`; null if it is missing or unreadable."""
+    return from_text(parsed[name].cast("string"), kind)
+
+
+def typed_fields(parsed: Column, schema: StructType) -> list[Column]:
+    """One column per field of `schema`, read from an image or an untyped record."""
+    return [typed_field(parsed, field.name, field.dataType).alias(field.name) for field in schema]
 
 
 def parse_image(text: Column) -> Column:
     """The non-null fields of a JSON object as a map; empty if the text is no object."""
-    fields = json_field(parse_object(text), kind=IMAGE)
-    present = F.map_filter(fields, lambda _, value: ~F.is_variant_null(value))
+    present = F.map_filter(parse_object(text, IMAGE), lambda _, value: value.isNotNull() & ~F.is_variant_null(value))
     return F.coalesce(present, F.create_map().cast(IMAGE))
 
 
@@ -65,38 +69,44 @@ def as_text_fields(image: Column) -> Column:
     return image.cast(TEXT_FIELDS)
 
 
-def image_field(image: Column, name: str, kind: DataType = TEXT) -> Column:
-    """One field of an image as `kind`; null if it is missing or unreadable."""
-    return from_text(image[name].cast("string"), kind)
-
-
-def image_fields(image: Column, schema: StructType) -> list[Column]:
-    """One column per field of `schema`, read from an image."""
-    return [image_field(image, field.name, field.dataType).alias(field.name) for field in schema]
-
-
 def describe_image(image: Column) -> Column:
     """An image as one comparable line: `name=value`, sorted by name and joined by `|`."""
     entries = F.sort_array(F.map_entries(as_text_fields(image)))
-    return F.array_join(F.transform(entries, lambda e: F.concat_ws("=", e.key, e.value)), "|")
+    return F.array_join(F.transform(entries, lambda entry: F.concat_ws("=", entry.key, entry.value)), "|")
 
 
-def replace_nested_text(text: Column, parent: str, name: str, value: str) -> Column:
-    """The JSON object `text` with its field `parent.name` replaced and every other field kept."""
+def replace_nested_text(text: Column, parent: str, name: str, old: str, new: str) -> Column:
+    """The JSON object `text`, whose field `parent.name` reads as `old`, with that field set to `new`."""
 
     def patched(child: Column) -> Column:
-        new = F.lit(value).cast("variant")
-        fields = child.try_cast(IMAGE)
-        return F.to_variant_object(
-            F.transform_values(fields, lambda key, old: F.when(key == name, new).otherwise(old))
-        )
-
-    root = json_field(parse_object(text), kind=IMAGE)
-    return F.to_json(
-        F.transform_values(root, lambda key, old: F.when(key == parent, patched(old)).otherwise(old))
+        value = F.lit(new).cast("variant")
+        fields = F.transform_values(child.try_cast(IMAGE), lambda key, kept: F.when(key == name, value).otherwise(kept))
+        return F.to_variant_object(fields)
+
+    rebuilt = F.transform_values(
+        _parse_leniently(text, IMAGE), lambda key, kept: F.when(key == parent, patched(kept)).otherwise(kept)
     )
+    # If the name is written once and no escape could hide another, the text can be edited in place.
+    before, after = (F.lit(f'"{name}":"{value}"') for value in (old, new))
+    is_plain = text.contains(before) & (F.regexp_count(text, F.lit(rf"\Q{name}\E|\\u")) == 1)
+    return F.when(is_plain, F.replace(text, before, after)).otherwise(F.to_json(rebuilt))
 
 
 def encode_json(*columns: Column | str) -> Column:
     """Columns as one JSON object, with nulls omitted and instants to the microsecond."""
     return F.to_json(F.struct(*columns), JSON_WRITE_OPTIONS)
+
+
+def _framed(text: Column) -> Column:
+    """Spark's parsers ignore what follows a complete value; in this frame such a tail is an error."""
+    return F.concat(F.lit('{"body":'), text, F.lit(',"end":0}'))
+
+
+def _parse_leniently(text: Column, shape: StructType | MapType) -> Column:
+    frame = F.try_parse_json(_framed(text)).try_cast(record(body=shape, end=INT))
+    return _with(frame, lambda parsed: F.when(parsed["end"].isNotNull(), parsed["body"]))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]

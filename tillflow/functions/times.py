@@ -1,33 +1,43 @@
 """Conversions between epoch milliseconds, instants and local time text.
 
-Every conversion names its zone, so no result depends on the session's time zone.
+Every conversion names its zone, so no result depends on the session's time zone. A zone
+given as a fixed offset, such as `+08:00`, is applied by plain arithmetic, which is several times
+faster than looking up a named zone for each row.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillflow.settings import DAY_MS, HOUR_MS, MINUTE_MS
+
 # The first and last millisecond of the years 1 to 9999, which time text can express.
 FIRST_MS = -62_135_596_800_000
 LAST_MS = 253_402_300_799_999
 
 _DATE_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME_TEXT = _DATE_TEXT + r" [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _DAYS_PER_YEAR = 365
 
 
 def to_instant(text: Column, zone: str) -> Column:
     """Local time text as a timestamp; null unless it is exactly a real `yyyy-MM-dd HH:mm:ss`."""
-    return F.when(text.rlike(_TIME_TEXT), F.concat(text, F.lit(f" {zone}")).try_cast("timestamp"))
+    return F.timestamp_millis(to_epoch_ms(text, zone))
 
 
 def to_epoch_ms(text: Column, zone: str) -> Column:
     """Local time text as epoch milliseconds; null unless it is valid."""
-    return F.unix_millis(to_instant(text, zone))
+    local, offset_ms = _parse_wall_clock(text), _fixed_offset_ms(zone)
+    if offset_ms is None:
+        local, offset_ms = F.convert_timezone(F.lit(zone), F.lit("UTC"), local), 0
+    return (local - F.expr(_EPOCH)).cast("bigint") * 1000 - offset_ms
 
 
 def is_valid_time(text: Column) -> Column:
     """Whether the text is exactly `yyyy-MM-dd HH:mm:ss` and names a real time."""
-    return to_instant(text, "UTC").isNotNull()
+    return _parse_wall_clock(text).isNotNull()
 
 
 def event_time_or(text: Column, fallback: Column, zone: str) -> Column:
@@ -37,7 +47,7 @@ def event_time_or(text: Column, fallback: Column, zone: str) -> Column:
 
 def instant_of(epoch_ms: Column) -> Column:
     """Epoch milliseconds as a timestamp; null beyond the years 1 to 9999."""
-    return F.timestamp_millis(F.when(epoch_ms.between(FIRST_MS, LAST_MS), epoch_ms))
+    return F.timestamp_millis(_in_calendar(epoch_ms))
 
 
 def duration(millis: int) -> Column:
@@ -47,14 +57,17 @@ def duration(millis: int) -> Column:
 
 def wall_clock(epoch_ms: Column, zone: str) -> Column:
     """What a clock in `zone` shows at that instant, as a timestamp without a zone."""
-    in_range = F.when(epoch_ms.between(FIRST_MS, LAST_MS), epoch_ms)
-    utc = F.timestamp_add("MILLISECOND", in_range, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    offset_ms = _fixed_offset_ms(zone)
+    shifted = F.timestamp_add("MILLISECOND", _in_calendar(epoch_ms) + (offset_ms or 0), F.expr(_EPOCH))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), shifted) if offset_ms is None else shifted
 
 
 def local_date(epoch_ms: Column, zone: str) -> Column:
     """The date in `zone` at that instant."""
-    return wall_clock(epoch_ms, zone).cast("date")
+    offset_ms = _fixed_offset_ms(zone)
+    if offset_ms is None:
+        return wall_clock(epoch_ms, zone).cast("date")
+    return F.date_from_unix_date(F.floor((_in_calendar(epoch_ms) + offset_ms) / DAY_MS).cast("int"))
 
 
 def local_day(epoch_ms: Column, zone: str) -> Column:
@@ -98,3 +111,19 @@ def age_years(birthday: Column, as_of: Column) -> Column:
     """Whole spans of 365 days from a birthday, which may carry a time, to the date `as_of`."""
     born = F.when(birthday.rlike(_DATE_TEXT), date_of(birthday).try_cast("date"))
     return (F.datediff(as_of, born) / _DAYS_PER_YEAR).cast("int")
+
+
+def _parse_wall_clock(text: Column) -> Column:
+    return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
+
+
+def _in_calendar(epoch_ms: Column) -> Column:
+    return F.when(epoch_ms.between(FIRST_MS, LAST_MS), epoch_ms)
+
+
+def _fixed_offset_ms(zone: str) -> int | None:
+    offset = re.fullmatch(r"([+-])(\d\d):(\d\d)", zone)
+    if offset is None:
+        return None
+    sign, hours, minutes = offset.groups()
+    return int(f"{sign}1") * (int(hours) * HOUR_MS + int(minutes) * MINUTE_MS)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import json_field
+from tillflow import schemas
+from tillflow.functions.documents import untyped
 from tillflow.functions.numbers import to_integer
 from tillflow.functions.times import age_years, local_date
 from tillflow.operators.records import with_document
@@ -15,13 +16,13 @@ def parse_user_events(lines: DataFrame) -> DataFrame:
     An event without a product has `product_id` 0.
     """
     document = F.col("document")
-    product = to_integer(F.coalesce(json_field(document, "productID"), F.lit("0")))
+    product = to_integer(F.coalesce(document["productID"], F.lit("0")))
     verdict = F.when(document.isNull(), "not_object").when(product.isNull(), "bad_product")
-    return with_document(lines).select(
+    return with_document(lines, untyped(schemas.USER_EVENT)).select(
         *lines.columns,
-        json_field(document, "userID").alias("user_id"),
-        json_field(document, "eventTime").alias("event_time"),
-        json_field(document, "eventType").alias("event_type"),
+        document["userID"].alias("user_id"),
+        document["eventTime"].alias("event_time"),
+        document["eventType"].alias("event_type"),
         product.alias("product_id"),
         verdict.alias("verdict"),
     )

@@ -11,8 +11,8 @@ from tillflow.codes import CHANGE_TYPES
 from tillflow.functions.documents import (
     computed_once,
     encode_json,
-    image_field,
-    image_fields,
+    typed_field,
+    typed_fields,
     parse_image,
 )
 from tillflow.functions.times import to_instant
@@ -79,7 +79,7 @@ def identified(changes: DataFrame) -> DataFrame:
     """The envelopes whose row has an integer `id`, with that id and the row's `image`."""
     return (
         changes.withColumn("image", computed_once(row_image()))
-        .withColumn("id", image_field(F.col("image"), "id", schemas.LONG))
+        .withColumn("id", typed_field(F.col("image"), "id", schemas.LONG))
         .filter(F.col("id").isNotNull())
     )
 
@@ -108,7 +108,7 @@ def snapshot_as_changes(rows: DataFrame, database: str, table: str) -> DataFrame
 def to_retract_stream(changes: DataFrame, schema: StructType, key: str = "id") -> DataFrame:
     """One table's changes as typed rows flagged `is_add`; an update retracts and then adds."""
     kind = F.col("type")
-    retraction = F.struct(F.lit(False).alias("is_add"), *image_fields(F.col("before"), schema))
-    addition = F.struct(F.lit(True).alias("is_add"), *image_fields(F.col("after"), schema))
+    retraction = F.struct(F.lit(False).alias("is_add"), *typed_fields(F.col("before"), schema))
+    addition = F.struct(F.lit(True).alias("is_add"), *typed_fields(F.col("after"), schema))
     sides = F.array(F.when(kind.isin("update", "delete"), retraction), F.when(kind != "delete", addition))
     return changes.select("seq", F.inline(sides)).filter(F.col(key).isNotNull())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.codes import ORDER_STATUSES
-from tillflow.functions.documents import image_field, image_fields
+from tillflow.functions.documents import typed_field, typed_fields
 from tillflow.functions.numbers import to_amount
 from tillflow.functions.times import local_date
 from tillflow.operators.changes import drop_deletes, identified, is_delete
@@ -28,7 +28,7 @@ def price_events(skus: DataFrame, changes: DataFrame) -> DataFrame:
         "seq",
         "commit_time",
         F.when(is_delete(), "deleted").otherwise("change").alias("price_source"),
-        F.when(~is_delete(), image_field(F.col("image"), "price", schemas.MONEY)).alias("price"),
+        F.when(~is_delete(), typed_field(F.col("image"), "price", schemas.MONEY)).alias("price"),
     )
     return materialize(union_all([listed, changed]))
 
@@ -94,7 +94,7 @@ def order_status_timeline(changes: DataFrame) -> DataFrame:
         F.col("id").alias("order_id"),
         "seq",
         F.unix_millis("commit_time").alias("at_ms"),
-        image_field(F.col("image"), "order_status").alias("status"),
+        typed_field(F.col("image"), "order_status").alias("status"),
     )
     return steps.groupBy("order_id").agg(
         F.max_by(status, "seq").alias("current_status"),
@@ -118,7 +118,7 @@ def midnight_polls(snapshot: DataFrame, changes: DataFrame, zone: str) -> DataFr
         "seq",
         F.date_add(local_date(F.unix_millis("commit_time"), zone), 1).alias("first_poll"),
         is_delete().alias("is_deleted"),
-        *image_fields(F.col("image"), fields),
+        *typed_fields(F.col("image"), fields),
     )
     versions = union_all([snapshot.withColumn("is_deleted", F.lit(False)), changed])
     # After this step a key has one row per day at most, however often it changed.

@@ -5,40 +5,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillflow import schemas
-from tillflow.functions.documents import is_object, json_field, json_fields, replace_nested_text
+from tillflow.functions.documents import parse_object, replace_nested_text, typed_field, typed_fields, untyped
 from tillflow.functions.times import local_date
 from tillflow.operators.records import with_document
+from tillflow.storage import materialize
 
 DIRTY_VERDICTS = ("not_object", "no_mid", "bad_ts")
 PAGE_VERDICTS = ("no_page", "page")
 
+# `start` is read as text first, because any non-empty value makes the line a start.
+_LINE = schemas.record(
+    common=untyped(schemas.DEVICE), page=untyped(schemas.PAGE), start=schemas.TEXT, ts=schemas.TEXT
+)
+_DISPLAYS = schemas.record(displays=ArrayType(schemas.DISPLAY))
+_DISPLAY_TEXTS = schemas.record(displays=ArrayType(schemas.TEXT))
 
-def parse_log(lines: DataFrame) -> DataFrame:
+
+def parse_log(lines: DataFrame, with_displays: bool = True) -> DataFrame:
     """Every line with its typed fields and a `verdict` that says what kind of line it is.
 
     The verdict is the first that applies of `not_object`, `no_mid`, `bad_ts` (these three are
     dirty), `start`, `no_page` (a page line without a page object) and `page`. The line itself
-    stays in `payload`, and its impressions in `display_payloads`, so no unknown field is lost.
+    stays in `payload`, so no unknown field is lost. Leaving out the displays halves the work.
     """
     document = F.col("document")
-    ts = json_field(document, "ts", kind=schemas.LONG)
+    ts = typed_field(document, "ts", schemas.LONG)
     verdict = (
         F.when(document.isNull(), "not_object")
-        .when(json_field(document, "common", "mid").isNull(), "no_mid")
+        .when(document["common"]["mid"].isNull(), "no_mid")
         .when(ts.isNull(), "bad_ts")
-        .when(json_field(document, "start") != "", "start")
-        .when(is_object(document, "page"), "page")
+        .when(document["start"] != "", "start")
+        .when(document["page"].isNotNull(), "page")
         .otherwise("no_page")
     )
-    return with_document(lines).select(
+    parsed = with_document(lines, schemas.record(_LINE, _DISPLAYS) if with_displays else _LINE)
+    return parsed.withColumn("start", parse_object(document["start"], untyped(schemas.START))).select(
         *lines.columns,
         verdict.alias("verdict"),
         ts.alias("ts"),
-        *json_fields(document, schemas.DEVICE, "common"),
-        *json_fields(document, schemas.START, "start"),
-        *json_fields(document, schemas.PAGE, "page"),
-        json_field(document, "displays", kind=ArrayType(schemas.DISPLAY)).alias("displays"),
-        json_field(document, "displays", kind=ArrayType(schemas.TEXT)).alias("display_payloads"),
+        "document.common.*",
+        *typed_fields(F.col("start"), schemas.START),
+        *typed_fields(document["page"], schemas.PAGE),
+        *(["document.displays"] if with_displays else []),
     )
 
 
@@ -60,14 +68,13 @@ def page_views(page_lines: DataFrame) -> DataFrame:
 
 
 def explode_displays(page_lines: DataFrame) -> DataFrame:
-    """One row per impression, with its place in the list from 1 and the page that showed it."""
-    shown = F.posexplode(F.arrays_zip("displays", "display_payloads")).alias("index", "shown")
-    return page_lines.select("seq", "page_id", shown).select(
-        "seq",
-        (F.col("index") + 1).alias("pos"),
-        "page_id",
-        "shown.displays.*",
-        F.col("shown.display_payloads").alias("payload"),
+    """One row per impression, with its place in the list from 1, its page and its own JSON."""
+    texts = parse_object(F.col("payload"), _DISPLAY_TEXTS)["displays"].alias("payload")
+    shown = F.posexplode(F.arrays_zip("displays", texts)).alias("index", "shown")
+    return (
+        page_lines.filter(F.size("displays") > 0)
+        .select("seq", "page_id", shown)
+        .select("seq", (F.col("index") + 1).alias("pos"), "page_id", "shown.displays.*", "shown.payload")
     )
 
 
@@ -88,7 +95,7 @@ def repair_new_flag(clean: DataFrame, firsts: DataFrame) -> DataFrame:
     rest of the log is not shuffled and a busy device is no hot key.
     """
     claims = clean.filter(claims_new()).join(firsts.withColumn("_first", F.lit(True)), "seq", "left")
-    rewritten = replace_nested_text(F.col("payload"), "common", "is_new", "0")
+    rewritten = replace_nested_text(F.col("payload"), "common", "is_new", "1", "0")
     judged = claims.withColumns(
         {
             "is_new": F.when(F.col("_first"), "1").otherwise("0"),
@@ -104,9 +111,8 @@ def first_day_new_flag(clean: DataFrame, zone: str) -> DataFrame:
     The first line that says "1" or "0" fixes that day: its own day, or else the day before.
     """
     claim, day = F.col("claimed_new"), F.col("dt")
-    lines = clean.select(
-        "seq", "mid", local_date(F.col("ts"), zone).alias("dt"), F.col("is_new").alias("claimed_new")
-    )
+    dated = clean.withColumns({"dt": local_date(F.col("ts"), zone), "claimed_new": F.col("is_new")})
+    lines = materialize(dated.select("seq", "mid", day, claim))
     implied_day = F.when(claim == "1", day).otherwise(F.date_sub(day, 1))
     first_days = (
         lines.filter(claim.isin("1", "0"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.codes import ORDER_STATUSES
+from tillflow.functions.documents import computed_once
 from tillflow.functions.times import (
     date_of,
     event_time_or,
@@ -58,7 +59,7 @@ def first_dated_rows(rows: DataFrame) -> DataFrame:
 
 def with_created_at(rows: DataFrame, name: str, zone: str) -> DataFrame:
     """The rows with a valid `create_time`, with that instant in the column `name`."""
-    timed = rows.withColumn(name, to_instant(F.col("create_time"), zone))
+    timed = rows.withColumn(name, computed_once(to_instant(F.col("create_time"), zone)))
     return timed.filter(F.col(name).isNotNull())
 
 

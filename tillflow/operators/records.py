@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.documents import computed_once, json_fields, parse_object
+from tillflow.functions.documents import computed_once, parse_object, typed_fields, untyped
 
 
-def with_document(lines: DataFrame, column: str = "payload") -> DataFrame:
-    """Add `document`, the parsed line, which is null unless the line is a JSON object."""
-    return lines.withColumn("document", computed_once(parse_object(F.col(column))))
+def with_document(lines: DataFrame, shape: StructType, column: str = "payload") -> DataFrame:
+    """Add `document`, the line parsed in the given shape, which is null unless it is a JSON object."""
+    return lines.withColumn("document", computed_once(parse_object(F.col(column), shape)))
 
 
 def decode_records(lines: DataFrame, schema: StructType, column: str = "payload") -> DataFrame:
-    """Replace the JSON text in `column` by the fields of `schema`, skipping non-objects.
+    """Replace the JSON text in `column` by the fields of a flat `schema`, skipping non-objects.
 
     A missing or unreadable field is null and leaves the others intact. Extra fields are ignored.
     """
     document = F.col("document")
     others = [name for name in lines.columns if name != column]
-    objects = with_document(lines, column).filter(document.isNotNull())
-    return objects.select(*others, *json_fields(document, schema))
+    objects = with_document(lines, untyped(schema), column).filter(document.isNotNull())
+    return objects.select(*others, *typed_fields(document, schema))

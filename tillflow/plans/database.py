@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import image_field
+from tillflow.functions.documents import typed_field
 from tillflow.operators import history
 from tillflow.operators.changes import capture_changes, identified, since_snapshot
 from tillflow.plans.layers import ensure_dimension_tables, plan_routes, publish_routes
@@ -48,7 +48,7 @@ def upsert_dimension(house: Warehouse, name: str = "user_info") -> None:
 
     feed = since_snapshot(house.read("db_changes"), house.settings)
     changes = capture_changes(feed, house.settings, [name]).filter(F.col("type").isin("insert", "update"))
-    changed = fields(lambda column: F.col("id") if column == "id" else image_field(F.col("image"), column))
+    changed = fields(lambda column: F.col("id") if column == "id" else typed_field(F.col("image"), column))
     store.upsert_into(table, identified(changes).select("seq", changed))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow import schemas
-from tillflow.functions.documents import describe_image, image_field, parse_image
+from tillflow.functions.documents import describe_image, typed_field, parse_image
 from tillflow.operators import changes, history, routing
 from tillflow.operators.orders import order_time_fields
 from tillflow.operators.records import decode_records as decode
@@ -56,9 +56,9 @@ def snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return house.read("captured_rows").select(
         "phase",
         "seq",
-        image_field(image, "id", schemas.LONG).alias("id"),
+        typed_field(image, "id", schemas.LONG).alias("id"),
         F.col("type").alias("change_type"),
-        *(image_field(image, name).alias(name) for name in ("user_name", "user_level", "gender", "birthday")),
+        *(typed_field(image, name).alias(name) for name in ("user_name", "user_level", "gender", "birthday")),
     )
 
 

@@ -43,7 +43,7 @@ def clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_day_new_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line's new-visitor flag if a device stays new for its whole first day."""
     house = open_warehouse(spark, data_dir)
-    clean, _ = logs.split_dirty(logs.parse_log(house.read("app_log")))
+    clean, _ = logs.split_dirty(logs.parse_log(house.read("app_log"), with_displays=False))
     return logs.first_day_new_flag(clean, house.settings.time_zone)
 
 

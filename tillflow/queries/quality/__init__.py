@@ -25,7 +25,7 @@ def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, why raw log lines are dirty or unusable, and how many were resent."""
     house = open_warehouse(spark, data_dir)
-    return quality.log_quality(parse_log(house.read("app_log")), house.settings.time_zone)
+    return quality.log_quality(parse_log(house.read("app_log"), with_displays=False), house.settings.time_zone)
 
 
 def order_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ def display_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_start_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """App starts per day, version and entry: devices, loading time and advert skips."""
     house = open_warehouse(spark, data_dir)
-    starts, _ = logs.split_log(logs.parse_log(house.read("app_log")))
+    starts, _ = logs.split_log(logs.parse_log(house.read("app_log"), with_displays=False))
     return traffic.app_start_stats(starts, house.settings.time_zone)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillflow import schemas
 from tillflow.functions.documents import encode_json
-from tillflow.operators.records import decode_records
+from tillflow.operators.records import with_document
 
 SCHEME = "kafka://"
 
@@ -41,7 +41,8 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
         return lines.select(*schema.names)
     texts = messages.select("offset", "partition", "timestamp", F.col("value").cast("string"))
     filled = {name: F.coalesce(name, value) for name, value in transport.items() if name in schema.names}
-    return decode_records(texts, schema, "value").withColumns(filled).select(*schema.names)
+    objects = with_document(texts, schema, "value").filter(F.col("document").isNotNull())
+    return objects.select(*texts.columns, "document.*").withColumns(filled).select(*schema.names)
 
 
 def encode_messages(rows: DataFrame, schema: StructType) -> DataFrame:

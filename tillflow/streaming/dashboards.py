@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.documents import image_fields
+from tillflow.functions.documents import typed_fields
 from tillflow.functions.numbers import money_total, total
 from tillflow.functions.times import date_of, instant_of, is_valid_time
 from tillflow.operators import changes
@@ -110,7 +110,7 @@ def cart_totals(house: Warehouse) -> StreamJob:
     feed = consumer.subscribe(house.topic("db_changes"))
     envelopes = changes.to_envelopes(changes.select_changes(feed, house.settings, ["cart_info"]))
     rows = changes.identified(envelopes).select(
-        "id", "seq", changes.is_delete().alias("is_deleted"), *image_fields(F.col("image"), _CART_FIELDS)
+        "id", "seq", changes.is_delete().alias("is_deleted"), *typed_fields(F.col("image"), _CART_FIELDS)
     )
 
     def write(batch: DataFrame, number: int) -> None:

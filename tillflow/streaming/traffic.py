@@ -34,12 +34,13 @@ def archive_raw_log(house: Warehouse) -> StreamJob:
 def clean_logs(house: Warehouse) -> StreamJob:
     """Quarantine dirty log lines, repair the new-visitor flag, and split the rest by kind."""
     consumer = Consumer(house, "clean_logs")
-    log = logs.parse_log(consumer.subscribe(house.topic("app_log")))
+    lines = consumer.subscribe(house.topic("app_log"))
+    claims = logs.first_claims(logs.parse_log(lines, with_displays=False))
 
     def write(batch: DataFrame, number: int) -> None:
         publish_clean_logs(house, *firsts.unbundle(batch), batch_segment(number))
 
-    return StreamJob(consumer, firsts.bundle(log, logs.first_claims(log)), write, "update")
+    return StreamJob(consumer, firsts.bundle(logs.parse_log(lines), claims), write, "update")
 
 
 def unique_visits(house: Warehouse) -> StreamJob:
