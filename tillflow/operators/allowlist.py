@@ -8,6 +8,7 @@ from tillflow.functions.documents import untyped
 from tillflow.functions.numbers import to_integer
 from tillflow.functions.times import age_years, local_date
 from tillflow.operators.records import with_document
+from tillflow.operators.rows import spread
 
 
 def parse_user_events(lines: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def parse_user_events(lines: DataFrame) -> DataFrame:
     document = F.col("document")
     product = to_integer(F.coalesce(document["productID"], F.lit("0")))
     verdict = F.when(document.isNull(), "not_object").when(product.isNull(), "bad_product")
-    return with_document(lines, untyped(schemas.USER_EVENT)).select(
+    return with_document(spread(lines), untyped(schemas.USER_EVENT)).select(
         *lines.columns,
         document["userID"].alias("user_id"),
         document["eventTime"].alias("event_time"),

@@ -16,7 +16,7 @@ from tillflow.functions.documents import (
     parse_image,
 )
 from tillflow.functions.times import to_instant
-from tillflow.operators.rows import conform
+from tillflow.operators.rows import conform, spread
 from tillflow.settings import Settings
 
 
@@ -37,7 +37,7 @@ def select_changes(feed: DataFrame, settings: Settings, tables: Sequence[str] =
     )
     if settings.after_seq is not None:
         changes = changes.filter(F.col("seq") > settings.after_seq)
-    return changes
+    return spread(changes)
 
 
 def drop_redelivered(changes: DataFrame, horizon_ms: int | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from tillflow import schemas
 from tillflow.functions.documents import parse_object, replace_nested_text, typed_field, typed_fields, untyped
 from tillflow.functions.times import local_date
 from tillflow.operators.records import with_document
+from tillflow.operators.rows import spread
 from tillflow.storage import materialize
 
 DIRTY_VERDICTS = ("not_object", "no_mid", "bad_ts")
@@ -38,7 +39,7 @@ def parse_log(lines: DataFrame, with_displays: bool = True) -> DataFrame:
         .when(document["page"].isNotNull(), "page")
         .otherwise("no_page")
     )
-    parsed = with_document(lines, schemas.record(_LINE, _DISPLAYS) if with_displays else _LINE)
+    parsed = with_document(spread(lines), schemas.record(_LINE, _DISPLAYS) if with_displays else _LINE)
     return parsed.withColumn("start", parse_object(document["start"], untyped(schemas.START))).select(
         *lines.columns,
         verdict.alias("verdict"),

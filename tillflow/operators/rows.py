@@ -21,6 +21,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores by `seq`, ahead of costly work, if they come from too few files.
+
+    A micro-batch usually does. A table with a file per core is left as it is.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, "seq") if rows.isStreaming or len(rows.inputFiles()) < cores else rows
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.times import to_instant
 from tillflow.operators.records import decode_records
+from tillflow.operators.rows import spread
 from tillflow.settings import SECOND_MS
 
 
@@ -22,7 +23,7 @@ def declare_json_table(
     The table has the fields of `schema` and the instant `row_time`, computed from the local time
     text in `time_field`. On a stream, windows over `row_time` wait `delay_ms` for stragglers.
     """
-    rows = decode_records(lines, schema).withColumn("row_time", to_instant(F.col(time_field), zone))
+    rows = decode_records(spread(lines), schema).withColumn("row_time", to_instant(F.col(time_field), zone))
     table = rows.withWatermark("row_time", f"{delay_ms} milliseconds")
     table.createOrReplaceTempView(name)
     return table
