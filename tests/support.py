@@ -1,14 +1,19 @@
 """Helpers that the tests share."""
 
+import json
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +42,43 @@ def epoch_ms(seconds: float) -> int:
     return START_MS + int(f"{seconds * 1000:.0f}")
 
 
+def page(seq: int, seconds: float, mid: str = "phone", entry: bool = False, **fields: object) -> dict:
+    """A row of the page log."""
+    placed = {"seq": seq, "ingest_time": instant(seconds), "ts": epoch_ms(seconds)}
+    return {**placed, "mid": mid, "last_page_id": None if entry else "home", **fields}
+
+
+def click(seq: int, seconds: float, sku: int, **fields: object) -> dict:
+    """A view of a product's page."""
+    return page(seq, seconds, page_id="good_detail", item_type="sku_id", item=str(sku), **fields)
+
+
+def fact(seq: int, seconds: float, **fields: object) -> dict:
+    """An order, line, payment or action. Its id is its position unless given, and amounts may be text."""
+    amounts = {name: Decimal(value) for name, value in fields.items() if name.endswith(("amount", "fee")) and value}
+    return {"seq": seq, "id": seq, "ingest_time": instant(seconds), "create_time": time_text(seconds), **fields, **amounts}
+
+
+def line(seq: int, payload: Mapping | str, seconds: float = 0) -> dict:
+    """A raw line of the app log or the user events."""
+    text = payload if isinstance(payload, str) else json.dumps(payload, separators=(",", ":"))
+    return {"seq": seq, "ingest_time": instant(seconds), "payload": text}
+
+
+def change(seq: int, table: str, op: str, after: Mapping | None = None, before: Mapping | None = None) -> dict:
+    """A row of the change feed, committed `seq` seconds after the start."""
+    images = {"before_json": before and json.dumps(before), "after_json": after and json.dumps(after)}
+    return {"seq": seq, "commit_time": instant(seq), "topic": f"server.shop.{table}", "op": op, **images}
+
+
+def rule(seq: int, source: str, sink_type: str, sink_table: str, columns: str | None, **fields: object) -> dict:
+    """A routing rule whose `source` is a table and a change type, such as "users insert"."""
+    table, change_type = source.split()
+    sink = {"sink_type": sink_type, "sink_table": sink_table, "sink_columns": columns}
+    key = {"source_table": table, "operate_type": change_type}
+    return {"seq": seq, "commit_time": instant(seq), "op": "c", **key, **sink, **fields}
+
+
 def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as dicts; a missing field is null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
@@ -54,9 +96,10 @@ def deliver(folder: Path | str, **tables: Iterable[Mapping]) -> str:
     """Add one more segment of rows to each named input table in `folder`."""
     for name, rows in tables.items():
         table = Path(folder) / f"{name}.parquet"
-        segment = table / f"part-{len(list(table.glob('*'))):04d}"
-        segment.mkdir(parents=True)
-        pq.write_table(arrow_table(INPUTS[name], rows), segment / "rows.parquet")
+        draft = table / "_draft"
+        draft.mkdir(parents=True)
+        pq.write_table(arrow_table(INPUTS[name], rows), draft / "rows.parquet")
+        draft.rename(table / f"part-{len(list(table.glob('part-*'))):04d}")
     return str(folder)
 
 
@@ -96,3 +139,18 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: Path | str) ->
     kinds = (str(kind).lower() for kind in expected.types)
     assert actual.dtypes == [(name, spark_names.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
     assert_rows(actual, expected.fetchall())
+
+
+@contextmanager
+def checks_in_background(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[str, Future]]:
+    """Start `check` for the parameters of every selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait for one another, so running a few at a time shortens the suite and
+    shows that jobs can share a session. The outcomes are keyed by test id.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {test.nodeid: pool.submit(check, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)

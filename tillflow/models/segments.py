@@ -52,11 +52,14 @@ def learn_segments(profiles: DataFrame, count: int = 5) -> Segmentation:
         return Segmentation(origin, deviations, [origin])
 
     scaling = Segmentation(means, deviations, [origin])
-    points = profiles.groupBy(F.array(*scaling.point()).alias("point")).count()
-    points = materialize(points).withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=count, weightCol="count", seed=_SEED, maxIter=100, tol=1e-3).fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda c: c[::-1])
-    return Segmentation(means, deviations, centres)
+    points = materialize(profiles.groupBy(F.array(*scaling.point()).alias("point")).count())
+    # With no more distinct points than segments, each point is its own centre.
+    centres = [row.point for row in points.take(count + 1)]
+    if len(centres) > count:
+        clustering = KMeans(k=count, weightCol="count", seed=_SEED, initSteps=count, maxIter=100, tol=1e-3)
+        model = clustering.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+    return Segmentation(means, deviations, sorted(centres, key=lambda centre: centre[::-1]))
 
 
 def _damped(name: str) -> Column:

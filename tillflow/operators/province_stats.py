@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillflow import schemas
 from tillflow.functions.times import emit_time
 from tillflow.operators.windows import with_bounds
+from tillflow.session import SESSION_LOCK
 from tillflow.settings import Settings
 
 # Streams have no COUNT(DISTINCT). Grouping by order first is exact on both, and spreads a
@@ -24,10 +25,11 @@ _ORDERS_PER_PROVINCE = """
 
 def aggregate_provinces(wide: DataFrame, settings: Settings, table: str = "order_wide") -> DataFrame:
     """Province statistics of wide orders timed at `order_at`, which SQL can query as `table`."""
-    wide.createOrReplaceTempView(table)
     province = ", ".join(["province_id", *schemas.PROVINCE.names])
     statement = _ORDERS_PER_PROVINCE.format(province=province, size_ms=settings.window_ms)
-    windows = wide.sparkSession.sql(statement, args={"table": table})
+    with SESSION_LOCK:
+        wide.createOrReplaceTempView(table)
+        windows = wide.sparkSession.sql(statement, args={"table": table})
     return (
         with_bounds(windows, settings.window_ms, settings.time_zone)
         .withColumn("ts", emit_time(settings.clock_ms))

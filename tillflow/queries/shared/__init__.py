@@ -37,6 +37,10 @@ def sql_statement(name: str) -> str:
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{body})" if parts else body
 
 
+def has_sql_statement(name: str) -> bool:
+    return name in _sql_files()
+
+
 def _dependencies(name: str) -> list[str]:
     listed = re.findall(r"\w+", " ".join(re.findall(r"^-- uses:(.*)$", _sql_files()[name], re.M)))
     return list(dict.fromkeys(part for used in listed for part in (*_dependencies(used), used)))

@@ -21,7 +21,9 @@ _DEFAULTS = {
     # Counting the keys in that state would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_OVERRIDE_LOCK = RLock()
+
+# Held by a thread while it relies on session-wide state: an overridden option or a named view.
+SESSION_LOCK = RLock()
 
 
 def build_session(
@@ -50,7 +52,7 @@ def apply_defaults(spark: SparkSession) -> None:
 @contextmanager
 def overridden(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply `options` for the duration of a block, then restore the session."""
-    with _OVERRIDE_LOCK:
+    with SESSION_LOCK:
         before = {key: spark.conf.get(key, None) for key in options}
         try:
             for key, value in options.items():

@@ -66,7 +66,7 @@ def route_database(house: Warehouse) -> StreamJob:
 def mirror(house: Warehouse) -> KeyedTable:
     """The database's current rows, by table and id; it can be read while its job runs."""
     schema = record(table_name=TEXT, id=LONG, seq=LONG, fields=TEXT_FIELDS, is_deleted=FLAG)
-    return KeyedTable(house.folder("mirror"), schema, ["table_name", "id"], ["table_name"])
+    return KeyedTable(house.folder("mirror"), schema, ["table_name", "id"])
 
 
 def mirror_database(house: Warehouse) -> StreamJob:

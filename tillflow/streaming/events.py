@@ -9,7 +9,7 @@ from tillflow import schemas
 from tillflow.operators.allowlist import allowlist_by_poll, allowlist_enrich, parse_user_events
 from tillflow.operators.changes import capture_changes, since_snapshot
 from tillflow.operators.history import midnight_polls
-from tillflow.session import run_together
+from tillflow.session import SESSION_LOCK, run_together
 from tillflow.sinks.console import preview
 from tillflow.sources.json_table import declare_json_table
 from tillflow.sources.polling import PolledTable
@@ -28,8 +28,10 @@ def timed_events(house: Warehouse) -> StreamJob:
     """Declare the user events as the SQL table `user_event_stream`, and publish its typed rows."""
     consumer, zone = Consumer(house, "timed_events"), house.settings.time_zone
     lines = consumer.subscribe(house.topic("user_events"))
-    declare_json_table(lines, "user_event_stream", schemas.USER_EVENT, "eventTime", zone)
-    return StreamJob(consumer, house.spark.sql(_TIMED_EVENTS), append_to(house.topic("timed_events")))
+    with SESSION_LOCK:
+        declare_json_table(lines, "user_event_stream", schemas.USER_EVENT, "eventTime", zone)
+        rows = house.spark.sql(_TIMED_EVENTS)
+    return StreamJob(consumer, rows, append_to(house.topic("timed_events")))
 
 
 def allowlisted_events(

@@ -22,6 +22,10 @@ from tillflow.warehouse import Warehouse
 # Far enough beyond every possible event for all windows to close, whatever their delay.
 END_OF_TIME_MS = LAST_MS + 3650 * DAY_MS
 
+# With this rule Spark drops a union's idle inputs from a batch's plan, and then takes the constants
+# of the remaining ones for facts about the state as well. A join would lose rows that way.
+_UNSAFE_RULE = "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
+
 _log = logging.getLogger(__name__)
 
 
@@ -103,7 +107,9 @@ class StreamJob:
             else {"processingTime": f"{interval_ms} milliseconds"}
         )
         partitions = house.settings.state_partitions or house.spark.sparkContext.defaultParallelism
+        excluded = house.spark.conf.get("spark.sql.optimizer.excludedRules", None)
         options = {
+            "spark.sql.optimizer.excludedRules": f"{excluded},{_UNSAFE_RULE}" if excluded else _UNSAFE_RULE,
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.sql.streaming.multipleWatermarkPolicy": "min",
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits),
