@@ -56,7 +56,9 @@ def click(seq: int, seconds: float, sku: int, **fields: object) -> dict:
 def fact(seq: int, seconds: float, **fields: object) -> dict:
     """An order, line, payment or action. Its id is its position unless given, and amounts may be text."""
     amounts = {name: Decimal(value) for name, value in fields.items() if name.endswith(("amount", "fee")) and value}
-    return {"seq": seq, "id": seq, "ingest_time": instant(seconds), "create_time": time_text(seconds), **fields, **amounts}
+    return {
+        "seq": seq, "id": seq, "ingest_time": instant(seconds), "create_time": time_text(seconds), **fields, **amounts
+    }
 
 
 def line(seq: int, payload: Mapping | str, seconds: float = 0) -> dict:

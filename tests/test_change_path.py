@@ -24,7 +24,9 @@ def captured(spark, rows, **settings):
 def test_envelopes_keep_types_omit_nulls_and_show_missing_images_as_empty(warehouse, tmp_path):
     house = warehouse()
     inserted = change(1, "brand", "c", {"id": 999999999999999999, "name": "7", "logo": None})
-    others = [{**change(2, "brand", "c"), "topic": "server.shop_test.brand"}, {**change(3, "", "c"), "topic": "server.shop"}]
+    others = [
+        {**change(2, "brand", "c"), "topic": "server.shop_test.brand"}, {**change(3, "", "c"), "topic": "server.shop"}
+    ]
     deliver(house.input_dir, db_changes=[inserted, inserted, change(4, "brand", None), *others])
     database.ingest_changes(house)
     files = tmp_path.glob("output/change_envelopes/*/*.json")
@@ -46,8 +48,12 @@ def test_capture_can_be_limited_to_tables_and_positions(spark):
 
 
 def test_an_update_retracts_the_old_row_and_adds_the_new(spark):
-    updates = changes.to_retract_stream(captured(spark, [*LIFE, change(4, "brand", "c", {"tm_name": "no id"})]), schemas.TRADEMARK)
-    assert_rows(updates.select("seq", "is_add", "tm_name"), [(1, True, "x"), (2, False, "x"), (2, True, "z"), (3, False, "z")])
+    updates = changes.to_retract_stream(
+        captured(spark, [*LIFE, change(4, "brand", "c", {"tm_name": "no id"})]), schemas.TRADEMARK
+    )
+    assert_rows(
+        updates.select("seq", "is_add", "tm_name"), [(1, True, "x"), (2, False, "x"), (2, True, "z"), (3, False, "z")]
+    )
 
 
 def test_the_snapshot_time_is_required_to_continue_a_snapshot(spark):
@@ -105,7 +111,9 @@ def test_every_change_is_routed_or_explained(warehouse, tmp_path):
 def test_why_a_dimension_rule_is_refused(spark):
     cases = {" id , name": None, "id,Name": "unsafe_column_name", "id,": "unsafe_column_name"}
     cases |= {"id,name,id": "repeated_column", "name": "key_not_listed"}
-    rules = frame(spark, "rule_changes", [rule(n, "t insert", "hbase", "dim_t", listed) for n, listed in enumerate(cases)])
+    rules = frame(
+        spark, "rule_changes", [rule(n, "t insert", "hbase", "dim_t", listed) for n, listed in enumerate(cases)]
+    )
     assert_rows(routing.judge_dimension_rules(rules).select("sink_columns", "problem"), cases.items())
 
 

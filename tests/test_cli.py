@@ -11,7 +11,9 @@ def folders(house):
 def test_batch_jobs_take_locations_and_settings(warehouse, tmp_path):
     house = warehouse()
     elsewhere = deliver(tmp_path / "elsewhere", page_log=[page(1, 0, entry=True), page(2, 5)])
-    options = ["--location", "page_log", f"{elsewhere}/page_log.parquet", "--bounce-timeout-ms", "5000", "--time-zone", "UTC"]
+    options = [
+        "--location", "page_log", f"{elsewhere}/page_log.parquet", "--bounce-timeout-ms", "5000", "--time-zone", "UTC"
+    ]
     main(["batch", "bounces", "unique_visits", *folders(house), *options])
     assert_rows(house.read("bounces").select("seq"), [(1,)])
     assert_rows(house.read("unique_visits").select("dt"), [("2024-02-29",)])
@@ -21,8 +23,22 @@ def test_a_stream_takes_its_settings_from_a_file_under_the_command_line(warehous
     house = warehouse()
     deliver(house.input_dir, db_changes=[change(seq, table, "c") for seq, table in enumerate("aabc")])
     settings = tmp_path / "settings.toml"
-    settings.write_text(f'input = "{house.input_dir}"\noutput = "{house.output_dir}"\ntables = ["a", "b"]\nafter_seq = 2\n')
-    main(["stream", "ingest_changes", "--settings", str(settings), "--state", house.state_dir, "--after-seq", "0", "--catch-up"])
+    settings.write_text(
+        f'input = "{house.input_dir}"\noutput = "{house.output_dir}"\ntables = ["a", "b"]\nafter_seq = 2\n'
+    )
+    main(
+        [
+            "stream",
+            "ingest_changes",
+            "--settings",
+            str(settings),
+            "--state",
+            house.state_dir,
+            "--after-seq",
+            "0",
+            "--catch-up",
+        ]
+    )
     assert_rows(house.read("change_envelopes").select("seq"), [(1,), (2,)])
 
 

@@ -35,7 +35,9 @@ def views():
 
 @pytest.fixture(scope="module")
 def tables(spark, views, tmp_path_factory):
-    folder = deliver(tmp_path_factory.mktemp("views"), sku_info=[{"id": n, "category3_id": n % 4 or None} for n in range(9)])
+    folder = deliver(
+        tmp_path_factory.mktemp("views"), sku_info=[{"id": n, "category3_id": n % 4 or None} for n in range(9)]
+    )
     item, kind = F.col("sku").cast("string"), F.lit("sku_id")
     shown = F.array(F.struct(item, kind, F.lit(None), F.lit(1))).cast(PAGE_LOG["displays"].dataType)
     pages = spark.createDataFrame(views).withColumns(

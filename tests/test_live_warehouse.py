@@ -53,7 +53,9 @@ def test_the_live_warehouse_follows_rules_and_dimensions_and_equals_the_batch_pa
         running.drain()
     assert not house.spark.streams.active and not any(job.late_rows() for job in running.jobs)
 
-    assert_rows(house.read("province_stats").select("stt", "province_name"), [(time_text(100), "Old"), (time_text(200), "New")])
+    assert_rows(
+        house.read("province_stats").select("stt", "province_name"), [(time_text(100), "Old"), (time_text(200), "New")]
+    )
     rebuilt = replace(house, output_dir=str(tmp_path / "rebuilt"))
     rebuilds.raw_log_to_visitor_stats(rebuilt)
     rebuilds.raw_to_product_stats(rebuilt)

@@ -101,7 +101,9 @@ def test_bounces_at_the_edges_of_the_timeout(spark):
 def test_runs_are_found_all_along_a_very_long_sequence(spark):
     count, seq = 9000, F.col("id")
     previous_page = F.when(seq % 10 == 0, "home").alias("last_page_id")
-    rows = spark.range(count).select(F.lit("bot").alias("mid"), seq.alias("seq"), (seq * 2500).alias("ts"), previous_page)
+    rows = spark.range(count).select(
+        F.lit("bot").alias("mid"), seq.alias("seq"), (seq * 2500).alias("ts"), previous_page
+    )
     found = visits.consecutive_matches(rows, "mid", is_entry(), (1, 4, 5), 10_000)
     expected = [
         (length, first, first + length - 1)
@@ -124,7 +126,9 @@ def test_copies_must_agree_in_everything_but_their_arrival(warehouse):
 def test_a_load_corrects_the_days_it_touches_and_leaves_the_others_unwritten(warehouse, tmp_path):
     house = warehouse()
     late = {"ingest_time": instant(2 * DAY)}
-    deliver(house.input_dir, page_log=[page(1, 0, entry=True), page(2, DAY), page(3, 1, **late), page(4, 2, "b", **late)])
+    deliver(
+        house.input_dir, page_log=[page(1, 0, entry=True), page(2, DAY), page(3, 1, **late), page(4, 2, "b", **late)]
+    )
     traffic.load_traffic_day(house, date(2024, 3, 2))
     traffic.load_traffic_day(house, date(2024, 3, 1))
     written = set(tmp_path.glob("output/**/*.parquet"))
@@ -133,6 +137,8 @@ def test_a_load_corrects_the_days_it_touches_and_leaves_the_others_unwritten(war
     traffic.load_traffic_day(house, date(2024, 3, 3))
     assert {path.parent.name for path in set(tmp_path.glob("output/**/*.parquet")) - written} == {"dt=2024-03-01"}
     assert_rows(
-        traffic.daily_traffic(house).read().select("dt", "ch", "pv_ct", "sv_ct", "member_ct", "load_ct", "last_load_dt"),
+        traffic.daily_traffic(house).read().select(
+            "dt", "ch", "pv_ct", "sv_ct", "member_ct", "load_ct", "last_load_dt"
+        ),
         [("2024-03-01", None, 3, 1, 2, 2, "2024-03-03"), ("2024-03-02", None, 1, 0, 1, 1, "2024-03-02")],
     )

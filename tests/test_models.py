@@ -33,7 +33,10 @@ def area_under_roc(scores, outcomes):
 
 @pytest.mark.parametrize(
     "job, output, label",
-    [(learning.bounce_prediction, "bounce_scores", "bounced"), (learning.order_payment_prediction, "payment_scores", "paid")],
+    [
+        (learning.bounce_prediction, "bounce_scores", "bounced"),
+        (learning.order_payment_prediction, "payment_scores", "paid"),
+    ],
 )
 def test_predictions_beat_their_baseline_and_report_it(house, job, output, label):
     job(house)
@@ -46,7 +49,9 @@ def test_predictions_beat_their_baseline_and_report_it(house, job, output, label
 
 def test_null_and_unseen_values_are_scored_after_a_one_sided_history(spark, tmp_path):
     pages = [page(1, 0, entry=True, ch="web"), page(2, 4 * DAY, entry=True, ch="new"), page(3, 4 * DAY + 1)]
-    scored = queries.bounce_prediction(spark, deliver(tmp_path, page_log=[*pages, page(4, 5 * DAY, entry=True)])).collect()
+    scored = queries.bounce_prediction(
+        spark, deliver(tmp_path, page_log=[*pages, page(4, 5 * DAY, entry=True)])
+    ).collect()
     assert sorted(row[:2] for row in scored) == [(2, False), (4, True)]
     assert all(0 < row.probability < 1 for row in scored)
 
@@ -62,7 +67,9 @@ def test_recommendations_beat_popularity(house):
 def test_only_new_products_from_the_history_are_recommended(spark, tmp_path):
     touches = [("1", 10, 0), ("1", 20, 1), ("1", 30, 2), ("2", 10, 0), ("3", 40, 4 * DAY), ("guest", 50, 0)]
     pages = [click(seq, at, sku, uid=uid) for seq, (uid, sku, at) in enumerate(touches)]
-    actions = [fact(1, 0, kind="cart", user_id=4, sku_id=30), fact(2, 0, kind="favor", user_id=5, sku_id=9, create_time="")]
+    actions = [
+        fact(1, 0, kind="cart", user_id=4, sku_id=30), fact(2, 0, kind="favor", user_id=5, sku_id=9, create_time="")
+    ]
     found = queries.sku_recommendations(spark, deliver(tmp_path, page_log=pages, product_actions=actions))
     assert_rows(found.drop("score"), [(2, 1, 30), (2, 2, 20), (4, 1, 10), (4, 2, 20)])
 
@@ -87,7 +94,9 @@ def test_segments_are_tighter_than_bands_of_spending(house):
 
 def test_equal_buyers_share_a_segment_however_few_they_are(spark, tmp_path):
     orders = [fact(user, 0, user_id=user, total_amount=amount) for user, amount in enumerate(["5", "5", "-3", None])]
-    segments = dict(queries.buyer_segments(spark, deliver(tmp_path, order_info=orders)).select("user_id", "segment").collect())
+    segments = dict(
+        queries.buyer_segments(spark, deliver(tmp_path, order_info=orders)).select("user_id", "segment").collect()
+    )
     assert segments == {0: 1, 1: 1, 2: 0, 3: 0}
 
 

@@ -43,7 +43,9 @@ def test_browse_rank_equals_the_power_iteration(spark):
         flow = {sku: sum(scores[a] * n / outgoing[a] for (a, b), n in edges.items() if b == sku) for sku in scores}
         scores = {sku: 0.15 / len(scores) + 0.85 * (flow[sku] + stranded / len(scores)) for sku in scores}
 
-    rows = [click(seq, at, sku, mid=mid) for mid, at, seq, sku in clicks] + [page(200, 5, "z"), click(201, 6, "x", mid="z")]
+    rows = [click(seq, at, sku, mid=mid) for mid, at, seq, sku in clicks] + [
+        page(200, 5, "z"), click(201, 6, "x", mid="z")
+    ]
     ranked = sku_browse_rank(frame(spark, "page_log", rows)).collect()
     assert {row.sku_id: row.click_ct for row in ranked} == click_counts
     assert {row.sku_id: row.score for row in ranked} == pytest.approx(scores, rel=1e-12)

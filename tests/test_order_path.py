@@ -14,7 +14,9 @@ def test_lines_join_within_five_seconds_and_take_the_order_time(warehouse):
     lines = [fact(seconds, seconds, order_id=1) for seconds in (94, 95, 105, 106)]
     lines += [fact(1, 100, order_id=None), fact(2, 100, order_id=1, create_time="")]
     deliver(house.input_dir, order_info=[fact(1, 100)], order_detail=lines)
-    assert_rows(sales.sold_lines(house).select("detail_id", "create_time"), [(95, time_text(100)), (105, time_text(100))])
+    assert_rows(
+        sales.sold_lines(house).select("detail_id", "create_time"), [(95, time_text(100)), (105, time_text(100))]
+    )
     assert_rows(sales.sold_lines(warehouse(line_early_ms=0, line_late_ms=6000)).select("detail_id"), [(105,), (106,)])
 
 
@@ -41,7 +43,9 @@ def test_a_missed_lookup_keeps_the_row_and_the_topic_omits_nulls(warehouse, tmp_
 def test_payments_join_within_the_deadline_and_bring_their_own_payer(warehouse):
     house = warehouse()
     payments = [fact(seconds, seconds, order_id=1, total_amount="29") for seconds in (994, 995, 1900, 1901)]
-    payments += [fact(seq, 0, order_id=1, create_time="", ingest_time=instant(at)) for seq, at in ((1, 1900), (2, 1900.5))]
+    payments += [
+        fact(seq, 0, order_id=1, create_time="", ingest_time=instant(at)) for seq, at in ((1, 1900), (2, 1900.5))
+    ]
     deliver(
         house.input_dir,
         order_info=[fact(1, 1000, user_id=5, total_amount="30")],
@@ -61,7 +65,9 @@ def test_windows_count_each_order_once_and_add_cents_exactly(warehouse):
     deliver(
         house.input_dir,
         order_info=[fact(1, 0), fact(2, 9), fact(3, 10)],
-        order_detail=[fact(n, at, order_id=order, sku_id=7, split_total_amount=a) for n, (order, at, a) in enumerate(sold)],
+        order_detail=[
+            fact(n, at, order_id=order, sku_id=7, split_total_amount=a) for n, (order, at, a) in enumerate(sold)
+        ],
         payment_info=[fact(1, 12, order_id=1), fact(2, 13, order_id=1)],
         page_log=[click(1, 25, 7, displays=[{"item": "7", "item_type": kind} for kind in ("sku_id", "activity_id")])],
         product_actions=[
@@ -96,7 +102,9 @@ def test_every_occurrence_of_a_keyword_counts(warehouse):
     sales.product_keyword_stats(house)
     shown = ("keyword", "ct", "source", "ts")
     assert_rows(
-        house.read("keyword_stats").select(*shown), [("red", 3, "SEARCH", epoch_ms(5)), ("lamp", 1, "SEARCH", epoch_ms(30))]
+        house.read("keyword_stats").select(*shown), [
+            ("red", 3, "SEARCH", epoch_ms(5)), ("lamp", 1, "SEARCH", epoch_ms(30))
+        ]
     )
     assert_rows(house.read("product_keyword_stats").select(*shown), [("lamp", 2, "CLICK", epoch_ms(60))])
 

@@ -16,14 +16,20 @@ ZONE = "+08:00"
 def test_a_burst_counts_ties_crosses_midnight_and_excludes_its_far_end(spark):
     times = [-60, -59.999, -1, 0, 0, 500]
     pages = frame(spark, "page_log", [*(page(seq, at) for seq, at in enumerate(times)), page(9, 0, "calm")])
-    assert_rows(traffic.crawler_devices(pages, ZONE, min_burst=4), [("phone", "2024-03-01", 4, epoch_ms(0), 3, 0, 0.75)])
+    assert_rows(
+        traffic.crawler_devices(pages, ZONE, min_burst=4), [("phone", "2024-03-01", 4, epoch_ms(0), 3, 0, 0.75)]
+    )
 
 
 def test_funnel_steps_must_come_in_order_within_one_visit(spark):
     visits = [["cart", "good_detail", "trade", "cart", "home", "payment"], ["trade", "payment"]]
     visits += [["good_detail", "cart", "cart", "trade", "payment"]]
-    steps = [(name, place == 0 and number > 0) for number, visit in enumerate(visits) for place, name in enumerate(visit)]
-    pages = frame(spark, "page_log", [page(seq, 0, entry=entry, page_id=name) for seq, (name, entry) in enumerate(steps)])
+    steps = [
+        (name, place == 0 and number > 0) for number, visit in enumerate(visits) for place, name in enumerate(visit)
+    ]
+    pages = frame(
+        spark, "page_log", [page(seq, 0, entry=entry, page_id=name) for seq, (name, entry) in enumerate(steps)]
+    )
     assert_rows(traffic.page_funnel(pages, ZONE), [("2024-03-01", None, 3, 2, 2, 1, 1)])
     assert_rows(
         traffic.visit_sessions(pages).select("first_seq", "landing_page", "page_ct"),
@@ -49,7 +55,9 @@ def test_each_lost_line_gets_the_first_reason_that_applies(spark):
     orders = [fact(1, 0), fact(2, 100, id=1), fact(3, 0, create_time="")]
     lines = [fact(1, 105, order_id=1), fact(2, 93, order_id=1), fact(3, 0, order_id=3)]
     lines += [fact(4, 0, order_id=3, create_time=None), fact(5, 0, order_id=9, create_time=None), fact(6, 0)]
-    losses = quality.order_join_losses(frame(spark, "order_info", orders), frame(spark, "order_detail", lines), Settings())
+    losses = quality.order_join_losses(
+        frame(spark, "order_info", orders), frame(spark, "order_detail", lines), Settings()
+    )
     assert_rows(
         losses.select("seq", "reason", "gap_seconds"),
         [(2, "out_of_range", 7), (3, "bad_order_time", None), (4, "bad_line_time", None)]
@@ -66,13 +74,17 @@ def test_gaps_ignore_field_order_and_nulls(spark):
         change(5, "t", "c", {"id": 1}),
     ]
     gaps = quality.change_feed_gaps(capture_changes(frame(spark, "db_changes", feed), Settings()))
-    assert_rows(gaps.select("seq", "problem"), [(3, "before_mismatch"), (4, "change_after_delete"), (5, "insert_of_live_row")])
+    assert_rows(
+        gaps.select("seq", "problem"), [(3, "before_mismatch"), (4, "change_after_delete"), (5, "insert_of_live_row")]
+    )
 
 
 def test_an_order_is_credited_to_the_latest_entry_within_a_day(spark):
     entries = [page(1, 0, entry=True, uid="5"), page(2, 0, "tablet", True, uid="5"), page(3, 1, entry=True, uid="05")]
     orders = [fact(seq, at, user_id=5) for seq, at in enumerate([-1, 0, DAY, DAY + 1])]
-    credited = sales.order_channel_attribution(frame(spark, "order_info", orders), frame(spark, "page_log", entries), ZONE)
+    credited = sales.order_channel_attribution(
+        frame(spark, "order_info", orders), frame(spark, "page_log", entries), ZONE
+    )
     assert_rows(credited.select("order_id", "mid"), enumerate([None, "tablet", "tablet", None]))
 
 

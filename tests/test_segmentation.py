@@ -21,7 +21,9 @@ def test_segmentation_equals_reading_each_text_from_the_left(spark):
     dice = random.Random(1)
     vocabulary = {"".join(dice.choices("山水火𠀀", k=dice.randint(2, 4))) for _ in range(12)}
     texts = ["".join(dice.choices("山水火𠀀木", k=dice.randrange(15))) for _ in range(200)] + [None]
-    found = segment(frame(spark, "n int, text string", enumerate(texts)), "text", frame(spark, "word string", zip(vocabulary)))
+    found = segment(
+        frame(spark, "n int, text string", enumerate(texts)), "text", frame(spark, "word string", zip(vocabulary))
+    )
     assert_rows(found, [(n, word) for n, text in enumerate(texts) for word in longest_first(text, vocabulary)])
 
 

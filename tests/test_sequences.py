@@ -38,7 +38,9 @@ def test_running_aggregates_equal_window_aggregates(spark, count):
     rows, value = events(spark, count), F.col("value")
     scanned = with_running(rows, KEY, ORDER, high=max_so_far(value), total=sum_so_far(value), low=min_from_here(value))
     onwards = plain().rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    assert_rows(scanned, rows.select("*", F.max(value).over(plain()), F.sum(value).over(plain()), F.min(value).over(onwards)))
+    assert_rows(
+        scanned, rows.select("*", F.max(value).over(plain()), F.sum(value).over(plain()), F.min(value).over(onwards))
+    )
 
 
 def test_a_hot_key_with_tied_times_is_spread_over_tasks(spark):

@@ -176,7 +176,12 @@ def test_the_allowlist_follows_the_user_table_and_reports_bad_lines(warehouse, c
     house, job = warehouse(poll_interval_ms=0, preview_rows=5), events.allowlisted_events
     lines = [line(1, {"userID": "1"}), line(2, {"userID": "2"}), line(3, {"userID": "1", "productID": "none"})]
     step(house, job, user_info=[{"id": 1}], user_events=lines)
-    step(house, job, user_info=[{"id": 2}], user_events=[line(4, {"userID": 2, "productID": "8"}), line(5, {"userID": " 1"})])
+    step(
+        house,
+        job,
+        user_info=[{"id": 2}],
+        user_events=[line(4, {"userID": 2, "productID": "8"}), line(5, {"userID": " 1"})],
+    )
     assert_rows(house.read("allowlisted_events").select("seq", "product_id"), [(1, 0), (4, 8)])
     assert_rows(house.read("bad_user_events").select("seq", "verdict"), [(3, "bad_product")])
     assert "|allowlisted|" in capsys.readouterr().out

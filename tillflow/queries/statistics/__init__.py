@@ -1,7 +1,6 @@
 """The warehouse's 10-second statistics: in batch, as streams, and rebuilt from the raw inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import money_total, total
 from tillflow.functions.times import date_of
