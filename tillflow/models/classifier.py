@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.rows import union_all
+from tillflow.operators.rows import equal_ranges, union_all
 from tillflow.storage import materialize
 
 _HASHED_FEATURES = 1 << 14
@@ -18,19 +18,27 @@ _HASHED_FEATURES = 1 << 14
 _SHRINKAGE = 4.0
 
 
-def train(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Learn the boolean `label` from numeric and text features.
+def train(examples: DataFrame, categories: Sequence[str], quantities: Sequence[str], label: str) -> PipelineModel:
+    """Learn the boolean `label` from categorical columns and from non-null numeric ones.
 
-    Text is hashed, so there is no vocabulary to gather, and null or unseen values simply add
-    nothing. Equal examples are merged into one weighted row before the iterations start.
+    Categories are hashed, so there is no vocabulary to gather, and null or unseen values simply add
+    nothing. A quantity counts by its percentile, so no outlier can bend the fit. Equal examples are
+    merged into one weighted row before the iterations start.
     """
+    stages, percentiles = [], [f"{name}_percentile" for name in quantities]
+    for name, percentile in zip(quantities, percentiles):
+        ranking = equal_ranges(examples, name, percentile, 100)
+        examples = ranking.transform(examples)
+        stages.append(ranking)
+
+    features = [*categories, *percentiles]
     labelled = examples.select(*features, F.col(label).cast("double").alias("label"))
-    # One featureless example per outcome is a uniform prior, which keeps any history learnable.
+    # One example per outcome is a uniform prior, which keeps a one-sided history learnable.
     prior = examples.sparkSession.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
     weighted = materialize(union_all([labelled, prior]).groupBy(*labelled.columns).count())
     example_count = weighted.agg(F.sum("count")).first()[0]
 
-    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=list(features), outputCol="features")
+    hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=features, outputCol="features")
     regression = LogisticRegression(
         weightCol="count",
         probabilityCol="probabilities",
@@ -38,7 +46,7 @@ def train(examples: DataFrame, features: Sequence[str], label: str) -> PipelineM
         standardization=False,
         tol=1e-5,
     )
-    return PipelineModel([hasher, regression.fit(hasher.transform(weighted))])
+    return PipelineModel([*stages, hasher, regression.fit(hasher.transform(weighted))])
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

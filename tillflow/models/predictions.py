@@ -21,7 +21,8 @@ class Task:
     history: DataFrame
     later: DataFrame
     label: str
-    features: tuple[str, ...]
+    categories: tuple[str, ...]
+    quantities: tuple[str, ...] = ()
 
 
 def split_at_cut(rows: DataFrame, settings: Settings) -> tuple[DataFrame, DataFrame]:
@@ -34,25 +35,23 @@ def split_at_cut(rows: DataFrame, settings: Settings) -> tuple[DataFrame, DataFr
 
 def bounce_task(pages: DataFrame, settings: Settings) -> Task:
     """Whether an entry bounces, from what it shows on arrival. The baseline is its channel's rate."""
-    features = ("ch", "page_id", "item_type", "is_new", "is_guest")
+    categories = ("ch", "page_id", "item_type", "is_new", "is_guest")
     entries = judge_entries(pages, settings.bounce_timeout_ms).withColumns(
         {"bounced": F.col("outcome").isNotNull(), "is_guest": F.coalesce("uid", F.lit("")) == ""}
     )
-    history, later = split_at_cut(materialize(entries.select("seq", "ts", "bounced", *features)), settings)
+    history, later = split_at_cut(materialize(entries.select("seq", "ts", "bounced", *categories)), settings)
 
     rate = F.avg(F.col("bounced").cast("double"))
     rated = join_null_safe(later, history.groupBy("ch").agg(rate.alias("baseline")), ["ch"], "left")
     baseline = F.coalesce("baseline", history.agg(rate).scalar(), F.lit(0.0))
-    return Task(history, rated.withColumn("baseline", baseline), "bounced", features)
+    return Task(history, rated.withColumn("baseline", baseline), "bounced", categories)
 
 
 def payment_task(orders: DataFrame, payments: DataFrame, users: DataFrame, settings: Settings) -> Task:
     """Whether an order gets paid, from what is known when it is placed. The baseline is: cheap ones do."""
-    amount = F.col("total_amount").cast("double")
-    features = {
-        # Steps of a few percent lose no signal, and let equal orders be merged for training.
-        "log_amount": F.floor(20 * F.log1p(F.when(amount >= 0, amount))) / 20,
-        "lacks_amount": amount.isNull() | (amount < 0),
+    amount = F.coalesce(F.col("total_amount").cast("double"), F.lit(0.0))
+    categories = {
+        "lacks_amount": F.col("total_amount").isNull(),
         "has_coupon": F.col("coupon_reduce_amount") > 0,
         "has_activity": F.col("activity_reduce_amount") > 0,
         "user_level": F.col("user_level"),
@@ -64,7 +63,8 @@ def payment_task(orders: DataFrame, payments: DataFrame, users: DataFrame, setti
         "order_id",
         to_epoch_ms(F.col("create_time"), settings.time_zone).alias("ts"),
         F.col("paid").isNotNull().alias("paid"),
-        (0.0 - F.coalesce(amount, F.lit(0.0))).alias("baseline"),
-        *(value.alias(name) for name, value in features.items()),
+        amount.alias("amount"),
+        (0.0 - amount).alias("baseline"),
+        *(value.alias(name) for name, value in categories.items()),
     )
-    return Task(*split_at_cut(materialize(examples), settings), "paid", tuple(features))
+    return Task(*split_at_cut(materialize(examples), settings), "paid", tuple(categories), ("amount",))

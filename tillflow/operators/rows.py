@@ -1,8 +1,10 @@
 """Small relational building blocks."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,6 +32,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores, "seq") if rows.isStreaming or len(rows.inputFiles()) < cores else rows
 
 
+def equal_ranges(rows: DataFrame, value: str, number: str, count: int) -> Bucketizer:
+    """A transformer that adds the `number` of a value's range, of up to `count` about equally full ones."""
+    shares = [step / count for step in range(1, count)]
+    bounds = rows.approxQuantile(value, shares, 0.1 / count) or [0.0]
+    return Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol=value, outputCol=number)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -69,7 +69,11 @@ def buyer_segments(house: Warehouse) -> None:
 
 def _predict(house: Warehouse, name: str, task: predictions.Task) -> None:
     folder, output = model_folder(house, name), house.topic(name)
-    folder.publish("model", lambda path: classifier.train(task.history, task.features, task.label).save(path))
+
+    def train_and_save(path: str) -> None:
+        classifier.train(task.history, task.categories, task.quantities, task.label).save(path)
+
+    folder.publish("model", train_and_save)
     output.append(classifier.score(PipelineModel.load((folder / "model").path), task.later))
 
     scored = output.read()

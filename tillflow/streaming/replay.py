@@ -4,11 +4,10 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.rows import union_all
+from tillflow.operators.rows import equal_ranges, union_all
 from tillflow.session import run_together
 from tillflow.sources.topics import batch_segment
 from tillflow.storage import scratch_folder
@@ -52,10 +51,7 @@ class Replay:
     def _cut(self, tables: dict[str, DataFrame]) -> None:
         placed = {name: _with_arrival(rows, len(tables) == 1) for name, rows in tables.items()}
         arrivals = union_all(rows.select("arrival") for rows in placed.values())
-        shares = [number / self._batches for number in range(1, self._batches)]
-        bounds = arrivals.approxQuantile("arrival", shares, 0.1 / self._batches) or [0.0]
-        splits = [-math.inf, *sorted(set(bounds)), math.inf]
-        numbering = Bucketizer(splits=splits, inputCol="arrival", outputCol="batch")
+        numbering = equal_ranges(arrivals, "arrival", "batch", self._batches)
         for name, rows in placed.items():
             numbered = numbering.transform(rows).withColumn("batch", F.col("batch").cast("int"))
             path = (self._folder / "pending" / name).path
