@@ -68,6 +68,11 @@ def test_a_deleted_rule_stays_in_force_unless_deletes_are_honoured(spark):
     assert_rows(routing.current_rules(rules).select("sink_table", "is_deleted"), [("second", True)])
     assert routing.current_rules(rules, honor_deletes=True).isEmpty()
 
+    feed = captured(spark, [change(seq, "a", "c") for seq in (1, 2, 3, 9)])
+    for honor_deletes, last in ((False, "second"), (True, None)):
+        routed = routing.route_changes(feed, rules, honor_deletes).select("seq", "sink_table")
+        assert_rows(routed, [(1, None), (2, "first"), (3, "second"), (9, last)])
+
 
 def test_every_change_is_routed_or_explained(warehouse, tmp_path):
     house = warehouse()

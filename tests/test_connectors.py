@@ -1,14 +1,16 @@
+from dataclasses import replace
 from decimal import Decimal
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, change, fact, frame, instant, line, page
+from tests.support import assert_rows, change, click, deliver, fact, frame, instant, line, page
 from tillflow import Settings, Warehouse, schemas
 from tillflow.functions.documents import encode_json
 from tillflow.operators.changes import capture_changes
-from tillflow.sinks.console import preview
+from tillflow.plans.sales import product_keyword_stats
+from tillflow.sinks.console import follow, preview
 from tillflow.sinks.jdbc import write_stats
 from tillflow.sources import kafka
 from tillflow.sources.jdbc import read_jdbc
@@ -44,6 +46,16 @@ def test_statistics_go_to_columns_by_position(spark, url):
     assert_rows(read_jdbc(spark, url, "SELECT * FROM STATS"), [(n, -n) for n in range(7)])
 
 
+def test_jobs_read_dimensions_from_and_store_statistics_in_sql_tables(spark, url, warehouse):
+    frame(spark, "SKU_NAME string, ID int", [("Lamp", 7)]).write.jdbc(url, "SKUS")
+    frame(spark, schemas.KEYWORD_STATS, []).write.jdbc(url, "WORDS")
+    house = replace(warehouse(), locations={"sku_info": f"{url}#SKUS", "product_keyword_stats": f"{url}#WORDS"})
+    deliver(house.input_dir, page_log=[click(1, 0, 7)])
+    product_keyword_stats(house)
+    product_keyword_stats(house)
+    assert_rows(house.read("product_keyword_stats").select("keyword", "ct"), [("lamp", 1)])
+
+
 def test_spaced_text_is_read_past_comments_and_blank_lines(spark, tmp_path):
     (tmp_path / "a.txt").write_text("# header\n#\n\n  S1   2024 2  1.50 \n   \nS2 2024 12 NA\n# late remark\nS3 x\n")
     assert_rows(
@@ -73,6 +85,18 @@ def test_a_preview_is_labelled(spark, capsys):
     assert "|pages| 42|" in capsys.readouterr().out
 
 
+def test_a_followed_topic_prints_only_new_rows(warehouse, capsys):
+    house = warehouse()
+    deliver(house.input_dir, app_log=[line(1, "earlier")])
+    topic = house.topic("app_log")
+    query = follow(topic.stream(after=topic.end()), "lines")
+    deliver(house.input_dir, app_log=[line(2, "fresh")])
+    query.processAllAvailable()
+    query.stop()
+    printed = capsys.readouterr().out
+    assert "fresh" in printed and "earlier" not in printed
+
+
 def through_kafka(rows, schema):
     """What a consumer would get back, with the columns that the Kafka source adds."""
     added = {"value": F.col("value").cast("binary"), "partition": F.lit(2), "offset": F.lit(7).cast("bigint")}

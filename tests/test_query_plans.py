@@ -9,6 +9,7 @@ from tillflow.cli import named_queries
 from tillflow.operators import orders, visitor_stats
 from tillflow.operators.keyword_stats import search_keywords
 from tillflow.operators.logs import parse_log, split_log
+from tillflow.operators.rows import detached
 from tillflow.plans import sales
 from tillflow.queries.shared import open_warehouse
 from tillflow.session import overridden
@@ -46,6 +47,19 @@ def test_nothing_that_grows_is_broadcast_by_force(house, plan_of):
     assert "Broadcast" not in plan
 
 
+def test_a_hot_key_is_split_when_its_summary_is_joined_back(spark, plan_of):
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    rows = spark.range(0, 20_000, 1, 8).selectExpr("IF(id % 10 = 0, id, 0) AS key", "hash(id) AS value")
+    with overridden(spark, options):
+        joined = rows.join(detached(rows.groupBy("key").count()), "key")
+        assert len(joined.collect()) == 20_000
+        assert "skew=true" in plan_of(joined)
+
+
 def test_visitor_statistics_read_only_the_columns_they_need(house, plan_of):
     measures = visitor_stats.page_log_measures(house.read("page_log"), house.settings)
     plan = plan_of(visitor_stats.aggregate_visitors(measures, house.settings))

@@ -15,7 +15,7 @@ from tillflow import queries
 from tillflow.plans import database, learning, rebuilds, sales, traffic
 from tillflow.session import build_session
 from tillflow.settings import SECOND_MS, Settings
-from tillflow.sinks.console import preview
+from tillflow.sinks.console import follow, preview
 from tillflow.streaming import dashboards, events
 from tillflow.streaming import database as live_database
 from tillflow.streaming import sales as live_sales
@@ -138,6 +138,14 @@ def _run_query(house: Warehouse, arguments: argparse.Namespace) -> None:
         preview(result, arguments.name)
 
 
+def _show(house: Warehouse, arguments: argparse.Namespace) -> None:
+    if arguments.follow:
+        topic = house.topic(arguments.name)
+        follow(topic.stream(after=topic.end()), arguments.name).awaitTermination()
+    else:
+        preview(house.read(arguments.name), arguments.name)
+
+
 def _advance(house: Warehouse, arguments: argparse.Namespace) -> None:
     for name in arguments.jobs:
         Consumer(house, name).advance(arguments.to_ms)
@@ -178,13 +186,12 @@ def _shared_options() -> argparse.ArgumentParser:
 
     business = shared.add_argument_group("settings")
     for field in fields(Settings):
-        business.add_argument(
-            f"--{field.name.replace('_', '-')}",
-            type=(get_args(field.type) or (field.type,))[0],
-            nargs="*" if get_origin(field.type) is tuple else None,
-            metavar="VALUE",
-            help=field.metadata["help"],
-        )
+        if field.type is bool:
+            form = {"action": argparse.BooleanOptionalAction}
+        else:
+            many = "*" if get_origin(field.type) is tuple else None
+            form = {"type": (get_args(field.type) or (field.type,))[0], "nargs": many, "metavar": "VALUE"}
+        business.add_argument(f"--{field.name.replace('_', '-')}", help=field.metadata["help"], **form)
     return shared
 
 
@@ -244,11 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", "print a named query, or store it under --output", _run_query, ["input"], named_queries())
     query.add_argument("name", choices=named_queries(), metavar="NAME")
 
-    show = command(
-        "show",
-        "print the first rows of a topic or table",
-        lambda house, given: preview(house.read(given.name), given.name),
-        ["input", "output"],
-    )
+    show = command("show", "print the first rows of a topic or table", _show, ["input", "output"])
     show.add_argument("name", choices=[*INPUTS, *OUTPUTS, *FAMILIES], metavar="NAME")
+    show.add_argument("--follow", action="store_true", help="print new rows as they arrive instead")
     return parser

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import to_integer, total
 from tillflow.functions.pages import clicked_sku
 from tillflow.functions.times import to_epoch_ms
-from tillflow.operators.rows import top_per_key, union_all
+from tillflow.operators.rows import detached, top_per_key, union_all
 from tillflow.operators.sequences import sum_so_far, with_next, with_running
 from tillflow.storage import materialize
 
@@ -39,7 +39,7 @@ class Recommender:
     def __init__(self, touches: DataFrame, places: int = 10):
         self._touches = touches
         self._places = places
-        self._users = touches.groupBy("user_id").agg(F.count("*").alias("touch_ct"))
+        self._users = detached(touches.groupBy("user_id").agg(F.count("*").alias("touch_ct")))
         counts = touches.groupBy("sku_id").agg((-F.count("*")).alias("minus_users"))
         shelf = materialize(counts.withColumn("shop", F.lit(0)))
         placed = with_running(shelf, ["shop"], ["minus_users", "sku_id"], place=sum_so_far(F.lit(1)))
@@ -49,7 +49,7 @@ class Recommender:
     def recommend(self) -> DataFrame:
         """Each user's best new products. Unlinked ones score by popularity, so this is exact."""
         linked = (
-            self._touches.join(self._links(), "sku_id")
+            self._touches.join(detached(self._links()), "sku_id")
             .join(self._users, "user_id")
             .select(
                 "user_id",
@@ -72,7 +72,7 @@ class Recommender:
         totals = counted.groupBy(this).agg(F.sum("count").alias("link_ct"))
         users, all_links = F.col("count"), F.col("link_ct")
         return (
-            counted.join(totals, "sku_id")
+            counted.join(detached(totals), "sku_id")
             .filter((users >= _MIN_LINK_USERS) & (users >= _MIN_LINK_SHARE * all_links))
             .select(this, following, (users / (all_links + _LINK_DOUBT)).alias("strength"))
         )

@@ -37,7 +37,7 @@ def select_changes(feed: DataFrame, settings: Settings, tables: Sequence[str] =
     )
     if settings.after_seq is not None:
         changes = changes.filter(F.col("seq") > settings.after_seq)
-    return spread(changes)
+    return changes
 
 
 def drop_redelivered(changes: DataFrame, horizon_ms: int | None = None) -> DataFrame:
@@ -57,7 +57,8 @@ def to_envelopes(changes: DataFrame) -> DataFrame:
 def capture_changes(feed: DataFrame, settings: Settings, tables: Sequence[str] = ()) -> DataFrame:
     """The selected changes of a raw feed as envelopes, each once."""
     selected = select_changes(feed, settings, tables)
-    return to_envelopes(drop_redelivered(selected, settings.redelivery_horizon_ms))
+    distinct = drop_redelivered(selected, settings.redelivery_horizon_ms)
+    return to_envelopes(distinct if feed.isStreaming else spread(distinct))
 
 
 def is_delete() -> Column:
@@ -94,7 +95,7 @@ def since_snapshot(changes: DataFrame, settings: Settings) -> DataFrame:
 
 def snapshot_as_changes(rows: DataFrame, database: str, table: str) -> DataFrame:
     """A table's existing rows as insert envelopes at position 0."""
-    inserts = rows.select(
+    inserts = spread(rows).select(
         F.lit(0).cast("bigint").alias("seq"),
         F.lit(database).alias("database"),
         F.lit(table).alias("tableName"),

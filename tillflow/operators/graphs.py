@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import total
+from tillflow.operators.rows import detached
 from tillflow.session import cached
 from tillflow.storage import materialize
 
@@ -52,7 +53,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     node_count = max(nodes.count(), 1)
     edges = materialize(edges)
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(outgoing, "source").select(
+    shares = edges.join(detached(outgoing), "source").select(
         F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
 

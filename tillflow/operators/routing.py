@@ -1,7 +1,7 @@
 """Rules that send database changes to fact topics and dimension tables.
 
 Rules and changes share one log, so a change is routed by the rule in force at its own position.
-Deleting a rule does not switch it off; it stays in force until another one replaces it.
+Unless deletes are honoured, a deleted rule stays in force until another one replaces it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.codes import DIMENSION_SINK, FACT_SINK
 from tillflow.operators.changes import drop_deletes
-from tillflow.operators.rows import first_per_key
+from tillflow.operators.rows import detached, first_per_key
 
 _RULE_KEY = ("source_table", "operate_type")
 
@@ -39,20 +39,18 @@ def keep_columns(image: Column, sink_columns: Column) -> Column:
     return F.map_filter(image, lambda name, _: F.find_in_set(name, sink_columns) > 0)
 
 
-def route_changes(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
+def route_changes(changes: DataFrame, rule_changes: DataFrame, honor_deletes: bool = False) -> DataFrame:
     """Give every envelope but the deletes a `route`: fact, dimension, dropped or unmatched.
 
     Facts and dimensions also get their `sink_table`, and their `fields` are cut down to the rule's
     list. The others keep their whole image, so that they can be inspected and sent again.
     """
+    effective = rule_changes if honor_deletes else rule_changes.filter(_is_stated())
     replaced_at = F.lead("seq").over(Window.partitionBy(*_RULE_KEY).orderBy("seq"))
-    rules = rule_changes.filter(_is_stated()).select(
-        *_RULE_KEY,
-        F.col("seq").alias("rule_seq"),
-        replaced_at.alias("replaced_at"),
-        "sink_type",
-        "sink_table",
-        "sink_columns",
+    rules = (
+        effective.withColumn("replaced_at", replaced_at)
+        .filter(_is_stated())
+        .select(*_RULE_KEY, F.col("seq").alias("rule_seq"), "replaced_at", "sink_type", "sink_table", "sink_columns")
     )
     in_force = [
         F.col("tableName") == F.col("source_table"),
@@ -68,7 +66,7 @@ def route_changes(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
         .otherwise("dropped")
     )
     has_sink, after = route.isin("fact", "dimension"), F.col("after")
-    return drop_deletes(changes).join(rules, in_force, "left").select(
+    return drop_deletes(changes).join(detached(rules), in_force, "left").select(
         "seq",
         F.col("commit_time").alias("ingest_time"),
         F.col("tableName").alias("table_name"),

@@ -24,12 +24,21 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores by `seq`, ahead of costly work, if they come from too few files.
+    """Deal rows out evenly to all cores, ahead of costly work, if they come from too few files.
 
     A micro-batch usually does. A table with a file per core is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, "seq") if rows.isStreaming or len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.isStreaming or len(rows.inputFiles()) < cores else rows
+
+
+def detached(summary: DataFrame) -> DataFrame:
+    """A per-key summary made ready to be joined back to rows among which a key may be hot.
+
+    Spark would reuse the summary's partitioning for that join, and then could not split the hot
+    key. One more shuffle of the small side lets it, and shows it the side's true size.
+    """
+    return summary.hint("rebalance")
 
 
 def equal_ranges(rows: DataFrame, value: str, number: str, count: int) -> Bucketizer:

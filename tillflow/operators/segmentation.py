@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.rows import detached
+
 _HAN = r"\p{IsHan}"
 _PREFIX_LENGTH = 2
 
@@ -26,7 +28,7 @@ def segment(rows: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
     words = _words_of_runs(pieces.filter(is_chinese).select("run").distinct(), vocabulary)
     split = (
         pieces.filter(is_chinese)
-        .join(words, "run", "left")
+        .join(detached(words), "run", "left")
         .withColumn("run", F.explode(F.coalesce("words", F.array("run"))))
         .drop("words")
     )
@@ -42,9 +44,9 @@ def _words_of_runs(runs: DataFrame, vocabulary: DataFrame) -> DataFrame:
     matches = (
         runs.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(run))))
         .withColumn("prefix", F.substring(run, start, _PREFIX_LENGTH))
-        .join(lengths, "prefix")
+        .join(detached(lengths), "prefix")
         .withColumn("word", F.substring(run, start, F.col("length")))
-        .join(vocabulary, "word", "semi")
+        .join(detached(vocabulary), "word", "semi")
         .groupBy(run, start)
         .agg(F.max(start + F.length("word")).alias("end"))
         .groupBy(run)

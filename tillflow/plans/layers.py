@@ -46,7 +46,7 @@ def plan_routes(house: Warehouse, changes: DataFrame) -> DataFrame:
     """Read the rules afresh, create the tables they call for, and decide every change's fate."""
     rule_changes = house.read("rule_changes")
     ensure_dimension_tables(house, rule_changes)
-    routed = routing.route_changes(changes, rule_changes)
+    routed = routing.route_changes(changes, rule_changes, house.settings.honor_rule_deletes)
     return routing.check_routes(routed, house.dimension_store().layout_rows())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import total
-from tillflow.operators.rows import top_per_key, union_all
+from tillflow.operators.rows import detached, top_per_key, union_all
 from tillflow.storage import materialize
 
 
@@ -24,7 +24,7 @@ def frequent_baskets(lines: DataFrame, min_baskets: int = 3, one_in: int = 1000)
 
     # Only frequent products enter the arrays, and there are at most `one_in` times the mean basket
     # size of those, however large a basket is.
-    frequent = items.groupBy("sku_id").count().filter(F.col("count") >= needed)
+    frequent = detached(items.groupBy("sku_id").count().filter(F.col("count") >= needed))
     baskets = materialize(
         items.join(frequent, "sku_id", "semi").groupBy("order_id").agg(F.collect_list("sku_id").alias("items"))
     )
@@ -63,7 +63,7 @@ def bought_together(lines: DataFrame, places: int = 5, bulk_size: int = 100) ->
 
     order = [F.desc("pair_ct"), "other_sku_id"]
     ranked = top_per_key(pairs.filter(F.col("pair_ct") >= 2), ["sku_id"], order, places, "rank_no")
-    holding = items.groupBy("sku_id").count()
+    holding = detached(items.groupBy("sku_id").count())
     confidence = F.col("pair_ct") / F.col("own_ct")
     return (
         ranked.join(holding.toDF("sku_id", "own_ct"), "sku_id")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.pages import clicked_sku
 from tillflow.operators.graphs import connected_components, page_rank
+from tillflow.operators.rows import detached
 from tillflow.operators.sequences import with_next
 from tillflow.operators.visits import PAGE_ORDER
 from tillflow.settings import MINUTE_MS
@@ -16,7 +17,7 @@ def identity_groups(pages: DataFrame) -> DataFrame:
     logins = materialize(pages.select("mid", F.nullif("uid", F.lit("")).alias("uid")).distinct())
     # One of an account's devices stands for it, which leaves a graph of devices only.
     accounts = logins.dropna().groupBy("uid").agg(F.min("mid").alias("anchor"))
-    links = logins.join(accounts, "uid").select(F.col("mid").alias("a"), F.col("anchor").alias("b"))
+    links = logins.join(detached(accounts), "uid").select(F.col("mid").alias("a"), F.col("anchor").alias("b"))
     components = connected_components(links).withColumnRenamed("node", "mid")
 
     anchors = accounts.select(F.col("anchor").alias("mid"), "uid")
@@ -32,7 +33,7 @@ def identity_groups(pages: DataFrame) -> DataFrame:
     groups = devices.groupBy("component").agg(
         F.min("mid").alias("group_mid"), F.count("*").alias("device_ct"), F.sum("account_ct").alias("user_ct")
     )
-    return devices.join(groups, "component").select("mid", "group_mid", "device_ct", "user_ct")
+    return devices.join(detached(groups), "component").select("mid", "group_mid", "device_ct", "user_ct")
 
 
 def sku_browse_rank(

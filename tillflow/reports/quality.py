@@ -12,7 +12,7 @@ from tillflow.operators.changes import identified
 from tillflow.operators.enrichment import Dimensions
 from tillflow.operators.joins import lookup
 from tillflow.operators.orders import timed_payments
-from tillflow.operators.rows import first_per_key, union_all
+from tillflow.operators.rows import detached, first_per_key, union_all
 from tillflow.operators.sequences import max_so_far, min_from_here, with_previous, with_running
 from tillflow.schemas import LONG, MONEY_TOTAL
 from tillflow.settings import SECOND_MS, Settings
@@ -158,7 +158,7 @@ def order_payment_reconciliation(
     paid = (
         timed_payments(first_per_key(payments, "id"), settings.time_zone)
         .filter(F.col("order_id").isNotNull())
-        .join(placed.select("order_id", order_at), "order_id", "left")
+        .join(detached(placed.select("order_id", order_at)), "order_id", "left")
         .select("order_id", "payment_id", "total_amount", in_time.alias("in_time"))
     )
     state = (

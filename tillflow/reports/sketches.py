@@ -85,6 +85,7 @@ def category_overlap(pages: DataFrame, skus: DataFrame) -> DataFrame:
     categories = skus.select(F.col("id").alias("sku_id"), "category3_id").dropna()
     audiences = (
         pages.select("mid", clicked_sku().alias("sku_id"))
+        .filter(F.col("sku_id").isNotNull())
         .join(categories, "sku_id")
         .groupBy("category3_id")
         .agg(_device_sketch().alias("devices"))

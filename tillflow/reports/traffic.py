@@ -7,7 +7,7 @@ from tillflow.functions.numbers import ratio, total
 from tillflow.functions.pages import clicked_sku, displayed_sku, is_entry
 from tillflow.functions.times import date_of, floor_ms, hour_of, local_date, local_day
 from tillflow.operators.keyword_stats import search_keywords
-from tillflow.operators.rows import one_row_each, top_per_key, union_all
+from tillflow.operators.rows import detached, one_row_each, top_per_key, union_all
 from tillflow.operators.sequences import with_next
 from tillflow.operators.visitor_stats import MEASURES, SEGMENTS
 from tillflow.operators.visits import PAGE_ORDER, with_visit
@@ -112,7 +112,7 @@ def page_funnel(pages: DataFrame, zone: str) -> DataFrame:
         views = steps.filter(F.col("page_id") == page)
         if reached is not None:
             views = views.join(reached, visit).filter(place > F.col("reached_at"))
-        reached = views.groupBy(*visit).agg(F.min(place).alias("reached_at"))
+        reached = detached(views.groupBy(*visit).agg(F.min(place).alias("reached_at")))
         progress.append(reached.select(*visit, F.col("reached_at.seq").alias(count)))
     visits = union_all(progress).groupBy(*visit).agg(
         *(F.max(name).alias(name) for name in ("landing", *FUNNEL_STEPS))

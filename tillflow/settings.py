@@ -34,6 +34,7 @@ class Settings:
     tables: tuple[str, ...] = _setting((), "tables whose changes are captured (default: all)")
     after_seq: int | None = _setting(None, "capture only changes after this log position")
     snapshot_time: str | None = _setting(None, "local time at which the seed tables were copied")
+    honor_rule_deletes: bool = _setting(False, "let deleting a routing rule switch it off")
     poll_interval_ms: int = _setting(MINUTE_MS, "pause between two reads of the user table")
 
     starting: str = _setting("earliest", "where a new consumer starts: earliest or latest")

@@ -2,8 +2,21 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tillflow.storage import scratch_folder
 
 
 def preview(rows: DataFrame, label: str, count: int = 20) -> None:
     """Print the first `count` rows of a table or micro-batch, each marked with `label`."""
     rows.select(F.lit(label).alias("label"), "*").show(count, truncate=80)
+
+
+def follow(stream: DataFrame, label: str, count: int = 20) -> StreamingQuery:
+    """Start to preview each batch of a stream, without disturbing any job that reads it."""
+    return (
+        stream.writeStream.foreachBatch(lambda batch, _: preview(batch, label, count))
+        .option("checkpointLocation", scratch_folder(stream.sparkSession, "follow").path)
+        .trigger(processingTime="1 second")
+        .start()
+    )

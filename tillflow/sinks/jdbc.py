@@ -1,8 +1,16 @@
 """Statistics appended to a table of an analytic SQL database."""
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillflow.operators.rows import conform
+from tillflow.sources.jdbc import read_jdbc
+
+SCHEME = "jdbc:"
 
 
 def write_stats(
@@ -26,3 +34,33 @@ def write_stats(
         raise ValueError(f"{table} has {len(columns)} columns, but there are {len(stored)} fields")
     writer = rows.select(*stored).toDF(*columns).write.option("batchsize", batch_size)
     writer.jdbc(url, table, mode="append", properties=properties)
+
+
+@dataclass(frozen=True)
+class JdbcTable:
+    """An existing SQL table in the place of a topic, addressed as `jdbc:...#table`.
+
+    Jobs can append statistics to it, or read a dimension from it, but cannot follow it as a stream.
+    """
+
+    spark: SparkSession
+    url: str
+    table: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        key = next((name for name in ("id", "seq") if name in self.schema.names), None)
+        rows = read_jdbc(self.spark, self.url, f"SELECT * FROM {self.table}", split_by=key)
+        present = {name.lower() for name in rows.columns}
+        typed = (F.col(f.name).try_cast(f.dataType).alias(f.name) for f in self.schema if f.name in present)
+        return conform(rows.select(*typed), self.schema)
+
+    def stream(self, after: str = "") -> DataFrame:
+        raise ValueError(f"the SQL table {self.table} cannot be read as a stream; capture its changes instead")
+
+    def end(self) -> str:
+        return ""
+
+    def append(self, rows: DataFrame, segment: str = "") -> bool:
+        write_stats(rows.select(*self.schema.names), self.url, self.table)
+        return True

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Callable
 from functools import cache, cached_property
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,8 +105,9 @@ class Draft:
 
 
 @cache
-def _local_scratch_root() -> str:
-    return tempfile.mkdtemp(prefix="tillflow-")
+def _local_scratch_root() -> tempfile.TemporaryDirectory:
+    """A folder of this process's own, which goes away when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tillflow-", ignore_cleanup_errors=True)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
@@ -114,7 +116,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _local_scratch_root()
+        root = Path(_local_scratch_root().name).as_uri()
     return Folder(spark, root) / f"{label}-{uuid4().hex}"
 
 

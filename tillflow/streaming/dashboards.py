@@ -8,7 +8,7 @@ from tillflow.functions.numbers import money_total, total
 from tillflow.functions.times import date_of, instant_of, is_valid_time
 from tillflow.operators import changes
 from tillflow.operators.product_stats import click_measures
-from tillflow.operators.rows import top_per_key
+from tillflow.operators.rows import detached, top_per_key
 from tillflow.operators.windows import with_bounds
 from tillflow.schemas import FLAG, INT, LONG, MONEY_TOTAL, TEXT, record
 from tillflow.settings import HOUR_MS, MINUTE_MS
@@ -116,7 +116,7 @@ def cart_totals(house: Warehouse) -> StreamJob:
     def write(batch: DataFrame, number: int) -> None:
         carts.merge(batch, number)
         versions = carts.versions().filter(F.col("sku_id").isNotNull())
-        touched = versions.join(batch.select("id"), "id", "semi").select("sku_id").distinct()
+        touched = detached(versions.join(batch.select("id"), "id", "semi").select("sku_id").distinct())
         live = carts.read(matching=versions.join(touched, "sku_id", "semi").select("id"))
         recounted = live.groupBy("sku_id").agg(
             F.count("*").alias("cart_ct"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions.documents import as_text_fields
 from tillflow.operators import changes
-from tillflow.operators.rows import union_all
+from tillflow.operators.rows import spread, union_all
 from tillflow.plans.layers import plan_routes, publish_routes
 from tillflow.schemas import FLAG, LONG, TEXT, TEXT_FIELDS, record
 from tillflow.session import cached
@@ -76,7 +76,7 @@ def mirror_database(house: Warehouse) -> StreamJob:
     """
     consumer = Consumer(house, "mirror_database")
     feed = changes.select_changes(consumer.subscribe(house.topic("db_changes")), house.settings)
-    rows = changes.identified(changes.to_envelopes(feed)).select(
+    rows = changes.identified(changes.to_envelopes(spread(feed))).select(
         F.col("tableName").alias("table_name"),
         "id",
         "seq",

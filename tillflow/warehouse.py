@@ -16,6 +16,7 @@ from tillflow.operators.records import decode_records
 from tillflow.schemas import record
 from tillflow.session import apply_defaults
 from tillflow.settings import Settings
+from tillflow.sinks import jdbc
 from tillflow.sinks.dimension_store import DimensionStore
 from tillflow.sources import kafka
 from tillflow.sources.topics import FileTopic, FileTopicFamily, Source, Topic, View
@@ -96,7 +97,7 @@ FACT_TOPICS = {
 class Warehouse:
     """A warehouse whose jobs read typed input tables, each job standing on its own.
 
-    `locations` moves single data sets, by name, to another path or to a Kafka address.
+    `locations` moves single data sets, by name, to another path, a Kafka topic or a SQL table.
     Streams keep their positions and state under `state_dir`.
     """
 
@@ -130,6 +131,8 @@ class Warehouse:
         schema, location = INPUTS.get(name) or OUTPUTS[name], self.location(name)
         if location.startswith(kafka.SCHEME):
             return kafka.KafkaTopic(self.spark, *kafka.split_address(location), schema)
+        if location.startswith(jdbc.SCHEME):
+            return jdbc.JdbcTable(self.spark, *location.rsplit("#", 1), schema)
         folder = self.folder(name) if name in INPUTS else self.folder(name).create()
         return FileTopic(folder, schema, "json" if name in _JSON_OUTPUTS else "parquet")
 
