@@ -120,10 +120,11 @@ def _run_batch(house: Warehouse, arguments: argparse.Namespace) -> None:
 
 
 def _run_streams(jobs: Sequence[StreamJob], arguments: argparse.Namespace) -> None:
-    if arguments.catch_up or arguments.drain:
+    if arguments.drain:
+        for job in jobs:
+            job.drain()
+    elif arguments.catch_up:
         for job in jobs:
-            if arguments.drain:
-                job.consumer.close()
             job.catch_up()
     else:
         with Running(jobs, arguments.trigger_ms) as running:

@@ -1,5 +1,6 @@
 """Batch jobs of the log path."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import functions as F
@@ -82,7 +83,7 @@ def daily_traffic(house: Warehouse) -> DailyTotals:
     )
 
 
-def load_traffic_day(house: Warehouse, ingest_day: date) -> None:
+def load_traffic_day(house: Warehouse, ingest_day: date, touched_days: Sequence[str] | None = None) -> None:
     """Add the pages that arrived on one day to the traffic of the days on which they happened."""
     zone = house.settings.time_zone
     start, end = (
@@ -98,11 +99,13 @@ def load_traffic_day(house: Warehouse, ingest_day: date) -> None:
         F.col("during_time").alias("dur_sum"),
         F.lit(str(ingest_day)).alias("last_load_dt"),
     )
-    daily_traffic(house).load(rows, ingest_day.toordinal())
+    daily_traffic(house).load(rows, ingest_day.toordinal(), touched_days)
 
 
 def restate_daily_traffic(house: Warehouse) -> None:
     """Load every day of arrivals that is not in the daily traffic yet, oldest first."""
-    arrival_day = local_date(F.unix_millis("ingest_time"), house.settings.time_zone)
-    for (day,) in sorted(house.pages().read().select(arrival_day).distinct().collect()):
-        load_traffic_day(house, day)
+    zone = house.settings.time_zone
+    arrivals = house.pages().read().groupBy(local_date(F.unix_millis("ingest_time"), zone))
+    # Days by days: the calendar bounds what is collected here.
+    for ingest_day, touched in sorted(arrivals.agg(F.collect_set(local_date(F.col("ts"), zone))).collect()):
+        load_traffic_day(house, ingest_day, [str(day) for day in touched])

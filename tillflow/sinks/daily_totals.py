@@ -1,13 +1,13 @@
 """Stored totals per day that late rows can correct, with an exact distinct count."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.functions.numbers import total
-from tillflow.operators.rows import join_null_safe, union_all
+from tillflow.operators.rows import union_all
 from tillflow.schemas import LONG, TEXT, record
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.storage import Folder
@@ -34,45 +34,52 @@ class DailyTotals:
         self._keys = ["dt", group]
         self._member = member
         self._measures = measures
+        # A total's `seq` counts its loads, so its newest version wins in whatever order they come.
         stored = record(schema, part=TEXT, dt=TEXT, member_ct=LONG, seq=LONG)
         self._table = KeyedTable(
             folder, stored, ["part", *self._keys, member], ["part", "dt"], max_segments=max_segments
         )
 
-    def has_loaded(self, number: int) -> bool:
-        return self._table.has_merged(number)
+    def load(self, rows: DataFrame, number: int, days: Sequence[str] | None = None) -> None:
+        """Add rows that have `dt`, the group, the member and the measures, once per `number`.
 
-    def load(self, rows: DataFrame, number: int) -> None:
-        """Add rows that have `dt`, the group, the member and the measures, once per `number`."""
-        if self.has_loaded(number):
+        A caller that knows which `days` the rows fall on can save a pass over them.
+        """
+        if self._table.has_merged(number):
             return
-        keys, member, part = self._keys, self._member, F.col("part")
-        # The calendar bounds this list, and naming the days lets the scans skip all others.
-        touched = F.col("dt").isin([row.dt for row in rows.select("dt").distinct().collect()])
-
-        known = self._table.versions().filter(touched & (part == "members")).select(*keys, member)
-        present = rows.filter(F.col(member).isNotNull()).select(*keys, member).distinct()
-        newcomers = join_null_safe(present, known, [*keys, member], "anti")
-        contributions = [
-            self._table.read().filter(touched & (part == "totals")),
-            rows.withColumn("is_new", F.lit(True)),
-            newcomers.withColumn("member_ct", F.lit(1)),
-        ]
-        totals = (
-            union_all(contributions)
-            .groupBy(*keys)
-            .agg(
-                *(fold(name).alias(name) for name, fold in self._measures.items()),
-                total("member_ct").alias("member_ct"),
-                (total("seq") + 1).alias("seq"),
-                F.any_value("is_new", True).alias("is_new"),
-            )
-            .filter("is_new")
+        if days is None:
+            # The calendar bounds this list, and naming the days lets the scans skip all others.
+            days = [row.dt for row in rows.select("dt").distinct().collect()]
+        touched, part = F.col("dt").isin(*days), F.col("part")
+        known = self._table.versions().filter(touched & (part == "members"))
+        previous = self._table.read().filter(touched & (part == "totals"))
+        changed = (
+            union_all([previous, self._contributions(rows, known)])
+            .groupBy(part, *self._keys, self._member)
+            .agg(*self._folds(), total("member_ct").alias("member_ct"), (total("seq") + 1).alias("seq"))
+            .filter("in_load")
         )
-        changed = [totals.withColumn("part", F.lit("totals")), newcomers.withColumn("part", F.lit("members"))]
-        self._table.merge(union_all(changed), number, is_combined=True)
+        self._table.merge(changed, number, is_combined=True)
 
     def read(self) -> DataFrame:
         """The current totals."""
         totals = self._table.read().filter(F.col("part") == "totals")
         return totals.select(*self._keys, *self._measures, "member_ct", F.col("seq").alias("load_ct"))
+
+    def _contributions(self, rows: DataFrame, known: DataFrame) -> DataFrame:
+        """What each member of a load adds to its totals, and a further row for each new member."""
+        key, member = [*self._keys, self._member], F.col(self._member)
+        marked = [rows.withColumn("in_load", F.lit(True)), known.select(*key, F.lit(True).alias("is_known"))]
+        is_new = member.isNotNull() & F.col("is_known").isNull()
+        parts = F.when(is_new, F.lit(["totals", "members"])).otherwise(F.lit(["totals"]))
+        return (
+            union_all(marked)
+            .groupBy(*key)
+            .agg(*self._folds(), F.max("is_known").alias("is_known"))
+            .filter("in_load")
+            .withColumns({"member_ct": is_new.cast("int"), "part": F.explode(parts)})
+            .withColumn(self._member, F.when(F.col("part") == "members", member))
+        )
+
+    def _folds(self) -> list[Column]:
+        return [fold(name).alias(name) for name, fold in {**self._measures, "in_load": F.max}.items()]

@@ -73,7 +73,7 @@ class Consumer:
         (self.folder / "clock").write_text(f"tick-{epoch_ms}", str(epoch_ms))
 
     def close(self) -> None:
-        """Declare that the inputs are complete. Everything still waiting is then decided."""
+        """Declare that the inputs are complete: all that waits is decided, and any later row is late."""
         self.advance(END_OF_TIME_MS)
 
     @cached_property
@@ -134,6 +134,12 @@ class StreamJob:
             self.report_late_rows(query)
         return query
 
+    def drain(self) -> StreamingQuery:
+        """Catch up for the last time, deciding everything that is still waiting."""
+        if self.waits:
+            self.consumer.close()
+        return self.catch_up()
+
     def report_late_rows(self, query: StreamingQuery) -> None:
         """Log and save how many rows the query's recent batches dropped as too late."""
         saved = self.consumer.folder / "late"

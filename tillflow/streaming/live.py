@@ -1,9 +1,11 @@
 """The whole warehouse as ten streams that run at once, chained through topics."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.session import run_together
 from tillflow.streaming import database, sales, traffic
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.replay import Replay
@@ -71,8 +73,7 @@ class Running:
 
 def warehouse_jobs(house: Warehouse) -> list[StreamJob]:
     """The ten jobs that lead from raw logs and raw changes to the three statistics tables."""
-    layered = house.layered()
-    return [build(layered) for build in WAREHOUSE_JOBS]
+    return run_together(house.spark, *(partial(build, house.layered()) for build in WAREHOUSE_JOBS))
 
 
 def replay_warehouse(house: Warehouse, min_batches: int = 2, interval_ms: int = 200) -> None:

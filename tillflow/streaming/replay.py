@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,12 @@ JobBuilder = Callable[[Warehouse], StreamJob]
 # A session option that fixes the number of batches instead of deriving it from the input's size.
 BATCHES_OPTION = "spark.tillflow.replay.batches"
 _BATCH_BYTES_PER_CORE = 64 << 20
+# Each partition of state is committed in every batch, so a small input gets only a few.
+_MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS = 512 << 10, 4
 
 
 class Replay:
-    """Cuts input tables into batches that a cluster can digest, and reveals them one by one.
+    """Cuts input tables into batches that the cluster can digest, and reveals them one by one.
 
     Jobs must be built on `house`, whose inputs point at the revealed rows. Tables that make just
     one batch are read where they are. A single table is cut by `seq`; several are cut at the same
@@ -30,60 +33,53 @@ class Replay:
     """
 
     def __init__(self, house: Warehouse, inputs: Sequence[str], min_batches: int = 1):
-        self._inputs = inputs
-        self._batches = max(_batch_count(house, inputs), min_batches)
-        self.house = house
-        if self._batches > 1:
-            self._folder = scratch_folder(house.spark, "replay")
+        size = sum(house.folder(name).size() for name in inputs)
+        cores = house.spark.sparkContext.defaultParallelism
+        wanted = house.spark.conf.get(BATCHES_OPTION, None) or math.ceil(size / (_BATCH_BYTES_PER_CORE * cores))
+        self._batches = max(int(wanted), min_batches)
+        self._cut_inputs = inputs if self._batches > 1 else ()
+        self._folder = scratch_folder(house.spark, "replay")
+        if self._cut_inputs:
             self._cut({name: house.read(name) for name in inputs})
-            revealed = {name: (self._folder / name).create().path for name in inputs}
-            self.house = replace(house, locations={**house.locations, **revealed})
+
+        useful = min(cores, max(size // self._batches // _MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS))
+        settings = replace(house.settings, state_partitions=house.settings.state_partitions or useful)
+        revealed = {name: (self._folder / name).create().path for name in self._cut_inputs}
+        self.house = replace(house, settings=settings, locations={**house.locations, **revealed})
 
     def __iter__(self) -> Iterator[bool]:
         """Reveal each batch in turn, in the order of the inputs, telling whether it is the last."""
         for number in range(self._batches):
-            for name in self._inputs if self._batches > 1 else ():
+            for name in self._cut_inputs:
                 part = self._folder / "pending" / name / f"batch={number}"
                 if part.exists():
                     (self._folder / name).adopt(part, batch_segment(number))
             yield number == self._batches - 1
 
     def _cut(self, tables: dict[str, DataFrame]) -> None:
-        placed = {name: _with_arrival(rows, len(tables) == 1) for name, rows in tables.items()}
+        placed = {name: _with_arrival(rows, is_alone=len(tables) == 1) for name, rows in tables.items()}
         arrivals = union_all(rows.select("arrival") for rows in placed.values())
         numbering = equal_ranges(arrivals, "arrival", "batch", self._batches)
-        for name, rows in placed.items():
-            numbered = numbering.transform(rows).withColumn("batch", F.col("batch").cast("int"))
-            path = (self._folder / "pending" / name).path
-            numbered.drop("arrival").write.partitionBy("batch").parquet(path)
+
+        def write(name: str, rows: DataFrame) -> None:
+            numbered = rows.withColumn("batch", F.col("batch").cast("int")).drop("arrival")
+            numbered.write.partitionBy("batch").parquet((self._folder / "pending" / name).path)
+
+        writes = (partial(write, name, numbering.transform(rows)) for name, rows in placed.items())
+        run_together(self._folder.spark, *writes)
 
 
-def run_to_end(
-    house: Warehouse, inputs: Sequence[str], *stages: JobBuilder | Sequence[JobBuilder]
-) -> list[StreamJob]:
+def run_to_end(house: Warehouse, inputs: Sequence[str], *stages: JobBuilder | Sequence[JobBuilder]) -> None:
     """Replay `inputs` through jobs, and at the end decide everything that is still waiting.
 
     Each stage reads what the stages before it wrote; the jobs of one stage run side by side.
     Every job resumes from its saved state for each batch.
     """
     replay = Replay(house, inputs)
-    built = [
-        [build(replay.house) for build in ([stage] if callable(stage) else stage)] for stage in stages
-    ]
+    built = [[build(replay.house) for build in ([stage] if callable(stage) else stage)] for stage in stages]
     for is_last in replay:
         for jobs in built:
-            for job in jobs if is_last else ():
-                job.consumer.close()
-            run_together(house.spark, *(job.catch_up for job in jobs))
-    return [job for jobs in built for job in jobs]
-
-
-def _batch_count(house: Warehouse, inputs: Sequence[str]) -> int:
-    fixed = house.spark.conf.get(BATCHES_OPTION, None)
-    if fixed:
-        return int(fixed)
-    size = sum(house.folder(name).size() for name in inputs)
-    return math.ceil(size / (_BATCH_BYTES_PER_CORE * house.spark.sparkContext.defaultParallelism))
+            run_together(house.spark, *(job.drain if is_last else job.catch_up for job in jobs))
 
 
 def _with_arrival(rows: DataFrame, is_alone: bool) -> DataFrame:
