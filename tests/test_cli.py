@@ -62,15 +62,24 @@ def test_queries_and_topics_can_be_printed(warehouse, capsys):
     assert "a_facts" in printed and "hello" in printed
 
 
+def test_a_query_takes_settings_and_can_be_stored(spark, warehouse):
+    house = warehouse()
+    deliver(house.input_dir, page_log=[page(1, 0, entry=True)])
+    main(["query", "device_retention", *folders(house), "--time-zone", "UTC"])
+    assert spark.read.parquet(house.location("device_retention")).first().cohort_dt == "2024-02-29"
+
+
 @pytest.mark.parametrize(
     "content, complaint",
     [
         ('input = "in"', "missing settings: output, state"),
         ('inptu = "in"', "unknown settings: inptu"),
         ('input = "a"\noutput = "b"\nstate = "c"\nwindow_ms = 0', "window_ms must be positive"),
+        ('input = "a"\noutput = "b"\nstate = "c"\nsnapshot_time = "2024-02-22"', "snapshot_time must be a local time"),
+        ('input = "a"\noutput = "b"\nstate = "c"\nlocations = {users = "d"}', "no data set named users"),
     ],
 )
-def test_bad_settings_are_rejected_before_anything_runs(tmp_path, capsys, content, complaint):
+def test_bad_settings_are_rejected_before_anything_runs(spark, tmp_path, capsys, content, complaint):
     settings = tmp_path / "settings.toml"
     settings.write_text(content)
     with pytest.raises(SystemExit):

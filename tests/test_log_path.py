@@ -104,7 +104,7 @@ def test_runs_are_found_all_along_a_very_long_sequence(spark):
     rows = spark.range(count).select(
         F.lit("bot").alias("mid"), seq.alias("seq"), (seq * 2500).alias("ts"), previous_page
     )
-    found = visits.consecutive_matches(rows, "mid", is_entry(), (1, 4, 5), 10_000)
+    found = visits.consecutive_matches(rows, ["mid"], is_entry(), (1, 4, 5), 10_000)
     expected = [
         (length, first, first + length - 1)
         for length in (1, 4)

@@ -5,13 +5,13 @@ import re
 import pytest
 
 from tests.support import data_dir
-from tillflow.cli import named_queries
 from tillflow.operators import orders, visitor_stats
 from tillflow.operators.keyword_stats import search_keywords
 from tillflow.operators.logs import parse_log, split_log
 from tillflow.operators.rows import detached
 from tillflow.plans import sales
 from tillflow.queries.shared import open_warehouse
+from tillflow.registry import named_queries
 from tillflow.session import overridden
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "collect_set")

@@ -3,8 +3,8 @@
 import pytest
 
 from tests.support import assert_matches_sql, bag, checks_in_background, database
-from tillflow.cli import named_queries
 from tillflow.queries.shared import sql_statement
+from tillflow.registry import named_queries
 from tillflow.streaming.replay import BATCHES_OPTION
 
 QUERIES = named_queries()
@@ -57,6 +57,11 @@ TOLERANT = {
         """EXISTS (SELECT 1 FROM page_lags p
                    WHERE lag_ms > 1000 AND p.mid = result.mid AND p.ts BETWEEN result.ts AND result.ts + 10000)""",
     ),
+    "consecutive_matches_stream": (
+        "consecutive_matches",
+        """EXISTS (SELECT 1 FROM page_lags p
+                   WHERE lag_ms > 1000 AND p.mid = result.mid AND p.ts BETWEEN first_ts AND last_ts)""",
+    ),
     "visitor_stats_stream": (
         "visitor_stats",
         "stt IN (SELECT window_of(unnest([ts, ts - 10000])) FROM page_lags WHERE lag_ms > 1000)",

@@ -2,257 +2,191 @@
 
 import argparse
 import inspect
+import json
 import logging
-import pkgutil
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
-from importlib import import_module
 from typing import Any, get_args, get_origin
 
-from tillflow import queries
-from tillflow.plans import database, learning, rebuilds, sales, traffic
+from tillflow.plans.traffic import load_traffic_day
+from tillflow.queries.shared import SETTINGS_OPTION
+from tillflow.registry import BATCH_JOBS, STREAM_JOBS, named_queries
 from tillflow.session import build_session
 from tillflow.settings import SECOND_MS, Settings
 from tillflow.sinks.console import follow, preview
-from tillflow.streaming import dashboards, events
-from tillflow.streaming import database as live_database
-from tillflow.streaming import sales as live_sales
-from tillflow.streaming import traffic as live_traffic
-from tillflow.streaming.job import Consumer, StreamJob
+from tillflow.streaming.job import Consumer
 from tillflow.streaming.live import Running, warehouse_jobs
 from tillflow.warehouse import FAMILIES, INPUTS, OUTPUTS, Warehouse
 
-
-def _by_name(*functions: Callable) -> dict[str, Callable]:
-    return {function.__name__: function for function in functions}
-
-
-BATCH_JOBS = _by_name(
-    traffic.clean_logs,
-    traffic.unique_visits,
-    traffic.bounces,
-    traffic.visitor_stats,
-    traffic.keyword_stats,
-    traffic.drop_resent_pages,
-    traffic.device_sketches,
-    traffic.restate_daily_traffic,
-    database.ingest_changes,
-    database.ensure_dim_tables,
-    database.route_database,
-    database.upsert_dimension,
-    database.sku_price_history,
-    sales.order_wide,
-    sales.payment_wide,
-    sales.product_stats,
-    sales.province_stats,
-    sales.product_keyword_stats,
-    rebuilds.raw_log_to_visitor_stats,
-    rebuilds.changes_to_province_stats,
-    rebuilds.raw_to_product_stats,
-    learning.bounce_prediction,
-    learning.order_payment_prediction,
-    learning.sku_recommendations,
-    learning.buyer_segments,
-)
-STREAM_JOBS = _by_name(
-    live_traffic.archive_raw_log,
-    live_traffic.clean_logs,
-    live_traffic.unique_visits,
-    live_traffic.bounces,
-    live_traffic.visitor_stats,
-    live_traffic.keyword_stats,
-    live_database.ingest_changes,
-    live_database.snapshot_then_changes,
-    live_database.trademark_updates,
-    live_database.route_database,
-    live_database.mirror_database,
-    live_sales.order_wide,
-    live_sales.payment_wide,
-    live_sales.unpaid_order_alerts,
-    live_sales.province_stats,
-    live_sales.product_stats,
-    events.timed_events,
-    events.allowlisted_events,
-    events.polled_events,
-    dashboards.running_revenue,
-    dashboards.trending_skus,
-    dashboards.cart_totals,
-)
 _FOLDERS = {
     "input": "folder of the input tables",
     "output": "folder for topics, tables and models",
     "state": "folder for the saved positions and state of streams",
 }
-
-
-def named_queries() -> dict[str, Callable]:
-    """Every function of `(spark, data_dir)` that the query packages define."""
-    packages = (import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__))
-    return {
-        name: function
-        for package in packages
-        for name, function in inspect.getmembers(package, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-    }
+_SETTINGS = [field.name for field in fields(Settings)]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
-    arguments = parser.parse_args(argv)
+    given = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillflow").setLevel(logging.INFO)
     try:
-        options = _options(arguments)
-        settings = Settings(**{f.name: options[f.name] for f in fields(Settings) if f.name in options})
+        options = _merged_options(given)
+        given.overrides = {name: options[name] for name in _SETTINGS if name in options}
+        settings = Settings(**given.overrides)
+        folders = [options.get(name) for name in _FOLDERS]
+        house = Warehouse(build_session(master=given.master), *folders, settings, options["locations"])
     except (OSError, ValueError) as problem:
         parser.error(str(problem))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("tillflow").setLevel(logging.INFO)
+    given.run(house.layered() if given.layered else house, given)
 
-    spark = build_session(master=arguments.master)
-    house = Warehouse(spark, *(options.get(name) for name in _FOLDERS), settings, options["locations"])
-    arguments.run(house.layered() if arguments.layered else house, arguments)
 
-
-def _run_batch(house: Warehouse, arguments: argparse.Namespace) -> None:
-    for name in arguments.jobs:
+def _run_batch(house: Warehouse, given: argparse.Namespace) -> None:
+    for name in given.jobs:
         BATCH_JOBS[name](house)
 
 
-def _run_streams(jobs: Sequence[StreamJob], arguments: argparse.Namespace) -> None:
-    if arguments.drain:
+def _load_day(house: Warehouse, given: argparse.Namespace) -> None:
+    load_traffic_day(house, given.day)
+
+
+def _run_streams(house: Warehouse, given: argparse.Namespace) -> None:
+    jobs = [STREAM_JOBS[name](house) for name in given.jobs] or warehouse_jobs(house)
+    if given.drain:
         for job in jobs:
             job.drain()
-    elif arguments.catch_up:
+    elif given.catch_up:
         for job in jobs:
             job.catch_up()
     else:
-        with Running(jobs, arguments.trigger_ms) as running:
+        with Running(jobs, given.trigger_ms) as running:
             running.supervise()
 
 
-def _run_query(house: Warehouse, arguments: argparse.Namespace) -> None:
-    result = named_queries()[arguments.name](house.spark, house.input_dir)
-    if house.output_dir:
-        result.write.parquet(house.location(arguments.name))
-    else:
-        preview(result, arguments.name)
+def _advance(house: Warehouse, given: argparse.Namespace) -> None:
+    for name in given.jobs:
+        Consumer(house, name).advance(given.to_ms)
 
 
-def _show(house: Warehouse, arguments: argparse.Namespace) -> None:
-    if arguments.follow:
-        topic = house.topic(arguments.name)
-        follow(topic.stream(after=topic.end()), arguments.name).awaitTermination()
+def _run_query(house: Warehouse, given: argparse.Namespace) -> None:
+    house.spark.conf.set(SETTINGS_OPTION, json.dumps(given.overrides))
+    try:
+        result = named_queries()[given.name](house.spark, house.input_dir)
+    finally:
+        house.spark.conf.unset(SETTINGS_OPTION)
+    if house.output_dir:
+        result.write.parquet(house.location(given.name))
     else:
-        preview(house.read(arguments.name), arguments.name)
+        preview(result, given.name)
 
 
-def _advance(house: Warehouse, arguments: argparse.Namespace) -> None:
-    for name in arguments.jobs:
-        Consumer(house, name).advance(arguments.to_ms)
+def _show(house: Warehouse, given: argparse.Namespace) -> None:
+    if given.follow:
+        topic = house.topic(given.name)
+        follow(topic.stream(after=topic.end()), given.name).awaitTermination()
+    else:
+        preview(house.read(given.name), given.name)
 
 
-def _options(arguments: argparse.Namespace) -> dict[str, Any]:
+def _merged_options(given: argparse.Namespace) -> dict[str, Any]:
     """The settings file's values under those of the command line. Rejects unknown and missing ones."""
     options: dict[str, Any] = {}
-    if arguments.settings:
-        with open(arguments.settings, "rb") as file:
+    if given.settings:
+        with open(given.settings, "rb") as file:
             options = tomllib.load(file)
-    known = {*_FOLDERS, *(field.name for field in fields(Settings))}
+    known = {*_FOLDERS, *_SETTINGS}
     if unknown := options.keys() - known - {"locations"}:
         raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
-    options |= {name: value for name, value in vars(arguments).items() if name in known and value is not None}
-    if missing := [name for name in arguments.needs if not options.get(name)]:
+    options |= {name: value for name, value in vars(given).items() if name in known and value is not None}
+    if missing := [name for name in given.needs if not options.get(name)]:
         raise ValueError(f"missing settings: {', '.join(missing)}")
-    options["locations"] = options.get("locations", {}) | dict(arguments.location)
+    options["locations"] = options.get("locations", {}) | dict(given.location)
     return {name: tuple(value) if isinstance(value, list) else value for name, value in options.items()}
 
 
-def _shared_options() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
-    places = shared.add_argument_group("locations")
-    places.add_argument("--settings", metavar="FILE", help="TOML file with any of these options")
-    for name, meaning in _FOLDERS.items():
-        places.add_argument(f"--{name}", metavar="DIR", help=meaning)
-    places.add_argument(
-        "--location",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("NAME", "PLACE"),
-        help="path or kafka://brokers/topic of one data set",
-    )
-    places.add_argument("--layered", action="store_true", help="read earlier layers, not typed input tables")
-    places.add_argument("--master", help="Spark master, when not run by spark-submit")
-
-    business = shared.add_argument_group("settings")
-    for field in fields(Settings):
-        if field.type is bool:
-            form = {"action": argparse.BooleanOptionalAction}
-        else:
-            many = "*" if get_origin(field.type) is tuple else None
-            form = {"type": (get_args(field.type) or (field.type,))[0], "nargs": many, "metavar": "VALUE"}
-        business.add_argument(f"--{field.name.replace('_', '-')}", help=field.metadata["help"], **form)
-    return shared
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillflow", description="A real-time warehouse for an online shop.")
-    commands, shared = parser.add_subparsers(required=True), _shared_options()
+    parser.set_defaults(jobs=[], location=[], layered=False)
+    commands, general, wiring = parser.add_subparsers(required=True), _general_options(), _wiring_options()
 
     def command(
-        name: str, purpose: str, run: Callable, needs: Sequence[str], listed: Mapping[str, Callable] | None = None
+        name: str, purpose: str, run: Callable, needs: str, parents: list, listed: Mapping[str, Callable] | None = None
     ) -> argparse.ArgumentParser:
         lines = (f"  {job}: {inspect.getdoc(function).splitlines()[0]}" for job, function in (listed or {}).items())
         added = commands.add_parser(
             name,
             help=purpose,
-            parents=[shared],
+            parents=[general, *parents],
             epilog="\n".join(lines),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-        added.set_defaults(run=run, needs=needs)
+        added.set_defaults(run=run, needs=needs.split())
         return added
 
-    batch = command("batch", "run batch jobs in turn", _run_batch, ["input", "output"], BATCH_JOBS)
+    batch = command("batch", "run batch jobs in turn", _run_batch, "input output", [wiring], BATCH_JOBS)
     batch.add_argument("jobs", nargs="+", choices=BATCH_JOBS, metavar="JOB")
 
-    load = command(
-        "load-day",
-        "merge one day of arrivals into the daily traffic",
-        lambda house, given: traffic.load_traffic_day(house, given.day),
-        ["input", "output"],
-    )
+    load = command("load-day", "merge one day of arrivals into the daily traffic", _load_day, "input output", [wiring])
     load.add_argument("day", type=date.fromisoformat)
 
-    stream = command(
-        "stream",
-        "run streaming jobs; name those that feed others first",
-        lambda house, given: _run_streams([STREAM_JOBS[name](house) for name in given.jobs], given),
-        list(_FOLDERS),
-        STREAM_JOBS,
-    )
+    streaming = (_run_streams, "input output state", [wiring, _pace_options()])
+    stream = command("stream", "run streaming jobs; name those that feed others first", *streaming, STREAM_JOBS)
     stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
-    whole = command(
-        "warehouse",
-        "run the ten chained streams from raw inputs to statistics",
-        lambda house, given: _run_streams(warehouse_jobs(house), given),
-        list(_FOLDERS),
-    )
-    for streaming in (stream, whole):
-        pace = streaming.add_mutually_exclusive_group()
-        pace.add_argument("--trigger-ms", type=int, default=5 * SECOND_MS, help="keep running at this pace")
-        pace.add_argument("--catch-up", action="store_true", help="process the input so far, then stop")
-        pace.add_argument("--drain", action="store_true", help="catch up and close all windows for good")
+    command("warehouse", "run the ten chained streams from raw inputs to statistics", *streaming)
 
-    advance = command("advance", "tell streams that event time has passed on idle inputs", _advance, ["state"])
+    advance = command("advance", "tell streams that event time has passed on idle inputs", _advance, "state", [])
     advance.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
     advance.add_argument("--to-ms", type=int, required=True, help="the event time reached, in epoch milliseconds")
 
-    query = command("query", "print a named query, or store it under --output", _run_query, ["input"], named_queries())
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
+    queries = named_queries()
+    query = command("query", "print a named query, or store it under --output", _run_query, "input", [], queries)
+    query.add_argument("name", choices=queries, metavar="NAME")
 
-    show = command("show", "print the first rows of a topic or table", _show, ["input", "output"])
+    show = command("show", "print the first rows of a topic or table", _show, "input output", [wiring])
     show.add_argument("name", choices=[*INPUTS, *OUTPUTS, *FAMILIES], metavar="NAME")
     show.add_argument("--follow", action="store_true", help="print new rows as they arrive instead")
     return parser
+
+
+def _general_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--settings", metavar="FILE", help="TOML file with folders, locations and settings")
+    options.add_argument("--master", help="Spark master, when not run by spark-submit")
+    for name, meaning in _FOLDERS.items():
+        options.add_argument(f"--{name}", metavar="DIR", help=meaning)
+
+    business = options.add_argument_group("settings")
+    for field in fields(Settings):
+        if field.type is bool:
+            form = {"action": argparse.BooleanOptionalAction}
+        else:
+            many = "*" if get_origin(field.type) is tuple else None
+            form = {"type": (get_args(field.type) or (field.type,))[0], "nargs": many, "metavar": "VALUE"}
+        business.add_argument(f"--{field.name.replace('_', '-')}", help=field.metadata["help"], **form)
+    return options
+
+
+def _wiring_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument(
+        "--location",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "PLACE"),
+        help="where one data set lies: a path, kafka://brokers/topic or jdbc:url#table",
+    )
+    options.add_argument("--layered", action="store_true", help="read earlier layers, not typed input tables")
+    return options
+
+
+def _pace_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    pace = options.add_mutually_exclusive_group()
+    pace.add_argument("--trigger-ms", type=int, default=5 * SECOND_MS, help="keep running at this pace")
+    pace.add_argument("--catch-up", action="store_true", help="process the input so far, then stop")
+    pace.add_argument("--drain", action="store_true", help="catch up and close all windows for good")
+    return options

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.storage import file_count
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -29,7 +31,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A micro-batch usually does. A table with a file per core is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.isStreaming or file_count(rows) < cores else rows
 
 
 def detached(summary: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def detect_bounces(pages: DataFrame, timeout_ms: int, keys: Sequence[str] = ("mi
 
 
 def consecutive_matches(
-    rows: DataFrame, key: str, predicate: Column, lengths: Sequence[int], within_ms: int
+    rows: DataFrame, keys: Sequence[str], predicate: Column, lengths: Sequence[int], within_ms: int
 ) -> DataFrame:
     """Runs of directly adjacent rows of one key that all match and span less than `within_ms`.
 
@@ -55,15 +55,15 @@ def consecutive_matches(
     """
     if min(lengths) < 1:
         raise ValueError("a run has at least one row")
-    marked = rows.select(key, *PAGE_ORDER, predicate.alias("_matches"))
-    numbered = with_running(marked, [key], PAGE_ORDER, row_no=sum_so_far(F.lit(1)))
+    marked = rows.select(*keys, *PAGE_ORDER, predicate.alias("_matches"))
+    numbered = with_running(marked, keys, PAGE_ORDER, row_no=sum_so_far(F.lit(1)))
 
     # A block of numbered rows also receives the first few rows of the blocks after it.
     row_no = F.col("row_no")
     home = F.floor(row_no / _ROWS_PER_BLOCK)
     earliest = F.floor((row_no - (max(lengths) - 1)) / _ROWS_PER_BLOCK)
     blocks = F.explode(F.sequence(F.greatest(earliest, F.lit(0)), home))
-    window = Window.partitionBy(key, "_block").orderBy(row_no)
+    window = Window.partitionBy(*keys, "_block").orderBy(row_no)
     ends = (
         F.lead(F.struct(F.lit(n).alias("length"), row_no, *PAGE_ORDER), n - 1).over(window)
         for n in lengths
@@ -79,7 +79,7 @@ def consecutive_matches(
         .select(
             end["length"].alias("run_length"),
             F.col("seq").alias("first_seq"),
-            key,
+            *keys,
             F.col("ts").alias("first_ts"),
             end["seq"].alias("last_seq"),
             end["ts"].alias("last_ts"),

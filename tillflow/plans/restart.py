@@ -22,7 +22,8 @@ def once(job: BatchJob) -> BatchJob:
     def run(house: Warehouse) -> None:
         finished = house.folder("_finished")
         if (finished / job.__name__).exists():
-            _log.warning("%s has already finished in %s", job.__name__, house.output_dir)
+            how = "these" if finished.read_text(job.__name__) == repr(house.settings) else "other"
+            _log.warning("skipping %s: it finished in %s before, with %s settings", job.__name__, house.output_dir, how)
             return
         job(house)
         finished.write_text(job.__name__, repr(house.settings))

@@ -78,8 +78,15 @@ def bounces_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def consecutive_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of two and of three adjacent entry pages of one device within 10 seconds."""
     house = open_warehouse(spark, data_dir)
-    within_ms = house.settings.bounce_timeout_ms
-    return visits.consecutive_matches(house.read("page_log"), "mid", is_entry(), (2, 3), within_ms)
+    lengths, within_ms = house.settings.run_lengths, house.settings.bounce_timeout_ms
+    return visits.consecutive_matches(house.read("page_log"), ["mid"], is_entry(), lengths, within_ms)
+
+
+def consecutive_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of adjacent entry pages found in the live page stream."""
+    house = open_warehouse(spark, data_dir)
+    run_to_end(house, ["page_log"], live.entry_runs)
+    return house.read("entry_runs")
 
 
 def drop_resent_pages(spark: SparkSession, data_dir: str) -> DataFrame:

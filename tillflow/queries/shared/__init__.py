@@ -1,5 +1,6 @@
 """What the named queries share: their business dates, and the loader of their SQL statements."""
 
+import json
 import re
 from dataclasses import replace
 from functools import cache
@@ -19,12 +20,16 @@ REPORTING_PERIOD = Settings(
     clock_ms=1_709_740_800_000,
 )
 
+# A session option with a JSON object of settings that replace those of the reporting period.
+SETTINGS_OPTION = "spark.tillflow.query.settings"
+
 
 def open_warehouse(spark: SparkSession, data_dir: str, **settings: object) -> Warehouse:
     """A warehouse over the tables in `data_dir`, with outputs and state in a new scratch folder."""
     scratch = scratch_folder(spark, "warehouse")
     output, state = (scratch / "output").path, (scratch / "state").path
-    return Warehouse(spark, str(data_dir), output, state, replace(REPORTING_PERIOD, **settings))
+    chosen = replace(REPORTING_PERIOD, **json.loads(spark.conf.get(SETTINGS_OPTION, "{}")) | settings)
+    return Warehouse(spark, str(data_dir), output, state, chosen)
 
 
 def sql_statement(name: str) -> str:

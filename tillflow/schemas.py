@@ -58,6 +58,7 @@ DIRTY_LINE = record(RAW_LINE, verdict=TEXT)
 UNIQUE_VISIT = record(PAGE_LOG, dt=TEXT)
 DISTINCT_PAGE = record(PAGE_LOG, dt=TEXT, copy_ct=LONG)
 BOUNCE = record(PAGE_LOG, outcome=TEXT)
+ENTRY_RUN = record(run_length=INT, first_seq=LONG, mid=TEXT, first_ts=LONG, last_seq=LONG, last_ts=LONG)
 
 USER_EVENT = record(userID=TEXT, eventTime=TEXT, eventType=TEXT, productID=LONG)
 ALLOWLISTED_EVENT = record(

@@ -1,6 +1,7 @@
 """Business parameters of the jobs. Every field is also a command-line option."""
 
 from dataclasses import dataclass, field
+from datetime import datetime
 from typing import Any
 
 SECOND_MS = 1_000
@@ -15,6 +16,13 @@ def _setting(default: Any, meaning: str) -> Any:
     return field(default=default, metadata={"help": meaning})
 
 
+def _is_time_text(text: str) -> bool:
+    try:
+        return f"{datetime.fromisoformat(text):%Y-%m-%d %H:%M:%S}" == text
+    except (TypeError, ValueError):
+        return False
+
+
 @dataclass(frozen=True)
 class Settings:
     """Time zone, clock, ranges and tolerances. Durations are in milliseconds."""
@@ -23,6 +31,7 @@ class Settings:
     clock_ms: int | None = _setting(None, "the present, for ages and stamps (default: wall clock)")
     window_ms: int = _setting(10 * SECOND_MS, "length of a statistics window")
     bounce_timeout_ms: int = _setting(10 * SECOND_MS, "time a visitor has to open a second page")
+    run_lengths: tuple[int, ...] = _setting((2, 3), "how many entries within that time make a run")
     line_early_ms: int = _setting(5 * SECOND_MS, "how long a line may precede its order")
     line_late_ms: int = _setting(5 * SECOND_MS, "how long a line may follow its order")
     payment_early_ms: int = _setting(5 * SECOND_MS, "how long a payment may precede its order")
@@ -57,6 +66,9 @@ class Settings:
         for name in ("window_ms", "bounce_timeout_ms", "join_lanes"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be positive")
+        for name in ("snapshot_time", "training_cut"):
+            if getattr(self, name) is not None and not _is_time_text(getattr(self, name)):
+                raise ValueError(f"{name} must be a local time written yyyy-MM-dd HH:mm:ss")
         if self.starting not in ("earliest", "latest"):
             raise ValueError("starting must be 'earliest' or 'latest'")
         if not set(self.lookups) <= set(LOOKUPS):

@@ -59,7 +59,11 @@ class Folder:
         if (self / name).exists():
             return None
         draft = self.draft()
-        write(draft.folder.path)
+        try:
+            write(draft.folder.path)
+        except Exception:
+            draft.discard()
+            raise
         draft.reveal(self / name)
         return draft
 
@@ -132,6 +136,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files `rows` are read from, without bringing all their names into Python."""
+    return len(rows._jdf.inputFiles())
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

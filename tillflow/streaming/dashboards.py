@@ -105,7 +105,7 @@ def cart_totals(house: Warehouse) -> StreamJob:
     """
     consumer, totals = Consumer(house, "cart_totals"), cart_totals_table(house)
     carts = KeyedTable(
-        house.folder("cart_rows"), record(_CART_FIELDS, id=LONG, seq=LONG, is_deleted=FLAG), ["id"]
+        consumer.folder / "cart_rows", record(_CART_FIELDS, id=LONG, seq=LONG, is_deleted=FLAG), ["id"]
     )
     feed = consumer.subscribe(house.topic("db_changes"))
     envelopes = changes.to_envelopes(changes.select_changes(feed, house.settings, ["cart_info"]))

@@ -11,7 +11,7 @@ from tillflow.operators import visitor_stats as visitors
 from tillflow.plans.layers import publish_clean_logs
 from tillflow.session import run_together
 from tillflow.sources.topics import batch_segment
-from tillflow.streaming import firsts
+from tillflow.streaming import firsts, lookahead
 from tillflow.streaming.job import Consumer, StreamJob, append_to
 from tillflow.warehouse import Warehouse
 
@@ -67,30 +67,33 @@ def unique_visits(house: Warehouse) -> StreamJob:
 def bounces(house: Warehouse) -> StreamJob:
     """Publish the entry pages after which the visitor did not move on in time.
 
-    Pages wait in windows of two timeouts that start every timeout. When the watermark closes a
-    window, all that can decide the entries of its first half is known, whether or not their devices
-    ever send again. Of the second half only each device's earliest page is kept.
+    The watermark decides an entry, so a timeout does not wait for the device's next page.
     """
     consumer, settings = Consumer(house, "bounces"), house.settings
-    timeout = settings.bounce_timeout_ms
-    pages = consumer.subscribe(house.pages())
-    slim = pages.select("mid", "ts", "seq", "last_page_id", F.when(is_entry(), F.struct("*")).alias("entry"))
-    window = F.window("event_time", f"{2 * timeout} milliseconds", f"{timeout} milliseconds")
-    in_first_half = F.col("ts") < F.unix_millis("window.start") + timeout
-    kept = F.struct("ts", "seq", "last_page_id", F.when(in_first_half, F.col("entry")).alias("entry"))
-    waiting = (
-        consumer.timed_by_ts(slim, settings.bounce_delay_ms)
-        .withColumn("window", window)
-        .groupBy("window", "mid", F.when(in_first_half, F.col("seq")))
-        .agg(F.min_by(kept, F.struct("ts", "seq")).alias("page"))
-        .select(F.unix_millis("window.start").alias("window_ms"), "mid", "page.*")
-    )
+    entry = F.when(is_entry(), F.struct("*")).alias("entry")
+    pages = consumer.subscribe(house.pages()).select("mid", "ts", "seq", "last_page_id", entry)
+    timed = consumer.timed_by_ts(pages, settings.bounce_delay_ms)
+    held = lookahead.hold(timed, "mid", settings.bounce_timeout_ms, only_next=True, own_columns=["entry"])
+
+    def decide(released: DataFrame) -> DataFrame:
+        found = visits.detect_bounces(released, settings.bounce_timeout_ms, keys=["window_ms", "mid"])
+        return found.filter("is_own").select("entry.*", "outcome")
+
+    return StreamJob(consumer, held, append_to(house.topic("bounces"), decide), waits=True)
+
+
+def entry_runs(house: Warehouse) -> StreamJob:
+    """Publish the runs of adjacent entry pages that a device opens within the bounce timeout."""
+    consumer, settings = Consumer(house, "entry_runs"), house.settings
+    pages = consumer.subscribe(house.pages()).select("mid", "ts", "seq", "last_page_id")
+    within_ms = settings.bounce_timeout_ms
+    held = lookahead.hold(consumer.timed_by_ts(pages, settings.bounce_delay_ms), "mid", within_ms)
 
-    def decide(closed: DataFrame) -> DataFrame:
-        found = visits.detect_bounces(closed, timeout, keys=("window_ms", "mid"))
-        return found.filter(F.col("entry").isNotNull()).select("entry.*", "outcome")
+    def decide(released: DataFrame) -> DataFrame:
+        runs = visits.consecutive_matches(released, ["window_ms", "mid"], is_entry(), settings.run_lengths, within_ms)
+        return runs.filter(F.col("first_ts") < F.col("window_ms") + within_ms)
 
-    return StreamJob(consumer, waiting, append_to(house.topic("bounces"), decide), waits=True)
+    return StreamJob(consumer, held, append_to(house.topic("entry_runs"), decide), waits=True)
 
 
 def visitor_stats(house: Warehouse) -> StreamJob:

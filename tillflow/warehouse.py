@@ -47,6 +47,7 @@ OUTPUTS = {
     "display_log": schemas.CLEAN_DISPLAY,
     "unique_visits": schemas.UNIQUE_VISIT,
     "bounces": schemas.BOUNCE,
+    "entry_runs": schemas.ENTRY_RUN,
     "change_envelopes": schemas.ENVELOPE,
     "captured_rows": schemas.CAPTURED_ROW,
     "trademark_updates": schemas.TRADEMARK_UPDATE,
@@ -81,6 +82,9 @@ FAMILIES = {
     "distinct_pages": (schemas.DISTINCT_PAGE, "dt"),
 }
 
+# Outputs that are folders with a layout of their own: keyed tables and models.
+STORES = ("dimensions", "mirror", "daily_traffic", "running_revenue", "trending_skus", "cart_totals", "models")
+
 # The fact topics that the routing rules must feed for the later layers to have input.
 FACT_TOPICS = {
     "order": "dwd_order_info",
@@ -109,6 +113,8 @@ class Warehouse:
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
+        if unknown := self.locations.keys() - {*INPUTS, *OUTPUTS, *FAMILIES, *STORES}:
+            raise ValueError(f"there is no data set named {', '.join(sorted(unknown))}")
         apply_defaults(self.spark)
 
     def layered(self) -> "LayeredWarehouse":
