@@ -1,5 +1,7 @@
 """The chunked scans give what plain windows give, without sending a hot key to one task."""
 
+import time
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -43,6 +45,13 @@ def test_running_aggregates_equal_window_aggregates(spark, count):
     )
 
 
+def test_the_plan_for_a_large_cluster_is_found_quickly(spark):
+    with overridden(spark, {"spark.sql.shuffle.partitions": "20000"}):
+        started = time.monotonic()
+        with_running(events(spark, 10), KEY, ORDER, total=sum_so_far(F.col("value"))).explain()
+        assert time.monotonic() - started < 30
+
+
 def test_a_hot_key_with_tied_times_is_spread_over_tasks(spark):
     options = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, options):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.numbers import total
 from tillflow.operators.rows import detached
 from tillflow.session import cached
-from tillflow.storage import materialize
+from tillflow.storage import file_count, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -59,7 +59,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     # A score is `base`, the part that all nodes get alike, plus what the node's own edges bring.
     base, inflow = 1 / node_count, nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    with cached(shares.repartition("node").sortWithinPartitions("node")) as links:
+    # The edges are shuffled once, into as many parts as their size called for when they were stored.
+    with cached(shares.repartition(max(file_count(edges), 1), "node").sortWithinPartitions("node")) as links:
         for _ in range(iterations):
             sent = damping * F.col("share") * (base + F.coalesce("inflow", F.lit(0.0)))
             received = (

@@ -141,9 +141,11 @@ def _with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         further = chunk + (1 << bit)
         passed = F.try_element_at("_cuts", further) <= position
         placed = placed.withColumn("_chunk", F.when(passed, further).otherwise(chunk))
-    return placed.select(
-        *rows.columns,
+    found = F.struct(
         chunk,
         F.get("_cuts", chunk - 1).eqNullSafe(position).alias("_is_cut"),
         F.col("_cuts").isNotNull().alias("_is_split"),
     )
+    # The generator hides the steps from the optimizer, which would otherwise expand them into one
+    # exponentially large expression when it traces a later join key back to its source.
+    return placed.withColumn("_found", found).select(*rows.columns, F.inline(F.array("_found")))
