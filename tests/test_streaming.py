@@ -31,22 +31,46 @@ def crash_after_writing(job):
         replace(job, write=write).catch_up()
 
 
+def losing_cached_blocks(build):
+    """The same job, except that each batch's cached blocks vanish, as with a lost executor."""
+
+    def build_unlucky(house):
+        job, context = build(house), house.spark.sparkContext._jsc
+
+        def write(batch, number):
+            for cached_id in context.getPersistentRDDs():
+                context.sc().env().blockManager().master().removeRdd(cached_id, True)
+            job.write(batch, number)
+
+        return replace(job, write=write)
+
+    return build_unlucky
+
+
+def claim(seq, mid):
+    return line(seq, {"common": {"mid": mid, "is_new": "1"}, "ts": 1, "page": {}})
+
+
 def column(house, topic, name="seq"):
     return sorted(row[0] for row in house.read(topic).select(name).collect())
 
 
 def test_the_new_flag_survives_a_crash_and_nothing_is_doubled(warehouse):
     house = warehouse()
-
-    def claim(seq, mid):
-        return line(seq, {"common": {"mid": mid, "is_new": "1"}, "ts": 1, "page": {}})
-
     deliver(house.input_dir, app_log=[claim(2, "a"), claim(1, "a")])
     crash_after_writing(traffic.clean_logs(house))
     step(house, traffic.clean_logs, app_log=[claim(3, "a"), claim(4, "b")])
     assert_rows(house.read("clean_page_log").select("seq", "is_new"), enumerate("1001", 1))
 
 
+def test_a_batch_that_is_lost_halfway_is_computed_again_from_the_state(warehouse):
+    house, jobs = warehouse(), [losing_cached_blocks(job) for job in (traffic.clean_logs, sales.order_wide)]
+    step(house, *jobs, app_log=[claim(1, "a")], order_info=[fact(1, 0)], order_detail=[fact(1, 0, order_id=1)])
+    step(house, *jobs, app_log=[claim(2, "a"), claim(3, "b")], order_detail=[fact(2, 0, order_id=1)])
+    assert_rows(house.read("clean_page_log").select("seq", "is_new"), enumerate("101", 1))
+    assert column(house, "order_wide", "detail_id") == [1, 2]
+
+
 def test_a_consumer_at_the_end_gets_only_later_lines_filed_by_arrival(warehouse):
     house = warehouse(starting="latest")
     step(house, traffic.archive_raw_log, app_log=[line(1, "before")])

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 _DEFAULTS = {
     # Split the hot key of a join even when the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Size the partitions of a cached batch by its data, not by the cluster's shuffle setting.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A JSON object that repeats a field is still an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state lives on disk, and a commit uploads only what the batch changed.
