@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, data_dir, frame
 from tillflow.schemas import FLAG, LONG, TEXT, record
 from tillflow.sinks.dimension_store import DimensionStore, Layout
 from tillflow.sinks.keyed_table import KeyedTable
@@ -43,6 +43,14 @@ def test_a_segment_appears_whole_and_once(spark, tmp_path, file_format):
     assert_rows(topic.read(), rows)
 
 
+def test_the_end_of_a_plain_table_lies_after_its_rows(spark, tmp_path):
+    topic = FileTopic(Folder(spark, f"{data_dir('sf0.001')}/app_log.parquet"), record(seq=LONG))
+    writer = topic.stream(after=topic.end()).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.option("checkpointLocation", str(tmp_path)).start()
+    query.awaitTermination()
+    assert query.lastProgress.sink.numOutputRows == 0
+
+
 def test_a_family_completes_a_half_published_segment(spark, tmp_path):
     family = FileTopicFamily(Folder(spark, tmp_path), ROW, "key")
     rows = frame(spark, ROW, [("a", 1, False), ("b", 2, False)])
@@ -79,7 +87,7 @@ def test_partial_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     assert store.table("dim_t").isEmpty()
 
     def changes(seq, **fields):
-        return frame(spark, "seq bigint, fields map<string, string>", [(seq, {"code": "k", **fields})])
+        return frame(spark, "seq bigint, code string, a string, b string", [{"seq": seq, "code": "k", **fields}])
 
     for step in (changes(3, a="", b=None), changes(1, a="x", b="y"), changes(2, b="z"), changes(1, a="x", b="y")):
         store.upsert_into("dim_t", step)

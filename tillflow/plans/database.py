@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.documents import typed_field
 from tillflow.operators import history
 from tillflow.operators.changes import capture_changes, identified, since_snapshot
+from tillflow.operators.rows import spread
 from tillflow.plans.layers import ensure_dimension_tables, plan_routes, publish_routes
 from tillflow.plans.restart import once
 from tillflow.session import cached
@@ -35,21 +36,20 @@ def route_database(house: Warehouse) -> None:
         publish_routes(house, planned, BACKFILL)
 
 
-def upsert_dimension(house: Warehouse, name: str = "user_info") -> None:
-    """Store a seed table as a dimension, then merge its later inserts and updates into it."""
-    store, table, seed = house.dimension_store(), f"dim_{name}", house.seed(name)
-    store.create(Layout(table, seed.columns))
-
-    def fields(value_of):
-        values = (value_of(column).cast("string") for column in seed.columns)
-        return F.map_from_arrays(F.lit(seed.columns), F.array(*values)).alias("fields")
-
-    store.upsert_into(table, seed.select(F.lit(_SEED_SEQ).alias("seq"), fields(F.col)))
-
+def upsert_dimensions(house: Warehouse) -> None:
+    """Store the configured seed tables as dimensions, then merge in their later inserts and updates."""
+    if not house.settings.tables:
+        raise ValueError("tables must name the dimensions to maintain")
+    store = house.dimension_store()
     feed = since_snapshot(house.read("db_changes"), house.settings)
-    changes = capture_changes(feed, house.settings, [name]).filter(F.col("type").isin("insert", "update"))
-    changed = fields(lambda column: F.col("id") if column == "id" else typed_field(F.col("image"), column))
-    store.upsert_into(table, identified(changes).select("seq", changed))
+    for name in house.settings.tables:
+        table, seed = f"dim_{name}", house.seed(name)
+        store.create(Layout(table, seed.columns))
+        store.upsert_into(table, spread(seed).withColumn("seq", F.lit(_SEED_SEQ)))
+
+        changes = capture_changes(feed, house.settings, [name]).filter(F.col("type").isin("insert", "update"))
+        values = (typed_field(F.col("image"), column).alias(column) for column in seed.columns if column != "id")
+        store.upsert_into(table, identified(changes).select("seq", "id", *values))
 
 
 def sku_price_events(house: Warehouse) -> DataFrame:

@@ -100,8 +100,8 @@ def ensure_dim_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user dimension after its inserts and updates were merged into it."""
-    house = open_warehouse(spark, data_dir)
-    batch.upsert_dimension(house, "user_info")
+    house = open_warehouse(spark, data_dir, tables=("user_info",))
+    batch.upsert_dimensions(house)
     return house.dimension_store().table("dim_user_info").withColumn("id", F.col("id").cast("bigint"))
 
 

@@ -29,7 +29,7 @@ BATCH_JOBS = _by_name(
     database.ingest_changes,
     database.ensure_dim_tables,
     database.route_database,
-    database.upsert_dimension,
+    database.upsert_dimensions,
     database.sku_price_history,
     sales.order_wide,
     sales.payment_wide,

@@ -3,7 +3,7 @@
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -75,32 +75,28 @@ class DimensionStore:
             self.create(Layout(**row.asDict()))
 
     def upsert(self, changes: DataFrame) -> None:
-        """Apply changes all at once; a column that a change lacks keeps its value.
+        """Apply changes to any tables at once; a column that a change lacks keeps its value.
 
-        A change has a `seq`, the map `fields`, and the `sink_table`, `column_names` and
+        A change has a `seq`, the image `fields`, and the `sink_table`, `column_names` and
         `key_column` of its table. Applying a change again has no effect.
         """
         fields = F.col("fields")
-
-        def cell(name):
-            return F.when(fields[name].isNotNull(), F.struct("seq", fields[name].alias("value")))
-
         rows = changes.withColumn("fields", as_text_fields(fields)).select(
             "sink_table",
             fields[F.col("key_column")].alias("row_key"),
-            F.transform("column_names", cell).alias("cells"),
+            F.transform("column_names", lambda name: _cell(fields[name])).alias("cells"),
         )
         self._rows.merge(rows)
 
     def upsert_into(self, name: str, changes: DataFrame) -> None:
-        """Apply changes, each a `seq` and a map `fields`, to the one table `name`."""
+        """Apply rows with a `seq` and the columns of the table `name`; a null keeps the stored value."""
         layout = self.layouts()[name]
-        target = {
-            "sink_table": F.lit(name),
-            "column_names": F.lit(layout.column_names),
-            "key_column": F.lit(layout.key_column),
-        }
-        self.upsert(changes.withColumns(target))
+        rows = changes.select(
+            F.lit(name).alias("sink_table"),
+            F.col(layout.key_column).cast("string").alias("row_key"),
+            F.array(*(_cell(F.col(column).cast("string")) for column in layout.column_names)).alias("cells"),
+        )
+        self._rows.merge(rows)
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one table."""
@@ -134,3 +130,7 @@ class DimensionStore:
         width = max((len(layout.column_names) for layout in self.layouts().values()), default=1)
         latest = F.array(*(F.max(F.get("cells", i)) for i in range(width)))
         return rows.groupBy("sink_table", "row_key").agg(latest.alias("cells"))
+
+
+def _cell(text: Column) -> Column:
+    return F.when(text.isNotNull(), F.struct(F.col("seq").cast("bigint").alias("seq"), text.alias("value")))

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,11 @@ def batch_segment(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
+def _file_position() -> Column:
+    """A row's segment and file. Their names sort in the order in which they were added."""
+    return F.substring_index("_metadata.file_path", "/", -2)
+
+
 class Source(Protocol):
     """Records that a job can read."""
 
@@ -56,13 +61,10 @@ class FileTopic:
 
     def stream(self, after: str = "") -> DataFrame:
         rows = self._load(self.folder.spark.readStream)
-        if not after:
-            return rows
-        segment = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        return rows.filter(segment > after)
+        return rows.filter(_file_position() > after) if after else rows
 
     def end(self) -> str:
-        return max(self.folder.names(), default="")
+        return self.read().select(F.max(_file_position())).first()[0] or ""
 
     def append(self, rows: DataFrame, segment: str = BACKFILL) -> bool:
         writer = rows.select(*self.schema.names).write.format(self.file_format)

@@ -44,7 +44,8 @@ class Consumer:
     def subscribe(self, source: Source) -> DataFrame:
         """The source as a stream. Where a consumer starts is settled when it first subscribes."""
         name = f"start-{next(self._subscription_numbers)}"
-        self.folder.write_text(name, source.end() if self.house.settings.starting == "latest" else "")
+        if not (self.folder / name).exists():
+            self.folder.write_text(name, source.end() if self.house.settings.starting == "latest" else "")
         return source.stream(self.folder.read_text(name))
 
     def watermarked(self, rows: DataFrame, time: str, delay_ms: int) -> DataFrame:
@@ -151,7 +152,11 @@ class StreamJob:
                 saved.write_text(name, str(dropped))
 
     def late_rows(self) -> int:
-        """Rows dropped as too late over all runs. Late rows of one group and task count as one."""
+        """Rows dropped as too late over all runs.
+
+        Spark counts them where they meet the state: joins count every row, while windows count once
+        per window what a task has already aggregated into one row.
+        """
         saved = self.consumer.folder / "late"
         return sum(int(saved.read_text(name)) for name in saved.names())
 
