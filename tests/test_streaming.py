@@ -211,6 +211,19 @@ def test_the_allowlist_follows_the_user_table_and_reports_bad_lines(warehouse, c
     assert "|allowlisted|" in capsys.readouterr().out
 
 
+def test_each_midnight_poll_wholly_replaces_the_last(warehouse):
+    house = warehouse()
+    job = events.polled_events(house)
+
+    def both_users(seq, seconds):
+        return [line(seq + user, {"userID": str(user)}, seconds) for user in (1, 2)]
+
+    leaves, joins = change(5, "user_info", "d", None, {"id": 1}), change(DAY - 1, "user_info", "c", {"id": 2})
+    step(house, lambda _: job, user_info=[{"id": 1}], db_changes=[leaves], user_events=both_users(10, 60))
+    step(house, lambda _: job, db_changes=[joins], user_events=both_users(20, DAY - 0.5) + both_users(30, DAY))
+    assert column(house, "polled_events") == [11, 21, 32]
+
+
 def test_a_late_order_revises_its_own_day_once(warehouse):
     house = warehouse()
     deliver(house.input_dir, order_info=[fact(1, 9, user_id=5, total_amount="1"), fact(2, 0, create_time="")])

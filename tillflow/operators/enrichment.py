@@ -5,10 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import to_amount, to_integer
+from tillflow.functions.numbers import from_text, to_amount, to_integer
 from tillflow.functions.times import age_years
 from tillflow.operators.joins import lookup
-from tillflow.schemas import LONG
+from tillflow.operators.rows import detached, union_all
 
 Dimensions = Callable[[str], DataFrame]
 """Gives the current rows of a dimension by its name, such as `sku_info`."""
@@ -20,6 +20,8 @@ BASE_DIMENSIONS = {
     "base_trademark": "tm_name",
     "base_category3": "name",
 }
+# The dimensions that grow with the shop, and the column by which facts refer to each.
+_LARGE_DIMENSIONS = {"user_info": "user_id", "sku_info": "sku_id"}
 
 
 def base_dimension(base_dims: DataFrame, name: str) -> DataFrame:
@@ -32,20 +34,31 @@ def overlay(seed: DataFrame, stored: DataFrame) -> DataFrame:
     """A typed seed table with the non-null values of an all-text table laid over it by `id`."""
     if "id" not in stored.columns:
         return seed
-    shared = [field for field in seed.schema if field.name != "id" and field.name in stored.columns]
-    # Texts such as "7" and "007" name the same id, which must stay unique.
-    newer = (
-        stored.withColumn("id", to_integer(F.col("id")))
-        .filter(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.max(F.struct(*(field.name for field in shared))).alias("_newer"))
-    )
-    updates = {}
-    for field in shared:
-        text = F.col("_newer")[field.name]
-        value = to_integer(text) if field.dataType == LONG else text
-        updates[field.name] = F.when(text.isNotNull(), value).otherwise(F.col(field.name))
-    return seed.join(newer, "id", "full").withColumns(updates).select(*seed.columns)
+    values, texts = [], []
+    for field in seed.drop("id").schema:
+        value = F.max(field.name)
+        if field.name in stored.columns:
+            texts.append(F.col(field.name).alias(f"_stored_{field.name}"))
+            text = F.max(f"_stored_{field.name}")
+            value = F.when(text.isNotNull(), from_text(text, field.dataType)).otherwise(value)
+        values.append(value.alias(field.name))
+    newer = stored.select(to_integer(F.col("id")).alias("id"), *texts).filter(F.col("id").isNotNull())
+    return detached(union_all([seed, newer]).groupBy("id").agg(*values))
+
+
+def needed_by(facts: DataFrame, dimension: Dimensions) -> Dimensions:
+    """The dimensions with the large ones cut down to the keys of `facts`, which should be cached.
+
+    Without this, looking up one small batch would shuffle every user and every product.
+    """
+
+    def narrowed(name: str) -> DataFrame:
+        if name not in _LARGE_DIMENSIONS:
+            return dimension(name)
+        keys = facts.select(F.col(_LARGE_DIMENSIONS[name]).alias("id")).distinct()
+        return detached(dimension(name).join(keys, "id", "semi"))
+
+    return narrowed
 
 
 def enrich_user(facts: DataFrame, users: DataFrame, as_of: Column) -> DataFrame:

@@ -100,9 +100,12 @@ class DimensionStore:
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one table."""
-        names = self.layouts()[name].column_names
+        layout = self.layouts()[name]
+        columns = {column: F.get("cells", i)["value"] for i, column in enumerate(layout.column_names)}
+        # Read from the row's own key, a condition on the key applies before segments are combined.
+        columns[layout.key_column] = F.col("row_key")
         rows = self._rows.read().filter(F.col("sink_table") == name)
-        return rows.select(*(F.get("cells", i)["value"].alias(n) for i, n in enumerate(names)))
+        return rows.select(*(value.alias(column) for column, value in columns.items()))
 
     def cells(self) -> DataFrame:
         """All tables in long form: one row per table, key and column."""

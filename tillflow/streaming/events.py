@@ -1,11 +1,13 @@
 """Streaming jobs on raw user events."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
+from tillflow.functions.times import local_date
 from tillflow.operators.allowlist import allowlist_by_poll, allowlist_enrich, parse_user_events
 from tillflow.operators.changes import capture_changes, since_snapshot
 from tillflow.operators.history import midnight_polls
@@ -14,6 +16,7 @@ from tillflow.sinks.console import preview
 from tillflow.sources.json_table import declare_json_table
 from tillflow.sources.polling import PolledTable
 from tillflow.sources.topics import batch_segment
+from tillflow.storage import materialize
 from tillflow.streaming.job import Consumer, StreamJob, append_to
 from tillflow.warehouse import Warehouse
 
@@ -66,16 +69,24 @@ def allowlisted_events(
 def polled_events(house: Warehouse) -> StreamJob:
     """Keep the events whose user was in the user table at the last midnight before they arrived.
 
-    The polls are rebuilt from the table's changes, so a backfill sees what a live run saw.
+    The polls are rebuilt from the table's changes, so a backfill sees what a live run saw. That is
+    done again only when events arrive on a day that the changes had not reached.
     """
     consumer, settings = Consumer(house, "polled_events"), house.settings
-    events = parse_user_events(consumer.subscribe(house.topic("user_events")))
+    events, zone = parse_user_events(consumer.subscribe(house.topic("user_events"))), settings.time_zone
+    polls, complete_through = None, None
+
+    def last_day(rows: DataFrame, instant: str) -> date | None:
+        return rows.select(F.max(local_date(F.unix_millis(instant), zone))).first()[0]
 
     def meet_polls(batch: DataFrame) -> DataFrame:
-        users = house.seed("user_info").select("id", "user_name", "user_level")
-        feed = since_snapshot(house.read("db_changes"), settings)
-        polls = midnight_polls(users, capture_changes(feed, settings, ["user_info"]), settings.time_zone)
-        return allowlist_by_poll(batch, polls, settings.time_zone)
+        nonlocal polls, complete_through
+        if complete_through is None or last_day(batch, "ingest_time") > complete_through:
+            users = house.seed("user_info").select("id", "user_name", "user_level")
+            feed = since_snapshot(house.read("db_changes"), settings)
+            polls = materialize(midnight_polls(users, capture_changes(feed, settings, ["user_info"]), zone))
+            complete_through = last_day(feed, "commit_time")
+        return allowlist_by_poll(batch, polls, zone)
 
     write = append_to(house.topic("polled_events"), meet_polls)
     return StreamJob(consumer, events.select("seq", "ingest_time", "user_id"), write)
