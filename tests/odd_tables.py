@@ -16,8 +16,17 @@ from tillflow.warehouse import INPUTS
 
 _NEVER_NULL = {"seq", "ingest_time", "commit_time", "id", "mid", "ts", "topic", "kind", "dim_table"}
 _RULE_KEY = {"op", "source_table", "operate_type"}
-_BAD_TIMES = ["", "2024-02-30 10:00:00", "2024-03-01 24:00:00", "2024-3-1 1:02:03", "2024-03-01T10:00:00",
-              "2024-03-01 10:00:00\n", " 2024-03-01 10:00:00", "2024-03-01 10:00:00.5", "２０２４-03-01 10:00:00"]
+_BAD_TIMES = [
+    "",
+    "2024-02-30 10:00:00",
+    "2024-03-01 24:00:00",
+    "2024-3-1 1:02:03",
+    "2024-03-01T10:00:00",
+    "2024-03-01 10:00:00\n",
+    " 2024-03-01 10:00:00",
+    "2024-03-01 10:00:00.5",
+    "２０２４-03-01 10:00:00",
+]
 _ODD_NUMBERS = ["007", "-3", "+1", " 1", "1\n", "1.0", "１", "", "999999999999999999", "1000000000000000000"]
 _ODD_TEXTS = ["", " ", "O'Neil \"x\"", "a|b=c", "line\nbreak", "back\\slash", "🎁", "ｚ", "null", "NA"]
 _ODD_VALUES = {

@@ -1,10 +1,12 @@
 """All ten streams at once give what the batch paths give, across a restart."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 from tests.support import assert_rows, change, deliver, epoch_ms, line, rule, time_text
 from tillflow.plans import rebuilds
-from tillflow.streaming.live import Running, warehouse_jobs
+from tillflow.queries.statistics import warehouse_live_run
+from tillflow.streaming.live import Running, warehouse_stages
 
 RULES = [
     rule(1, "order_info insert", "kafka", "dwd_order_info", "id,province_id,create_time"),
@@ -39,7 +41,7 @@ def test_the_live_warehouse_follows_rules_and_dimensions_and_equals_the_batch_pa
     house = warehouse()
     deliver(house.input_dir, rule_changes=RULES, base_dims=[{"id": 1, "dim_table": "base_province", "dim_name": "Old"}])
     deliver(house.input_dir, **shopping_trip(100))
-    with Running(warehouse_jobs(house), 200) as running:
+    with Running(warehouse_stages(house), 200) as running:
         assert len(house.spark.streams.active) == 10
         running.settle()
 
@@ -49,7 +51,7 @@ def test_the_live_warehouse_follows_rules_and_dimensions_and_equals_the_batch_pa
         db_changes=[change(151, "base_province", "u", {"id": 1, "name": "New"})],
     )
     deliver(house.input_dir, **shopping_trip(200))
-    with Running(warehouse_jobs(house), 200) as running:
+    with Running(warehouse_stages(house), 200) as running:
         running.drain()
     assert not house.spark.streams.active and not any(job.late_rows() for job in running.jobs)
 
@@ -62,3 +64,11 @@ def test_the_live_warehouse_follows_rules_and_dimensions_and_equals_the_batch_pa
     for table in ("visitor_stats", "product_stats"):
         assert_rows(house.read(table), rebuilt.read(table))
     assert house.read("product_stats").groupBy().sum("click_ct", "cart_ct", "payment_amount").first() == (2, 1, 5)
+
+
+def test_a_replay_of_stored_inputs_is_summed_up_per_day(warehouse):
+    house = warehouse()
+    deliver(house.input_dir, rule_changes=RULES, **shopping_trip(100))
+    deliver(house.input_dir, **shopping_trip(86_500))
+    totals = (2, 3, 2, 1, 0, 1, 0, 1, Decimal("2.50"), Decimal("2.50"), 0)
+    assert_rows(warehouse_live_run(house.spark, house.input_dir), [("2024-03-01", *totals), ("2024-03-02", *totals)])

@@ -241,6 +241,13 @@ def test_a_product_can_climb_back_onto_the_board(warehouse):
     assert_rows(board.select("rank_no", "sku_id", "click_ct"), [(1, 1, 3), (2, 4, 2), (3, 2, 1)] * 6)
 
 
+def test_a_horizon_drops_old_counts_but_keeps_their_board(warehouse):
+    house = warehouse(trending_horizon_ms=1000)
+    step(house, dashboards.trending_skus, page_log=[click(1, 0, 1), click(2, DAY, 2)])
+    assert step(house, dashboards.trending_skus, page_log=[click(3, DAY, 2)]) == 6
+    assert_rows(dashboards.trending_table(house).read().select("sku_id", "click_ct"), [(1, 1), (2, 2)] * 6)
+
+
 def test_cart_totals_follow_moves_and_deletes(warehouse):
     house = warehouse()
 

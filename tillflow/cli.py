@@ -16,8 +16,8 @@ from tillflow.registry import BATCH_JOBS, STREAM_JOBS, named_queries
 from tillflow.session import build_session
 from tillflow.settings import SECOND_MS, Settings
 from tillflow.sinks.console import follow, preview
-from tillflow.streaming.job import Consumer
-from tillflow.streaming.live import Running, warehouse_jobs
+from tillflow.streaming.job import Consumer, catch_up_in_turn
+from tillflow.streaming.live import Running, warehouse_stages
 from tillflow.warehouse import FAMILIES, INPUTS, OUTPUTS, Warehouse
 
 _FOLDERS = {
@@ -54,15 +54,11 @@ def _load_day(house: Warehouse, given: argparse.Namespace) -> None:
 
 
 def _run_streams(house: Warehouse, given: argparse.Namespace) -> None:
-    jobs = [STREAM_JOBS[name](house) for name in given.jobs] or warehouse_jobs(house)
-    if given.drain:
-        for job in jobs:
-            job.drain()
-    elif given.catch_up:
-        for job in jobs:
-            job.catch_up()
+    stages = [[STREAM_JOBS[name](house)] for name in given.jobs] or warehouse_stages(house)
+    if given.drain or given.catch_up:
+        catch_up_in_turn(stages, drain=given.drain)
     else:
-        with Running(jobs, given.trigger_ms) as running:
+        with Running(stages, given.trigger_ms) as running:
             running.supervise()
 
 

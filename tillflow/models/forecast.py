@@ -31,24 +31,29 @@ def forecast_orders(orders: DataFrame, settings: Settings, hours: int = 72) -> D
         .withColumn("ts", to_epoch_ms(F.col("stt"), settings.time_zone))
     )
     history, later = split_at_cut(hourly, settings)
-    usual = materialize(_damp_peaks(history.withColumns(_calendar())))
-
-    start = F.lit(settings.training_cut).cast("timestamp_ntz")
-    steps = F.sequence(F.lit(0), F.lit(hours - 1))
+    start, steps = F.lit(settings.training_cut).cast("timestamp_ntz"), F.sequence(F.lit(0), F.lit(hours - 1))
     horizon = F.transform(steps, lambda step: F.timestamp_add("HOUR", step, start).cast("string"))
+    forecast = _project(materialize(_damp_peaks(history.withColumns(_calendar()))), horizon)
+    return forecast.join(later, ["province_id", "stt"], "left").select(
+        "province_id", "stt", F.coalesce("order_ct", F.lit(0)).alias("order_ct"), "forecast"
+    )
+
+
+def _project(usual: DataFrame, horizon: Column) -> DataFrame:
+    """The `forecast` of each province for each hour `stt` of the horizon."""
     provinces = usual.groupBy("province_id").agg(F.sum("orders").alias("province_orders"))
     shop_hours = usual.groupBy("hour").agg(F.sum("orders").alias("shop_orders"))
     own_hours = usual.groupBy("province_id", "hour").agg(F.sum("orders").alias("own_orders"))
     day_kinds = usual.groupBy("is_weekend").agg(
         F.sum("orders").alias("kind_orders"), F.count_distinct("day").alias("kind_days")
     )
-    all_orders, all_days = usual.agg(F.sum("orders"), F.count_distinct("day")).first()
+    all_orders, all_days = map(F.lit, usual.agg(F.sum("orders"), F.count_distinct("day")).first())
 
-    borrowed = F.col("province_orders") * F.col("shop_orders") / F.lit(all_orders)
+    borrowed = F.col("province_orders") * F.col("shop_orders") / all_orders
     own = F.coalesce("own_orders", F.lit(0.0))
-    share = borrowed * (own + _TRUSTED_ORDERS) / (borrowed + _TRUSTED_ORDERS) / F.lit(all_orders)
+    share = borrowed * (own + _TRUSTED_ORDERS) / (borrowed + _TRUSTED_ORDERS) / all_orders
     # Each kind of day starts from one average day, so a kind never seen gets the average.
-    average_day = F.try_divide(F.lit(all_orders), F.lit(all_days))
+    average_day = F.try_divide(all_orders, all_days)
     day_orders = F.coalesce((F.col("kind_orders") + average_day) / (F.col("kind_days") + 1), average_day)
     return (
         provinces.withColumn("stt", F.explode(horizon))
@@ -56,13 +61,7 @@ def forecast_orders(orders: DataFrame, settings: Settings, hours: int = 72) -> D
         .join(shop_hours, "hour", "left")
         .join(own_hours, ["province_id", "hour"], "left")
         .join(day_kinds, "is_weekend", "left")
-        .join(later, ["province_id", "stt"], "left")
-        .select(
-            "province_id",
-            "stt",
-            F.coalesce("order_ct", F.lit(0)).alias("order_ct"),
-            F.coalesce(share * day_orders, F.lit(0.0)).alias("forecast"),
-        )
+        .select("province_id", "stt", F.coalesce(share * day_orders, F.lit(0.0)).alias("forecast"))
     )
 
 

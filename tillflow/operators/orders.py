@@ -25,8 +25,6 @@ from tillflow.operators.rows import conform, first_per_key
 from tillflow.settings import Settings
 
 _ORDER_FIELDS = (
-    "order_status",
-    "create_time",
     "coupon_reduce_amount",
     "activity_reduce_amount",
     "original_total_amount",
@@ -66,7 +64,9 @@ def with_created_at(rows: DataFrame, name: str, zone: str) -> DataFrame:
 def timed_orders(orders: DataFrame, zone: str) -> DataFrame:
     """What a wide record takes from an order row, at the instant `order_at`."""
     identity = F.col("id").alias("order_id"), F.col("seq").alias("order_seq")
-    return with_created_at(orders.select(*identity, "province_id", *_ORDER_FIELDS), "order_at", zone)
+    return with_created_at(orders, "order_at", zone).select(
+        *identity, "province_id", "order_status", "create_time", *_ORDER_FIELDS, "order_at"
+    )
 
 
 def timed_lines(lines: DataFrame, zone: str) -> DataFrame:
@@ -167,7 +167,7 @@ def complete_newest(sold: DataFrame) -> DataFrame:
     split amounts are never taken over.
     """
     arrival = F.struct("order_seq", "line_seq")
-    fillable = (*_ORDER_FIELDS[:2], "create_date", *_ORDER_FIELDS[2:], *_LINE_FIELDS)
+    fillable = ("order_status", "create_time", "create_date", *_ORDER_FIELDS, *_LINE_FIELDS)
     row = F.struct("order_id", "province_id", *fillable, *_SPLIT_AMOUNTS)
     ends = sold.groupBy("detail_id").agg(
         F.max_by(row, arrival).alias("newest"), F.min_by(row, arrival).alias("oldest")

@@ -56,6 +56,9 @@ class Settings:
     redelivery_horizon_ms: int | None = _setting(
         None, "how long a change is remembered to skip its redelivery (default: for ever)"
     )
+    trending_horizon_ms: int | None = _setting(
+        None, "how long a late click can still revise the trending board (default: for ever)"
+    )
     join_lanes: int = _setting(1, "tasks that share one order's simultaneous rows in stream joins")
     state_partitions: int | None = _setting(
         None, "partitions of a stream's state, fixed at its first start (default: one per core)"

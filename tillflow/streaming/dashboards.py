@@ -69,10 +69,11 @@ def trending_skus(
     """
     consumer, board = Consumer(house, "trending_skus"), trending_table(house)
     window = F.window("event_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
+    clicks = click_measures(consumer.subscribe(house.pages())).withColumn("event_time", instant_of(F.col("ts")))
+    if house.settings.trending_horizon_ms is not None:
+        clicks = clicks.withWatermark("event_time", f"{house.settings.trending_horizon_ms} milliseconds")
     counts = (
-        click_measures(consumer.subscribe(house.pages()))
-        .withColumn("event_time", instant_of(F.col("ts")))
-        .groupBy(window, "sku_id")
+        clicks.groupBy(window, "sku_id")
         .agg(F.count("*").alias("click_ct"))
         .select(F.unix_millis("window.start").alias("window_ms"), "sku_id", "click_ct")
     )

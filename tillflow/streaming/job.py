@@ -1,7 +1,7 @@
 """What every streaming job shares: saved positions, watermarks, batch handling and late rows."""
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import LAST_MS, instant_of
-from tillflow.session import cached, overridden
+from tillflow.session import cached, overridden, run_together
 from tillflow.settings import DAY_MS
 from tillflow.sources.topics import Source, Topic, batch_segment
 from tillflow.storage import Folder
@@ -83,7 +83,7 @@ class Consumer:
         return lines.select(F.timestamp_millis(F.col("value").cast("bigint")).alias("time"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class StreamJob:
     """A stream of `rows` and the function that writes each non-empty batch of them.
 
@@ -179,6 +179,12 @@ class StreamJob:
             )
 
 
+def catch_up_in_turn(stages: Sequence[Sequence[StreamJob]], drain: bool = False) -> None:
+    """Let each stage catch up with what those before it wrote; the jobs of a stage run side by side."""
+    for jobs in stages:
+        run_together(jobs[0].rows.sparkSession, *(job.drain if drain else job.catch_up for job in jobs))
+
+
 def append_to(
     topic: Topic, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> Callable[[DataFrame, int], object]:

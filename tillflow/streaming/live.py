@@ -11,75 +11,75 @@ from tillflow.streaming.job import StreamJob
 from tillflow.streaming.replay import Replay
 from tillflow.warehouse import Warehouse
 
-# Every job comes after those whose output it reads.
-WAREHOUSE_JOBS = (
-    database.ingest_changes,
-    traffic.clean_logs,
-    database.route_database,
-    traffic.unique_visits,
-    traffic.bounces,
-    sales.order_wide,
-    sales.payment_wide,
-    traffic.visitor_stats,
-    sales.province_stats,
-    sales.product_stats,
+# A job reads only what the stages before its own write.
+WAREHOUSE_STAGES = (
+    (database.ingest_changes, traffic.clean_logs),
+    (database.route_database, traffic.unique_visits, traffic.bounces),
+    (sales.order_wide, traffic.visitor_stats),
+    (sales.payment_wide, sales.province_stats),
+    (sales.product_stats,),
 )
 _REPORT_EVERY_SECONDS = 10
 
 
 class Running:
-    """A context in which jobs run at once. Give them upstream first; leaving it stops them all."""
+    """A context in which the jobs of all stages run at once. Leaving it stops them all."""
 
-    def __init__(self, jobs: Sequence[StreamJob], interval_ms: int):
-        self.jobs = jobs
+    def __init__(self, stages: Sequence[Sequence[StreamJob]], interval_ms: int):
+        self.jobs = [job for stage in stages for job in stage]
+        self._stages = stages
         self._interval_ms = interval_ms
-        self._queries: list[StreamingQuery] = []
+        self._queries: dict[StreamJob, StreamingQuery] = {}
 
     def __enter__(self) -> "Running":
         try:
             for job in self.jobs:
-                self._queries.append(job.start(self._interval_ms))
+                self._queries[job] = job.start(self._interval_ms)
         except BaseException:
             self.__exit__()
             raise
         return self
 
     def __exit__(self, *error: object) -> None:
-        for job, query in zip(self.jobs, self._queries):
+        for job, query in self._queries.items():
             query.stop()
             job.report_late_rows(query)
 
     def settle(self) -> None:
         """Wait until all input so far has passed through every job."""
-        for query in self._queries:
+        for query in self._queries.values():
             query.processAllAvailable()
 
     def drain(self) -> None:
-        """Declare the raw input complete, and let each job finish after those before it."""
-        for job, query in zip(self.jobs, self._queries):
-            query.processAllAvailable()
-            if job.waits:
-                job.consumer.close()
-                query.processAllAvailable()
+        """Declare the raw input complete, and let each stage finish after those before it."""
+        for stage in self._stages:
+            run_together(stage[0].rows.sparkSession, *(partial(self._finish, job) for job in stage))
 
     def supervise(self) -> None:
         """Report late rows as they occur, until a job stops. Raises that job's error, if any."""
         while True:
-            for job, query in zip(self.jobs, self._queries):
+            for job, query in self._queries.items():
                 if query.awaitTermination(_REPORT_EVERY_SECONDS / len(self.jobs)):
                     return
                 job.report_late_rows(query)
 
+    def _finish(self, job: StreamJob) -> None:
+        self._queries[job].processAllAvailable()
+        if job.waits:
+            job.consumer.close()
+            self._queries[job].processAllAvailable()
+
 
-def warehouse_jobs(house: Warehouse) -> list[StreamJob]:
+def warehouse_stages(house: Warehouse) -> list[list[StreamJob]]:
     """The ten jobs that lead from raw logs and raw changes to the three statistics tables."""
-    return run_together(house.spark, *(partial(build, house.layered()) for build in WAREHOUSE_JOBS))
+    layered = house.layered()
+    return [run_together(house.spark, *(partial(build, layered) for build in stage)) for stage in WAREHOUSE_STAGES]
 
 
-def replay_warehouse(house: Warehouse, min_batches: int = 2, interval_ms: int = 200) -> None:
+def replay_warehouse(house: Warehouse, min_batches: int = 2, interval_ms: int = 500) -> None:
     """Run the whole warehouse live while its raw inputs, rules included, arrive in batches."""
     replay = Replay(house, ["rule_changes", "db_changes", "app_log"], min_batches)
-    with Running(warehouse_jobs(replay.house), interval_ms) as running:
+    with Running(warehouse_stages(replay.house), interval_ms) as running:
         for is_last in replay:
             if is_last:
                 running.drain()

@@ -12,7 +12,7 @@ from tillflow.operators.rows import equal_ranges, union_all
 from tillflow.session import run_together
 from tillflow.sources.topics import batch_segment
 from tillflow.storage import scratch_folder
-from tillflow.streaming.job import StreamJob
+from tillflow.streaming.job import StreamJob, catch_up_in_turn
 from tillflow.warehouse import Warehouse
 
 JobBuilder = Callable[[Warehouse], StreamJob]
@@ -78,8 +78,7 @@ def run_to_end(house: Warehouse, inputs: Sequence[str], *stages: JobBuilder | Se
     replay = Replay(house, inputs)
     built = [[build(replay.house) for build in ([stage] if callable(stage) else stage)] for stage in stages]
     for is_last in replay:
-        for jobs in built:
-            run_together(house.spark, *(job.drain if is_last else job.catch_up for job in jobs))
+        catch_up_in_turn(built, drain=is_last)
 
 
 def _with_arrival(rows: DataFrame, is_alone: bool) -> DataFrame:
