@@ -1,47 +1,56 @@
 """Iterative graph algorithms. Each iteration is stored, so lost executors cost one step at most."""
 
+import math
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import total
 from tillflow.operators.rows import detached
 from tillflow.session import cached
-from tillflow.storage import file_count, materialize
+from tillflow.storage import Scratch, file_count, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row per `node` of the undirected edges `a` to `b`, with a node that names its `component`.
 
-    In each iteration every node merges into the neighbour with the smallest hash, or stays if that
-    is itself. Fresh hashes shrink any graph, long chains too, by a constant factor per iteration
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each iteration every node merges into its smallest neighbour, or stays if that is itself, which
+    finishes stars and cliques at once. Whenever that fails to halve the edges, the next iteration
+    compares fresh hashes of the nodes instead. These shrink any graph, long chains too, by a constant
+    factor (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     a, b = F.col("a"), F.col("b")
     both_ways = F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))
     merges: list[DataFrame] = []
-    while True:
-        undirected = edges.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-        edges = materialize(undirected.distinct())
-        if edges.isEmpty():
-            break
-        lots = (F.struct(F.xxhash64(end, F.lit(len(merges))).alias("lot"), end.alias("node")) for end in (a, b))
-        merge = materialize(
-            edges.select(F.inline(both_ways))
-            .groupBy(a.alias("node"))
-            .agg(F.min(F.least(*lots))["node"].alias("component"))
-        )
-        merges.append(merge)
-        for end in ("a", "b"):
-            moved = edges.join(merge.withColumnRenamed("node", end), end)
-            edges = moved.drop(end).withColumnRenamed("component", end)
+    before = math.inf
+    with Scratch() as scratch:
+        while True:
+            undirected = edges.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+            edges = scratch.table(undirected.distinct())
+            remaining = edges.count()
+            if not remaining:
+                break
+            seed = F.lit(len(merges))
+            draws = (F.xxhash64(end, seed) if 2 * remaining > before else seed for end in (a, b))
+            lots = (F.struct(draw.alias("lot"), end.alias("node")) for draw, end in zip(draws, (a, b)))
+            merge = scratch.table(
+                edges.select(F.inline(both_ways))
+                .groupBy(a.alias("node"))
+                .agg(F.min(F.least(*lots))["node"].alias("component"))
+            )
+            merges.append(merge)
+            before = remaining
+            for end in ("a", "b"):
+                moved = edges.join(merge.withColumnRenamed("node", end), end)
+                edges = moved.drop(end).withColumnRenamed("component", end)
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    for merge in reversed(merges):
-        final = labels.toDF("component", "final")
-        labels = merge.join(final, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+        labels = merges.pop() if merges else edges.toDF("node", "component")
+        for merge in reversed(merges):
+            final = labels.toDF("component", "final")
+            labels = merge.join(final, "component", "left").select(
+                "node", F.coalesce("final", "component").alias("component")
+            )
+        return materialize(labels)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -51,25 +60,26 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     `nodes` is read twice.
     """
     node_count = max(nodes.count(), 1)
-    edges = materialize(edges)
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = edges.join(detached(outgoing), "source").select(
-        F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing")).alias("share")
-    )
-
     # A score is `base`, the part that all nodes get alike, plus what the node's own edges bring.
     base, inflow = 1 / node_count, nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
-    # The edges are shuffled once, into as many parts as their size called for when they were stored.
-    with cached(shares.repartition(max(file_count(edges), 1), "node").sortWithinPartitions("node")) as links:
-        for _ in range(iterations):
-            sent = damping * F.col("share") * (base + F.coalesce("inflow", F.lit(0.0)))
-            received = (
-                links.join(inflow, "node", "left")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.sum(sent).alias("inflow"))
-            )
-            along_edges = Observation()
-            inflow = materialize(received.observe(along_edges, total("inflow").alias("score")))
-            base = (1 - along_edges.get["score"]) / node_count
-    scored = nodes.join(inflow, "node", "left")
-    return scored.select(*nodes.columns, (base + F.coalesce("inflow", F.lit(0.0))).alias("score"))
+    with Scratch() as scratch:
+        edges = scratch.table(edges)
+        outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+        shares = edges.join(detached(outgoing), "source").select(
+            F.col("source").alias("node"), "target", (F.col("weight") / F.col("outgoing")).alias("share")
+        )
+        # The edges are shuffled once, into as many parts as their size called for when they were stored.
+        with cached(shares.repartition(max(file_count(edges), 1), "node").sortWithinPartitions("node")) as links:
+            for _ in range(iterations):
+                sent = damping * F.col("share") * (base + F.coalesce("inflow", F.lit(0.0)))
+                received = (
+                    links.join(inflow, "node", "left")
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.sum(sent).alias("inflow"))
+                )
+                along_edges, earlier = Observation(), inflow
+                inflow = scratch.table(received.observe(along_edges, total("inflow").alias("score")))
+                scratch.free(earlier)
+                base = (1 - along_edges.get["score"]) / node_count
+        scored = nodes.join(inflow, "node", "left")
+        return materialize(scored.select(*nodes.columns, (base + F.coalesce("inflow", F.lit(0.0))).alias("score")))

@@ -96,8 +96,8 @@ class Folder:
 class Draft:
     """An entry that this process made. It is the only kind of path that can be removed."""
 
-    def __init__(self, parent: Folder):
-        self.folder = parent / f"_draft-{uuid4().hex}"
+    def __init__(self, parent: Folder, label: str = "_draft"):
+        self.folder = parent / f"{label}-{uuid4().hex}"
 
     def reveal(self, target: Folder) -> None:
         if not self.folder._files.rename(self.folder._handle, target._handle):
@@ -114,26 +114,55 @@ def _local_scratch_root() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tillflow-", ignore_cleanup_errors=True)
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A new folder under `spark.checkpoint.dir`. Only a local session may leave that unset."""
+def scratch_draft(spark: SparkSession, label: str) -> Draft:
+    """A new entry under `spark.checkpoint.dir`. Only a session with a single JVM may leave that unset."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = Path(_local_scratch_root().name).as_uri()
-    return Folder(spark, root) / f"{label}-{uuid4().hex}"
+    return Draft(Folder(spark, root), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read it back.
+def scratch_folder(spark: SparkSession, label: str) -> Folder:
+    """A new folder under `spark.checkpoint.dir` that outlives its maker."""
+    return scratch_draft(spark, label).folder
 
-    This cuts the lineage in a way that survives the loss of executors, and gives later steps
-    column pruning and a true size to choose their joins by.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+
+class Scratch:
+    """The intermediate tables of one computation. Leaving its `with` block removes them."""
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, Draft]] = []
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute `rows` once into a scratch table and read it back.
+
+        This cuts the lineage in a way that survives the loss of executors, and gives later steps
+        column pruning and a true size to choose their joins by.
+        """
+        draft = scratch_draft(rows.sparkSession, "table")
+        rows.write.parquet(draft.folder.path)
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(draft.folder.path)
+        self._tables.append((stored, draft))
+        return stored
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove those of `tables` that were made here."""
+        for stored, draft in self._tables:
+            if any(stored is table for table in tables):
+                draft.discard()
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free(*(stored for stored, _ in self._tables))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """A scratch table that stays, because a result that is handed to the caller reads from it."""
+    return Scratch().table(rows)
 
 
 def file_count(rows: DataFrame) -> int:
