@@ -1,6 +1,7 @@
 """Iterative graph algorithms. Each iteration is stored, so lost executors cost one step at most."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from tillflow.session import cached
 from tillflow.storage import Scratch, file_count, materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """One row per `node` of the undirected edges `a` to `b`, with a node that names its `component`.
 
     In each iteration every node merges into its smallest neighbour, or stays if that is itself, which
     finishes stars and cliques at once. Whenever that fails to halve the edges, the next iteration
     compares fresh hashes of the nodes instead. These shrink any graph, long chains too, by a constant
     factor (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    The result is written by `store`; the tables of the iterations are removed.
     """
     a, b = F.col("a"), F.col("b")
     both_ways = F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))
@@ -50,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = merge.join(final, "component", "left").select(
                 "node", F.coalesce("final", "component").alias("component")
             )
-        return materialize(labels)
+        return store(labels)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
