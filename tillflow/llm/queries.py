@@ -3,9 +3,22 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm import decontamination, language, mixing, sharding, toxicity
+from tillflow.llm import (
+    decontamination,
+    extraction,
+    language,
+    mixing,
+    near_duplicates,
+    repeats,
+    sharding,
+    toxicity,
+    vector_search,
+    warc,
+)
 from tillflow.llm.batches import utf8
+from tillflow.llm.odd_sketches import Similarity
 from tillflow.session import apply_defaults
+from tillflow.storage import scratch_folder
 
 TOXICITY_THRESHOLD = 0.3
 RECIPE = mixing.Recipe(weights=(5, 2, 1), volume=1.0, max_epochs=3)
@@ -28,6 +41,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without later copies of 100-byte strings, as sizes and a digest."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_length=100).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extraction.extract_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def learned_lexicon(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.Lexicon:
     """The lexicon that the labels teach, without the quarter of them that is held out."""
     return toxicity.fit_lexicon(docs, read_table(spark, data_dir, "labels").filter(~_in_fold(2, 4)))
@@ -48,6 +78,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("doc_id", "contaminated", "n_items", "overlap_words")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page as it is read back from a WARC archive that is written to a new scratch folder."""
+    path = scratch_folder(spark, "archive").path
+    warc.write_archive(read_table(spark, data_dir, "pages"), path)
+    records = warc.read_archive(spark, path)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard and slot of every document. Shards are near equal in bytes, and equal texts share one."""
     text = utf8("text")
@@ -62,6 +100,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where links join those that share 85% of their 3-word shingles."""
+    docs, similarity = read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, percent=85)
+    return near_duplicates.group_near_duplicates(docs, similarity).drop("text_hash")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = vector_search.build_index(vectors, neighbours=10)
+    return vector_search.search(index, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from every document."""
     usage = mixing.mix_sources(read_table(spark, data_dir, "documents"), RECIPE).usage
