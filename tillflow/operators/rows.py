@@ -1,11 +1,12 @@
 """Small relational building blocks."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,10 +29,22 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly to all cores, ahead of costly work, if they come from too few files.
 
-    A micro-batch usually does. A table with a file per core is left as it is.
+    A table with a file per core is left as it is. So is a stream, whose batches `spread_batch` judges.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or file_count(rows) < cores else rows
+    return rows.repartition(cores) if not rows.isStreaming and 0 < file_count(rows) < cores else rows
+
+
+def spread_batch(batch: DataFrame) -> DataFrame:
+    """Deal a micro-batch out to all cores, unless its partitions keep half of them busy already."""
+    cores = batch.sparkSession.sparkContext.defaultParallelism
+    return batch.repartition(cores) if 2 * batch.rdd.getNumPartitions() < cores else batch
+
+
+def grid_side(spark: SparkSession) -> int:
+    """The side of a square grid of work that has a few cells for each shuffle partition or core."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return math.isqrt(4 * tasks)
 
 
 def detached(summary: DataFrame) -> DataFrame:
@@ -50,6 +63,23 @@ def equal_ranges(rows: DataFrame, value: str, number: str, count: int) -> Bucket
     return Bucketizer(splits=[-math.inf, *sorted(set(bounds)), math.inf], inputCol=value, outputCol=number)
 
 
+def long_array(values: Sequence[int]) -> Column:
+    """A constant array, sent to the JVM in one piece rather than value by value."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
+
+
+def with_range_number(rows: DataFrame, key: str, starts: Sequence[int], name: str) -> DataFrame:
+    """Add as `name` how many of the sorted integers `starts` are at most the row's `key`; 0 if that is null."""
+    number, bounds = F.col(name), long_array(starts)
+    searched = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(starts).bit_length())):
+        further = number + (1 << bit)
+        passed = F.get(bounds, further - 1) <= F.col(key)
+        searched = searched.withColumn(name, F.when(passed, further).otherwise(number))
+    # The generator keeps the optimizer from expanding the steps of the search into one huge expression.
+    return searched.withColumn(name, F.explode(F.array(number)))
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -140,14 +140,14 @@ class Scratch:
     def __init__(self) -> None:
         self._tables: list[tuple[DataFrame, Draft]] = []
 
-    def table(self, rows: DataFrame) -> DataFrame:
+    def table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute `rows` once into a scratch table and read it back.
 
         This cuts the lineage in a way that survives the loss of executors, and gives later steps
         column pruning and a true size to choose their joins by.
         """
         draft = scratch_draft(rows.sparkSession, "table")
-        rows.write.parquet(draft.folder.path)
+        rows.write.partitionBy(*partition_by).parquet(draft.folder.path)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(draft.folder.path)
         self._tables.append((stored, draft))
         return stored
