@@ -171,8 +171,7 @@ def _lists_records(term: Term) -> bool:
 
 
 def _titles(term: Term) -> list[Term]:
-    titles = (inner for inner in _below(term) if tag_of(inner.label) == "h1" and not _is_template(inner))
-    return [slot for title in titles for slot in _slots(title)]
+    return [slot for inner in _below(term) if tag_of(inner.label) == "h1" for slot in _slots(inner)]
 
 
 def _outside_title(path: Path) -> list[Term]:
@@ -182,7 +181,8 @@ def _outside_title(path: Path) -> list[Term]:
     siblings = members(path[-2].children)
     place = next(place for place, sibling in enumerate(siblings) if sibling is path[-1])
     for sibling in reversed(siblings[max(place - 3, 0) : place]):
-        if not _is_furniture(sibling) and (titles := _titles(sibling)):
+        is_site_name = _is_template(sibling) and not _is_template(path[-1])
+        if not _is_furniture(sibling) and not is_site_name and (titles := _titles(sibling)):
             # A title with much other text beside it heads that text instead.
             return titles if _weight(sibling) <= 2 * sum(map(_weight, titles)) else []
     return []

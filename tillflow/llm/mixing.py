@@ -14,8 +14,8 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.tables import literal_table, long_array, packed, text_hash, unpacked, with_range_number
-from tillflow.operators.rows import detached, join_null_safe
+from tillflow.llm.tables import literal_table, packed, text_hash, unpacked
+from tillflow.operators.rows import detached, join_null_safe, long_array, with_range_number
 from tillflow.operators.sequences import sum_so_far, with_running
 from tillflow.storage import materialize
 

@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.tables import long_array, unpacked, with_range_number
+from tillflow.llm.tables import unpacked
+from tillflow.operators.rows import long_array, with_range_number
 from tillflow.operators.sequences import sum_so_far, with_running
 from tillflow.storage import Scratch, materialize
 

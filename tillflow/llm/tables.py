@@ -53,11 +53,6 @@ def probably_among(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(bitmap), present).drop("_word", "_bits")
 
 
-def long_array(values: Sequence[int]) -> Column:
-    """A constant array, sent to the JVM in one piece rather than value by value."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<long>")
-
-
 def literal_table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A small table that lives in the plan, so that reading it starts no Python worker."""
     fields = StructType.fromDDL(schema)
@@ -65,17 +60,6 @@ def literal_table(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> Da
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(fields))))
 
 
-def with_range_number(rows: DataFrame, key: str, starts: Sequence[int], name: str) -> DataFrame:
-    """Add as `name` how many of the sorted `starts` are at most the row's `key`; 0 if that is null."""
-    number, bounds = F.col(name), long_array(starts)
-    searched = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(len(starts).bit_length())):
-        further = number + (1 << bit)
-        searched = searched.withColumn(name, F.when(F.get(bounds, further - 1) <= F.col(key), further).otherwise(number))
-    # The generator keeps the optimizer from expanding the steps of the search into one huge expression.
-    return searched.withColumn(name, F.explode(F.array(number)))
-
-
 def text_hash() -> Column:
     """What tells rows apart that share an id but not a text."""
     return F.xxhash64("text").alias("text_hash")

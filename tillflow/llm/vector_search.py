@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.tables import bounded_sample, long_array
+from tillflow.llm.tables import bounded_sample
 from tillflow.llm.vector_partitions import Router, learn_router
-from tillflow.operators.rows import top_per_key
+from tillflow.operators.rows import long_array, top_per_key
 from tillflow.storage import materialize
 
 _CANDIDATES = "query_id long, vec_id long, partition long, score double"

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.batches import map_rows, utf8
-from tillflow.llm.tables import uniform, with_range_number
+from tillflow.llm.tables import uniform
 from tillflow.llm.warc_records import Capture, info_record, page_record, read_records
-from tillflow.operators.rows import detached
+from tillflow.operators.rows import detached, with_range_number
 from tillflow.storage import Folder, Scratch
 
 _MANIFEST_NAME = "manifest"
