@@ -92,7 +92,7 @@ def _fill(ranges: Sequence[_Range], ends: Sequence[int], shards: int, capacity:
 
 
 def _split(groups: DataFrame, coarse: Sequence[_Range], resolution: int) -> list[_Range]:
-    """The non-empty parts of the sorted `coarse` ranges."""
+    """The non-empty parts of the sorted `coarse` ranges, in order."""
     bits = max((resolution // len(coarse)).bit_length() - 1, 1)
     shifts = [max((part.last - part.first).bit_length() - bits, 0) for part in coarse]
     key, number = F.col("key"), F.col("number")
@@ -102,4 +102,4 @@ def _split(groups: DataFrame, coarse: Sequence[_Range], resolution: int) -> list
         .groupBy(number, F.call_function("shiftright", key, F.get(long_array(shifts), number - 1).cast("int")))
         .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.sum("size").alias("size"))
     )
-    return [_Range(*row) for row in parts.select(*_Range._fields).collect()]
+    return sorted(_Range(*row) for row in parts.select(*_Range._fields).collect())
