@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from tests.support import START_MS, frame, instant
 from tillflow.functions import documents, numbers, pages, times
 from tillflow.operators.records import decode_records
-from tillflow.schemas import LONG, MONEY, TEXT, record
+from tillflow.schemas import IMAGE, LONG, MONEY, TEXT, record
 
 
 def check(spark, function, cases, kind="string"):
@@ -83,8 +83,12 @@ def test_only_one_whole_object_is_an_object(spark):
     objects = ["{}", ' \n{"a": 1}\n', '{"a": 1, "a": 2}', '{"a": [1], "b": {"c": null}}', '{"mismatch": 1, "end": 1}']
     others = [None, "", "null", "[{}]", '"{}"', '{"a": 1', "{'a': 1}", '{"a": NaN}', '{"a": 1,}', '{"b": [1,]}']
     others += ['{"a": 1} tail', '{"a": 1}{"a": 2}', '{"a": 1}}', '{"a": 01}']
+    tails = [',"x":1', ',"end":0} prose', ",{}", "]} prose", ',{}],"x":[1', '],"parts":[{},{}', ',{"_seal":"0"}]}']
+    others += ['{"common":{"mid":"m"},"ts":1,"page":{}}' + tail for tail in tails]
+    objects += ['{"_seal": 1, "parts": []}']
     cases = {**dict.fromkeys(objects, True), **dict.fromkeys(others, False)}
     check(spark, lambda text: documents.parse_object(text, record(a=LONG)).isNotNull(), cases)
+    check(spark, lambda text: documents.parse_object(text, IMAGE).isNotNull(), cases)
 
 
 def test_a_misfit_field_spoils_no_other(spark):

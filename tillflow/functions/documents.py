@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructType, VariantType
 
 from tillflow.functions.numbers import from_text
-from tillflow.schemas import IMAGE, INT, TEXT, TEXT_FIELDS, record
+from tillflow.schemas import IMAGE, TEXT, TEXT_FIELDS, record
 
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "true",
@@ -19,6 +19,7 @@ _STRICT_READING = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "mismatch",
 }
+_SEAL = "_seal"
 
 
 def computed_once(value: Column) -> Column:
@@ -35,10 +36,10 @@ def parse_object(text: Column, shape: StructType | MapType) -> Column:
     # The typed parser is fast, but one misfit can cost it the fields around it. Those few texts go
     # to the slower variant parser, which judges each field on its own.
     def checked(quick: Column) -> Column:
-        is_sound = quick["mismatch"].isNull() & quick["end"].isNotNull()
-        return F.when(is_sound, quick["body"]).otherwise(_parse_leniently(text, shape))
+        is_sound = quick["mismatch"].isNull() & _is_sealed(quick["parts"], text)
+        return F.when(is_sound, _body(quick["parts"], shape)).otherwise(_parse_leniently(text, shape))
 
-    frame = record(body=shape, end=INT, mismatch=TEXT)
+    frame = record(_frame_of(shape), mismatch=TEXT)
     parsed = _with(F.from_json(_framed(text), frame, _STRICT_READING), checked)
     return F.when(text.rlike(r"^[ \t\r\n]*\{"), parsed)
 
@@ -98,13 +99,35 @@ def encode_json(*columns: Column | str) -> Column:
 
 
 def _framed(text: Column) -> Column:
-    """Spark's parsers ignore what follows a complete value; in this frame such a tail is an error."""
-    return F.concat(F.lit('{"body":'), text, F.lit(',"end":0}'))
+    """The text in an array, between two seals that hold its hash.
+
+    Spark's parsers ignore what follows a complete value. Here any such tail breaks the array, lengthens
+    it or ends it early, and a text cannot bring a seal of its own, as it would have to contain its hash.
+    """
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), _seal_of(text), F.lit('"}'))
+    return F.concat(F.lit('{"parts":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+
+
+def _seal_of(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _frame_of(shape: StructType | MapType) -> StructType:
+    return record(parts=ArrayType(shape if isinstance(shape, MapType) else record(shape, **{_SEAL: TEXT})))
+
+
+def _is_sealed(parts: Column, text: Column) -> Column:
+    first, last = (F.get(parts, place)[_SEAL].cast("string") for place in (0, 2))
+    return (F.size(parts) == 3) & (first == _seal_of(text)) & (last == first)
+
+
+def _body(parts: Column, shape: StructType | MapType) -> Column:
+    return F.get(parts, 1) if isinstance(shape, MapType) else F.get(parts, 1).dropFields(_SEAL)
 
 
 def _parse_leniently(text: Column, shape: StructType | MapType) -> Column:
-    frame = F.try_parse_json(_framed(text)).try_cast(record(body=shape, end=INT))
-    return _with(frame, lambda parsed: F.when(parsed["end"].isNotNull(), parsed["body"]))
+    parts = F.try_parse_json(_framed(text)).try_cast(_frame_of(shape))["parts"]
+    return _with(parts, lambda parsed: F.when(_is_sealed(parsed, text), _body(parsed, shape)))
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
