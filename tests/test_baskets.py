@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from tillflow.reports.baskets import bought_together, frequent_baskets
+from tillflow.storage import Scratch
 
 
 def random_baskets(seed, count, products, sizes):
@@ -21,9 +23,9 @@ def as_lines(spark, baskets):
     return frame(spark, "order_id bigint, sku_id bigint", [*lines, *lines[::3], (None, 1), (999, None)])
 
 
-@pytest.mark.parametrize("bulk_size", [100, 4, 1])
-def test_partners_are_exact_wherever_bulk_begins(spark, bulk_size):
-    baskets = random_baskets(1, 60, 60, [1, 2, 3, 4]) + random_baskets(2, 4, 60, [8, 40, 55])
+@pytest.mark.parametrize("small, large", [(60, 0), (60, 4), (5, 4)])
+def test_partners_are_exact_for_baskets_of_any_size(spark, small, large):
+    baskets = random_baskets(1, small, 60 if large else 15, [1, 2, 3, 4]) + random_baskets(2, large, 60, [8, 40, 55])
     holding = Counter(sku for basket in baskets for sku in basket)
     pairs = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     expected = []
@@ -32,7 +34,7 @@ def test_partners_are_exact_wherever_bulk_begins(spark, bulk_size):
         for rank, (minus_count, other) in enumerate(partners[:5], 1):
             confidence = -minus_count / own
             expected.append((sku, rank, other, -minus_count, confidence, confidence / (holding[other] / len(baskets))))
-    assert_rows(bought_together(as_lines(spark, baskets), bulk_size=bulk_size), expected)
+    assert_rows(bought_together(as_lines(spark, baskets)), expected)
 
 
 def test_two_huge_baskets_are_ranked_without_listing_their_pairs(spark):
@@ -45,6 +47,20 @@ def test_two_huge_baskets_are_ranked_without_listing_their_pairs(spark):
     )
 
 
+def test_overlapping_huge_baskets_are_ranked_without_storing_their_pairs(spark, monkeypatch):
+    holds = np.random.default_rng(1).random((20, 2000)) < 0.5
+    stored, store = [], Scratch.table
+    monkeypatch.setattr(Scratch, "table", lambda *given: stored.append((table := store(*given)).count()) or table)
+    ranked = bought_together(frame(spark, "order_id bigint, sku_id bigint", np.argwhere(holds).tolist()))
+
+    counts = holds.T.astype(int) @ holds
+    np.fill_diagonal(counts, 0)
+    best = np.argsort(-counts, axis=1, kind="stable")[:, :5]
+    expected = [(sku, rank + 1, other, counts[sku, other]) for (sku, rank), other in np.ndenumerate(best)]
+    assert_rows(ranked.drop("confidence", "lift"), [row for row in expected if row[3] >= 2])
+    assert max(stored) <= holds.sum()
+
+
 @pytest.mark.parametrize("one_in, needed", [(1000, 3), (10, 7)])
 def test_frequent_sets_equal_counting_every_subset(spark, one_in, needed):
     baskets = random_baskets(3, 65, 11, [1, 2, 5]) + [{100 + n} for n in range(5)]

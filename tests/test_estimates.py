@@ -86,7 +86,8 @@ def test_hot_products(spark, views, tables):
 
 def test_category_overlap(spark, views, tables):
     audience = {category: set(views.mid[views.sku.isin([category, category + 4])]) for category in (1, 2, 3)}
-    rows = estimates.approx_category_overlap(spark, tables).collect()
+    rows = estimates.approx_category_overlap(spark, tables).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) > 1
     assert sorted(row[:2] for row in rows) == [(1, 2), (1, 3), (2, 3)]
     for row in rows:
         a, b = audience[row.category_a], audience[row.category_b]

@@ -6,9 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbers import total
-from tillflow.operators.rows import detached, top_per_key, union_all
-from tillflow.storage import materialize
+from tillflow.operators.rows import detached, grid_side, top_per_key
+from tillflow.storage import Scratch, materialize
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -39,84 +38,72 @@ def frequent_baskets(lines: DataFrame, min_baskets: int = 3, one_in: int = 1000)
     )
 
 
-def bought_together(lines: DataFrame, places: int = 5, bulk_size: int = 100) -> DataFrame:
+def bought_together(lines: DataFrame, places: int = 5) -> DataFrame:
     """For each product, the partners that share the most baskets with it, two at least.
 
-    Pairs are listed only for baskets of up to `bulk_size` products, which keeps that work linear
-    in the input. Larger baskets count exactly too, but by way of `_with_bulk_baskets`.
+    A product in just one basket can have no partner. The others fall into classes of those that lie in
+    exactly the same baskets, and only classes are paired. Partners from one class tie, so only its
+    smallest ids can rank.
     """
-    items = materialize(basket_items(lines))
-    sizes = materialize(items.groupBy("order_id").agg(F.count("*").alias("size")))
-    sized, size = items.join(sizes, "order_id"), F.col("size")
-    pairs = (
-        sized.filter(size.between(2, bulk_size))
-        .groupBy("order_id")
-        .agg(F.collect_list("sku_id").alias("basket"))
-        .select("basket", F.explode("basket").alias("sku_id"))
-        .select("sku_id", F.explode(F.array_remove("basket", F.col("sku_id"))).alias("other_sku_id"))
-        .groupBy("sku_id", "other_sku_id")
-        .agg(F.count("*").alias("pair_ct"))
-    )
-    basket_count, bulk_count = sizes.agg(F.count("*"), F.count_if(size > bulk_size)).first()
-    if bulk_count:
-        pairs = _with_bulk_baskets(pairs, materialize(sized.filter(size > bulk_size)), places)
-
-    order = [F.desc("pair_ct"), "other_sku_id"]
-    ranked = top_per_key(pairs.filter(F.col("pair_ct") >= 2), ["sku_id"], order, places, "rank_no")
-    holding = detached(items.groupBy("sku_id").count())
-    confidence = F.col("pair_ct") / F.col("own_ct")
-    return (
-        ranked.join(holding.toDF("sku_id", "own_ct"), "sku_id")
-        .join(holding.toDF("other_sku_id", "other_ct"), "other_sku_id")
-        .select(
-            "sku_id",
-            "rank_no",
-            "other_sku_id",
-            "pair_ct",
-            confidence.alias("confidence"),
-            (confidence / (F.col("other_ct") / basket_count)).alias("lift"),
+    by_count = [F.desc("pair_ct"), "other_sku_id"]
+    with Scratch() as scratch:
+        items = scratch.table(basket_items(lines))
+        basket_count = items.select("order_id").distinct().count()
+        products = scratch.table(_classed_products(items))
+        leaders = products.filter(F.col("sku_id") == F.col("class")).select("sku_id", "class")
+
+        # A product is among its own class's best partners, so one more place is kept until it is removed.
+        pairs = _best_class_pairs(items.join(leaders, "sku_id"), places + 1)
+        smallest = top_per_key(products, ["class"], ["sku_id"], places + 1, "place").drop("place")
+        others = smallest.toDF("other_sku_id", "other_class", "other_ct")
+        partners = top_per_key(pairs.join(others, "other_class"), ["class"], by_count, places + 1, "place")
+        candidates = products.join(detached(partners), "class").filter(F.col("sku_id") != F.col("other_sku_id"))
+        confidence = F.col("pair_ct") / F.col("own_ct")
+        return materialize(
+            top_per_key(candidates, ["sku_id"], by_count, places, "rank_no").select(
+                "sku_id",
+                "rank_no",
+                "other_sku_id",
+                "pair_ct",
+                confidence.alias("confidence"),
+                (confidence / (F.col("other_ct") / basket_count)).alias("lift"),
+            )
         )
-    )
 
 
-def _with_bulk_baskets(pairs: DataFrame, bulk: DataFrame, places: int) -> DataFrame:
-    """Add bulk baskets to the counts of all pairs that could rank, without listing their pairs.
-
-    Products that lie in exactly the same bulk baskets form a class, and overlaps are counted
-    between classes. A class's largest basket is never expanded: a pair that shares nothing else
-    cannot reach two, and any other pair just looks that basket up. Partners from one class tie on
-    bulk baskets, so only its smallest ids can rank without help from ordinary baskets.
-    """
+def _classed_products(items: DataFrame) -> DataFrame:
+    """Each product in `own_ct` baskets, two at least, with the smallest id of its `class`."""
     # Two independent 64-bit sums identify a set of baskets without gathering it.
-    fingerprint = (F.sum(F.xxhash64("order_id", F.lit(salt)).cast("decimal(38, 0)")) for salt in (0, 1))
-    products = materialize(
-        bulk.groupBy("sku_id").agg(
-            F.concat_ws("/", *fingerprint).alias("class"),
-            F.max_by("order_id", F.struct("size", "order_id")).alias("largest"),
-        )
-    )
-    others = products.select(F.col("sku_id").alias("other_sku_id"), F.col("class").alias("other_class"))
-    class_baskets = bulk.join(products, "sku_id").select("class", "largest", "order_id").distinct()
-    overlaps = materialize(
-        class_baskets.filter(F.col("order_id") != F.col("largest"))
-        .join(class_baskets.select(F.col("class").alias("other_class"), "order_id"), "order_id")
-        .groupBy("class", "other_class")
-        .agg(F.count("*").alias("overlap"))
+    sums = (F.sum(F.xxhash64("order_id", F.lit(salt)).cast("decimal(38, 0)")) for salt in (0, 1))
+    products = (
+        items.groupBy("sku_id")
+        .agg(F.count("*").alias("own_ct"), F.concat_ws("/", *sums).alias("baskets"))
+        .filter(F.col("own_ct") >= 2)
     )
+    classes = products.groupBy("baskets").agg(F.min("sku_id").alias("class"))
+    return products.join(detached(classes), "baskets").select("sku_id", "class", "own_ct")
 
-    smallest = top_per_key(others, ["other_class"], ["other_sku_id"], places + 1, "place")
-    bulk_pairs = overlaps.join(smallest, "other_class").join(products, "class").select("sku_id", "other_sku_id")
-    in_largest = bulk.select(
-        F.col("order_id").alias("largest"), F.col("sku_id").alias("other_sku_id"), F.lit(1).alias("in_largest")
-    )
-    shared = F.col("pair_ct") + F.coalesce("overlap", F.lit(0)) + F.coalesce("in_largest", F.lit(0))
-    return (
-        union_all([pairs, bulk_pairs.filter(F.col("sku_id") != F.col("other_sku_id"))])
-        .groupBy("sku_id", "other_sku_id")
-        .agg(total("pair_ct").alias("pair_ct"))
-        .join(products, "sku_id", "left")
-        .join(others, "other_sku_id", "left")
-        .join(overlaps, ["class", "other_class"], "left")
-        .join(in_largest, ["largest", "other_sku_id"], "left")
-        .select("sku_id", "other_sku_id", shared.alias("pair_ct"))
+
+def _best_class_pairs(items: DataFrame, places: int) -> DataFrame:
+    """For each `class`, those that share most baskets with it, two at least, itself included.
+
+    The matrix of counts is cut into a grid by the hashes of its rows and columns, which spreads a huge
+    basket and a product that is in every basket alike. A basket sends each cell just its two short lists.
+    Pairs arise, are counted and are cut to the best ones inside the cell's task, and never leave it.
+    """
+    side, cell = grid_side(items.sparkSession), ["row", "column"]
+    lane = F.pmod(F.xxhash64("class"), F.lit(side))
+    lists = items.groupBy("order_id", lane).agg(F.collect_list("class"))
+    counts = (
+        lists.toDF("order_id", "row", "ours")
+        .join(lists.toDF("order_id", "column", "theirs"), "order_id")
+        .repartition(side * side, *cell)
+        .select(*cell, "theirs", F.explode("ours").alias("class"))
+        .select(*cell, "class", F.explode("theirs").alias("other_class"))
+        .groupBy(*cell, "class", "other_class")
+        .agg(F.count("*").alias("pair_ct"))
+        .filter(F.col("pair_ct") >= 2)
     )
+    order = [F.desc("pair_ct"), "other_class"]
+    in_cell = top_per_key(counts, [*cell, "class"], order, places, "place").drop(*cell, "place")
+    return top_per_key(in_cell, ["class"], order, places, "place").drop("place")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.pages import clicked_sku
 from tillflow.functions.times import local_date, local_day
 from tillflow.operators.product_stats import display_measures
+from tillflow.operators.rows import grid_side
 
 # 2**14 hashes per sketch: 128 KB at most, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -20,7 +21,6 @@ _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 _QUANTILE_ACCURACY = 2_000
 # Counters per day, which keep every count within 0.05% of the day's impressions.
 _TRACKED_PRODUCTS = 6_000
-_PAIR_BLOCKS = 16
 
 
 def _device_sketch() -> Column:
@@ -83,25 +83,23 @@ def category_overlap(pages: DataFrame, skus: DataFrame) -> DataFrame:
     to a grid of blocks, so no task needs all the sketches.
     """
     categories = skus.select(F.col("id").alias("sku_id"), "category3_id").dropna()
+    side, cell = grid_side(pages.sparkSession), ["grid_row", "grid_column"]
     audiences = (
         pages.select("mid", clicked_sku().alias("sku_id"))
         .filter(F.col("sku_id").isNotNull())
         .join(categories, "sku_id")
         .groupBy("category3_id")
-        .agg(_device_sketch().alias("devices"))
-        .withColumn("own_block", F.pmod(F.xxhash64("category3_id"), F.lit(_PAIR_BLOCKS)).cast("int"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(_PAIR_BLOCKS - 1))))
+        .agg(_device_sketch().alias("sketch"))
+        .withColumn("devices", F.theta_sketch_estimate("sketch"))
+        .withColumn("own_block", F.pmod(F.xxhash64("category3_id"), F.lit(side)).cast("int"))
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
     )
-    rows = audiences.toDF("category_a", "sketch_a", "grid_row", "grid_column")
-    columns = audiences.toDF("category_b", "sketch_b", "grid_column", "grid_row")
+    # The sketches are small beside the work on their pairs, so their size must not decide the tasks.
+    rows = audiences.toDF("category_a", "sketch_a", "devices_a", *cell).repartition(side * side, *cell)
+    columns = audiences.toDF("category_b", "sketch_b", "devices_b", *reversed(cell)).repartition(side * side, *cell)
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        rows.join(columns, ["grid_row", "grid_column"])
+        rows.join(columns, cell)
         .filter(F.col("category_a") < F.col("category_b"))
-        .select(
-            "category_a",
-            "category_b",
-            F.theta_sketch_estimate("sketch_a").alias("devices_a"),
-            F.theta_sketch_estimate("sketch_b").alias("devices_b"),
-            F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b")).alias("shared_devices"),
-        )
+        .select("category_a", "category_b", "devices_a", "devices_b", shared.alias("shared_devices"))
     )
