@@ -6,13 +6,27 @@ Each layer is published before the next one starts, so a run that stops can simp
 from tillflow.operators import visitor_stats as visitors
 from tillflow.operators.province_stats import aggregate_provinces
 from tillflow.plans import database, sales, traffic
+from tillflow.plans.restart import once
 from tillflow.session import run_together
 from tillflow.warehouse import Warehouse
 
 
 def raw_log_to_visitor_stats(house: Warehouse) -> None:
     """Raw log lines to clean pages, unique visits, bounces and visitor statistics."""
-    house = house.layered()
+    once(_log_path, "visitor_stats")(house.layered())
+
+
+def changes_to_province_stats(house: Warehouse) -> None:
+    """Raw changes to envelopes, facts and dimensions, wide orders and province statistics."""
+    once(_order_path, "province_stats")(house.layered())
+
+
+def raw_to_product_stats(house: Warehouse) -> None:
+    """Raw log lines and raw changes to wide orders, wide payments and product statistics."""
+    once(_both_paths, "product_stats")(house.layered())
+
+
+def _log_path(house: Warehouse) -> None:
     traffic.clean_logs(house)
     run_together(house.spark, lambda: traffic.unique_visits(house), lambda: traffic.bounces(house))
     measures = visitors.visitor_measures(
@@ -21,24 +35,19 @@ def raw_log_to_visitor_stats(house: Warehouse) -> None:
     house.topic("visitor_stats").append(visitors.aggregate_visitors(measures, house.settings))
 
 
-def changes_to_province_stats(house: Warehouse) -> None:
-    """Raw changes to envelopes, facts and dimensions, wide orders and province statistics."""
-    house = house.layered()
+def _order_path(house: Warehouse) -> None:
     _route_changes(house)
     sales.order_wide(house)
     statistics = aggregate_provinces(sales.published_wide_orders(house), house.settings)
     house.topic("province_stats").append(statistics)
 
 
-def raw_to_product_stats(house: Warehouse) -> None:
-    """Raw log lines and raw changes to wide orders, wide payments and product statistics."""
-    house = house.layered()
-
-    def order_path() -> None:
+def _both_paths(house: Warehouse) -> None:
+    def payments() -> None:
         _route_changes(house)
         sales.payment_wide(house)
 
-    run_together(house.spark, lambda: traffic.clean_logs(house), order_path)
+    run_together(house.spark, lambda: traffic.clean_logs(house), payments)
     sales.store_product_stats(house, house.read("order_wide"), house.read("payment_wide"))
 
 

@@ -1,31 +1,52 @@
 """Makes batch jobs restartable."""
 
+import hashlib
+import json
 import logging
 from collections.abc import Callable
 from functools import wraps
 
-from tillflow.warehouse import Warehouse
+from tillflow.storage import Folder
+from tillflow.warehouse import LayeredWarehouse, Warehouse
 
 BatchJob = Callable[[Warehouse], None]
 
 _log = logging.getLogger(__name__)
 
 
-def once(job: BatchJob) -> BatchJob:
-    """Record in the output folder that the job has finished, and skip it there from then on.
+def once(job: BatchJob, name: str | None = None) -> BatchJob:
+    """Record in the output folder how the job was started and that it has finished, and skip it from then on.
 
-    A job that stopped halfway runs again, and keeps the outputs that it had already published.
-    To compute results anew, give the warehouse another output folder.
+    A job that stopped halfway runs again, and keeps the outputs that it had already published. Those
+    would be wrong for other inputs, locations, layering or settings, so such a run is refused: to
+    compute results anew, give the warehouse another output folder. Jobs that write the same output
+    must share one `name`.
     """
+    name = name or job.__name__
 
     @wraps(job)
     def run(house: Warehouse) -> None:
-        finished = house.folder("_finished")
-        if (finished / job.__name__).exists():
-            how = "these" if finished.read_text(job.__name__) == repr(house.settings) else "other"
-            _log.warning("skipping %s: it finished in %s before, with %s settings", job.__name__, house.output_dir, how)
+        started, finished, wiring = house.folder("_started"), house.folder("_finished"), _wiring(house)
+        started.write_text(name, json.dumps(wiring))
+        recorded = json.loads(started.read_text(name))
+        if changed := [part for part in wiring if recorded.get(part) != wiring[part]]:
+            raise RuntimeError(
+                f"{name} wrote to {house.output_dir} with other {' and '.join(changed)}; choose a new output folder"
+            )
+        if (finished / name).exists():
+            _log.info("skipping %s: it finished in %s before", name, house.output_dir)
             return
         job(house)
-        finished.write_text(job.__name__, repr(house.settings))
+        finished.write_text(name, "")
 
     return run
+
+
+def _wiring(house: Warehouse) -> dict[str, object]:
+    return {
+        "inputs": Folder(house.spark, house.input_dir).uri,
+        # An address may hold a password, so only a digest is stored.
+        "locations": hashlib.sha256(repr(sorted(house.locations.items())).encode()).hexdigest(),
+        "layering": isinstance(house, LayeredWarehouse),
+        "settings": repr(house.settings),
+    }
