@@ -43,6 +43,7 @@ _ODD_VALUES = {
 }
 _HOT_VALUES = {"mid": "dev_hot", "user_id": 1, "sku_id": 1, "province_id": 1}
 _NOT_OBJECTS = ['{"ts":1}{"ts":2}', '{"id":1} tail', "{'id':1}", '{"id":1}}', '[{"id":1}]', '"{}"', "{", "\n"]
+_NOT_OBJECTS += ['{"id":1},"x":1', '{"id":1},"end":0} prose']
 _ODD_FIELDS = {
     "ts": ["1709222400000", "soon", 1709222400000.5, None],
     "start": [{}, "", None, "icon", {"loading_time": "12", "open_ad_id": 3, "open_ad_skip_ms": "x"}],
@@ -66,7 +67,7 @@ def write_odd_tables(source: str, target: Path, seed: int = 5) -> str:
     for name, rows in tables.items():
         for row in rows:
             _spoil(name, row, dice)
-        if name not in ("rule_changes", "user_info", "sku_info", "base_dims"):
+        if name not in ("rule_changes", "user_info", "sku_info", "base_dims", "word_list"):
             rows.extend(_copies(name, rows, dice))
     tables["rule_changes"].extend(_odd_rules(tables["db_changes"], dice))
     for rows in tables.values():

@@ -5,7 +5,7 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, change, click, deliver, fact, frame, instant, line, page
+from tests.support import assert_rows, change, click, deliver, fact, frame, instant, line, page, time_text
 from tillflow import Settings, Warehouse, schemas
 from tillflow.functions.documents import encode_json
 from tillflow.operators.changes import capture_changes
@@ -56,6 +56,18 @@ def test_jobs_read_dimensions_from_and_store_statistics_in_sql_tables(spark, url
     assert_rows(house.read("product_keyword_stats").select("keyword", "ct"), [("lamp", 1)])
 
 
+@pytest.mark.parametrize("types", [{}, {"createTableColumnTypes": "stt VARCHAR(19)"}])
+def test_a_sql_table_takes_each_row_of_a_repeated_batch_once(spark, url, warehouse, types):
+    frame(spark, schemas.VISITOR_STATS, []).write.options(**types).jdbc(url, "VISITORS")
+    table = replace(warehouse(), locations={"visitor_stats": f"{url}#VISITORS"}).topic("visitor_stats")
+    rows = [{"stt": time_text(seconds), "ch": channel, "pv_ct": 1} for seconds in (0, 10) for channel in ("web", None)]
+    # The first attempt stopped after one task.
+    assert table.append(frame(spark, schemas.VISITOR_STATS, rows[1:2]), "only")
+    batch = frame(spark, schemas.VISITOR_STATS, rows)
+    assert table.append(batch, "only") and not table.append(batch, "only")
+    assert_rows(table.read(), batch)
+
+
 def test_spaced_text_is_read_past_comments_and_blank_lines(spark, tmp_path):
     (tmp_path / "a.txt").write_text("# header\n#\n\n  S1   2024 2  1.50 \n   \nS2 2024 12 NA\n# late remark\nS3 x\n")
     assert_rows(
@@ -97,11 +109,25 @@ def test_a_followed_topic_prints_only_new_rows(warehouse, capsys):
     assert "fresh" in printed and "earlier" not in printed
 
 
-def through_kafka(rows, schema):
+def received(messages, schema, offset=7):
     """What a consumer would get back, with the columns that the Kafka source adds."""
-    added = {"value": F.col("value").cast("binary"), "partition": F.lit(2), "offset": F.lit(7).cast("bigint")}
-    messages = kafka.encode_messages(rows, schema).withColumns({**added, "timestamp": F.lit(instant(5))})
-    return kafka.decode_messages(messages, schema)
+    added = {"value": F.col("value").cast("binary"), "partition": F.lit(2), "offset": F.lit(offset).cast("bigint")}
+    if "headers" not in messages.columns:
+        added["headers"] = F.lit(None).cast("array<struct<key: string, value: binary>>")
+    return kafka.decode_messages(messages.withColumns({**added, "timestamp": F.lit(instant(5))}), schema)
+
+
+def through_kafka(rows, schema):
+    return received(kafka.encode_messages(rows, schema), schema)
+
+
+def test_routed_messages_are_keyed_and_a_batch_sent_again_is_recognised(spark):
+    lines = frame(spark, "app_log", [line(3, {"id": 9}), line(4, {"common": {"mid": "m"}}), line(5, "no JSON")])
+    messages = kafka.encode_routed(lines.withColumn("sink", F.lit("orders")), "sink")
+    assert_rows(messages.select("topic", "key"), [("orders", "9"), ("orders", "m"), ("orders", None)])
+    assert_rows(kafka.encode_messages(lines, schemas.RAW_LINE), messages.select("key", "value"))
+    twice = received(messages, schemas.RAW_LINE).union(received(messages, schemas.RAW_LINE, offset=8))
+    assert_rows(kafka.drop_replayed(twice).drop("ingest_time"), lines.drop("ingest_time"))
 
 
 def test_records_survive_being_kafka_messages(spark):

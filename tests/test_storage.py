@@ -12,7 +12,7 @@ from tillflow.schemas import FLAG, LONG, TEXT, record
 from tillflow.sinks.dimension_store import DimensionStore, Layout
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.topics import FileTopic, FileTopicFamily
-from tillflow.storage import Folder, materialize, scratch_folder
+from tillflow.storage import Folder, Scratch, materialize, scratch_folder
 
 ROW = record(key=TEXT, seq=LONG, is_deleted=FLAG)
 
@@ -26,6 +26,14 @@ def test_scratch_tables_live_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_computation_removes_its_own_tables_and_no_others(spark):
+    kept = materialize(spark.range(1))
+    with Scratch() as scratch:
+        files = scratch.table(spark.range(3)).inputFiles()
+        scratch.free(kept)
+    assert files and not any(Folder(spark, file).exists() for file in files) and kept.count() == 1
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -79,6 +87,17 @@ def test_a_keyed_table_follows_its_model_through_compactions_and_restarts(spark,
     assert {0, 1} <= singles and 2 not in singles
 
 
+def test_a_lookup_reads_only_the_bucket_of_its_key(spark, tmp_path):
+    rows = frame(spark, ROW, [(key, 1, False) for key in "abcdefg"])
+    KeyedTable(Folder(spark, tmp_path), ROW, ["key"], buckets=4).merge(rows)
+    wanted = frame(spark, "key string", [("a",)])
+    own = f"bucket={wanted.selectExpr('pmod(xxhash64(key), 4)').first()[0]}"
+    for file in tmp_path.glob("*/*/*.parquet"):
+        if file.parent.name != own:
+            file.write_text("made unreadable for the test")
+    assert_rows(KeyedTable(Folder(spark, tmp_path), ROW, ["key"], buckets=7).read(matching=wanted), [("a", 1)])
+
+
 def test_partial_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     store = DimensionStore(Folder(spark, tmp_path))
     store.create(Layout("dim_t", ["a", "code", "b"], key_column="code"))

@@ -54,12 +54,16 @@ PAGE_LOG = record(ARRIVAL, DEVICE, PAGE, displays=ArrayType(DISPLAY), ts=LONG)
 CLEAN_PAGE = record(PAGE_LOG, verdict=TEXT, payload=TEXT)
 CLEAN_START = record(ARRIVAL, DEVICE, START, ts=LONG, payload=TEXT)
 CLEAN_DISPLAY = record(record(seq=LONG, pos=INT, page_id=TEXT), DISPLAY, payload=TEXT)
+LOG_MESSAGE = record(RAW_LINE, pos=INT, topic=TEXT)
 DIRTY_LINE = record(RAW_LINE, verdict=TEXT)
 UNIQUE_VISIT = record(PAGE_LOG, dt=TEXT)
 DISTINCT_PAGE = record(PAGE_LOG, dt=TEXT, copy_ct=LONG)
 BOUNCE = record(PAGE_LOG, outcome=TEXT)
 ENTRY_RUN = record(run_length=INT, first_seq=LONG, mid=TEXT, first_ts=LONG, last_seq=LONG, last_ts=LONG)
 
+SEARCH = record(ARRIVAL, mid=TEXT, item=TEXT, ts=LONG)
+WORD = record(id=LONG, word=TEXT)
+
 USER_EVENT = record(userID=TEXT, eventTime=TEXT, eventType=TEXT, productID=LONG)
 ALLOWLISTED_EVENT = record(
     seq=LONG,

@@ -10,6 +10,15 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 LOOKUPS = ("user", "province", "product")
+_POSITIVE = (
+    "window_ms",
+    "bounce_timeout_ms",
+    "join_lanes",
+    "table_buckets",
+    "max_batch_bytes",
+    "max_batch_messages",
+    "replay_span_ms",
+)
 
 
 def _setting(default: Any, meaning: str) -> Any:
@@ -59,15 +68,22 @@ class Settings:
     trending_horizon_ms: int | None = _setting(
         None, "how long a late click can still revise the trending board (default: for ever)"
     )
-    join_lanes: int = _setting(1, "tasks that share one order's simultaneous rows in stream joins")
+    wait_for_idle_inputs: bool = _setting(
+        True, "let the slowest input close statistics windows, not the fastest, which would make the others late"
+    )
+    join_lanes: int = _setting(4, "tasks that share one order's simultaneous rows in stream joins")
     state_partitions: int | None = _setting(
-        None, "partitions of a stream's state, fixed at its first start (default: one per core)"
+        None, "partitions of a stream's state, fixed at its first start (default: those of a shuffle)"
     )
+    table_buckets: int = _setting(8, "buckets of the tables that streams look keys up in, fixed at their creation")
+    max_batch_bytes: int | None = _setting(None, "bytes that a batch takes from a file topic (default: all)")
+    max_batch_messages: int | None = _setting(None, "messages that a batch takes from Kafka (default: all)")
+    replay_span_ms: int = _setting(6 * DAY_MS, "stretch of arrival time that makes one batch of a backfill")
     preview_rows: int = _setting(0, "rows of each allowlisted batch to print")
 
     def __post_init__(self) -> None:
-        for name in ("window_ms", "bounce_timeout_ms", "join_lanes"):
-            if getattr(self, name) < 1:
+        for name in _POSITIVE:
+            if getattr(self, name) is not None and getattr(self, name) < 1:
                 raise ValueError(f"{name} must be positive")
         for name in ("snapshot_time", "training_cut"):
             if getattr(self, name) is not None and not _is_time_text(getattr(self, name)):

@@ -107,15 +107,15 @@ class DimensionStore:
         rows = self._rows.read().filter(F.col("sink_table") == name)
         return rows.select(*(value.alias(column) for column, value in columns.items()))
 
+    def records(self) -> DataFrame:
+        """The rows of all tables, each with its `sink_table`, `row_key` and a map of all its `fields`."""
+        values = F.transform("column_names", lambda _, index: F.get("cells", index)["value"])
+        rows = self._rows.read().join(self.layout_rows(), "sink_table")
+        return rows.select("sink_table", "row_key", F.map_from_arrays("column_names", values).alias("fields"))
+
     def cells(self) -> DataFrame:
         """All tables in long form: one row per table, key and column."""
-        rows = self._rows.read().join(self.layout_rows(), "sink_table")
-        return rows.select("*", F.posexplode("column_names").alias("index", "column_name")).select(
-            "sink_table",
-            "row_key",
-            "column_name",
-            F.get("cells", F.col("index"))["value"].alias("column_value"),
-        )
+        return self.records().select("sink_table", "row_key", F.explode("fields").alias("column_name", "column_value"))
 
     def describe(self) -> DataFrame:
         """One row per table and column, with the column's place from 1."""

@@ -1,14 +1,15 @@
 """Statistics appended to a table of an analytic SQL database."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.operators.rows import conform
+from tillflow.operators.rows import conform, join_null_safe
 from tillflow.sources.jdbc import read_jdbc
+from tillflow.storage import Scratch
 
 SCHEME = "jdbc:"
 
@@ -41,12 +42,15 @@ class JdbcTable:
     """An existing SQL table in the place of a topic, addressed as `jdbc:...#table`.
 
     Jobs can append statistics to it, or read a dimension from it, but cannot follow it as a stream.
+    Rows whose `keys` the table holds already are skipped, so a repeated job or batch adds nothing.
+    Only the batch's range of the first key is read for that. Without keys, writes are at least once.
     """
 
     spark: SparkSession
     url: str
     table: str
     schema: StructType
+    keys: Sequence[str] = ()
 
     def read(self) -> DataFrame:
         key = next((name for name in ("id", "seq") if name in self.schema.names), None)
@@ -62,5 +66,23 @@ class JdbcTable:
         return ""
 
     def append(self, rows: DataFrame, segment: str = "") -> bool:
-        write_stats(rows.select(*self.schema.names), self.url, self.table)
+        rows = rows.select(*self.schema.names)
+        with Scratch() as scratch:
+            if self.keys:
+                rows = scratch.table(rows)
+                # The table is read to the end before the first row is written to it.
+                rows = scratch.table(join_null_safe(rows, self._keys_near(rows), self.keys, "anti"))
+                if rows.isEmpty():
+                    return False
+            write_stats(rows, self.url, self.table)
         return True
+
+    def _keys_near(self, rows: DataFrame) -> DataFrame:
+        leading = self.keys[0]
+        low, high = rows.agg(F.min(leading), F.max(leading)).first()
+        column = self.spark.read.jdbc(self.url, self.table).schema[self.schema.names.index(leading)]
+        # Databases cannot compare large text objects, so Spark filters those itself.
+        is_comparable = column.metadata.get("jdbcClientType") != "CLOB"
+        stored = self.spark.read.option("pushDownPredicate", is_comparable).jdbc(self.url, self.table)
+        near = stored.toDF(*self.schema.names).filter(F.col(leading).between(low, high))
+        return near.select(*(F.col(key).cast(self.schema[key].dataType) for key in self.keys))

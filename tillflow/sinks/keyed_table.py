@@ -3,13 +3,16 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.rows import join_null_safe, last_per_key
+from tillflow.schemas import INT, record
 from tillflow.storage import Draft, Folder, no_rows
 
+_BUCKETS = "_buckets"
+
 
 @dataclass(frozen=True)
 class _Segment:
@@ -35,6 +38,9 @@ class KeyedTable:
     not grow with the table, readers never see half of it, and repeating it is harmless. Readers
     combine the segments, and writers compact them when there are more than `max_segments`.
     A row flagged `is_deleted` hides its key, and stays so that no older row revives it.
+
+    With `buckets`, rows are filed by the hash of their key, and looking keys up reads only their
+    buckets. The number that a table was created with stays in force.
     """
 
     def __init__(
@@ -45,10 +51,14 @@ class KeyedTable:
         partition_by: Sequence[str] = (),
         combine: Callable[[DataFrame], DataFrame] | None = None,
         max_segments: int | None = 16,
+        buckets: int | None = None,
     ):
         self.folder = folder
         self.schema = schema
-        self._partition_by = partition_by
+        self._keys = keys
+        self._buckets = int(folder.read_text(_BUCKETS)) if buckets and (folder / _BUCKETS).exists() else buckets
+        self._stored = record(schema, bucket=INT) if buckets else schema
+        self._partition_by = [*partition_by, "bucket"] if buckets else partition_by
         self._combine = combine or (lambda rows: last_per_key(rows, *keys))
         self._max_segments = max_segments
         self._written: dict[_Segment, Draft] = {}
@@ -67,25 +77,26 @@ class KeyedTable:
             self._compact()
             self._write(rows if is_combined else self._combine(rows), _Segment(number, number))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, with_deleted: bool = False) -> DataFrame:
         """The current rows, or only those whose key columns have their values in `matching`."""
         segments = self._live_segments()
-        rows = self._load(segments)
+        rows = self._load(segments, matching)
         if matching is not None:
             rows = join_null_safe(rows, matching, matching.columns, "semi")
         if len(segments) > 1:
             rows = self._combine(rows)
-        if "is_deleted" in self.schema.names:
+        if "is_deleted" in self.schema.names and not with_deleted:
             rows = rows.filter(~F.col("is_deleted")).drop("is_deleted")
         return rows
 
     def versions(self) -> DataFrame:
-        """All stored rows, without the shuffle that combines them.
-
-        Besides the current rows these include at least those that the last merge replaced.
-        """
+        """All stored rows, replaced ones among them, without the shuffle that combines them."""
         return self._load(self._live_segments())
 
+    def last_merge(self) -> DataFrame:
+        """The rows that the newest merge wrote."""
+        return self._load(self._live_segments()[-1:])
+
     def _live_segments(self) -> list[_Segment]:
         live: list[_Segment] = []
         segments = map(_Segment.parse, self.folder.names())
@@ -94,16 +105,25 @@ class KeyedTable:
                 live.append(segment)
         return live
 
-    def _load(self, segments: Sequence[_Segment]) -> DataFrame:
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(self._buckets)).cast(INT)
+
+    def _load(self, segments: Sequence[_Segment], matching: DataFrame | None = None) -> DataFrame:
         spark = self.folder.spark
         if not segments:
             return no_rows(spark, self.schema)
-        reader = spark.read.schema(self.schema).option("basePath", self.folder.path)
-        paths = ((self.folder / segment.name).path for segment in segments)
-        return reader.parquet(*paths).select(*self.schema.names)
+        reader = spark.read.schema(self._stored).option("basePath", self.folder.path)
+        rows = reader.parquet(*((self.folder / segment.name).path for segment in segments))
+        if self._buckets and matching is not None and set(self._keys) <= set(matching.columns):
+            touched = [row[0] for row in matching.select(self._bucket()).distinct().collect()]
+            rows = rows.filter(F.col("bucket").isin(touched))
+        return rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame, segment: _Segment) -> None:
-        writer = rows.select(*self.schema.names).write.partitionBy(*self._partition_by)
+        if self._buckets:
+            self.folder.write_text(_BUCKETS, str(self._buckets))
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        writer = rows.select(*self._stored.names).write.partitionBy(*self._partition_by)
         draft = self.folder.publish(segment.name, writer.parquet)
         if draft is not None:
             self._written[segment] = draft

@@ -1,23 +1,29 @@
 """Topics on Kafka, addressed as `kafka://host:port[,host:port]/topic`.
 
 Needs Spark's Kafka connector on the class path. Spark writes to Kafka at least once, so unlike a
-file topic, a Kafka topic may get a batch twice after a failure.
+file topic, a Kafka topic may get a batch twice after a failure. Routed messages therefore carry their
+`seq` in a header, by which their readers skip copies. Messages are keyed by their device or row, so that
+those of one entity stay in order.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow import schemas
 from tillflow.functions.documents import encode_json
 from tillflow.operators.records import with_document
+from tillflow.sources.topics import View
 
 SCHEME = "kafka://"
 
 # A position is offset * _MAX_PARTITIONS + partition: unique, and ordered within a partition.
 _MAX_PARTITIONS = 1 << 16
+# What identifies a record's entity, and that of a JSON line, in order of preference.
+_KEY_COLUMNS = ("mid", "order_id", "id", "sku_id")
+_KEY_PATHS = ("$.common.mid", "$.id", "$.userID")
 
 
 def split_address(address: str) -> tuple[str, str]:
@@ -31,25 +37,48 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
 
     Raw lines are the message values themselves; every other record is a JSON object.
     """
+    sent_seq = F.get(F.filter("headers", lambda header: header["key"] == "seq"), 0)["value"]
+    own_seq = F.col("offset") * _MAX_PARTITIONS + F.col("partition")
+    messages = messages.withColumn("position", F.coalesce(sent_seq.cast("string").try_cast("bigint"), own_seq))
     transport = {
-        "seq": F.col("offset") * _MAX_PARTITIONS + F.col("partition"),
+        "seq": F.col("position"),
         "ingest_time": F.col("timestamp"),
         "commit_time": F.col("timestamp"),
     }
     if schema == schemas.RAW_LINE:
         lines = messages.withColumns({**transport, "payload": F.col("value").cast("string")})
         return lines.select(*schema.names)
-    texts = messages.select("offset", "partition", "timestamp", F.col("value").cast("string"))
+    texts = messages.select("position", "timestamp", F.col("value").cast("string"))
     filled = {name: F.coalesce(name, value) for name, value in transport.items() if name in schema.names}
     objects = with_document(texts, schema, "value").filter(F.col("document").isNotNull())
     return objects.select(*texts.columns, "document.*").withColumns(filled).select(*schema.names)
 
 
 def encode_messages(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Records as Kafka messages, keyed by device where there is one to keep its rows in order."""
-    value = F.col("payload") if schema == schemas.RAW_LINE else encode_json(*schema.names)
-    key = F.col("mid") if "mid" in schema.names else F.lit(None).cast("string")
-    return rows.select(key.alias("key"), value.alias("value"))
+    """Records as Kafka messages, keyed by their entity where they have one."""
+    if schema == schemas.RAW_LINE:
+        return rows.select(_line_key(), F.col("payload").alias("value"))
+    if "tableName" in schema.names:
+        key = F.concat_ws("/", "tableName", F.coalesce("after.id", "before.id").cast("string"))
+    else:
+        key = next((F.col(name) for name in _KEY_COLUMNS if name in schema.names), F.lit(None))
+    return rows.select(key.cast("string").alias("key"), encode_json(*schema.names).alias("value"))
+
+
+def encode_routed(rows: DataFrame, selector: str) -> DataFrame:
+    """Each row's `payload` as a keyed message, with its `seq`, to the topic that its `selector` names."""
+    header = F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value"))
+    topic, value = F.col(selector).alias("topic"), F.col("payload").alias("value")
+    return rows.select(topic, _line_key(), value, F.array(header).alias("headers"))
+
+
+def drop_replayed(lines: DataFrame) -> DataFrame:
+    """Routed lines without those of batches that were sent again. A stream remembers each one for ever."""
+    return lines.withColumn("digest", F.xxhash64("payload")).dropDuplicates(["seq", "digest"]).drop("digest")
+
+
+def _line_key() -> Column:
+    return F.coalesce(*(F.get_json_object("payload", path) for path in _KEY_PATHS)).alias("key")
 
 
 @dataclass(frozen=True)
@@ -60,12 +89,14 @@ class KafkaTopic:
     servers: str
     name: str
     schema: StructType
+    max_batch_messages: int | None = None
 
     def read(self) -> DataFrame:
         return self._load(self.spark.read, "earliest")
 
     def stream(self, after: str = "") -> DataFrame:
-        return self._load(self.spark.readStream, after or "earliest")
+        intake = {"maxOffsetsPerTrigger": self.max_batch_messages} if self.max_batch_messages else {}
+        return self._load(self.spark.readStream.options(**intake), after or "earliest")
 
     def end(self) -> str:
         return "latest"
@@ -80,6 +111,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": offsets,
+            "includeHeaders": "true",
         }
         return decode_messages(reader.format("kafka").options(**options).load(), self.schema)
 
@@ -91,13 +123,14 @@ class KafkaTopicFamily:
     spark: SparkSession
     servers: str
     selector: str
+    max_batch_messages: int | None = None
 
-    def member(self, name: str) -> KafkaTopic:
-        return KafkaTopic(self.spark, self.servers, name, schemas.RAW_LINE)
+    def member(self, name: str) -> View:
+        lines = KafkaTopic(self.spark, self.servers, name, schemas.RAW_LINE, self.max_batch_messages)
+        return View(lines, drop_replayed)
 
     def append(self, rows: DataFrame, segment: str = "") -> None:
-        topic, value = F.col(self.selector).alias("topic"), F.col("payload").alias("value")
-        _send(rows.select(topic, value), self.servers)
+        _send(encode_routed(rows, self.selector), self.servers)
 
 
 def _send(messages: DataFrame, servers: str) -> None:

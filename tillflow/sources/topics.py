@@ -50,17 +50,20 @@ class FileTopic:
     """A topic kept as a folder of segments, or any existing Parquet table read as one.
 
     A segment appears whole and only once, so repeating a write after a failure adds nothing.
+    A stream takes up to `max_batch_bytes` per batch, oldest files first, and always at least one file.
     """
 
     folder: Folder
     schema: StructType
     file_format: str = "parquet"
+    max_batch_bytes: int | None = None
 
     def read(self) -> DataFrame:
         return self._load(self.folder.spark.read)
 
     def stream(self, after: str = "") -> DataFrame:
-        rows = self._load(self.folder.spark.readStream)
+        intake = {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+        rows = self._load(self.folder.spark.readStream.options(**intake))
         return rows.filter(_file_position() > after) if after else rows
 
     def end(self) -> str:
@@ -84,9 +87,10 @@ class FileTopicFamily:
     folder: Folder
     schema: StructType
     selector: str
+    max_batch_bytes: int | None = None
 
     def member(self, name: str) -> FileTopic:
-        return FileTopic((self.folder / name).create(), self.schema)
+        return FileTopic((self.folder / name).create(), self.schema, max_batch_bytes=self.max_batch_bytes)
 
     def read(self) -> DataFrame:
         """The records of all members."""

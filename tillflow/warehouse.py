@@ -36,6 +36,8 @@ INPUTS = {
     "user_info": schemas.USER,
     "sku_info": schemas.SKU,
     "base_dims": schemas.BASE_DIM,
+    "search_log": schemas.SEARCH,
+    "word_list": schemas.WORD,
 }
 
 # The topics and append-only tables that jobs write, by default at `<output_dir>/<name>`.
@@ -74,16 +76,44 @@ OUTPUTS = {
 }
 # Other systems consume these, so they are JSON lines; the rest is Parquet.
 _JSON_OUTPUTS = {"change_envelopes", "captured_rows", "order_wide", "payment_wide"}
+# What identifies a row of the outputs that may be SQL tables. Any other row is identified by its `seq`.
+_KEYS = {
+    "visitor_stats": ("stt", "vc", "ch", "ar", "is_new"),
+    "product_stats": ("stt", "sku_id"),
+    "province_stats": ("stt", "province_id", *schemas.PROVINCE.names),
+    "keyword_stats": ("stt", "keyword", "source"),
+    "product_keyword_stats": ("stt", "keyword", "source"),
+    "display_log": ("seq", "pos"),
+    "entry_runs": ("first_seq", "run_length"),
+    "trademark_updates": ("seq", "is_add"),
+    "sku_price_history": ("sku_id", "version_no"),
+    "device_sketches": ("dt", "ch"),
+    "sku_recommendations": ("user_id", "rank_no"),
+    "payment_scores": ("order_id",),
+    "buyer_segments": ("user_id",),
+    "order_wide": (),
+    "payment_wide": (),
+}
 
 # Outputs with one topic per value of a column: the schema and that column.
 FAMILIES = {
     "facts": (schemas.FACT, "sink_table"),
     "log_archive": (record(schemas.RAW_LINE, dt=schemas.TEXT), "dt"),
     "distinct_pages": (schemas.DISTINCT_PAGE, "dt"),
+    "log_messages": (schemas.LOG_MESSAGE, "topic"),
 }
 
 # Outputs that are folders with a layout of their own: keyed tables and models.
-STORES = ("dimensions", "mirror", "daily_traffic", "running_revenue", "trending_skus", "cart_totals", "models")
+STORES = (
+    "dimensions",
+    "mirror",
+    "captured_tables",
+    "daily_traffic",
+    "running_revenue",
+    "trending_skus",
+    "cart_totals",
+    "models",
+)
 
 # The fact topics that the routing rules must feed for the later layers to have input.
 FACT_TOPICS = {
@@ -134,19 +164,20 @@ class Warehouse:
 
     def topic(self, name: str) -> Topic:
         """An input or an output. A missing input is an error, while a missing output is empty."""
-        schema, location = INPUTS.get(name) or OUTPUTS[name], self.location(name)
+        schema, location, settings = INPUTS.get(name) or OUTPUTS[name], self.location(name), self.settings
         if location.startswith(kafka.SCHEME):
-            return kafka.KafkaTopic(self.spark, *kafka.split_address(location), schema)
+            return kafka.KafkaTopic(self.spark, *kafka.split_address(location), schema, settings.max_batch_messages)
         if location.startswith(jdbc.SCHEME):
-            return jdbc.JdbcTable(self.spark, *location.rsplit("#", 1), schema)
+            return jdbc.JdbcTable(self.spark, *location.rsplit("#", 1), schema, _KEYS.get(name, ("seq",)))
         folder = self.folder(name) if name in INPUTS else self.folder(name).create()
-        return FileTopic(folder, schema, "json" if name in _JSON_OUTPUTS else "parquet")
+        return FileTopic(folder, schema, "json" if name in _JSON_OUTPUTS else "parquet", settings.max_batch_bytes)
 
     def family(self, name: str) -> FileTopicFamily | kafka.KafkaTopicFamily:
-        (schema, selector), location = FAMILIES[name], self.location(name)
+        (schema, selector), location, settings = FAMILIES[name], self.location(name), self.settings
         if location.startswith(kafka.SCHEME):
-            return kafka.KafkaTopicFamily(self.spark, kafka.split_address(location)[0], selector)
-        return FileTopicFamily(self.folder(name).create(), schema, selector)
+            servers, _ = kafka.split_address(location)
+            return kafka.KafkaTopicFamily(self.spark, servers, selector, settings.max_batch_messages)
+        return FileTopicFamily(self.folder(name).create(), schema, selector, settings.max_batch_bytes)
 
     def read(self, name: str) -> DataFrame:
         return (self.family(name) if name in FAMILIES else self.topic(name)).read()
