@@ -1,11 +1,15 @@
-"""Streams fed in several batches, with a restart before each, lose nothing but late rows."""
+"""Streams fed in several batches lose nothing but late rows, whether they keep running or are restarted."""
+
+from collections import Counter
+from contextlib import closing
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, checks_in_background, database
-from tillflow.queries.shared import sql_statement
+from tests.support import assert_matches_sql, assert_rows, bag, checks_in_background, database, deliver, fact, page
+from tillflow.queries.shared import open_warehouse, sql_statement
 from tillflow.registry import named_queries
-from tillflow.streaming.replay import BATCHES_OPTION
+from tillflow.streaming import replay, sales
+from tillflow.streaming.job import StreamJob
 
 QUERIES = named_queries()
 
@@ -25,6 +29,7 @@ EXACT = {
     "running_revenue_stream": "running_revenue",
     "trending_skus_stream": "trending_skus",
     "cart_totals_stream": "cart_totals",
+    "capture_declared_tables": "capture_declared_tables",
 }
 
 # Each event with `lag_ms`, by how much it trails the newest event that arrived no later.
@@ -39,7 +44,7 @@ LAGS = """
     CREATE VIEW troubled_facts AS
     SELECT * FROM fact_lags WHERE order_id IN (SELECT order_id FROM fact_lags WHERE lag_ms > 0);
     CREATE VIEW event_lags AS
-    SELECT ts, max(ts) OVER (ORDER BY ingest_time) - ts AS lag_ms
+    SELECT ts, ingest_time, max(ts) OVER (ORDER BY ingest_time) - ts AS lag_ms
     FROM (SELECT ts, ingest_time FROM page_log
           UNION ALL SELECT ts, ingest_time FROM fact_lags
           UNION ALL SELECT epoch_ms(TRY_CAST(create_time AS TIMESTAMP)) - 28800000, ingest_time
@@ -77,29 +82,130 @@ TOLERANT = {
     ),
 }
 
+KEYS = {
+    "unique_visits_stream": "mid, dt",
+    "bounces_stream": "seq",
+    "consecutive_matches_stream": "run_length, first_seq",
+    "unpaid_order_alerts_stream": "seq",
+    "visitor_stats_stream": "stt, vc, ch, ar, is_new",
+    "keyword_stats_stream": "stt, keyword",
+    "province_stats_stream": "stt, province_id",
+    "product_stats_stream": "stt, sku_id",
+}
+# The counts that must lie between their values without and with the late rows.
+COUNTS = {
+    "visitor_stats_stream": "pv_ct sv_ct",
+    "keyword_stats_stream": "ct",
+    "province_stats_stream": "order_count",
+    "product_stats_stream": "display_ct click_ct favor_ct cart_ct order_ct paid_order_ct refund_order_ct comment_ct",
+}
+ON_TIME = {
+    "page_log": """seq IN (SELECT seq FROM page_lags WHERE lag_ms <= 11000)
+                   AND ingest_time NOT IN (SELECT ingest_time FROM event_lags WHERE lag_ms > 2000)""",
+    "product_actions": "ingest_time NOT IN (SELECT ingest_time FROM event_lags WHERE lag_ms > 2000)",
+    **dict.fromkeys(
+        ("order_info", "order_detail", "payment_info"),
+        "ingest_time NOT IN (SELECT ingest_time FROM fact_lags WHERE lag_ms > 0)",
+    ),
+}
+
+
+def counts_by_key(tables, name, rows):
+    measures = COUNTS[name].split()
+    found = tables.sql(f"SELECT ({KEYS[name]}), {', '.join(measures)} FROM ({rows})").fetchall()
+    return Counter({(key, measure): count for key, *counts in found for measure, count in zip(measures, counts)})
+
+
+def check_tolerant(name, result, folder):
+    statement, may_differ = sql_statement(TOLERANT[name][0]), TOLERANT[name][1]
+    tables = database(folder).execute(LAGS)
+    tables.register("streamed", result.toArrow())
+    found, wanted = (
+        bag(tables.sql(f"SELECT * FROM ({rows}) result WHERE ({may_differ}) IS NOT TRUE").fetchall())
+        for rows in ("FROM streamed", statement)
+    )
+    assert wanted and found == wanted
+
+    if name in KEYS:
+        assert max(bag(tables.sql(f"SELECT {KEYS[name]} FROM streamed").fetchall()).values()) == 1
+    else:
+        assert bag(tables.sql("FROM streamed").fetchall()) <= bag(tables.sql(statement).fetchall())
+    if name in COUNTS:
+        most = counts_by_key(tables, name, statement)
+        for table, condition in ON_TIME.items():
+            tables.execute(f"CREATE TABLE punctual_{table} AS FROM {table} WHERE {condition}")
+        for table in ON_TIME:
+            tables.table(f"punctual_{table}").create_view(table)
+        least = counts_by_key(tables, name, statement)
+        assert least and least <= counts_by_key(tables, name, "FROM streamed") <= most
+
+
+class RestartedJob:
+    """Takes each step of a replay as a new run that resumes from the saved state."""
+
+    def __init__(self, job):
+        self.job = job
+
+    def step(self, number, is_last):
+        (self.job.drain if is_last else self.job.catch_up)()
+
+    def close(self):
+        pass
+
 
-@pytest.fixture(scope="module")
-def replays(request, spark, odd_dir):
+@pytest.fixture(scope="class")
+def running(request, spark, odd_dir):
     def check(name):
-        result = QUERIES[name](spark, odd_dir)
-        if name in EXACT:
-            assert_matches_sql(result, sql_statement(EXACT[name]), odd_dir)
-            return
-        statement, may_differ = TOLERANT[name]
-        tables = database(odd_dir).execute(LAGS)
-        tables.register("streamed", result.toArrow())
-        found, wanted = (
-            bag(tables.sql(f"SELECT * FROM ({rows}) result WHERE ({may_differ}) IS NOT TRUE").fetchall())
-            for rows in ("FROM streamed", sql_statement(statement))
-        )
-        assert wanted and found == wanted
-
-    spark.conf.set(BATCHES_OPTION, "3")
-    with checks_in_background(request, check) as outcomes:
-        yield outcomes
-    spark.conf.unset(BATCHES_OPTION)
-
-
-@pytest.mark.parametrize("name", [*reversed(TOLERANT), *EXACT])
-def test_replay_in_batches(name, replays, request):
-    replays[request.node.nodeid].result()
+        check_tolerant(name, QUERIES[name](spark, odd_dir), odd_dir)
+
+    with checks_in_background(request, check) as done:
+        yield done
+
+
+@pytest.fixture(scope="class")
+def restarted(request, spark, odd_dir):
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), sql_statement(EXACT[name]), odd_dir)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "_PacedJob", RestartedJob)
+        with checks_in_background(request, check) as done:
+            yield done
+
+
+class TestRunning:
+    @pytest.mark.parametrize("name", [*reversed(TOLERANT)])
+    def test_only_late_rows_are_lost_and_none_is_doubled(self, name, running, request):
+        running[request.node.nodeid].result()
+
+
+class TestRestarted:
+    @pytest.mark.parametrize("name", EXACT)
+    def test_batches_and_restarts_change_nothing(self, name, restarted, request):
+        restarted[request.node.nodeid].result()
+
+
+def test_the_same_rows_are_late_at_any_parallelism_and_no_job_is_restarted(spark, odd_dir, monkeypatch):
+    starts, start = Counter(), StreamJob.start
+    monkeypatch.setattr(StreamJob, "start", lambda job, *how: starts.update([job.consumer.name]) or start(job, *how))
+    houses = [open_warehouse(spark, odd_dir, lookups=(), state_partitions=count) for count in (1, 3)]
+    for house in houses:
+        replay.run_to_end(house, ["order_info", "order_detail"], sales.order_wide, sales.province_stats)
+    assert starts == {"order_wide": 2, "province_stats": 2}
+    assert sales.order_wide(houses[0]).late_rows() == sales.order_wide(houses[1]).late_rows() > 0
+    assert_rows(*(house.read("province_stats") for house in houses))
+
+
+def test_batches_are_spans_of_arrival_and_a_single_table_keeps_its_order(warehouse):
+    house = warehouse(replay_span_ms=10_000)
+    arrivals = {1: 5, 2: 14, 3: 15, 4: 6, 5: 90}
+    deliver(house.input_dir, page_log=[page(*row) for row in arrivals.items()], order_info=[fact(1, 50)])
+
+    def batches(*inputs):
+        with closing(replay.Replay(house, inputs)) as cut:
+            revealed = [sorted(row.seq for row in cut.house.read("page_log").collect()) for _ in cut]
+        assert not cut.house.folder("page_log").exists()
+        return revealed
+
+    assert batches("page_log") == [[1, 2], [1, 2, 3, 4], [1, 2, 3, 4, 5]]
+    assert batches("page_log", "order_info") == [[1, 2, 4], [1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4, 5]]

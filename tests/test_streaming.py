@@ -4,9 +4,11 @@ from dataclasses import replace
 
 import pytest
 
-from tests.support import assert_rows, change, click, deliver, epoch_ms, fact, line, page, rule, time_text
+from tests.support import assert_rows, change, click, deliver, epoch_ms, fact, frame, line, page, rule, time_text
+from tillflow import schemas
 from tillflow.session import overridden
 from tillflow.streaming import dashboards, database, events, sales, traffic
+from tillflow.streaming.declared import DeclaredTable, capture_table
 
 DAY = 86_400
 COUNT_STATE = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
@@ -105,7 +107,7 @@ def test_bounces_wait_for_disorder_and_time_out_without_the_device(warehouse):
 
     job(house).consumer.advance(epoch_ms(100))
     assert step(house, job, page_log=[page(6, -50, "late", True)]) == 0
-    assert column(house, "bounces") == [1, 3] and job(house).late_rows() > 0
+    assert column(house, "bounces") == [1, 3] and job(house).late_rows() == 1
 
 
 def test_pairs_at_one_instant_join_across_batches_with_current_dimensions(warehouse):
@@ -260,3 +262,85 @@ def test_cart_totals_follow_moves_and_deletes(warehouse):
     crash_after_writing(dashboards.cart_totals(house))
     step(house, dashboards.cart_totals)
     assert_rows(dashboards.cart_totals_table(house).read().drop("seq"), [(20, 2, 1, 4)])
+
+
+def sold(house, segment, *seconds):
+    rows = [{"order_id": 1, "create_time": time_text(second)} for second in seconds]
+    house.topic("order_wide").append(frame(house.spark, schemas.ORDER_WIDE, rows), segment)
+
+
+@pytest.mark.parametrize("job", [traffic.bounces, traffic.visitor_stats, sales.product_stats, sales.province_stats])
+def test_late_input_rows_are_counted_exactly_even_across_a_crash(warehouse, job):
+    house, shown = warehouse(), [{"item": "1", "item_type": "sku_id"}] * 3
+    job(house).consumer.advance(epoch_ms(1000))
+    step(house, job)
+    deliver(house.input_dir, page_log=[click(seq, 0 if seq else 1000, 7, displays=shown) for seq in range(51)])
+    if job is sales.province_stats:
+        sold(house, "late", 1000, *[0] * 50)
+    crash_after_counting(job(house))
+    assert job(house).late_rows() == 50
+    step(house, job)
+    assert job(house).late_rows() == 50
+
+
+def crash_after_counting(job):
+    with pytest.raises(Exception, match="ZeroDivisionError"):
+        job.start(None, after_batch=lambda: 1 / 0).awaitTermination()
+
+
+@pytest.mark.parametrize("job", [sales.product_stats, traffic.visitor_stats])
+def test_pages_alone_close_windows_if_idle_inputs_are_not_waited_for(warehouse, job):
+    house = warehouse(wait_for_idle_inputs=False)
+    step(house, job, page_log=[click(1, 3, 7), click(2, 60, 7)])
+    assert column(house, job.__name__, "stt") == [time_text(0)]
+
+
+def test_a_smaller_position_in_a_later_batch_is_not_first_again(warehouse):
+    house, jobs = warehouse(), (traffic.clean_logs, dashboards.running_revenue, traffic.unique_visits)
+    for seq in (10, 5):
+        order = fact(seq, 0, id=1, total_amount="7")
+        step(house, *jobs, page_log=[page(seq, 0, entry=True)], order_info=[order], app_log=[claim(seq, "a")])
+    assert column(house, "unique_visits") == [10]
+    assert_rows(dashboards.revenue_table(house).read().select("order_ct", "order_amount"), [(1, 7)])
+    assert_rows(house.read("clean_page_log").select("seq", "is_new"), [(10, "1"), (5, "0")])
+
+
+def test_each_log_line_is_read_once(warehouse):
+    house = warehouse()
+    deliver(house.input_dir, app_log=[claim(seq, "a") for seq in range(30)])
+    assert sum(progress.numInputRows for progress in traffic.clean_logs(house).catch_up().recentProgress) == 30
+
+
+def test_a_backlog_is_taken_in_bounded_batches_before_time_ends(warehouse):
+    house = warehouse(max_batch_bytes=1)
+    for seq in range(3):
+        deliver(house.input_dir, page_log=[page(seq, 0, page_id="good_list", item_type="keyword", item="lamp")])
+    job = traffic.keyword_stats(house)
+    assert job.drain().lastProgress.batchId > 3
+    assert column(house, "keyword_stats", "ct") == [3] and not job.late_rows()
+
+
+def test_identical_copies_of_a_hot_order_are_joined_in_several_tasks(warehouse):
+    house, tasks = warehouse(state_partitions=4), []
+    sold(house, "copies", *[0] * 200)
+    deliver(house.input_dir, payment_info=[fact(1, 1, order_id=1)])
+
+    def note_tasks(batch, number):
+        tasks.extend(batch.selectExpr("spark_partition_id()").collect())
+
+    replace(sales.payment_wide(house), write=note_tasks).catch_up()
+    assert len(tasks) == 200 and len(set(tasks)) > 1
+
+
+def test_a_declared_table_is_captured_once_and_readable_by_name(warehouse):
+    house = warehouse(snapshot_time=time_text(2))
+    table = DeclaredTable("shop", "coupon", schemas.record(code=schemas.TEXT, worth=schemas.MONEY), key="code")
+    snapshot = frame(house.spark, "code string, worth string, other int", [("a", "1.5", 0), (None, "2", 0)])
+    old, new = {"code": "a", "worth": 1.5}, {"code": "a", "worth": "much"}
+    deliver(house.input_dir, db_changes=[change(1, "coupon", "c", old), change(2, "coupon", "u", new, old)])
+    crash_after_writing(capture_table(house, table, snapshot))
+    step(house, lambda _: capture_table(house, table, snapshot), db_changes=[change(2, "coupon", "u", new, old)])
+    assert_rows(
+        house.spark.sql("SELECT phase, seq, is_add, string(worth) FROM coupon"),
+        [("snapshot", 0, True, "1.50"), ("change", 2, False, "1.50"), ("change", 2, True, None)],
+    )

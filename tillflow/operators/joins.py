@@ -40,7 +40,9 @@ def interval_join(
     def slice_at(time: str, offset_ms: int) -> Column:
         return F.floor((F.unix_millis(time) + offset_ms) / slice_ms)
 
-    lane = F.pmod(F.xxhash64(*left.columns), F.lit(lanes)) if lanes > 1 else 0
+    lanes = lanes if left.isStreaming else 1
+    # A seeded draw follows a row's position in its partition, so even identical copies part ways.
+    lane = F.floor(F.rand(0) * lanes) if lanes > 1 else 0
     first_cell = slice_at(right_time, -upper_ms) * lanes
     last_cell = slice_at(right_time, -lower_ms) * lanes + (lanes - 1)
     left = left.withColumn("_cell", slice_at(left_time, 0) * lanes + lane)

@@ -18,7 +18,12 @@ _PRODUCT_SOURCES = {
 
 def search_keywords(pages: DataFrame) -> DataFrame:
     """One row per occurrence of a `keyword` in a search, with the search's `mid` and `ts`."""
-    return pages.filter(is_search()).select("mid", "ts", F.explode(keywords("item")).alias("keyword"))
+    return typed_keywords(pages.filter(is_search()))
+
+
+def typed_keywords(searches: DataFrame) -> DataFrame:
+    """One row per occurrence of a `keyword` in the `item` that a device typed."""
+    return searches.select("mid", "ts", F.explode(keywords("item")).alias("keyword"))
 
 
 def aggregate_keywords(occurrences: DataFrame, settings: Settings) -> DataFrame:

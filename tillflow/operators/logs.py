@@ -85,8 +85,8 @@ def claims_new() -> Column:
 
 
 def first_claims(log: DataFrame) -> DataFrame:
-    """The `seq` of each device's first claim to be new."""
-    return log.filter(claims_new()).groupBy("mid").agg(F.min("seq").alias("seq")).select("seq")
+    """Each `mid` that claims to be new, with the `seq` of its first claim."""
+    return log.filter(claims_new()).groupBy("mid").agg(F.min("seq").alias("seq"))
 
 
 def repair_new_flag(clean: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def repair_new_flag(clean: DataFrame, firsts: DataFrame) -> DataFrame:
     Apps claim to be new again after each reinstall. Only claims are joined, and on `seq`, so the
     rest of the log is not shuffled and a busy device is no hot key.
     """
-    claims = clean.filter(claims_new()).join(firsts.withColumn("_first", F.lit(True)), "seq", "left")
+    claims = clean.filter(claims_new()).join(firsts.select("seq", F.lit(True).alias("_first")), "seq", "left")
     rewritten = replace_nested_text(F.col("payload"), "common", "is_new", "1", "0")
     judged = claims.withColumns(
         {

@@ -15,6 +15,12 @@ def vocabulary_of(texts: DataFrame, column: str) -> DataFrame:
     return texts.select(F.explode(words).alias("word")).distinct()
 
 
+def listed_vocabulary(word_list: DataFrame) -> DataFrame:
+    """Each `word` of a list that, without padding, is two or more Chinese characters and nothing else."""
+    word = F.regexp_extract("word", rf"(?U)^\s*({_HAN}{{{_PREFIX_LENGTH},}})\s*\z", 1)
+    return word_list.select(word.alias("word")).filter(F.col("word") != "").distinct()
+
+
 def segment(rows: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
     """Replace each row by one row per word of its `column`.
 

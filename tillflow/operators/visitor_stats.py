@@ -1,13 +1,13 @@
 """Traffic per window, app version, channel, area and new-visitor flag."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import schemas
 from tillflow.functions.numbers import total
 from tillflow.functions.pages import is_entry
 from tillflow.operators.rows import union_all
-from tillflow.operators.visits import daily_unique_visits, detect_bounces
+from tillflow.operators.visits import daily_unique_visits, with_outcome
 from tillflow.operators.windows import tumble, with_bounds
 from tillflow.settings import Settings
 
@@ -19,25 +19,17 @@ def visitor_measures(
     pages: DataFrame, unique_visits: DataFrame, bounces: DataFrame
 ) -> list[DataFrame]:
     """What each page, unique visit and bounce adds to its segment, at its own `ts`."""
-    one = F.lit(1)
-    return [
-        pages.select(
-            *SEGMENTS,
-            "ts",
-            one.alias("pv_ct"),
-            is_entry().cast("int").alias("sv_ct"),
-            F.col("during_time").alias("dur_sum"),
-        ),
-        unique_visits.select(*SEGMENTS, "ts", one.alias("uv_ct")),
-        bounces.select(*SEGMENTS, "ts", one.alias("uj_ct")),
-    ]
+    return [_page_measures(pages), _one_each(unique_visits, "uv_ct"), _one_each(bounces, "uj_ct")]
 
 
 def page_log_measures(pages: DataFrame, settings: Settings) -> list[DataFrame]:
-    """The visitor measures of a complete page log, finding its unique visits and bounces."""
+    """The visitor measures of a complete page log. The pass that finds the bounces counts the pages too."""
     pages = pages.select("seq", "mid", "ts", "last_page_id", "during_time", *SEGMENTS)
-    unique_visits = daily_unique_visits(pages, settings.time_zone)
-    return visitor_measures(pages, unique_visits, detect_bounces(pages, settings.bounce_timeout_ms))
+    judged = with_outcome(pages, is_entry(), settings.bounce_timeout_ms)
+    return [
+        _page_measures(judged, F.col("outcome").isNotNull().cast("int").alias("uj_ct")),
+        _one_each(daily_unique_visits(pages, settings.time_zone), "uv_ct"),
+    ]
 
 
 def aggregate_visitors(measures: list[DataFrame], settings: Settings) -> DataFrame:
@@ -46,3 +38,12 @@ def aggregate_visitors(measures: list[DataFrame], settings: Settings) -> DataFra
     windows = tumble(union_all(measures), SEGMENTS, sums, settings.window_ms)
     bounded = with_bounds(windows, settings.window_ms, settings.time_zone)
     return bounded.select(*schemas.VISITOR_STATS.names)
+
+
+def _page_measures(pages: DataFrame, *further: Column) -> DataFrame:
+    counts = F.lit(1).alias("pv_ct"), is_entry().cast("int").alias("sv_ct")
+    return pages.select(*SEGMENTS, "ts", *counts, F.col("during_time").alias("dur_sum"), *further)
+
+
+def _one_each(rows: DataFrame, measure: str) -> DataFrame:
+    return rows.select(*SEGMENTS, "ts", F.lit(1).alias(measure))

@@ -20,30 +20,33 @@ def daily_unique_visits(pages: DataFrame, zone: str) -> DataFrame:
     return first_per_key(entries, "mid", "dt")
 
 
-def judge_entries(pages: DataFrame, timeout_ms: int, keys: Sequence[str] = ("mid",)) -> DataFrame:
-    """Every entry with its `outcome`, which is null if the visitor moved on in time.
+def with_outcome(pages: DataFrame, entry: Column, timeout_ms: int, keys: Sequence[str] = ("mid",)) -> DataFrame:
+    """Add the `outcome` of each page that is an `entry`; it is null if the visitor moved on in time.
 
     The outcome is `matched` if the device's next page within the timeout is another entry, and
     `timeout` if there is no next page within it.
     """
+    paired = with_next(pages, keys, PAGE_ORDER, _next_ts=F.col("ts"), _next_entry=entry)
+    gap = F.col("_next_ts") - F.col("ts")
+    outcome = F.when(gap.isNull() | (gap >= timeout_ms), "timeout").when(F.col("_next_entry"), "matched")
+    return paired.select(*pages.columns, F.when(entry, outcome).alias("outcome"))
+
+
+def judge_entries(pages: DataFrame, timeout_ms: int) -> DataFrame:
+    """Every entry, whole, with its `outcome`."""
     # Other pages matter only for when they came, so their content stays out of the shuffle.
-    placing = {*keys, *PAGE_ORDER}
+    placing = {"mid", *PAGE_ORDER}
     entry = is_entry()
     slim = pages.select(
         *(name if name in placing else F.when(entry, F.col(name)).alias(name) for name in pages.columns),
         entry.alias("_entry"),
     )
-    paired = with_next(slim, keys, PAGE_ORDER, _next_ts=F.col("ts"), _next_entry=F.col("_entry"))
-    gap = F.col("_next_ts") - F.col("ts")
-    outcome = F.when(gap.isNull() | (gap >= timeout_ms), "timeout").when(
-        F.col("_next_entry"), "matched"
-    )
-    return paired.filter("_entry").select(*pages.columns, outcome.alias("outcome"))
+    return with_outcome(slim, F.col("_entry"), timeout_ms).filter("_entry").drop("_entry")
 
 
-def detect_bounces(pages: DataFrame, timeout_ms: int, keys: Sequence[str] = ("mid",)) -> DataFrame:
+def detect_bounces(pages: DataFrame, timeout_ms: int) -> DataFrame:
     """The entries after which the visitor did not move on in time, whole, with their `outcome`."""
-    return judge_entries(pages, timeout_ms, keys).filter(F.col("outcome").isNotNull())
+    return judge_entries(pages, timeout_ms).filter(F.col("outcome").isNotNull())
 
 
 def consecutive_matches(

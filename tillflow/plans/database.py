@@ -7,9 +7,8 @@ from tillflow.functions.documents import typed_field
 from tillflow.operators import history
 from tillflow.operators.changes import capture_changes, identified, since_snapshot
 from tillflow.operators.rows import spread
-from tillflow.plans.layers import ensure_dimension_tables, plan_routes, publish_routes
+from tillflow.plans.layers import ChangeRouter
 from tillflow.plans.restart import once
-from tillflow.session import cached
 from tillflow.sinks.dimension_store import Layout
 from tillflow.sources.topics import BACKFILL
 from tillflow.warehouse import Warehouse
@@ -26,14 +25,13 @@ def ingest_changes(house: Warehouse) -> None:
 
 def ensure_dim_tables(house: Warehouse) -> None:
     """Create the dimension tables that the rules call for; existing ones stay as they are."""
-    ensure_dimension_tables(house, house.read("rule_changes"))
+    ChangeRouter(house).ensure_tables(house.read("rule_changes"))
 
 
 @once
 def route_database(house: Warehouse) -> None:
     """Send every change to the fact topic or dimension table that its rule names."""
-    with cached(plan_routes(house, house.changes().read())) as planned:
-        publish_routes(house, planned, BACKFILL)
+    ChangeRouter(house).publish(house.changes().read(), BACKFILL)
 
 
 def upsert_dimensions(house: Warehouse) -> None:

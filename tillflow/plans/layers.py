@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators import logs, routing
-from tillflow.session import run_together
+from tillflow.session import cached, run_together
 from tillflow.warehouse import Warehouse
 
 
@@ -24,43 +24,53 @@ def publish_clean_logs(house: Warehouse, log: DataFrame, firsts: DataFrame, segm
     )
 
 
-def ensure_dimension_tables(house: Warehouse, rule_changes: DataFrame) -> None:
-    """Create the dimension tables that the rules call for, and report each refused rule once."""
-    judged = routing.judge_dimension_rules(rule_changes)
+class ChangeRouter:
+    """Routes batch after batch of changes by the rules in force.
 
-    def report_refused() -> None:
-        report = house.topic("refused_rules")
+    It keeps one dimension store, which can therefore remove the segments that it has compacted, and it
+    judges the rules again only when they have changed.
+    """
+
+    def __init__(self, house: Warehouse):
+        self._house = house
+        self._store = house.dimension_store()
+        self._rules_judged: tuple | None = None
+
+    def ensure_tables(self, rule_changes: DataFrame) -> None:
+        """Create the dimension tables that the rules call for, and report each refused rule once."""
+        version = tuple(rule_changes.agg(F.max("seq"), F.count("*")).first())
+        if version == self._rules_judged:
+            return
+        judged = routing.judge_dimension_rules(rule_changes)
+        run_together(
+            self._house.spark,
+            lambda: self._store.create_all(routing.dimension_layouts(judged)),
+            lambda: self._report_refused(judged),
+        )
+        self._rules_judged = version
+
+    def publish(self, changes: DataFrame, segment: str) -> None:
+        """Apply the dimension changes, then publish the facts, and note what became of the rest.
+
+        Dimensions come first so that a consumer of the facts finds the rows that they refer to.
+        """
+        house = self._house
+        rule_changes = house.read("rule_changes")
+        self.ensure_tables(rule_changes)
+        routed = routing.route_changes(changes, rule_changes, house.settings.honor_rule_deletes)
+        with cached(routing.check_routes(routed, self._store.layout_rows())) as planned:
+            facts, dimension_changes, notes = routing.split_routes(planned)
+
+            def dimensions_then_facts() -> None:
+                self._store.upsert(dimension_changes)
+                house.family("facts").append(facts, segment)
+
+            report = house.topic("routing_notes")
+            run_together(house.spark, dimensions_then_facts, lambda: report.append(notes, segment))
+
+    def _report_refused(self, judged: DataFrame) -> None:
+        report = self._house.topic("refused_rules")
         refused = judged.filter(F.col("problem").isNotNull()).join(report.read(), "seq", "anti")
         newest = refused.agg(F.max("seq")).first()[0]
         if newest is not None:
             report.append(refused, f"through-{newest:020d}")
-
-    run_together(
-        house.spark,
-        lambda: house.dimension_store().create_all(routing.dimension_layouts(judged)),
-        report_refused,
-    )
-
-
-def plan_routes(house: Warehouse, changes: DataFrame) -> DataFrame:
-    """Read the rules afresh, create the tables they call for, and decide every change's fate."""
-    rule_changes = house.read("rule_changes")
-    ensure_dimension_tables(house, rule_changes)
-    routed = routing.route_changes(changes, rule_changes, house.settings.honor_rule_deletes)
-    return routing.check_routes(routed, house.dimension_store().layout_rows())
-
-
-def publish_routes(house: Warehouse, planned: DataFrame, segment: str) -> None:
-    """Apply planned dimension changes, then publish the facts, and note what became of the rest.
-
-    Dimensions come first so that a consumer of the facts finds the rows that they refer to.
-    """
-    facts, dimension_changes, notes = routing.split_routes(planned)
-
-    def dimensions_then_facts() -> None:
-        house.dimension_store().upsert(dimension_changes)
-        house.family("facts").append(facts, segment)
-
-    run_together(
-        house.spark, dimensions_then_facts, lambda: house.topic("routing_notes").append(notes, segment)
-    )

@@ -1,31 +1,44 @@
 """Batch jobs of the log path."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import total
 from tillflow.functions.pages import is_entry
 from tillflow.functions.times import local_date, local_day, to_instant
 from tillflow.operators import keyword_stats as keywords
-from tillflow.operators import logs, visits
+from tillflow.operators import logs, messages, visits
 from tillflow.operators import visitor_stats as visitors
 from tillflow.plans.layers import publish_clean_logs
 from tillflow.plans.restart import once
 from tillflow.reports.sketches import daily_device_sketches
-from tillflow.schemas import LONG, TEXT, record
+from tillflow.schemas import LONG, RAW_LINE, TEXT, record
 from tillflow.sinks.daily_totals import DailyTotals
 from tillflow.sources.topics import BACKFILL
-from tillflow.storage import materialize
+from tillflow.storage import Scratch
 from tillflow.warehouse import Warehouse
 
 
 @once
 def clean_logs(house: Warehouse) -> None:
     """Quarantine dirty log lines, repair the new-visitor flag, and split the rest by kind."""
-    log = materialize(logs.parse_log(house.read("app_log")))
-    publish_clean_logs(house, log, logs.first_claims(log), BACKFILL)
+    with Scratch() as scratch:
+        log = scratch.table(logs.parse_log(house.read("app_log")))
+        publish_clean_logs(house, log, logs.first_claims(log), BACKFILL)
+
+
+@once
+def log_messages(house: Warehouse) -> None:
+    """Publish starts, pages, impressions, unique visits and bounces in the app's own nested JSON."""
+    clean_logs(house)
+    topics, settings = house.family("log_messages"), house.settings
+    topics.append(messages.line_messages(house.read("start_log"), house.read("clean_page_log")))
+    published = logs.parse_log(topics.member(messages.PAGES).read().select(*RAW_LINE.names), with_displays=False)
+    with Scratch() as scratch:
+        views = scratch.table(messages.views_of(published))
+        topics.append(messages.visit_messages(views, settings.time_zone, settings.bounce_timeout_ms))
 
 
 @once
@@ -83,29 +96,31 @@ def daily_traffic(house: Warehouse) -> DailyTotals:
     )
 
 
-def load_traffic_day(house: Warehouse, ingest_day: date, touched_days: Sequence[str] | None = None) -> None:
+def load_traffic_day(house: Warehouse, ingest_day: date) -> None:
     """Add the pages that arrived on one day to the traffic of the days on which they happened."""
     zone = house.settings.time_zone
     start, end = (
         to_instant(F.lit(f"{day} 00:00:00"), zone) for day in (ingest_day, ingest_day + timedelta(1))
     )
     arrival = F.col("ingest_time")
-    rows = house.pages().read().filter((arrival >= start) & (arrival < end)).select(
-        local_day(F.col("ts"), zone).alias("dt"),
-        "ch",
-        "mid",
-        F.lit(1).alias("pv_ct"),
-        is_entry().cast("int").alias("sv_ct"),
-        F.col("during_time").alias("dur_sum"),
-        F.lit(str(ingest_day)).alias("last_load_dt"),
-    )
-    daily_traffic(house).load(rows, ingest_day.toordinal(), touched_days)
+    _load_arrivals(house, house.pages().read().filter((arrival >= start) & (arrival < end)))
 
 
 def restate_daily_traffic(house: Warehouse) -> None:
     """Load every day of arrivals that is not in the daily traffic yet, oldest first."""
-    zone = house.settings.time_zone
-    arrivals = house.pages().read().groupBy(local_date(F.unix_millis("ingest_time"), zone))
-    # Days by days: the calendar bounds what is collected here.
-    for ingest_day, touched in sorted(arrivals.agg(F.collect_set(local_date(F.col("ts"), zone))).collect()):
-        load_traffic_day(house, ingest_day, [str(day) for day in touched])
+    _load_arrivals(house, house.pages().read())
+
+
+def _load_arrivals(house: Warehouse, pages: DataFrame) -> None:
+    """Sum the pages up in one scan, into a folder per day of arrival, and load those in turn."""
+    zone, table = house.settings.time_zone, daily_traffic(house)
+    days = local_date(F.unix_millis("ingest_time"), zone).alias("ingest_day"), local_day(F.col("ts"), zone).alias("dt")
+    sums = pages.groupBy(*days, "ch", "mid").agg(
+        F.count("*").alias("pv_ct"), F.count_if(is_entry()).alias("sv_ct"), total("during_time").alias("dur_sum")
+    )
+    with Scratch() as scratch:
+        sums = scratch.table(sums, "ingest_day")
+        # Days by days: the calendar bounds what is collected here.
+        for day, touched in sorted(sums.groupBy("ingest_day").agg(F.collect_set("dt")).collect()):
+            rows = sums.filter(F.col("ingest_day") == day).withColumn("last_load_dt", F.lit(str(day)))
+            table.load(rows, day.toordinal(), touched)

@@ -8,9 +8,10 @@ from tillflow.functions.numbers import money_total, total
 from tillflow.functions.times import date_of, instant_of, is_valid_time
 from tillflow.operators import changes
 from tillflow.operators.product_stats import click_measures
-from tillflow.operators.rows import detached, top_per_key
+from tillflow.operators.rows import join_null_safe, last_per_key, top_per_key, union_all
 from tillflow.operators.windows import with_bounds
 from tillflow.schemas import FLAG, INT, LONG, MONEY_TOTAL, TEXT, record
+from tillflow.session import cached
 from tillflow.settings import HOUR_MS, MINUTE_MS
 from tillflow.sinks.daily_totals import DailyTotals
 from tillflow.sinks.keyed_table import KeyedTable
@@ -19,6 +20,10 @@ from tillflow.streaming.job import Consumer, StreamJob
 from tillflow.warehouse import Warehouse
 
 _CART_FIELDS = record(sku_id=LONG, user_id=LONG, sku_num=LONG)
+_CART_ROW = record(_CART_FIELDS, id=LONG, seq=LONG, is_deleted=FLAG)
+_CART_COUNTS = ("cart_ct", "user_ct", "sku_num")
+_HOLDER = ("sku_id", "user_id")
+_HOLDING = record(sku_id=LONG, user_id=LONG, cart_ct=LONG, seq=LONG, is_deleted=FLAG)
 
 
 def revenue_table(house: Warehouse) -> DailyTotals:
@@ -45,7 +50,7 @@ def running_revenue(house: Warehouse) -> StreamJob:
         F.col("total_amount").alias("order_amount"),
         created.alias("last_order_time"),
     )
-    bundled = firsts.bundle(measures, orders.groupBy("id").agg(F.min("seq").alias("seq")))
+    bundled = firsts.bundle(measures, orders, "id")
 
     def write(batch: DataFrame, number: int) -> None:
         table.load(firsts.first_rows(batch), number)
@@ -71,6 +76,7 @@ def trending_skus(
     window = F.window("event_time", f"{size_ms} milliseconds", f"{slide_ms} milliseconds")
     clicks = click_measures(consumer.subscribe(house.pages())).withColumn("event_time", instant_of(F.col("ts")))
     if house.settings.trending_horizon_ms is not None:
+        consumer.count_late(clicks, "event_time", slide_ms)
         clicks = clicks.withWatermark("event_time", f"{house.settings.trending_horizon_ms} milliseconds")
     counts = (
         clicks.groupBy(window, "sku_id")
@@ -95,37 +101,59 @@ def trending_skus(
 def cart_totals_table(house: Warehouse) -> KeyedTable:
     """Cart rows, distinct users and units per product that lies in any cart."""
     schema = record(sku_id=LONG, cart_ct=LONG, user_ct=LONG, sku_num=LONG, seq=LONG, is_deleted=FLAG)
-    return KeyedTable(house.folder("cart_totals"), schema, ["sku_id"])
+    return KeyedTable(house.folder("cart_totals"), schema, ["sku_id"], buckets=house.settings.table_buckets)
 
 
 def cart_totals(house: Warehouse) -> StreamJob:
     """Keep the units of each product that lie in carts current, under updates and deletes.
 
-    The products that a batch touches are recounted from a mirror of the cart rows, so a lost or
-    repeated change can never push a total below zero.
+    A batch looks its cart rows up in a mirror, and adds the difference between their new and their stored
+    versions to the counts per product and user, and to the totals. So a lost or repeated change can never
+    push a total below zero, and a batch reads only the buckets of the keys that it touches.
     """
-    consumer, totals = Consumer(house, "cart_totals"), cart_totals_table(house)
-    carts = KeyedTable(
-        consumer.folder / "cart_rows", record(_CART_FIELDS, id=LONG, seq=LONG, is_deleted=FLAG), ["id"]
-    )
-    feed = consumer.subscribe(house.topic("db_changes"))
-    envelopes = changes.to_envelopes(changes.select_changes(feed, house.settings, ["cart_info"]))
-    rows = changes.identified(envelopes).select(
+    consumer, totals, buckets = Consumer(house, "cart_totals"), cart_totals_table(house), house.settings.table_buckets
+    carts = KeyedTable(consumer.folder / "cart_rows", _CART_ROW, ["id"], buckets=buckets)
+    holders = KeyedTable(consumer.folder / "holders", _HOLDING, _HOLDER, buckets=buckets)
+    feed = changes.select_changes(consumer.subscribe(house.topic("db_changes")), house.settings, ["cart_info"])
+    rows = changes.identified(changes.to_envelopes(feed)).select(
         "id", "seq", changes.is_delete().alias("is_deleted"), *typed_fields(F.col("image"), _CART_FIELDS)
     )
 
     def write(batch: DataFrame, number: int) -> None:
-        carts.merge(batch, number)
-        versions = carts.versions().filter(F.col("sku_id").isNotNull())
-        touched = detached(versions.join(batch.select("id"), "id", "semi").select("sku_id").distinct())
-        live = carts.read(matching=versions.join(touched, "sku_id", "semi").select("id"))
-        recounted = live.groupBy("sku_id").agg(
-            F.count("*").alias("cart_ct"),
-            F.count_distinct("user_id").alias("user_ct"),
-            total("sku_num").alias("sku_num"),
-        )
-        stamps = {"seq": F.lit(number).cast(LONG), "is_deleted": F.col("cart_ct").isNull()}
-        changed = touched.join(recounted, "sku_id", "left").withColumns(stamps)
-        totals.merge(changed, number, is_combined=True)
+        def store(table: KeyedTable, counts: DataFrame) -> None:
+            stamps = {"seq": F.lit(number).cast(LONG), "is_deleted": F.col("cart_ct") == 0}
+            table.merge(counts.withColumns(stamps), number, is_combined=True)
+
+        stored = carts.read(matching=batch.select("id"), with_deleted=True).select("id", F.struct("*").alias("old"))
+        is_news = F.col("old").isNull() | (F.col("seq") > F.col("old.seq"))
+        with (
+            cached(last_per_key(batch, "id").join(stored, "id", "left").filter(is_news)) as moves,
+            cached(_holder_shifts(moves, holders)) as shifts,
+        ):
+            # A table is written after those that are computed from it, so a repeated batch finds it unchanged.
+            parts = union_all([shifts, totals.read(matching=shifts.select("sku_id"))])
+            store(totals, parts.groupBy("sku_id").agg(*(total(name).alias(name) for name in _CART_COUNTS)))
+            store(holders, shifts.select(*_HOLDER, F.col("held").alias("cart_ct")))
+            carts.merge(moves, number, is_combined=True)
 
     return StreamJob(consumer, rows, write)
+
+
+def _holder_shifts(moves: DataFrame, holders: KeyedTable) -> DataFrame:
+    """Per product and user, what changed cart rows add to the totals, and how many rows are then `held`."""
+    versions = {1: moves, -1: moves.select("old.*")}
+    differences = (
+        union_all(
+            rows.filter(~F.col("is_deleted") & F.col("sku_id").isNotNull()).select(
+                *_HOLDER, F.lit(sign).alias("cart_ct"), (sign * F.col("sku_num")).alias("sku_num")
+            )
+            for sign, rows in versions.items()
+        )
+        .groupBy(*_HOLDER)
+        .agg(total("cart_ct").alias("cart_ct"), total("sku_num").alias("sku_num"))
+    )
+    earlier = holders.read(matching=differences.select(*_HOLDER)).select(*_HOLDER, F.col("cart_ct").alias("before"))
+    before = F.coalesce("before", F.lit(0))
+    held = before + F.col("cart_ct")
+    users = F.when(F.col("user_id").isNotNull(), (held > 0).cast(LONG) - (before > 0).cast(LONG))
+    return join_null_safe(differences, earlier, _HOLDER, "left").withColumns({"held": held, "user_ct": users})

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from tillflow import schemas
 from tillflow.functions.documents import as_text_fields
 from tillflow.operators import changes
-from tillflow.operators.rows import spread, union_all
-from tillflow.plans.layers import plan_routes, publish_routes
+from tillflow.operators.rows import union_all
+from tillflow.plans.layers import ChangeRouter
 from tillflow.schemas import FLAG, LONG, TEXT, TEXT_FIELDS, record
-from tillflow.session import cached
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.topics import batch_segment
 from tillflow.streaming.job import Consumer, StreamJob, append_to
@@ -53,14 +52,9 @@ def trademark_updates(house: Warehouse) -> StreamJob:
 
 def route_database(house: Warehouse) -> StreamJob:
     """Send changes to fact topics and dimension tables, reading the rules afresh for each batch."""
-    consumer = Consumer(house, "route_database")
+    consumer, router = Consumer(house, "route_database"), ChangeRouter(house)
     envelopes = changes.drop_deletes(consumer.subscribe(house.changes())).drop("before")
-
-    def write(batch: DataFrame, number: int) -> None:
-        with cached(plan_routes(house, batch)) as planned:
-            publish_routes(house, planned, batch_segment(number))
-
-    return StreamJob(consumer, envelopes, write)
+    return StreamJob(consumer, envelopes, lambda batch, number: router.publish(batch, batch_segment(number)))
 
 
 def mirror(house: Warehouse) -> KeyedTable:
@@ -76,11 +70,14 @@ def mirror_database(house: Warehouse) -> StreamJob:
     """
     consumer = Consumer(house, "mirror_database")
     feed = changes.select_changes(consumer.subscribe(house.topic("db_changes")), house.settings)
-    rows = changes.identified(changes.to_envelopes(spread(feed))).select(
-        F.col("tableName").alias("table_name"),
-        "id",
-        "seq",
-        F.when(~changes.is_delete(), as_text_fields(F.col("image"))).alias("fields"),
-        changes.is_delete().alias("is_deleted"),
-    )
-    return StreamJob(consumer, rows, mirror(house).merge)
+
+    def parse(batch: DataFrame) -> DataFrame:
+        return changes.identified(changes.to_envelopes(batch)).select(
+            F.col("tableName").alias("table_name"),
+            "id",
+            "seq",
+            F.when(~changes.is_delete(), as_text_fields(F.col("image"))).alias("fields"),
+            changes.is_delete().alias("is_deleted"),
+        )
+
+    return StreamJob(consumer, feed, mirror(house).merge, parse=parse)

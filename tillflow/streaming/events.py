@@ -16,7 +16,7 @@ from tillflow.sinks.console import preview
 from tillflow.sources.json_table import declare_json_table
 from tillflow.sources.polling import PolledTable
 from tillflow.sources.topics import batch_segment
-from tillflow.storage import materialize
+from tillflow.storage import Scratch
 from tillflow.streaming.job import Consumer, StreamJob, append_to
 from tillflow.warehouse import Warehouse
 
@@ -63,7 +63,7 @@ def allowlisted_events(
         if settings.preview_rows:
             preview(kept.select(*schemas.ALLOWLISTED_EVENT.names), "allowlisted", settings.preview_rows)
 
-    return StreamJob(consumer, parse_user_events(consumer.subscribe(house.topic("user_events"))), write)
+    return StreamJob(consumer, consumer.subscribe(house.topic("user_events")), write, parse=parse_user_events)
 
 
 def polled_events(house: Warehouse) -> StreamJob:
@@ -73,9 +73,12 @@ def polled_events(house: Warehouse) -> StreamJob:
     done again only when events arrive on a day that the changes had not reached.
     """
     consumer, settings = Consumer(house, "polled_events"), house.settings
-    events, zone = parse_user_events(consumer.subscribe(house.topic("user_events"))), settings.time_zone
+    zone, scratch = settings.time_zone, Scratch()
     polls, complete_through = None, None
 
+    def parse(lines: DataFrame) -> DataFrame:
+        return parse_user_events(lines).select("seq", "ingest_time", "user_id")
+
     def last_day(rows: DataFrame, instant: str) -> date | None:
         return rows.select(F.max(local_date(F.unix_millis(instant), zone))).first()[0]
 
@@ -84,9 +87,10 @@ def polled_events(house: Warehouse) -> StreamJob:
         if complete_through is None or last_day(batch, "ingest_time") > complete_through:
             users = house.seed("user_info").select("id", "user_name", "user_level")
             feed = since_snapshot(house.read("db_changes"), settings)
-            polls = materialize(midnight_polls(users, capture_changes(feed, settings, ["user_info"]), zone))
+            scratch.free(polls)
+            polls = scratch.table(midnight_polls(users, capture_changes(feed, settings, ["user_info"]), zone))
             complete_through = last_day(feed, "commit_time")
         return allowlist_by_poll(batch, polls, zone)
 
     write = append_to(house.topic("polled_events"), meet_polls)
-    return StreamJob(consumer, events.select("seq", "ingest_time", "user_id"), write)
+    return StreamJob(consumer, consumer.subscribe(house.topic("user_events")), write, parse=parse)

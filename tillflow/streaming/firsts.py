@@ -1,29 +1,51 @@
 """Tells which rows of a stream are the first of their key, exactly and without delay.
 
-Built-in deduplication keeps an arbitrary row of a batch. Here an aggregation in update mode
-keeps the smallest `seq` per key and reports it in every batch that touches the key. A row is the
-first of its key if its own `seq` is reported, which can only happen in the batch that brings it.
-The state is one number per key, and a hot key is reduced before the shuffle.
+Built-in deduplication keeps an arbitrary row of a batch. Here the first row of a key is the one with
+the smallest `seq` in the batch that first brings the key. A smaller `seq` in a later batch, as
+partitioned input can bring it, is not first again. A hot key is reduced before the shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillflow.schemas import LONG, record
+from tillflow.session import cached
+from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.storage import Folder
 
-def bundle(rows: DataFrame, firsts: DataFrame) -> DataFrame:
-    """One update-mode stream that carries both the rows and the smallest `seq` of their keys."""
-    reported = firsts.select(F.col("seq").alias("_first_seq"))
+
+def bundle(rows: DataFrame, arrivals: DataFrame, *keys: Column | str) -> DataFrame:
+    """One update-mode stream of the rows, and of the first `seq` of each new key among `arrivals`.
+
+    The keys are remembered in the stream's state, at the price of a second scan of their columns.
+    """
+    # In a stream this is the time of the batch, which stays the same when the batch is repeated.
+    batch = F.current_timestamp()
+    firsts = arrivals.withColumn("batch", batch).groupBy(*keys).agg(F.min(F.struct("batch", "seq")).alias("first"))
+    reported = firsts.filter(F.col("first.batch") == batch).select(F.col("first.seq").alias("_first_seq"))
     return rows.unionByName(reported, allowMissingColumns=True)
 
 
-def unbundle(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of a bundled batch, and the `seq` of their keys' first rows."""
+def first_rows(batch: DataFrame) -> DataFrame:
+    """The rows of a bundled batch that are the first of their key."""
     first = F.col("_first_seq")
     rows = batch.filter(first.isNull()).drop("_first_seq")
-    return rows, batch.filter(first.isNotNull()).select(first.alias("seq"))
+    return rows.join(batch.filter(first.isNotNull()).select(first.alias("seq")), "seq", "semi")
 
 
-def first_rows(batch: DataFrame) -> DataFrame:
-    """The rows of a bundled batch that are the first of their key."""
-    rows, firsts = unbundle(batch)
-    return rows.join(firsts, "seq", "semi")
+class SeenKeys:
+    """Keys remembered in a table instead, for rows whose key is too costly to compute a second time."""
+
+    def __init__(self, folder: Folder, key: StructType, buckets: int):
+        self._names = key.names
+        # No key is ever stored twice, so there is nothing to combine.
+        self._table = KeyedTable(folder, record(key, seq=LONG), key.names, combine=lambda rows: rows, buckets=buckets)
+
+    def admit(self, candidates: DataFrame, batch_number: int) -> DataFrame:
+        """The `seq` of those candidates, one per key, whose key no earlier batch had. Safe to repeat."""
+        if not self._table.has_merged(batch_number):
+            with cached(candidates):
+                known = self._table.read(matching=candidates.select(*self._names))
+                self._table.merge(candidates.join(known, self._names, "anti"), batch_number)
+        return self._table.last_merge().select("seq")

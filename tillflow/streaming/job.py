@@ -1,5 +1,6 @@
 """What every streaming job shares: saved positions, watermarks, batch handling and late rows."""
 
+import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import LAST_MS, instant_of
-from tillflow.session import cached, overridden, run_together
+from tillflow.functions.times import LAST_MS, floor_ms, instant_of
+from tillflow.operators.rows import spread_batch, union_all
+from tillflow.session import SESSION_LOCK, cached, overridden, run_together
 from tillflow.settings import DAY_MS
 from tillflow.sources.topics import Source, Topic, batch_segment
 from tillflow.storage import Folder
@@ -26,6 +28,9 @@ END_OF_TIME_MS = LAST_MS + 3650 * DAY_MS
 # of the remaining ones for facts about the state as well. A join would lose rows that way.
 _UNSAFE_RULE = "org.apache.spark.sql.catalyst.optimizer.PropagateEmptyRelation"
 
+# Beside its results, a stream carries one narrow row per input row: the watermark that would make it late.
+_DEADLINE = "_deadline"
+
 _log = logging.getLogger(__name__)
 
 
@@ -38,8 +43,9 @@ class Consumer:
         self.house = house
         self.name = name
         self.folder = Folder(house.spark, house.state_dir) / name
+        self.deadlines: list[DataFrame] = []
+        self.has_clock = False
         self._subscription_numbers = count()
-        self._watermark_numbers = count()
 
     def subscribe(self, source: Source) -> DataFrame:
         """The source as a stream. Where a consumer starts is settled when it first subscribes."""
@@ -48,11 +54,16 @@ class Consumer:
             self.folder.write_text(name, source.end() if self.house.settings.starting == "latest" else "")
         return source.stream(self.folder.read_text(name))
 
-    def watermarked(self, rows: DataFrame, time: str, delay_ms: int) -> DataFrame:
+    def watermarked(
+        self, rows: DataFrame, time: str, delay_ms: int, window_ms: int = 0, origins: DataFrame | None = None
+    ) -> DataFrame:
         """Declare the instant `time` as event time that may be out of order by `delay_ms`.
 
         The watermark also follows this consumer's clock, so an idle input need not stall the job.
+        Late rows are counted as in `count_late`, among the `origins` if several rows stem from one.
         """
+        self.count_late(rows if origins is None else origins, time, window_ms)
+        self.has_clock = True
         ticks = self._ticks.select(F.col("time").alias(time), F.lit(True).alias("_is_tick"))
         # Spark drops a row that lies exactly on the watermark; the extra millisecond keeps it.
         timed = rows.unionByName(ticks, allowMissingColumns=True).withWatermark(
@@ -61,13 +72,32 @@ class Consumer:
         # Besides showing each input's progress, the observation stops the optimizer from moving
         # later filters ahead of the watermark, where they would remove the ticks.
         front = F.max(F.unix_millis(time)).alias("newest_event_ms")
-        observed = timed.observe(f"input_{next(self._watermark_numbers)}", front)
+        observed = timed.observe(f"input_{len(self.deadlines)}", front)
         return observed.filter(F.col("_is_tick").isNull()).drop("_is_tick")
 
-    def timed_by_ts(self, rows: DataFrame, delay_ms: int) -> DataFrame:
+    def timed_by_ts(
+        self, rows: DataFrame, delay_ms: int, window_ms: int, origins: DataFrame | None = None
+    ) -> DataFrame:
         """Add the watermarked `event_time` that the epoch milliseconds in `ts` stand for."""
-        timed = rows.withColumn("event_time", instant_of(F.col("ts")))
-        return self.watermarked(timed, "event_time", delay_ms)
+        timed, counted = (
+            frame.withColumn("event_time", instant_of(F.col("ts")))
+            for frame in (rows, rows if origins is None else origins)
+        )
+        return self.watermarked(timed, "event_time", delay_ms, window_ms, counted)
+
+    def count_late(self, rows: DataFrame, time: str, window_ms: int = 0) -> None:
+        """Count the input rows that come after the watermark has reached their `time`, or their window's end."""
+        deadline = F.col(time)
+        if window_ms:
+            deadline = F.timestamp_millis(floor_ms(F.unix_millis(time), window_ms) + window_ms)
+        self.deadlines.append(rows.select(F.unix_micros(deadline).alias(_DEADLINE)).dropna())
+
+    def late_watermark_ms(self, batch_number: int) -> int:
+        """The watermark by which a batch drops rows. It is the one that Spark logged for the batch before."""
+        if not batch_number:
+            return 0
+        _, metadata, *_ = (self.folder / "checkpoint" / "offsets").read_text(str(batch_number - 1)).splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
 
     def advance(self, epoch_ms: int) -> None:
         """Declare that event time has reached `epoch_ms` on all inputs, even silent ones."""
@@ -88,8 +118,10 @@ class StreamJob:
     """A stream of `rows` and the function that writes each non-empty batch of them.
 
     After a failure Spark offers the last batch again with the same number, so `write` must be
-    safe to repeat. It gets the batch cached and may read it several times. A job that
-    `waits` emits rows when the watermark passes them, even if no new row arrives.
+    safe to repeat. It gets the batch cached and may read it several times. Costly work per row
+    belongs in `parse`, which runs once, on a batch that is spread over the cores. A job that
+    `waits` emits rows when the watermark passes them, even if no new row arrives. The watermark
+    is that of the slowest input, unless the job `follows_fastest`.
     """
 
     consumer: Consumer
@@ -97,8 +129,10 @@ class StreamJob:
     write: Callable[[DataFrame, int], object]
     output_mode: str = "append"
     waits: bool = False
+    follows_fastest: bool = False
+    parse: Callable[[DataFrame], DataFrame] | None = None
 
-    def start(self, interval_ms: int | None = 0) -> StreamingQuery:
+    def start(self, interval_ms: int | None = 0, after_batch: Callable[[], None] = lambda: None) -> StreamingQuery:
         """Run a batch every `interval_ms`, or with None just until the input so far is done."""
         house = self.consumer.house
         self._claim_outputs()
@@ -107,20 +141,25 @@ class StreamJob:
             if interval_ms is None
             else {"processingTime": f"{interval_ms} milliseconds"}
         )
-        partitions = house.settings.state_partitions or house.spark.sparkContext.defaultParallelism
         excluded = house.spark.conf.get("spark.sql.optimizer.excludedRules", None)
         options = {
             "spark.sql.optimizer.excludedRules": f"{excluded},{_UNSAFE_RULE}" if excluded else _UNSAFE_RULE,
-            "spark.sql.shuffle.partitions": str(partitions),
-            "spark.sql.streaming.multipleWatermarkPolicy": "min",
+            "spark.sql.shuffle.partitions": str(state_partitions(house)),
+            "spark.sql.streaming.multipleWatermarkPolicy": "max" if self.follows_fastest else "min",
             "spark.sql.streaming.noDataMicroBatches.enabled": str(self.waits),
         }
+
+        def process(batch: DataFrame, number: int) -> None:
+            self._process(batch, number)
+            after_batch()
+
         with overridden(house.spark, options):
             return (
-                self.rows.writeStream.outputMode(self.output_mode)
+                union_all([self.rows, *self.consumer.deadlines])
+                .writeStream.outputMode(self.output_mode)
                 .queryName(f"{self.consumer.name}_{uuid4().hex[:8]}")
                 .option("checkpointLocation", (self.consumer.folder / "checkpoint").path)
-                .foreachBatch(self._process)
+                .foreachBatch(process)
                 .trigger(**trigger)
                 .start()
             )
@@ -137,34 +176,47 @@ class StreamJob:
 
     def drain(self) -> StreamingQuery:
         """Catch up for the last time, deciding everything that is still waiting."""
+        settings = self.consumer.house.settings
         if self.waits:
+            # With a limited intake, the end of time would overtake the rest of the backlog.
+            if settings.max_batch_bytes or settings.max_batch_messages:
+                self.catch_up()
             self.consumer.close()
         return self.catch_up()
 
     def report_late_rows(self, query: StreamingQuery) -> None:
-        """Log and save how many rows the query's recent batches dropped as too late."""
-        saved = self.consumer.folder / "late"
-        for progress in query.recentProgress:
-            dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            name = f"batch-{progress.batchId}"
-            if dropped and not (saved / name).exists():
-                _log.warning("%s dropped %d late rows in %s", self.consumer.name, dropped, name)
-                saved.write_text(name, str(dropped))
+        """For a job that only deduplicates, save what its recent batches dropped; there Spark counts whole rows."""
+        if not self.consumer.deadlines:
+            for progress in query.recentProgress:
+                dropped = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+                self._save_late_rows(dropped, progress.batchId)
 
     def late_rows(self) -> int:
-        """Rows dropped as too late over all runs.
-
-        Spark counts them where they meet the state: joins count every row, while windows count once
-        per window what a task has already aggregated into one row.
-        """
+        """Input rows dropped as too late over all runs. Each batch's count is saved before it is committed."""
         saved = self.consumer.folder / "late"
         return sum(int(saved.read_text(name)) for name in saved.names())
 
     def _process(self, batch: DataFrame, number: int) -> None:
-        # Counting runs the whole batch, which commits its state even if nothing is written.
-        with _in_session(self.consumer.house.spark, batch) as rows, cached(rows):
-            if rows.count():
-                self.write(rows, number)
+        with _in_session(self.consumer.house.spark, batch) as given:
+            # Counting runs the whole batch, which commits its state even if nothing is written.
+            with cached(self.parse(spread_batch(given)) if self.parse else given) as rows:
+                results, size = self._sort_out(rows, number) if self.consumer.deadlines else (rows, rows.count())
+                if size:
+                    self.write(results, number)
+
+    def _sort_out(self, rows: DataFrame, number: int) -> tuple[DataFrame, int]:
+        """Save how many of a batch's input rows were late, and return its results and their number."""
+        deadline = F.col(_DEADLINE)
+        is_late = deadline <= 1000 * self.consumer.late_watermark_ms(number)
+        results, late = rows.agg(F.count_if(deadline.isNull()), F.count_if(is_late)).first()
+        self._save_late_rows(late, number)
+        return rows.filter(deadline.isNull()).drop(_DEADLINE), results
+
+    def _save_late_rows(self, dropped: int, number: int) -> None:
+        saved, name = self.consumer.folder / "late", f"batch-{number}"
+        if dropped and not (saved / name).exists():
+            _log.warning("%s dropped %d late rows in %s", self.consumer.name, dropped, name)
+            saved.write_text(name, str(dropped))
 
     def _claim_outputs(self) -> None:
         """Refuse outputs written under other state, whose batch numbers would mask new batches."""
@@ -179,6 +231,15 @@ class StreamJob:
             )
 
 
+def state_partitions(house: Warehouse) -> int:
+    """A cluster may start small and grow, so its shuffle setting counts. One machine has just its cores."""
+    context = house.spark.sparkContext
+    with SESSION_LOCK:
+        shuffle = int(house.spark.conf.get("spark.sql.shuffle.partitions"))
+    default = min(shuffle, context.defaultParallelism) if context.master.startswith("local") else shuffle
+    return house.settings.state_partitions or default
+
+
 def catch_up_in_turn(stages: Sequence[Sequence[StreamJob]], drain: bool = False) -> None:
     """Let each stage catch up with what those before it wrote; the jobs of a stage run side by side."""
     for jobs in stages:

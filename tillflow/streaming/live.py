@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.session import run_together
 from tillflow.streaming import database, sales, traffic
 from tillflow.streaming.job import StreamJob
-from tillflow.streaming.replay import Replay
+from tillflow.streaming.replay import run_to_end
 from tillflow.warehouse import Warehouse
 
 # A job reads only what the stages before its own write.
@@ -76,12 +76,6 @@ def warehouse_stages(house: Warehouse) -> list[list[StreamJob]]:
     return [run_together(house.spark, *(partial(build, layered) for build in stage)) for stage in WAREHOUSE_STAGES]
 
 
-def replay_warehouse(house: Warehouse, min_batches: int = 2, interval_ms: int = 500) -> None:
+def replay_warehouse(house: Warehouse) -> None:
     """Run the whole warehouse live while its raw inputs, rules included, arrive in batches."""
-    replay = Replay(house, ["rule_changes", "db_changes", "app_log"], min_batches)
-    with Running(warehouse_stages(replay.house), interval_ms) as running:
-        for is_last in replay:
-            if is_last:
-                running.drain()
-            else:
-                running.settle()
+    run_to_end(house.layered(), ["rule_changes", "db_changes", "app_log"], *WAREHOUSE_STAGES)

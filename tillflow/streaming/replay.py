@@ -1,89 +1,144 @@
-"""Backfills: stored input tables fed to streaming jobs in arrival order."""
+"""Backfills: stored input tables fed to running streaming jobs in arrival order.
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+Each `replay_span_ms` of arrival time, counted from the first arrival, is one batch for every job. Which
+rows are late therefore depends on the data and the settings alone, never on its size or on the cluster.
+"""
+
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing
 from dataclasses import replace
 from functools import partial
+from threading import Event, Semaphore
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.operators.rows import equal_ranges, union_all
+from tillflow.operators.rows import union_all, with_range_number
 from tillflow.session import run_together
 from tillflow.sources.topics import batch_segment
-from tillflow.storage import scratch_folder
-from tillflow.streaming.job import StreamJob, catch_up_in_turn
+from tillflow.storage import scratch_draft
+from tillflow.streaming.job import StreamJob, state_partitions
 from tillflow.warehouse import Warehouse
 
 JobBuilder = Callable[[Warehouse], StreamJob]
 
-# A session option that fixes the number of batches instead of deriving it from the input's size.
-BATCHES_OPTION = "spark.tillflow.replay.batches"
-_BATCH_BYTES_PER_CORE = 64 << 20
 # Each partition of state is committed in every batch, so a small input gets only a few.
-_MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS = 512 << 10, 4
+_MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS = 256 << 10, 2
+_POLL_MS = 50
 
 
 class Replay:
-    """Cuts input tables into batches that the cluster can digest, and reveals them one by one.
+    """Cuts input tables into batches by arrival time, and reveals them one by one. Closing it removes them.
 
-    Jobs must be built on `house`, whose inputs point at the revealed rows. Tables that make just
-    one batch are read where they are. A single table is cut by `seq`; several are cut at the same
-    instants of arrival, so that they advance together.
+    Jobs must be built on `house`, whose inputs point at the revealed rows. Several tables are cut at the
+    same instants, so that they advance together. A single table stays in `seq` order: it is cut before
+    the first `seq` of each span.
     """
 
-    def __init__(self, house: Warehouse, inputs: Sequence[str], min_batches: int = 1):
-        size = sum(house.folder(name).size() for name in inputs)
-        cores = house.spark.sparkContext.defaultParallelism
-        wanted = house.spark.conf.get(BATCHES_OPTION, None) or math.ceil(size / (_BATCH_BYTES_PER_CORE * cores))
-        self._batches = max(int(wanted), min_batches)
-        self._cut_inputs = inputs if self._batches > 1 else ()
-        self._folder = scratch_folder(house.spark, "replay")
-        if self._cut_inputs:
-            self._cut({name: house.read(name) for name in inputs})
-
-        useful = min(cores, max(size // self._batches // _MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS))
-        settings = replace(house.settings, state_partitions=house.settings.state_partitions or useful)
-        revealed = {name: (self._folder / name).create().path for name in self._cut_inputs}
+    def __init__(self, house: Warehouse, inputs: Sequence[str]):
+        self._inputs = inputs
+        self._scratch = scratch_draft(house.spark, "replay")
+        self._folder = self._scratch.folder
+        self._batches = self._cut({name: house.read(name) for name in inputs}, house.settings.replay_span_ms)
+
+        batch_bytes = sum(house.folder(name).size() for name in inputs) // self._batches
+        useful = min(state_partitions(house), max(batch_bytes // _MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS))
+        partitions = house.settings.state_partitions or useful
+        settings = replace(house.settings, state_partitions=partitions, max_batch_bytes=None)
+        revealed = {name: (self._folder / name).create().path for name in inputs}
         self.house = replace(house, settings=settings, locations={**house.locations, **revealed})
 
     def __iter__(self) -> Iterator[bool]:
         """Reveal each batch in turn, in the order of the inputs, telling whether it is the last."""
         for number in range(self._batches):
-            for name in self._cut_inputs:
+            for name in self._inputs:
                 part = self._folder / "pending" / name / f"batch={number}"
                 if part.exists():
                     (self._folder / name).adopt(part, batch_segment(number))
             yield number == self._batches - 1
 
-    def _cut(self, tables: dict[str, DataFrame]) -> None:
-        placed = {name: _with_arrival(rows, is_alone=len(tables) == 1) for name, rows in tables.items()}
-        arrivals = union_all(rows.select("arrival") for rows in placed.values())
-        numbering = equal_ranges(arrivals, "arrival", "batch", self._batches)
-
-        def write(name: str, rows: DataFrame) -> None:
-            numbered = rows.withColumn("batch", F.col("batch").cast("int")).drop("arrival")
+    def close(self) -> None:
+        self._scratch.discard()
+
+    def _cut(self, tables: Mapping[str, DataFrame], span_ms: int) -> int:
+        """Store the tables batch by batch, and return the number of batches. Empty spans make none."""
+        timed = {name: _with_arrival(rows) for name, rows in tables.items()}
+        first, *others = timed.values()
+        position = "seq" if "seq" in first.columns and not others else "arrival"
+        arrivals = union_all(rows.select("arrival", F.col(position).alias("start")) for rows in timed.values())
+        span = F.floor((F.col("arrival") - arrivals.select(F.min("arrival")).scalar()) / span_ms)
+        # One row per span: the calendar bounds what is collected here.
+        spans = arrivals.withColumn("span", span).groupBy("span").agg(F.min("start")).collect()
+        starts = sorted({start for _, start in spans})[1:]
+
+        def write(name: str) -> None:
+            numbered = with_range_number(timed[name], position, starts, "batch").drop("arrival")
             numbered.write.partitionBy("batch").parquet((self._folder / "pending" / name).path)
 
-        writes = (partial(write, name, numbering.transform(rows)) for name, rows in placed.items())
-        run_together(self._folder.spark, *writes)
+        run_together(self._folder.spark, *(partial(write, name) for name in tables))
+        return len(starts) + 1
+
+
+class _PacedJob:
+    """A job that keeps running through a replay, and takes one batch per step.
+
+    Left alone, a job with a watermark would start on one input while another is still being written,
+    and chance would decide what is late. So it pauses after each batch until its next step.
+    """
+
+    def __init__(self, job: StreamJob):
+        self._job = job
+        self._query: StreamingQuery | None = None
+        self._pauses, self._paused, self._resume = job.consumer.has_clock, Event(), Semaphore(0)
+
+    def step(self, number: int, is_last: bool) -> None:
+        if is_last and self._job.waits:
+            self._job.consumer.close()
+        elif self._pauses:
+            # A tick from the distant past moves no watermark, but makes a batch even if no input is new.
+            self._job.consumer.advance(number)
+        self._pauses &= not is_last
+        self._paused.clear()
+        if self._query is None:
+            self._query = self._job.start(_POLL_MS, self._pause)
+        else:
+            self._resume.release()
+
+        if not self._pauses:
+            self._query.processAllAvailable()
+        while self._pauses and not self._paused.wait(_POLL_MS / 1000):
+            if not self._query.isActive:
+                raise self._query.exception() or RuntimeError(f"{self._job.consumer.name} was stopped")
+
+    def close(self) -> None:
+        self._pauses = False
+        self._resume.release()
+        if self._query is not None:
+            self._query.stop()
+            self._job.report_late_rows(self._query)
+
+    def _pause(self) -> None:
+        if self._pauses:
+            self._paused.set()
+            self._resume.acquire()
 
 
 def run_to_end(house: Warehouse, inputs: Sequence[str], *stages: JobBuilder | Sequence[JobBuilder]) -> None:
-    """Replay `inputs` through jobs, and at the end decide everything that is still waiting.
+    """Replay `inputs` through jobs that all run at once, and at the end decide what is still waiting.
 
-    Each stage reads what the stages before it wrote; the jobs of one stage run side by side.
-    Every job resumes from its saved state for each batch.
+    For each batch, a stage reads what the stages before it wrote; its own jobs work side by side.
     """
-    replay = Replay(house, inputs)
-    built = [[build(replay.house) for build in ([stage] if callable(stage) else stage)] for stage in stages]
-    for is_last in replay:
-        catch_up_in_turn(built, drain=is_last)
-
-
-def _with_arrival(rows: DataFrame, is_alone: bool) -> DataFrame:
-    if is_alone and "seq" in rows.columns:
-        arrival = F.col("seq")
-    else:
-        arrival = F.unix_micros("ingest_time" if "ingest_time" in rows.columns else "commit_time")
-    return rows.withColumn("arrival", arrival.cast("double"))
+    with ExitStack() as stack:
+        replay = stack.enter_context(closing(Replay(house, inputs)))
+        paced = []
+        for stage in stages:
+            builds = (partial(build, replay.house) for build in ([stage] if callable(stage) else stage))
+            paced.append([stack.enter_context(closing(_PacedJob(job))) for job in run_together(house.spark, *builds)])
+        for number, is_last in enumerate(replay):
+            for jobs in paced:
+                run_together(house.spark, *(partial(job.step, number, is_last) for job in jobs))
+
+
+def _with_arrival(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("arrival", F.unix_millis("ingest_time" if "ingest_time" in rows.columns else "commit_time"))

@@ -9,7 +9,9 @@ from tillflow.operators import keyword_stats as keywords
 from tillflow.operators import logs, visits
 from tillflow.operators import visitor_stats as visitors
 from tillflow.plans.layers import publish_clean_logs
-from tillflow.session import run_together
+from tillflow.schemas import TEXT, record
+from tillflow.session import cached, run_together
+from tillflow.settings import DAY_MS
 from tillflow.sources.topics import batch_segment
 from tillflow.streaming import firsts, lookahead
 from tillflow.streaming.job import Consumer, StreamJob, append_to
@@ -34,13 +36,12 @@ def archive_raw_log(house: Warehouse) -> StreamJob:
 def clean_logs(house: Warehouse) -> StreamJob:
     """Quarantine dirty log lines, repair the new-visitor flag, and split the rest by kind."""
     consumer = Consumer(house, "clean_logs")
-    lines = consumer.subscribe(house.topic("app_log"))
-    claims = logs.first_claims(logs.parse_log(lines, with_displays=False))
+    devices = firsts.SeenKeys(consumer.folder / "devices", record(mid=TEXT), house.settings.table_buckets)
 
-    def write(batch: DataFrame, number: int) -> None:
-        publish_clean_logs(house, *firsts.unbundle(batch), batch_segment(number))
+    def write(log: DataFrame, number: int) -> None:
+        publish_clean_logs(house, log, devices.admit(logs.first_claims(log), number), batch_segment(number))
 
-    return StreamJob(consumer, firsts.bundle(logs.parse_log(lines), claims), write, "update")
+    return StreamJob(consumer, consumer.subscribe(house.topic("app_log")), write, parse=logs.parse_log)
 
 
 def unique_visits(house: Warehouse) -> StreamJob:
@@ -54,14 +55,11 @@ def unique_visits(house: Warehouse) -> StreamJob:
     # On the local clock, a day is a plain epoch-aligned window in every time zone.
     local_time = F.from_utc_timestamp(instant_of(F.col("ts")), settings.time_zone)
     arrivals = entries.select("mid", "seq", local_time.alias("local_time"))
-    first_of_day = (
-        arrivals.withWatermark("local_time", f"{settings.visit_retention_ms} milliseconds")
-        .groupBy(F.window("local_time", "1 day"), "mid")
-        .agg(F.min("seq").alias("seq"))
-    )
+    consumer.count_late(arrivals, "local_time", DAY_MS)
+    retained = arrivals.withWatermark("local_time", f"{settings.visit_retention_ms} milliseconds")
     dated = entries.withColumn("dt", local_day(F.col("ts"), settings.time_zone))
-    write = append_to(house.topic("unique_visits"), firsts.first_rows)
-    return StreamJob(consumer, firsts.bundle(dated, first_of_day), write, "update")
+    bundled = firsts.bundle(dated, retained, F.window("local_time", "1 day"), "mid")
+    return StreamJob(consumer, bundled, append_to(house.topic("unique_visits"), firsts.first_rows), "update")
 
 
 def bounces(house: Warehouse) -> StreamJob:
@@ -70,16 +68,21 @@ def bounces(house: Warehouse) -> StreamJob:
     The watermark decides an entry, so a timeout does not wait for the device's next page.
     """
     consumer, settings = Consumer(house, "bounces"), house.settings
+    timeout_ms, stretch = settings.bounce_timeout_ms, ["window_ms", "mid"]
     entry = F.when(is_entry(), F.struct("*")).alias("entry")
-    pages = consumer.subscribe(house.pages()).select("mid", "ts", "seq", "last_page_id", entry)
-    timed = consumer.timed_by_ts(pages, settings.bounce_delay_ms)
-    held = lookahead.hold(timed, "mid", settings.bounce_timeout_ms, only_next=True, own_columns=["entry"])
+    pages = consumer.subscribe(house.pages()).select("mid", "ts", "seq", is_entry().alias("is_entry"), entry)
+    timed = consumer.timed_by_ts(pages, settings.bounce_delay_ms, timeout_ms)
+    held = lookahead.hold(timed, "mid", timeout_ms, only_next=True, own_columns=["entry"])
 
-    def decide(released: DataFrame) -> DataFrame:
-        found = visits.detect_bounces(released, settings.bounce_timeout_ms, keys=["window_ms", "mid"])
-        return found.filter("is_own").select("entry.*", "outcome")
+    def write(released: DataFrame, number: int) -> None:
+        # Only a device's windows that hold an entry of their own need to be put in order.
+        is_open = F.col("entry").isNotNull()
+        with cached(released.join(released.filter(is_open).select(*stretch), stretch, "semi")) as relevant:
+            judged = visits.with_outcome(relevant, F.col("is_entry"), timeout_ms, stretch)
+            found = judged.filter(is_open & F.col("outcome").isNotNull()).select("entry.*", "outcome")
+            house.topic("bounces").append(found, batch_segment(number))
 
-    return StreamJob(consumer, held, append_to(house.topic("bounces"), decide), waits=True)
+    return StreamJob(consumer, held, write, waits=True)
 
 
 def entry_runs(house: Warehouse) -> StreamJob:
@@ -87,7 +90,7 @@ def entry_runs(house: Warehouse) -> StreamJob:
     consumer, settings = Consumer(house, "entry_runs"), house.settings
     pages = consumer.subscribe(house.pages()).select("mid", "ts", "seq", "last_page_id")
     within_ms = settings.bounce_timeout_ms
-    held = lookahead.hold(consumer.timed_by_ts(pages, settings.bounce_delay_ms), "mid", within_ms)
+    held = lookahead.hold(consumer.timed_by_ts(pages, settings.bounce_delay_ms, within_ms), "mid", within_ms)
 
     def decide(released: DataFrame) -> DataFrame:
         runs = visits.consecutive_matches(released, ["window_ms", "mid"], is_entry(), settings.run_lengths, within_ms)
@@ -100,20 +103,24 @@ def visitor_stats(house: Warehouse) -> StreamJob:
     """Store final visitor statistics from the page, unique-visit and bounce streams.
 
     Each input has its own watermark and the slowest one closes the windows, so the time taken to
-    detect a bounce never makes it late.
+    detect a bounce never makes it late. Without `wait_for_idle_inputs` the fastest input closes them,
+    and they stay open for at least as long as that detection can take in event time.
     """
     consumer, settings = Consumer(house, "visitor_stats"), house.settings
     sources = house.pages(), house.topic("unique_visits"), house.topic("bounces")
     measures = visitors.visitor_measures(*map(consumer.subscribe, sources))
-    timed = [consumer.timed_by_ts(rows, settings.visitor_delay_ms) for rows in measures]
-    statistics = visitors.aggregate_visitors(timed, settings)
-    return StreamJob(consumer, statistics, append_to(house.topic("visitor_stats")), waits=True)
+    is_eager = not settings.wait_for_idle_inputs
+    detection_ms = 2 * settings.bounce_timeout_ms + settings.bounce_delay_ms if is_eager else 0
+    delay_ms = max(settings.visitor_delay_ms, detection_ms)
+    timed = [consumer.timed_by_ts(rows, delay_ms, settings.window_ms) for rows in measures]
+    statistics, write = visitors.aggregate_visitors(timed, settings), append_to(house.topic("visitor_stats"))
+    return StreamJob(consumer, statistics, write, waits=True, follows_fastest=is_eager)
 
 
 def keyword_stats(house: Warehouse) -> StreamJob:
     """Store the final count of each searched keyword per window."""
     consumer, settings = Consumer(house, "keyword_stats"), house.settings
     occurrences = keywords.search_keywords(consumer.subscribe(house.pages()))
-    timed = consumer.timed_by_ts(occurrences, settings.visitor_delay_ms)
+    timed = consumer.timed_by_ts(occurrences, settings.visitor_delay_ms, settings.window_ms)
     statistics = keywords.aggregate_keywords(timed, settings)
     return StreamJob(consumer, statistics, append_to(house.topic("keyword_stats")), waits=True)
