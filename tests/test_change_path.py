@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -9,6 +10,10 @@ from tests.support import assert_rows, change, deliver, epoch_ms, fact, frame, r
 from tillflow import Settings, schemas
 from tillflow.operators import changes, history, routing
 from tillflow.plans import database
+from tillflow.queries.changes import dimension_drift_report
+from tillflow.sinks import dimension_store
+from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.streaming.database import route_database
 
 LIFE = [
     change(1, "brand", "c", {"id": 1, "tm_name": "x", "logo_url": "y"}),
@@ -150,3 +155,37 @@ def test_a_change_is_first_seen_by_the_poll_after_it(spark):
         polls.select("name", "first_poll", "next_poll"),
         [("leaves", None, date(2024, 3, 2)), ("joins", date(2024, 3, 1), None)],
     )
+
+
+def test_routing_removes_what_it_compacted_and_judges_unchanged_rules_once(warehouse, monkeypatch):
+    house, judged, judge = warehouse(), [], routing.judge_dimension_rules
+    monkeypatch.setattr(dimension_store, "KeyedTable", partial(KeyedTable, max_segments=2))
+    monkeypatch.setattr(routing, "judge_dimension_rules", lambda rules: judged.append(rules) or judge(rules))
+    deliver(house.input_dir, rule_changes=[rule(0, "t insert", "hbase", "dim_t", "id")])
+    job = route_database(house)
+    for seq in range(1, 5):
+        deliver(house.input_dir, db_changes=[change(seq, "t", "c", {"id": seq})])
+        job.catch_up()
+    assert house.dimension_store().table("dim_t").count() == 4
+    assert len((house.folder("dimensions") / "rows").names()) == 4 and len(judged) == 1
+
+
+def test_drift_lists_missing_and_extra_rows_and_stale_values(warehouse):
+    house = warehouse()
+    feed = [
+        change(1, "t", "c", {"id": 1, "code": "before the rule"}),
+        change(3, "t", "c", {"id": 2, "code": "deleted"}),
+        change(4, "t", "d", None, {"id": 2}),
+        change(5, "t", "c", {"id": 3, "code": "updated", "a": "", "b": "same"}),
+        change(6, "t", "u", {"id": 3, "code": "updated", "b": "same", "unlisted": 1}),
+        change(7, "t", "c", {"id": 4}),
+    ]
+    rules = [rule(2, "t insert", "hbase", "dim_t", "code,a,b", sink_pk="code")]
+    assert_rows(
+        dimension_drift_report(house.spark, deliver(house.input_dir, db_changes=feed * 2, rule_changes=rules)),
+        [
+            ("dim_t", "before the rule", None, "missing_row", None, None),
+            ("dim_t", "deleted", None, "extra_row", None, None),
+            ("dim_t", "updated", "a", "stale_value", "", None),
+        ],
+    )

@@ -1,8 +1,10 @@
 """Cleaning, unique visits, bounces and visitor statistics. The broken lines are made up."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, deliver, epoch_ms, frame, instant, line, page, time_text
@@ -142,3 +144,49 @@ def test_a_load_corrects_the_days_it_touches_and_leaves_the_others_unwritten(war
         ),
         [("2024-03-01", None, 3, 1, 2, 2, "2024-03-03"), ("2024-03-02", None, 1, 0, 1, 1, "2024-03-02")],
     )
+
+
+def test_outputs_of_other_inputs_layering_or_settings_are_never_reused(warehouse, tmp_path):
+    house = warehouse()
+    traffic.unique_visits(house)
+    traffic.unique_visits(house)
+    others = {
+        "inputs": replace(house, input_dir=str(tmp_path)),
+        "locations": replace(house, locations={"page_log": str(tmp_path)}),
+        "settings": warehouse(time_zone="UTC"),
+    }
+    for part, other in others.items():
+        with pytest.raises(RuntimeError, match=f"with other {part};"):
+            traffic.unique_visits(other)
+    with pytest.raises(RuntimeError, match="unique_visits wrote to .* with other layering;"):
+        rebuilds.raw_log_to_visitor_stats(house)
+    assert house.read("visitor_stats").isEmpty()
+
+
+def test_messages_keep_the_shape_of_their_lines_and_all_unknown_fields(warehouse):
+    house, extra = warehouse(), {"deep": [{"n": 12345678901234567, "x": 1.25, "t": "7"}]}
+    shown = [{"item": 7, "page_id": "own", "extra": extra}, "{}", None]
+    lines = [
+        log_line(1, 0, start={}, extra=extra),
+        log_line(2, 1, page={"page_id": "home", "extra": extra}, displays=shown),
+        log_line(3, 2, page={"last_page_id": "home"}, displays=[{"page_id": "own"}]),
+        log_line(4, 60, page={}),
+        log_line(5, 61),
+        line(6, "no JSON"),
+    ]
+    deliver(house.input_dir, app_log=lines)
+    traffic.log_messages(house)
+    traffic.log_messages.__wrapped__(house)
+
+    def whole(seq):
+        body = json.loads(lines[seq - 1]["payload"])
+        return body | {"common": body["common"] | {"is_new": "1" if seq == 1 else "0"}}
+
+    topics = {"dwd_start_log": [1], "dwd_page_log": [2, 3, 4, 5], "dwm_unique_visit": [2], "dwm_user_jump_detail": [4]}
+    expected = {(topic, seq, 0): whole(seq) for topic, positions in topics.items() for seq in positions}
+    displays = {(2, 1): shown[0], (2, 2): {}, (2, 3): {}}
+    expected |= {("dwd_display_log", *place): body | {"page_id": "home"} for place, body in displays.items()}
+    expected["dwd_display_log", 3, 1] = {"page_id": None}
+    messages = house.read("log_messages").collect()
+    assert {(row.topic, row.seq, row.pos): json.loads(row.payload) for row in messages} == expected
+    assert len(messages) == len(expected) and house.read("dirty_log").count() == 1

@@ -2,7 +2,7 @@ import random
 
 from tests.support import assert_rows, deliver, frame, page
 from tillflow.operators.segmentation import segment
-from tillflow.queries.statistics import segmented_keyword_stats
+from tillflow.queries.statistics import dictionary_keyword_stats, segmented_keyword_stats
 
 
 def longest_first(text, vocabulary):
@@ -33,3 +33,10 @@ def test_searches_are_split_into_the_words_of_product_names(spark, tmp_path):
     skus = [{"id": 1, "sku_name": "Acme 运动鞋 新款"}, {"id": 2, "sku_name": "运动 bag"}, {"id": 3}]
     counts = segmented_keyword_stats(spark, deliver(tmp_path, page_log=pages, sku_info=skus))
     assert_rows(counts.select("keyword", "ct"), {"acme": 1, "新款": 1, "运动鞋": 2, "42": 1, "超级": 1, "运动": 1}.items())
+
+
+def test_typed_searches_are_split_by_the_usable_words_of_a_list(spark, tmp_path):
+    searches = [page(seq, 0, item=text) for seq, text in enumerate(["新款运动鞋4K", "运动，新款", "！", "", None])]
+    words = [{"id": n, "word": word} for n, word in enumerate([" 运动鞋\u3000", "运动", "运动", "新款", "款运x", "", None])]
+    counts = dictionary_keyword_stats(spark, deliver(tmp_path, search_log=searches, word_list=words))
+    assert_rows(counts.select("keyword", "ct"), {"新款": 2, "运动鞋": 1, "4k": 1, "运动": 1}.items())

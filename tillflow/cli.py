@@ -10,13 +10,16 @@ from dataclasses import fields
 from datetime import date
 from typing import Any, get_args, get_origin
 
+from pyspark.sql.types import StructType
+
 from tillflow.plans.traffic import load_traffic_day
 from tillflow.queries.shared import SETTINGS_OPTION
 from tillflow.registry import BATCH_JOBS, STREAM_JOBS, named_queries
 from tillflow.session import build_session
 from tillflow.settings import SECOND_MS, Settings
 from tillflow.sinks.console import follow, preview
-from tillflow.streaming.job import Consumer, catch_up_in_turn
+from tillflow.streaming.declared import DeclaredTable, capture_table
+from tillflow.streaming.job import Consumer, StreamJob, catch_up_in_turn
 from tillflow.streaming.live import Running, warehouse_stages
 from tillflow.warehouse import FAMILIES, INPUTS, OUTPUTS, Warehouse
 
@@ -54,7 +57,16 @@ def _load_day(house: Warehouse, given: argparse.Namespace) -> None:
 
 
 def _run_streams(house: Warehouse, given: argparse.Namespace) -> None:
-    stages = [[STREAM_JOBS[name](house)] for name in given.jobs] or warehouse_stages(house)
+    _run_stages([[STREAM_JOBS[name](house)] for name in given.jobs] or warehouse_stages(house), given)
+
+
+def _capture(house: Warehouse, given: argparse.Namespace) -> None:
+    table = DeclaredTable(house.settings.database, given.table, StructType.fromDDL(given.columns), given.key)
+    snapshot = house.spark.read.parquet(given.snapshot) if given.snapshot else None
+    _run_stages([[capture_table(house, table, snapshot)]], given)
+
+
+def _run_stages(stages: Sequence[Sequence[StreamJob]], given: argparse.Namespace) -> None:
     if given.drain or given.catch_up:
         catch_up_in_turn(stages, drain=given.drain)
     else:
@@ -133,6 +145,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
     command("warehouse", "run the ten chained streams from raw inputs to statistics", *streaming)
 
+    capture = command("capture", "publish any table's rows as additions and retractions", _capture, *streaming[1:])
+    capture.add_argument("table", help="name of the table in the database")
+    capture.add_argument("columns", help="columns to read, such as 'id bigint, price decimal(16, 2)'")
+    capture.add_argument("--key", default="id", help="column without which a row is skipped")
+    capture.add_argument("--snapshot", metavar="PATH", help="Parquet copy of the table as of --snapshot-time")
+
     advance = command("advance", "tell streams that event time has passed on idle inputs", _advance, "state", [])
     advance.add_argument("jobs", nargs="+", choices=STREAM_JOBS, metavar="JOB")
     advance.add_argument("--to-ms", type=int, required=True, help="the event time reached, in epoch milliseconds")

@@ -1,5 +1,7 @@
 """Queries on the business database's changes, its routing rules and its dimensions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,16 @@ from tillflow.operators.records import decode_records as decode
 from tillflow.operators.rows import union_all
 from tillflow.plans import database as batch
 from tillflow.queries.shared import open_warehouse
+from tillflow.reports.drift import dimension_drift
+from tillflow.schemas import LONG, MONEY, TEXT, record
 from tillflow.streaming import dashboards
 from tillflow.streaming import database as live
+from tillflow.streaming.declared import DeclaredTable, capture_table
 from tillflow.streaming.replay import run_to_end
 
+_SKUS = DeclaredTable("shop", "sku_info", record(id=LONG, sku_name=TEXT, price=MONEY, tm_id=LONG))
+_ORDERS = DeclaredTable("shop", "order_info", record(id=LONG, order_status=TEXT, total_amount=MONEY, out_trade_no=LONG))
+
 
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes that the capture stream publishes, with each image as one line of text."""
@@ -56,7 +64,7 @@ def snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return house.read("captured_rows").select(
         "phase",
         "seq",
-        typed_field(image, "id", schemas.LONG).alias("id"),
+        typed_field(image, "id", LONG).alias("id"),
         F.col("type").alias("change_type"),
         *(typed_field(image, name).alias(name) for name in ("user_name", "user_level", "gender", "birthday")),
     )
@@ -69,6 +77,24 @@ def to_retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return house.read("trademark_updates")
 
 
+def capture_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products from their snapshot on, and orders, as typed additions and retractions."""
+    house = open_warehouse(spark, data_dir)
+    jobs = partial(capture_table, table=_SKUS, snapshot=house.seed("sku_info")), partial(capture_table, table=_ORDERS)
+    run_to_end(house, ["db_changes"], jobs)
+    return union_all(
+        table.output(house).read().select(F.lit(table.name).alias("table_name"), "*") for table in (_SKUS, _ORDERS)
+    )
+
+
+def dimension_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the stored dimensions differ from the database's current rows."""
+    house = open_warehouse(spark, data_dir)
+    run_to_end(house, ["db_changes"], [live.route_database, live.mirror_database])
+    store, mirror = house.dimension_store(), live.mirror(house).read()
+    return dimension_drift(store.records(), store.layout_rows(), house.read("rule_changes"), mirror)
+
+
 def changelog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database's current rows in the mirror that its change stream keeps, deletes applied."""
     house = open_warehouse(spark, data_dir)

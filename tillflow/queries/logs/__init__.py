@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.documents import parse_image
 from tillflow.functions.pages import is_entry
 from tillflow.operators import logs, visits
 from tillflow.operators.rows import union_all
@@ -40,6 +41,15 @@ def clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.fillna({"pos": 0}).select("seq", "pos", "log_kind", *device, *page, "payload")
 
 
+def log_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the five log topics in the app's nested JSON, with the names of its fields."""
+    house = open_warehouse(spark, data_dir)
+    batch.log_messages(house)
+    body = F.col("payload")
+    names = F.array_join(F.sort_array(F.array_distinct(F.map_keys(parse_image(body)))), ",")
+    return house.read("log_messages").select("topic", "seq", "pos", names.alias("field_names"), body.alias("body"))
+
+
 def first_day_new_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean line's new-visitor flag if a device stays new for its whole first day."""
     house = open_warehouse(spark, data_dir)

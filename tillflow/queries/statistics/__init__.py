@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions.numbers import money_total, total
 from tillflow.functions.times import date_of
-from tillflow.operators.keyword_stats import aggregate_keywords, search_keywords
+from tillflow.operators.keyword_stats import aggregate_keywords, search_keywords, typed_keywords
 from tillflow.operators.rows import union_all
-from tillflow.operators.segmentation import segment, vocabulary_of
+from tillflow.operators.segmentation import listed_vocabulary, segment, vocabulary_of
 from tillflow.plans import rebuilds, sales, traffic
 from tillflow.queries.shared import open_warehouse
 from tillflow.streaming import dashboards
@@ -82,6 +82,13 @@ def segmented_keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_keywords(words, house.settings)
 
 
+def dictionary_keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keywords of searches typed in Chinese per window, split into the longest words of a word list."""
+    house = open_warehouse(spark, data_dir)
+    words = segment(typed_keywords(house.read("search_log")), "keyword", listed_vocabulary(house.read("word_list")))
+    return aggregate_keywords(words, house.settings)
+
+
 def product_keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clicks, cart additions and orders that the words of product names earn per window."""
     house = open_warehouse(spark, data_dir)

@@ -19,6 +19,7 @@ def _by_name(*functions: Callable) -> dict[str, Callable]:
 
 BATCH_JOBS = _by_name(
     traffic.clean_logs,
+    traffic.log_messages,
     traffic.unique_visits,
     traffic.bounces,
     traffic.visitor_stats,
