@@ -8,7 +8,7 @@ from tillflow.operators import history
 from tillflow.operators.changes import capture_changes, identified, since_snapshot
 from tillflow.operators.rows import spread
 from tillflow.plans.layers import ChangeRouter
-from tillflow.plans.restart import once
+from tillflow.plans.restart import once, once_from_raw
 from tillflow.sinks.dimension_store import Layout
 from tillflow.sources.topics import BACKFILL
 from tillflow.warehouse import Warehouse
@@ -17,7 +17,7 @@ from tillflow.warehouse import Warehouse
 _SEED_SEQ = -(2**63)
 
 
-@once
+@once_from_raw
 def ingest_changes(house: Warehouse) -> None:
     """Publish the raw change feed as uniform envelopes."""
     house.topic("change_envelopes").append(capture_changes(house.read("db_changes"), house.settings))
@@ -56,7 +56,7 @@ def sku_price_events(house: Warehouse) -> DataFrame:
     return history.price_events(house.seed("sku_info"), capture_changes(feed, house.settings, ["sku_info"]))
 
 
-@once
+@once_from_raw
 def sku_price_history(house: Warehouse) -> None:
     """Store the periods in which each product kept one price."""
     house.topic("sku_price_history").append(history.price_history(sku_price_events(house)))

@@ -42,6 +42,11 @@ def once(job: BatchJob, name: str | None = None) -> BatchJob:
     return run
 
 
+def once_from_raw(job: BatchJob) -> BatchJob:
+    """`once` for a job that reads raw inputs only, and so gives the same with and without layering."""
+    return wraps(job)(lambda house: once(job)(house.layered()))
+
+
 def _wiring(house: Warehouse) -> dict[str, object]:
     return {
         "inputs": Folder(house.spark, house.input_dir).uri,

@@ -12,7 +12,7 @@ from tillflow.operators import keyword_stats as keywords
 from tillflow.operators import logs, messages, visits
 from tillflow.operators import visitor_stats as visitors
 from tillflow.plans.layers import publish_clean_logs
-from tillflow.plans.restart import once
+from tillflow.plans.restart import once, once_from_raw
 from tillflow.reports.sketches import daily_device_sketches
 from tillflow.schemas import LONG, RAW_LINE, TEXT, record
 from tillflow.sinks.daily_totals import DailyTotals
@@ -21,7 +21,7 @@ from tillflow.storage import Scratch
 from tillflow.warehouse import Warehouse
 
 
-@once
+@once_from_raw
 def clean_logs(house: Warehouse) -> None:
     """Quarantine dirty log lines, repair the new-visitor flag, and split the rest by kind."""
     with Scratch() as scratch:
@@ -29,7 +29,7 @@ def clean_logs(house: Warehouse) -> None:
         publish_clean_logs(house, log, logs.first_claims(log), BACKFILL)
 
 
-@once
+@once_from_raw
 def log_messages(house: Warehouse) -> None:
     """Publish starts, pages, impressions, unique visits and bounces in the app's own nested JSON."""
     clean_logs(house)
