@@ -14,10 +14,10 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.tables import literal_table, packed, text_hash, unpacked
-from tillflow.operators.rows import detached, join_null_safe, long_array, with_range_number
+from tillflow.llm.tables import literal_table, one_of_each, text_hash, unpacked
+from tillflow.operators.rows import detached, join_null_safe, with_range_number
 from tillflow.operators.sequences import sum_so_far, with_running
-from tillflow.storage import materialize
+from tillflow.storage import Scratch, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _PLAN = "number int, source string, source_size long, target double, words long"
@@ -72,13 +72,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> Mixture:
     separate documents. The mix depends on the rows and the recipe alone, not on partitioning.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sized = materialize(docs.select("doc_id", text_hash(), F.col("source").cast("string"), size.alias("size")))
-    sources = _plan(sized, recipe)
-    plan = F.broadcast(literal_table(docs.sparkSession, _PLAN, sources))
-
-    draw = F.xxhash64("doc_id", "text_hash", F.lit(recipe.seed))
-    shuffled = join_null_safe(sized, plan, ["source"]).withColumn("draw", draw)
-    laid_out = materialize(with_running(shuffled, ["number"], ["draw", "doc_id"], end=sum_so_far(F.col("size"))))
+    with Scratch() as scratch:
+        sized = scratch.table(docs.select(*_identity(), size.alias("size")))
+        sources = _plan(sized, recipe)
+        plan = F.broadcast(literal_table(docs.sparkSession, _PLAN, sources))
+        draw = F.xxhash64("doc_id", "text_hash", F.lit(recipe.seed))
+        shuffled = join_null_safe(sized, plan, ["source"]).withColumn("draw", draw)
+        laid_out = materialize(with_running(shuffled, ["number"], ["draw", "doc_id"], end=sum_so_far(F.col("size"))))
     blocks = [-(-words // recipe.block_words) for *_, words in sources]
     pieces = _cut(laid_out, recipe).join(_schedule(docs.sparkSession, blocks), ["number", "block"])
 
@@ -98,14 +98,17 @@ def resample_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     The one document per source at which the target is reached counts if at least half of it is taken.
     Rows that agree in id, text and source are copies, and any of them stands for all.
     """
-    identity = ["doc_id", "text_hash", "source"]
     used = mix_sources(docs, recipe).usage.filter(F.col("taken") > 0)
-    copies = used.groupBy(*identity).agg(F.sum(F.round(F.col("taken") / F.col("size")).cast("long")).alias("copies"))
-    rows = packed(docs).withColumn("source", F.col("row.source").cast("string"))
-    wanted = join_null_safe(rows, copies.filter(F.col("copies") > 0), identity).dropDuplicates(identity)
+    times = F.round(F.col("taken") / F.col("size")).cast("long")
+    copies = used.groupBy(F.struct("doc_id", "text_hash", "source").alias("identity")).agg(F.sum(times).alias("copies"))
+    wanted = one_of_each(docs, *_identity()).join(copies.filter(F.col("copies") > 0), "identity")
     return unpacked(wanted.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
+def _identity() -> list[Column]:
+    return [F.col("doc_id"), text_hash(), F.col("source").cast("string").alias("source")]
+
+
 def _plan(sized: DataFrame, recipe: Recipe) -> list[tuple]:
     totals = sized.groupBy("source").agg(F.sum("size")).limit(recipe.max_sources + 1).collect()
     if len(totals) > recipe.max_sources:

@@ -24,9 +24,9 @@ from xxhash import xxh3_128_digest
 
 from tillflow.llm.batches import map_rows, utf8
 from tillflow.llm.odd_sketches import Similarity, band_keys, differing_bits, minhash_samples, odd_sketch
-from tillflow.llm.tables import packed, probably_among, text_hash, unpacked
+from tillflow.llm.tables import one_of_each, probably_among, text_hash, unpacked
 from tillflow.operators.graphs import connected_components
-from tillflow.operators.rows import detached, join_null_safe, top_per_key
+from tillflow.operators.rows import detached, top_per_key
 from tillflow.storage import Scratch, materialize
 
 _ROW = ["doc_id", "text_hash"]
@@ -57,17 +57,16 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
             linked.join(detached(smallest), "component").select("fingerprint", "smallest"), "fingerprint", "left"
         )
         component = F.coalesce("smallest", "first", "doc_id")
-        return materialize(
-            signatures.join(detached(named), "fingerprint", "left").select(
-                *_ROW, "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-            )
-        )
+        verdict = component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+        judged = signatures.join(detached(named), "fingerprint", "left")
+        return materialize(judged.select(*_ROW, "n_shingles", *verdict))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The row of `docs` that is kept of each group. Of rows with the same id and text, one stays."""
-    kept = group_near_duplicates(docs, similarity).filter("kept").select(*_ROW)
-    return unpacked(join_null_safe(packed(docs).dropDuplicates(_ROW), kept, _ROW, "left_semi"))
+    kept = group_near_duplicates(docs, similarity).filter("kept").select(F.struct(*_ROW).alias("identity"))
+    rows = one_of_each(docs, F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+    return unpacked(rows.join(kept.distinct(), "identity", "left_semi"))
 
 
 @dataclass(frozen=True)
@@ -142,7 +141,8 @@ class _Search:
 
         fetched = probably_among(self.texts, "doc_id", suspects).dropDuplicates(_ROW).join(suspects, _ROW)
         tiles = fetched.select("tile", "seat", "component", "partners", "text").repartition("tile")
-        edges = map_rows(tiles.sortWithinPartitions("tile", "seat"), partial(_confirm, self.similarity), "a long, b long")
+        confirm = partial(_confirm, self.similarity)
+        edges = map_rows(tiles.sortWithinPartitions("tile", "seat"), confirm, "a long, b long")
         return connected_components(edges, self.scratch.table)
 
 

@@ -44,10 +44,8 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    weight = F.greatest(size.cast("long"), F.lit(1))
-    placed = materialize(
-        rows.select(F.struct("*").alias("row"), weight.alias("size"), F.xxhash64(group).alias("key"), order.alias("tie"))
-    )
+    placing = F.greatest(size.cast("long"), F.lit(1)).alias("size"), F.xxhash64(group).alias("key"), order.alias("tie")
+    placed = materialize(rows.select(F.struct("*").alias("row"), *placing))
     with Scratch() as scratch:
         groups = scratch.table(placed.groupBy("key").agg(F.sum("size").alias("size")))
         starts = _shard_starts(groups, shards, resolution)

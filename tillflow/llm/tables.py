@@ -70,6 +70,14 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), "doc_id", text_hash())
 
 
+def one_of_each(docs: DataFrame, *identity: Column) -> DataFrame:
+    """One document as a struct `row` per struct `identity`.
+
+    Structs are equal also where they hold nulls, so a join on it needs no further shuffle of the documents.
+    """
+    return docs.select(F.struct("*").alias("row"), F.struct(*identity).alias("identity")).dropDuplicates(["identity"])
+
+
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     """The fields of the struct `row`, followed by `results`, which replace fields of the same name."""
     names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
