@@ -52,7 +52,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, lane_size: int = 2048
     """
     if not 8 <= min_length <= _PIECE_BYTES // 2:
         raise ValueError(f"min_length must lie between 8 and {_PIECE_BYTES // 2}")
-    all_texts = docs.select(F.col("doc_id").cast("long"), utf8("text"))
+    # All joins share one shuffle of the texts. Even an idle cast of the id would keep Spark from seeing that.
+    all_texts = docs.select("doc_id", utf8("text"))
     texts = all_texts.filter(F.col("doc_id").isNotNull())
 
     anchors = texts.mapInArrow(partial(_count_anchors, min_length), "doc_id long, anchor long, count long")
@@ -79,7 +80,6 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, lane_size: int = 2048
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("variant", "start", "stop")).alias("cuts"))
     )
-    # This join reuses the first one's shuffle of the texts.
     marked = texts.join(removed, "doc_id", "left").unionByName(
         all_texts.filter(F.col("doc_id").isNull()), allowMissingColumns=True
     )
