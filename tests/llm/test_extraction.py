@@ -30,7 +30,11 @@ MUTE = [
     "<div>{menu}</div><div><div><h1>{title}</h1>{first}{rest}</div><div><h3>Readers</h3>{comments}</div></div>"
     "<div>{advert}</div><div><p>{notice}</p></div>",
     "<div class='top'>{notice}</div><div class='x'><h2>{title}</h2>{first}{rest}<div>{comments}</div></div>",
+    "<div class='a1'><p>{notice}</div><header><h1>{title}</h1></header><div class='a2'>{first}"
+    "<div class='a3'>{advert}</div>{rest}</div><div class='a4'><p>{advert}</div>",
 ]
+# Class names that differ on every page.
+UNSTEADY = "<div class='a{name}'>{menu}</div><div class='b{name}'><h1>{title}</h1>{first}{rest}</div><p>{notice}"
 
 
 def wrapper_of(*pages):
@@ -47,6 +51,7 @@ def made_page(layout, seed):
     forms = ["<p>{}</p>"] * 3 + ["<h3>{}</h3>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]
     comments = (f"<div><div class='by'>{text(2)}</div><p>{text(90)}</p></div>" for _ in range(dice.randrange(5)))
     html = layout.format(
+        name=f"{seed:x}",
         title=title,
         first=f"<p>{blocks[0]}</p><p>{blocks[1]}</p>",
         rest="".join(dice.choice(forms).format(block) for block in blocks[2:]),
@@ -98,6 +103,7 @@ def test_a_wrapper_has_a_slot_for_every_text_of_its_pages(token_lists):
 
 def test_articles_are_found_in_every_layout_whatever_the_partitioning(spark):
     sites = [(layout, count) for layout in TELLING for count in (1, 2, 30)] + [(layout, 12) for layout in MUTE]
+    sites += [(UNSTEADY, 10), (UNSTEADY, 99)]
     made = [
         (100 * site + n, f"https://site{site}.example/{n}", *made_page(layout, 100 * site + n))
         for site, (layout, count) in enumerate(sites)
@@ -108,6 +114,17 @@ def test_articles_are_found_in_every_layout_whatever_the_partitioning(spark):
     assert_rows(infer_wrappers(pages.repartition(7)), infer_wrappers(pages.coalesce(1)))
 
 
+def test_a_wrapper_stays_small_however_many_names_its_pages_make_up():
+    assert len(wrappers.members(wrapper_of(*(f"<div class='n{n}x'>a</div>" for n in range(600))).children)) < 200
+
+
+def test_a_site_may_have_several_layouts_and_pages_without_an_article(spark):
+    made = [made_page(layout, seed) for seed, layout in enumerate([*TELLING[:2], MUTE[0]] * 6)]
+    made.append((f"<div class='xb'>{prose(0, 25)}</div>", ""))
+    pages = frame(spark, PAGES, [(n, "http://one.example", html) for n, (html, _) in enumerate(made)])
+    assert_rows(extract_text(pages).drop("url"), [(n, text) for n, (_, text) in enumerate(made)])
+
+
 def test_odd_pages_have_a_defined_text(spark):
     long, copied = [f"paragraph {n}" for n in range(20_000)], made_page(TELLING[0], 1)
     cases = [

@@ -94,10 +94,10 @@ def _is_record(term: Term) -> bool:
 
 
 def _recurring(parts: list[Term]) -> list[bool]:
-    """Which siblings are of a kind that occurs several times in a row, or with the same class."""
+    """Which siblings are of a kind that a page has several of."""
     kinds = [(part.label, tuple(child.label for child in members(part.children)[:1])) for part in parts]
     counts = Counter(kinds)
-    return [part.repeated or counts[kind] > 1 for part, kind in zip(parts, kinds)]
+    return [part.repeated and part.count > part.pages or counts[kind] > 1 for part, kind in zip(parts, kinds)]
 
 
 def _weight(term: Term) -> float:
@@ -110,14 +110,14 @@ def _weight(term: Term) -> float:
 
 
 def _prose_weight(term: Term) -> float:
-    """The weight of an element's own prose, and part of that of the elements in it."""
-    parts, total = _parts(term), 0.0
+    """The weight of an element's own prose, and part of that of the weightiest element in it."""
+    parts, own, inner = _parts(term), 0.0, 0.0
     for part, recurs in zip(parts, _recurring(parts)):
         if _is_prose(part) or recurs and not _is_record(part):
-            total += _weight(part)
+            own += _weight(part)
         else:
-            total += _prose_weight(part) * (0.1 if recurs else 0.5)
-    return total
+            inner = max(inner, _prose_weight(part) * (0.1 if recurs else 0.5))
+    return own + inner
 
 
 def _places(path: Path) -> Iterator[Path]:
@@ -136,27 +136,32 @@ def _promise(path: Path) -> float:
 
 
 def _content(region: Term) -> Iterator[Term]:
-    """The slots of a region, without furniture, link lists, template text and records beside its prose."""
-    if region.label == TEXT:
-        yield region
-        return
+    """The slots of a region, without furniture, link lists, template text and what stands beside its prose."""
     parts = _parts(region)
-    recurring = _recurring(parts)
     # Where nothing varies, the pages are copies of one article rather than all template.
     is_copied = all(map(_is_template, parts))
     varying = {part.label for part in parts if (is_copied or not _is_template(part)) and not _is_links(part)}
-    records = [recurs and _is_record(part) or _lists_records(part) for part, recurs in zip(parts, recurring)]
+    extras = [_is_extra(part, recurs, region) for part, recurs in zip(parts, _recurring(parts))]
     has_prose = any(
-        _weight(part) and tag_of(part.label) not in HEADINGS and not listed for part, listed in zip(parts, records)
+        _weight(part) and tag_of(part.label) not in HEADINGS and not is_extra for part, is_extra in zip(parts, extras)
     )
-    for part, listed in zip(parts, records):
+    for part, is_extra in zip(parts, extras):
         tag = tag_of(part.label)
         if tag == "h1" or tag in HEADINGS and not _is_template(part):
             yield from _slots(part)
-        elif part.label in varying and not (listed and has_prose):
-            yield from _slots(part) if tag == "table" and _is_prose(part) else _content(part)
-    if tag_of(region.label) == "article":
-        yield from (slot for part in members(region.children) if _is_furniture(part) for slot in _titles(part))
+        elif part.label in varying and not (is_extra and has_prose):
+            yield from _slots(part) if tag in (TEXT, "p", "table") and _is_prose(part) else _content(part)
+    # A title may sit in a header. Outside an article element, it must be seen to vary, or it names the site.
+    titles = (slot for part in members(region.children) if _is_furniture(part) for slot in _titles(part))
+    yield from (slot for slot in titles if tag_of(region.label) == "article" or slot.texts.bit_count() > 1)
+
+
+def _is_extra(part: Term, recurs: bool, region: Term) -> bool:
+    """Whether a part is a list of records or one of them, or a small named box of bare text."""
+    is_box = not _is_prose(part) and "." in part.label and all(inner.label == TEXT for inner in _parts(part))
+    if is_box and sum(_weight(other) for other in _parts(region) if other.label == part.label) < _weight(region) / 3:
+        return True
+    return recurs and _is_record(part) or _lists_records(part)
 
 
 def _lists_records(term: Term) -> bool:
@@ -181,8 +186,8 @@ def _outside_title(path: Path) -> list[Term]:
     siblings = members(path[-2].children)
     place = next(place for place, sibling in enumerate(siblings) if sibling is path[-1])
     for sibling in reversed(siblings[max(place - 3, 0) : place]):
-        is_site_name = _is_template(sibling) and not _is_template(path[-1])
-        if not _is_furniture(sibling) and not is_site_name and (titles := _titles(sibling)):
+        may_name_site = _is_furniture(sibling) or _is_template(sibling) and not _is_template(path[-1])
+        if titles := [slot for slot in _titles(sibling) if not may_name_site or slot.texts.bit_count() > 1]:
             # A title with much other text beside it heads that text instead.
             return titles if _weight(sibling) <= 2 * sum(map(_weight, titles)) else []
     return []

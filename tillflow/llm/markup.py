@@ -30,9 +30,9 @@ _IMPLIED_ENDS = {
 # Words in a class, id or role that name something other than an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog foot footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer header login masthead "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _MAX_DEPTH = 48
 
@@ -45,7 +45,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _TELLING = re.compile("class|id|role|style|hidden|itemprop", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"[-_]\d{3,}$")
+# Letters that follow a digit are part of a hash rather than a word.
+_NAME_WORD = re.compile("(?<![0-9a-z])[a-z]+|[A-Z][a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -79,7 +81,7 @@ def tokenize(html: str) -> Page:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """The tag, with the first class or id that has no digit, as those with one tend to differ by page."""
+    """The tag, named after its first class or else its id. Serial numbers, which differ by page, are left out."""
     is_furniture, name = tag in _FURNITURE_BLOCKS or tag in _FURNITURE_INLINE, ""
     if attributes and _TELLING.search(attributes):
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
@@ -87,7 +89,9 @@ def _label(tag: str, attributes: str) -> str:
         words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
         is_furniture |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         is_furniture |= tag != "h1" and not words.isdisjoint(_FURNITURE_WORDS)
-        name = next((f".{name}" for name in names if not any(map(str.isdigit, name))), "")
+        classes = [name for name in values.get("class", "").split() if not _SERIAL_NUMBER.search(name)]
+        ids = [name for name in values.get("id", "").split() if not any(map(str.isdigit, name))]
+        name = next((f".{name}" for name in classes + ids), "")
         if values.get("role") == "main" or values.get("itemprop") == "articleBody":
             tag = "main"
     return FURNITURE * is_furniture + tag + name

@@ -8,8 +8,7 @@ Merialdo, "RoadRunner", 2001.
 
 import json
 import zlib
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -21,6 +20,8 @@ TEXT_BITS = 256
 _LONGEST_PERIOD = 6
 # More siblings than this are taken for repetitions unseen, which keeps every alignment small.
 _WIDEST = 64
+# A group has at most so many members, which is more than there are labels without a name.
+_MOST_KINDS = 96
 _GENERIC_TAGS = frozenset(("div", "section", "table", "tr", "td"))
 
 
@@ -90,9 +91,12 @@ def match_slots(wrapper: Term | None, page: Term) -> Iterator[Term | None]:
     terms = wrapper.children if wrapper else ()
     for child, place in zip(page.children, _align(terms, page.children)):
         choices = members(terms) if place is None else members(terms[place : place + 1])
+        if all(term.label != child.label for term in choices):
+            child = _unnamed(child)
         choices = [term for term in choices if term.label == child.label]
-        best = max(choices, key=lambda term: _likeness(term, child)) if choices[1:] else next(iter(choices), None)
-        yield from match_slots(best, child)
+        if len(choices) > 1:
+            choices.sort(key=lambda term: (len(_outline(child) - _outline(term)), -_likeness(term, child)))
+        yield from match_slots(next(iter(choices), None), child)
 
 
 def members(terms: Sequence[Term]) -> list[Term]:
@@ -226,12 +230,28 @@ def _fold(terms: Sequence[Term], eager: bool = False) -> tuple[Term, ...]:
 
 def _repetition(terms: Sequence[Term], same_pages: bool) -> Term:
     """One repeated term that matches any run of `terms`."""
-    by_label: dict[str, list[Term]] = {}
-    for member in members(terms):
-        by_label.setdefault(member.label, []).append(member)
-    united = [
-        reduce(lambda ours, theirs: generalise(ours, theirs, same_pages), alike)._replace(repeated=True)
-        for alike in by_label.values()
-    ]
+    united = _united(members(terms), _echoes, same_pages)
+    # So many kinds mean that names, or even structures, are made up page by page, and tell nothing.
+    if united is None:
+        unnamed = list(map(_unnamed, members(terms)))
+        united = _united(unnamed, _echoes, same_pages) or _united(unnamed, _likeness, same_pages)
     optional = (all if same_pages else any)(term.optional for term in terms)
     return (Term(GROUP, tuple(united), repeated=True) if united[1:] else united[0])._replace(optional=optional)
+
+
+def _united(terms: Sequence[Term], are_alike: Callable[[Term, Term], float], same_pages: bool) -> list[Term] | None:
+    """One repeated term for each kind among `terms`, or None if there are too many kinds."""
+    kinds: list[Term] = []
+    for term in terms:
+        place = next((place for place, kind in enumerate(kinds) if are_alike(kind, term)), None)
+        if place is not None:
+            kinds[place] = generalise(kinds[place], term, same_pages)
+        elif len(kinds) < _MOST_KINDS:
+            kinds.append(term._replace(repeated=True))
+        else:
+            return None
+    return kinds
+
+
+def _unnamed(term: Term) -> Term:
+    return term._replace(label=term.label.partition(".")[0], children=tuple(map(_unnamed, term.children)))
