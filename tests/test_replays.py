@@ -169,6 +169,8 @@ def restarted(request, spark, odd_dir):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(replay, "_PacedJob", RestartedJob)
+        for package in ("changes", "events", "logs", "statistics"):
+            patch.setattr(f"tillflow.queries.{package}.run_in_any_order", replay.run_to_end)
         with checks_in_background(request, check) as done:
             yield done
 

@@ -18,7 +18,7 @@ from tillflow.schemas import LONG, MONEY, TEXT, record
 from tillflow.streaming import dashboards
 from tillflow.streaming import database as live
 from tillflow.streaming.declared import DeclaredTable, capture_table
-from tillflow.streaming.replay import run_to_end
+from tillflow.streaming.replay import run_in_any_order
 
 _SKUS = DeclaredTable("shop", "sku_info", record(id=LONG, sku_name=TEXT, price=MONEY, tm_id=LONG))
 _ORDERS = DeclaredTable("shop", "order_info", record(id=LONG, order_status=TEXT, total_amount=MONEY, out_trade_no=LONG))
@@ -27,7 +27,7 @@ _ORDERS = DeclaredTable("shop", "order_info", record(id=LONG, order_status=TEXT,
 def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes that the capture stream publishes, with each image as one line of text."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["db_changes"], live.ingest_changes)
+    run_in_any_order(house, ["db_changes"], live.ingest_changes)
     return house.read("change_envelopes").select(
         "seq",
         F.col("database").alias("database_name"),
@@ -41,7 +41,7 @@ def ingest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the routing stream sent each change, and which of its fields were kept."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["db_changes"], live.route_database)
+    run_in_any_order(house, ["db_changes"], live.route_database)
     facts = house.read("facts").withColumn("route", F.lit("fact"))
     kept = F.when(F.col("sink_table").isNotNull(), describe_image(parse_image(F.col("payload"))))
     return union_all([facts, house.read("routing_notes")]).select(
@@ -52,14 +52,14 @@ def route_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the dimension tables that the routing stream maintains."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["db_changes"], live.route_database)
+    run_in_any_order(house, ["db_changes"], live.route_database)
     return house.dimension_store().cells()
 
 
 def snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table captured from scratch: its existing rows, then its changes."""
     house = open_warehouse(spark, data_dir, tables=("user_info",))
-    run_to_end(house, ["db_changes"], live.snapshot_then_changes)
+    run_in_any_order(house, ["db_changes"], live.snapshot_then_changes)
     image = changes.row_image()
     return house.read("captured_rows").select(
         "phase",
@@ -73,7 +73,7 @@ def snapshot_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def to_retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trademark table as a stream of additions and retractions."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["db_changes"], live.trademark_updates)
+    run_in_any_order(house, ["db_changes"], live.trademark_updates)
     return house.read("trademark_updates")
 
 
@@ -81,7 +81,7 @@ def capture_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products from their snapshot on, and orders, as typed additions and retractions."""
     house = open_warehouse(spark, data_dir)
     jobs = partial(capture_table, table=_SKUS, snapshot=house.seed("sku_info")), partial(capture_table, table=_ORDERS)
-    run_to_end(house, ["db_changes"], jobs)
+    run_in_any_order(house, ["db_changes"], *jobs)
     return union_all(
         table.output(house).read().select(F.lit(table.name).alias("table_name"), "*") for table in (_SKUS, _ORDERS)
     )
@@ -90,7 +90,7 @@ def capture_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the stored dimensions differ from the database's current rows."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["db_changes"], [live.route_database, live.mirror_database])
+    run_in_any_order(house, ["db_changes"], live.route_database, live.mirror_database)
     store, mirror = house.dimension_store(), live.mirror(house).read()
     return dimension_drift(store.records(), store.layout_rows(), house.read("rule_changes"), mirror)
 
@@ -98,7 +98,7 @@ def dimension_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def changelog_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The database's current rows in the mirror that its change stream keeps, deletes applied."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["db_changes"], live.mirror_database)
+    run_in_any_order(house, ["db_changes"], live.mirror_database)
     return live.mirror(house).read().select(
         "table_name", "id", F.col("seq").alias("last_seq"), describe_image(F.col("fields")).alias("row_fields")
     )
@@ -155,5 +155,5 @@ def order_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def cart_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many units of each product lie in carts once the change stream has ended."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["db_changes"], dashboards.cart_totals)
+    run_in_any_order(house, ["db_changes"], dashboards.cart_totals)
     return dashboards.cart_totals_table(house).read().drop("seq")

@@ -4,25 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.queries.shared import open_warehouse
 from tillflow.streaming import events
-from tillflow.streaming.replay import run_to_end
+from tillflow.streaming.replay import run_in_any_order
 
 
 def json_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user events as a SQL query sees them through a table declared over their stream."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["user_events"], events.timed_events)
+    run_in_any_order(house, ["user_events"], events.timed_events)
     return house.read("timed_events")
 
 
 def allowlisted_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of known users, with their name and age."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["user_events"], events.allowlisted_events)
+    run_in_any_order(house, ["user_events"], events.allowlisted_events)
     return house.read("allowlisted_events")
 
 
 def polled_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose user was in the last midnight poll of the changing user table."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["user_events"], events.polled_events)
+    run_in_any_order(house, ["user_events"], events.polled_events)
     return house.read("polled_events")

@@ -10,7 +10,7 @@ from tillflow.operators.rows import union_all
 from tillflow.plans import traffic as batch
 from tillflow.queries.shared import open_warehouse
 from tillflow.streaming import traffic as live
-from tillflow.streaming.replay import run_to_end
+from tillflow.streaming.replay import run_in_any_order, run_to_end
 
 _VISIT_COLUMNS = ("mid", "dt", "seq", "ts", "uid", "vc", "ch", "ar", "is_new", "page_id")
 _BOUNCE_COLUMNS = ("seq", "mid", "ts", "vc", "ch", "ar", "is_new", "page_id", "outcome")
@@ -19,7 +19,7 @@ _BOUNCE_COLUMNS = ("seq", "mid", "ts", "vc", "ch", "ar", "is_new", "page_id", "o
 def archive_raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw log line as archived under the day of its arrival."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["app_log"], live.archive_raw_log)
+    run_in_any_order(house, ["app_log"], live.archive_raw_log)
     return house.read("log_archive").select("seq", "dt", "payload")
 
 

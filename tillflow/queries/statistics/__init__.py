@@ -13,7 +13,7 @@ from tillflow.streaming import dashboards
 from tillflow.streaming import sales as live_sales
 from tillflow.streaming import traffic as live_traffic
 from tillflow.streaming.live import replay_warehouse
-from tillflow.streaming.replay import run_to_end
+from tillflow.streaming.replay import run_in_any_order, run_to_end
 
 
 def visitor_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def product_keyword_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_skus_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most clicked products of each hour, in steps of ten minutes."""
     house = open_warehouse(spark, data_dir)
-    run_to_end(house, ["page_log"], dashboards.trending_skus)
+    run_in_any_order(house, ["page_log"], dashboards.trending_skus)
     return dashboards.trending_table(house).read().drop("window_ms", "seq")
 
 

@@ -2,6 +2,7 @@
 
 Each `replay_span_ms` of arrival time, counted from the first arrival, is one batch for every job. Which
 rows are late therefore depends on the data and the settings alone, never on its size or on the cluster.
+Jobs to which neither order nor batches matter need no such replay, and read their tables where they lie.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -18,7 +19,7 @@ from tillflow.operators.rows import union_all, with_range_number
 from tillflow.session import run_together
 from tillflow.sources.topics import batch_segment
 from tillflow.storage import scratch_draft
-from tillflow.streaming.job import StreamJob, state_partitions
+from tillflow.streaming.job import StreamJob, catch_up_in_turn, state_partitions
 from tillflow.warehouse import Warehouse
 
 JobBuilder = Callable[[Warehouse], StreamJob]
@@ -26,6 +27,7 @@ JobBuilder = Callable[[Warehouse], StreamJob]
 # Each partition of state is committed in every batch, so a small input gets only a few.
 _MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS = 256 << 10, 2
 _POLL_MS = 50
+_BACKLOG_BATCH_BYTES = 256 << 30
 
 
 class Replay:
@@ -42,9 +44,7 @@ class Replay:
         self._folder = self._scratch.folder
         self._batches = self._cut({name: house.read(name) for name in inputs}, house.settings.replay_span_ms)
 
-        batch_bytes = sum(house.folder(name).size() for name in inputs) // self._batches
-        useful = min(state_partitions(house), max(batch_bytes // _MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS))
-        partitions = house.settings.state_partitions or useful
+        partitions = _useful_partitions(house, inputs, self._batches)
         settings = replace(house.settings, state_partitions=partitions, max_batch_bytes=None)
         revealed = {name: (self._folder / name).create().path for name in inputs}
         self.house = replace(house, settings=settings, locations={**house.locations, **revealed})
@@ -140,5 +140,26 @@ def run_to_end(house: Warehouse, inputs: Sequence[str], *stages: JobBuilder | Se
                 run_together(house.spark, *(partial(job.step, number, is_last) for job in jobs))
 
 
+def run_in_any_order(house: Warehouse, inputs: Sequence[str], *builders: JobBuilder) -> None:
+    """Run jobs side by side over stored `inputs`, file by file, which spares them a replay's copy.
+
+    Their results must not depend on order or batches. So no horizon applies, and no row is ever late.
+    """
+    settings = replace(
+        house.settings,
+        state_partitions=_useful_partitions(house, inputs, 1),
+        max_batch_bytes=house.settings.max_batch_bytes or _BACKLOG_BATCH_BYTES,
+        redelivery_horizon_ms=None,
+        trending_horizon_ms=None,
+    )
+    catch_up_in_turn([[build(replace(house, settings=settings)) for build in builders]])
+
+
+def _useful_partitions(house: Warehouse, inputs: Sequence[str], batches: int) -> int:
+    batch_bytes = sum(house.folder(name).size() for name in inputs) // batches
+    useful = min(state_partitions(house), max(batch_bytes // _MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS))
+    return house.settings.state_partitions or useful
+
+
 def _with_arrival(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival", F.unix_millis("ingest_time" if "ingest_time" in rows.columns else "commit_time"))
