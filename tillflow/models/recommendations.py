@@ -24,6 +24,8 @@ _TOUCH = ["user_id", "sku_id"]
 _MIN_LINK_USERS, _MIN_LINK_SHARE = 2, 0.01
 # Added to a product's link count, so that thin evidence gives weak links.
 _LINK_DOUBT = 20
+# Nearly every user asks for the first places of the popular list, so each of these is offered in many lanes.
+_HOT_PLACES, _LANES = 128, 64
 
 
 def first_touches(pages: DataFrame, actions: Sequence[DataFrame], zone: str) -> DataFrame:
@@ -81,7 +83,10 @@ class Recommender:
         """For each user, enough popular products that `places` are left without their own."""
         places = F.sequence(F.lit(1).cast("bigint"), F.col("touch_ct") + self._places)
         wanted = self._users.select("user_id", F.explode(places).alias("place"))
-        return wanted.join(self._popular, "place").select(*_TOUCH)
+        lanes = F.when(F.col("place") <= _HOT_PLACES, _LANES).otherwise(1)
+        offered = self._popular.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        asking = wanted.withColumn("lane", F.pmod(F.hash("user_id"), lanes))
+        return asking.join(offered, ["place", "lane"]).select(*_TOUCH)
 
     def _rank(self, candidates: DataFrame) -> DataFrame:
         scored = (

@@ -64,11 +64,7 @@ class Folder:
         if (self / name).exists():
             return None
         draft = self.draft()
-        try:
-            write(draft.folder.path)
-        except Exception:
-            draft.discard()
-            raise
+        draft.fill(write)
         draft.reveal(self / name)
         return draft
 
@@ -104,6 +100,14 @@ class Draft:
     def __init__(self, parent: Folder, label: str = "_draft"):
         self.folder = parent / f"{label}-{uuid4().hex}"
 
+    def fill(self, write: Callable[[str], None]) -> None:
+        """Have `write` fill the entry's path. A failure leaves nothing behind."""
+        try:
+            write(self.folder.path)
+        except Exception:
+            self.discard()
+            raise
+
     def reveal(self, target: Folder) -> None:
         if not self.folder._files.rename(self.folder._handle, target._handle):
             raise OSError(f"could not publish {target.path}")
@@ -147,7 +151,7 @@ class Scratch:
         column pruning and a true size to choose their joins by.
         """
         draft = scratch_draft(rows.sparkSession, "table")
-        rows.write.partitionBy(*partition_by).parquet(draft.folder.path)
+        draft.fill(rows.write.partitionBy(*partition_by).parquet)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(draft.folder.path)
         self._tables.append((stored, draft))
         return stored
