@@ -31,8 +31,8 @@ def test_overlaps_equal_comparing_every_window(spark, capsys):
     texts = []
     for _ in range(200):
         passage = [word if dice.random() > 0.15 else "other" for word in dice.choice(items).split()]
-        around = [words(dice, dice.choice([0, 0, 9]), 30) for _ in range(2)]
-        texts.append(dice.choice([" ", ",\n", " - "]).join(around[0] + passage[dice.randrange(2) :] + around[1]).upper())
+        before, after = (words(dice, dice.choice([0, 0, 9]), 30) for _ in range(2))
+        texts.append(dice.choice([" ", ",\n", " - "]).join(before + passage[dice.randrange(2) :] + after).upper())
     found = find_overlaps(numbered(spark, texts), frame(spark, ITEMS, enumerate(items)))
     expected = list(overlaps_by_brute_force(texts, items))
     assert 50 < len({row[0] for row in expected}) < 150

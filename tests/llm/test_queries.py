@@ -13,6 +13,7 @@ import corpus_pipeline
 from tests.llm.support import prose
 from tests.support import assert_rows, data_dir, frame
 from tillflow.llm import queries, statements
+from tillflow.llm.__main__ import main
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -54,6 +55,15 @@ def test_shards_describe_each_text_and_keep_its_copies_together(spark):
     assert len({(texts[row.doc_id], row.shard) for row in placed}) == len(set(texts.values()))
 
 
+def test_the_command_line_stores_which_documents_quote_the_benchmark(spark, tmp_path):
+    main(["benchmark_contamination", "--input", data_dir("sf0.001"), "--output", str(tmp_path / "flags")])
+    items = [" ".join(item.split()) for item in table("benchmark")["text"].to_pylist()]
+    texts = {doc["doc_id"]: " ".join(doc["text"].split()) for doc in table("documents").to_pylist()}
+    expected = {doc_id: any(item in text for item in items) for doc_id, text in texts.items()}
+    assert any(expected.values())
+    assert_rows(spark.read.parquet(str(tmp_path / "flags")).select("doc_id", "contaminated"), expected.items())
+
+
 def write_inputs(spark, folder, documents, item):
     # Columns named like the operators' own working columns.
     rows = [(doc_id, text, None, source, None, "mine", 0) for doc_id, text, source in documents]

@@ -25,7 +25,7 @@ def test_scores_follow_folded_matches_exceptions_and_length(spark):
         "1d10t": (5, 1),
         "id!ot": (5, 1),
         "іdiоt": (5, 1),
-        "id​iot": (5, 1),
+        "id\u200biot": (5, 1),
         "ｉｄｉｏｔ": (5, 1),
         "l0$er, loser": (6, 2),
         "closer to losers": (0, 3),

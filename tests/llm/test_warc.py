@@ -38,8 +38,8 @@ def test_every_page_comes_back_and_large_copies_revisit_the_last(spark, archive)
     expected = []
     for page_id, _, html in ROWS:
         payload, revisits = (html or "").encode(), html == SHARED and page_id != 106
-        kind = ("revisit", 106) if revisits else ("response", None)
-        expected.append((page_id, *kind, len(payload), hashlib.sha1(payload).hexdigest(), None if revisits else payload))
+        kind, original, stored = ("revisit", 106, None) if revisits else ("response", None, payload)
+        expected.append((page_id, kind, original, len(payload), hashlib.sha1(payload).hexdigest(), stored))
     records = read_archive(spark, str(archive[0])).drop("file").collect()
     assert_rows([(row[0], *row[2:]) for row in records], expected)
     assert {"about:blank", "http://a.example/%C3%A9%20b%0D%0AWARC-Type:%20revisit"} < {row.url for row in records}
@@ -54,7 +54,8 @@ def test_files_hold_sorted_ranges_roll_by_size_and_match_the_manifest(archive):
     assert {row.shard for row in manifest} == {0, 1, 2} and len(manifest) > 6
     assert all(row.bytes <= LAYOUT.file_bytes or row.records == 1 for row in manifest)
     plain = b"".join(map(gzip.decompress, files.values()))
-    assert list(map(int, re.findall(rb"\nPage-ID: (\S+)", plain))) == sorted(row[0] for row in ROWS if row[0] is not None)
+    page_ids = [int(digits) for digits in re.findall(rb"\nPage-ID: (\S+)", plain)]
+    assert page_ids == sorted(row[0] for row in ROWS if row[0] is not None)
     record_ids = re.findall(rb"\nWARC-Record-ID: (\S+)", plain)
     assert len(set(record_ids)) == len(record_ids) == len(ROWS) + len(files)
     assert set(re.findall(rb"\nWARC-Refers-To: (\S+)", plain)) < set(record_ids)
