@@ -3,7 +3,8 @@
 One suffix array cannot hold a corpus, so the suffixes are dealt into buckets that never part equal
 strings: each goes by its anchor, the smallest hash of a short substring of its first `min_length` bytes.
 Neighbouring suffixes mostly share an anchor and travel together as one segment of text. A first pass
-counts the anchors, so that only segments whose anchor recurs travel at all.
+counts the anchors, so that only segments whose anchor recurs travel at all. Of equal texts only the first
+takes part, as every suffix of the others has its match there.
 
 In a bucket the segments are put in corpus order and their suffixes are sorted. The longest earlier match
 of a suffix is then with the previous or the next suffix in that order that has a smaller position
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.batches import map_rows, tuples, utf8
 from tillflow.operators.rows import detached
+from tillflow.storage import materialize
 
 _POSITION_BITS = 16
 _PIECE_BYTES = 1 << _POSITION_BITS
@@ -55,8 +57,11 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, lane_size: int = 2048
     # All joins share one shuffle of the texts. Even an idle cast of the id would keep Spark from seeing that.
     all_texts = docs.select("doc_id", utf8("text"))
     texts = all_texts.filter(F.col("doc_id").isNotNull())
+    copies = materialize(_later_copies(texts, min_length))
+    is_copy = (F.col("doc_id") == F.col("copy_id")) & (F.crc32("text") - F.col("variant") == 0)
+    originals = texts.join(copies.withColumnRenamed("doc_id", "copy_id"), is_copy, "left_anti")
 
-    anchors = texts.mapInArrow(partial(_count_anchors, min_length), "doc_id long, anchor long, count long")
+    anchors = originals.mapInArrow(partial(_count_anchors, min_length), "doc_id long, anchor long, count long")
     recurring = anchors.groupBy("anchor").agg(F.sum("count").alias("total")).filter(F.col("total") > 1)
     wanted = (
         anchors.join(detached(recurring), "anchor")
@@ -72,11 +77,12 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, lane_size: int = 2048
     matches = map_rows(buckets, partial(_matches, min_length), _MATCHES)
 
     settled = F.col("unsettled").isNull()
-    copies = Window.partitionBy("unsettled", F.when(settled, F.xxhash64("doc_id", "start")))
-    is_later = F.row_number().over(copies.orderBy("doc_id", "variant", "start")) > 1
+    equals = Window.partitionBy("unsettled", F.when(settled, F.col("doc_id")))
+    is_later = F.row_number().over(equals.orderBy("doc_id", "variant", "start")) > 1
     removed = (
         matches.withColumn("goes", settled | is_later)
         .filter("goes")
+        .unionByName(copies, allowMissingColumns=True)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("variant", "start", "stop")).alias("cuts"))
     )
@@ -86,6 +92,16 @@ def remove_repeats(docs: DataFrame, min_length: int = 100, lane_size: int = 2048
     return map_rows(marked.select("doc_id", "text", "cuts.variant", "cuts.start", "cuts.stop"), _cut, _RESULT)
 
 
+def _later_copies(texts: DataFrame, min_length: int) -> DataFrame:
+    """The whole span of each text that is long enough and also occurs under a smaller id."""
+    digest, variant, stop = F.unhex(F.sha2("text", 256)), F.crc32("text"), F.length("text").cast("long")
+    summaries = texts.filter(stop >= min_length).select("doc_id", digest, variant, stop)
+    summaries = summaries.toDF("doc_id", "digest", "variant", "stop")
+    groups = summaries.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = summaries.join(detached(groups.filter(F.col("first") < F.col("last"))), "digest")
+    return copies.filter(F.col("doc_id") > F.col("first")).select("doc_id", "variant", F.lit(0).alias("start"), "stop")
+
+
 def longest_previous_factors(text: bytes, starts: np.ndarray, depth: int) -> np.ndarray:
     """For each of the ascending `starts`, the most bytes, up to `depth`, shared with an earlier one.
 
