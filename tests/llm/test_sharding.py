@@ -25,7 +25,7 @@ def smallest_largest_part(sizes, parts):
 
 @pytest.mark.parametrize(
     "groups, hot_rows, resolution",
-    [(150, 0, 16), (150, 400, 16), (9, 0, 4096), (3, 0, 4096)],
+    [(150, 0, 2), (150, 400, 2), (9, 0, 512), (3, 0, 512)],
     ids=["coarse histogram", "hot group", "barely enough groups", "too few groups"],
 )
 def test_the_largest_shard_is_as_small_as_any_contiguous_partition_allows(spark, groups, hot_rows, resolution):
@@ -46,6 +46,12 @@ def test_the_largest_shard_is_as_small_as_any_contiguous_partition_allows(spark,
     assert not hot_rows or max(others) < sum(others) / 5
 
 
+def test_many_shards_are_even_within_the_tolerance(spark):
+    rows = spark.range(100_000).selectExpr("id", "1 + id % 9 AS size", "id AS key")
+    sizes = [size for _, size in shard(rows, 200, tolerance=0.01, resolution=16).groupBy("shard").sum("size").collect()]
+    assert len(sizes) == 200 and max(sizes) <= 1.01 * (sum(sizes) / 200 + 9)
+
+
 def test_nulls_repeats_and_clashing_columns(spark, capsys):
     rows = [(None, None, None, "old", 1)] * 2 + [(1, -5, None, "old", 2)]
     placed = shard(frame(spark, f"{ROWS}, slot string, `row.x` int", rows), 4)

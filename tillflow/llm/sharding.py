@@ -32,15 +32,24 @@ class _Range(NamedTuple):
 
 
 def assign_shards(
-    rows: DataFrame, size: Column, group: Column, order: Column, shards: int, resolution: int = 4096
+    rows: DataFrame,
+    size: Column,
+    group: Column,
+    order: Column,
+    shards: int,
+    tolerance: float = 0.0,
+    resolution: int = 512,
 ) -> DataFrame:
     """Add each row's `shard`, from 0, and its `slot` in that shard, gapless from 0.
 
     Rows with equal `group`, null included, share a shard and follow one another by `order`, nulls first;
     ties and repeated rows take adjacent slots. A `size` that is null or below 1 counts as 1. A group
     that outweighs a fair share gets a shard of its own, and the others are balanced over the rest.
-    A shard stays empty only if there are fewer groups than shards. Each round of the search collects
-    about `resolution` ranges; their number has no effect on the result.
+    A shard stays empty only if there are fewer groups than shards.
+
+    Each step of the search collects about `resolution` ranges per shard. The exact optimum takes three or
+    four steps for a few shards, but dozens for thousands. For those, let the largest shard exceed it by
+    a small share, the `tolerance`.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -48,14 +57,14 @@ def assign_shards(
     placed = materialize(rows.select(F.struct("*").alias("row"), *placing))
     with Scratch() as scratch:
         groups = scratch.table(placed.groupBy("key").agg(F.sum("size").alias("size")))
-        starts = _shard_starts(groups, shards, resolution)
+        starts = _shard_starts(groups, shards, tolerance, resolution * shards)
     numbered = with_running(
         with_range_number(placed, "key", starts, "shard"), ["shard"], ["key", "tie"], count=sum_so_far(F.lit(1))
     )
     return unpacked(numbered, shard=F.col("shard"), slot=F.col("count") - 1)
 
 
-def _shard_starts(groups: DataFrame, shards: int, resolution: int) -> list[int]:
+def _shard_starts(groups: DataFrame, shards: int, tolerance: float, resolution: int) -> list[int]:
     """The hash of the first group of each shard but the first."""
     ranges = _split(groups, [_Range(-(1 << 63), (1 << 63) - 1, 0)], resolution)
     while ranges:
@@ -65,13 +74,13 @@ def _shard_starts(groups: DataFrame, shards: int, resolution: int) -> list[int]:
         places = [bisect_left(ends, cut) for cut in cuts]
         # Shards that the greedy pass leaves empty get the last groups, one each.
         tail = range(max(len(ranges) - shards, 0), len(ranges)) if len(cuts) < shards - 1 else range(0)
-        inexact = [place for place, cut in zip(places, cuts) if ends[place] != cut]
+        inexact = [place for place, cut in zip(places, cuts) if ends[place] - cut > tolerance * capacity]
         # Splitting moves the cuts a little, so the neighbouring ranges are split as well.
         nearby = {part for place in inexact for part in ranges[max(place - 1, 0) : place + 2]}
         coarse = {part for part in nearby.union(ranges[place] for place in tail) if part.first != part.last}
         if not coarse:
             starts = dict.fromkeys([*(place + 1 for place in places), *reversed(tail[1:])])
-            return sorted(ranges[start].first for start in list(starts)[: shards - 1])
+            return sorted([ranges[start].first for start in starts if start < len(ranges)][: shards - 1])
         ranges = sorted([*(set(ranges) - coarse), *_split(groups, sorted(coarse), resolution)])
     return []
 
