@@ -16,7 +16,7 @@ _SKETCH_LOG_BITS = 10
 SKETCH_BITS = 1 << _SKETCH_LOG_BITS
 _SHINGLES_AT_ONCE = 256
 # A linked pair's estimate falls this many standard deviations short less than once in a million times.
-_DEVIATIONS = 5.5
+_DEVIATIONS = 6.5
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _NUMBERS = np.arange(1, SAMPLES + 1, dtype=np.uint64)
