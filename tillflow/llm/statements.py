@@ -3,11 +3,12 @@
 REPEATED_PASSAGES = """
 WITH texts AS (
     SELECT doc_id, hex(coalesce(text, '')) AS digits, strlen(coalesce(text, '')) AS n_bytes FROM documents
+), pieces AS MATERIALIZED (
+    SELECT doc_id, base, digits[2 * base + 1 : 2 * (base + 128 + 99)] AS digits
+    FROM (SELECT *, unnest(range(0, n_bytes, 128)) AS base FROM texts)
 ), strings AS (
-    SELECT doc_id, start, md5_number(string) AS digest
-    FROM (SELECT doc_id, unnest(range(n_bytes - 99)) AS start,
-                 unnest([digits[2 * i + 1 : 2 * i + 200] FOR i IN range(n_bytes - 99)]) AS string
-          FROM texts)
+    SELECT doc_id, base + step AS start, md5_number(digits[2 * step + 1 : 2 * step + 200]) AS digest
+    FROM (SELECT *, unnest(range(strlen(digits) // 2 - 99)) AS step FROM pieces)
 ), later AS (
     SELECT doc_id, start FROM strings QUALIFY row_number() OVER (PARTITION BY digest ORDER BY doc_id, start) > 1
 ), gaps AS (
