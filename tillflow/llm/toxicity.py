@@ -145,9 +145,8 @@ def fit_lexicon(
     chosen = balanced_sample(present, "doc_id", "toxic", max_examples)
     texts = docs.select("doc_id", utf8("text")).join(F.broadcast(chosen), "doc_id")
     with Scratch() as scratch:
-        # Spreading by text also brings the copies of a text together.
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        examples = scratch.table(texts.select("toxic", "population", "text").repartition(cores, "text").distinct())
+        examples = scratch.table(texts.select("toxic", "population", "text").distinct().repartition(cores))
         classes = {row.toxic: row for row in examples.groupBy("toxic", "population").count().collect()}
         if len(classes) < 2:
             return seed
