@@ -53,6 +53,13 @@ def test_advancing_and_draining_release_waiting_rows(warehouse):
     assert house.read("bounces").count() == 2
 
 
+def test_any_table_can_be_captured_from_its_declaration(spark, warehouse):
+    house = warehouse()
+    deliver(house.input_dir, db_changes=[change(1, "shelf", "c", {"code": "7", "other": 1}), change(2, "t", "c")])
+    main(["capture", "shelf", "code bigint", "--key", "code", *folders(house), "--catch-up"])
+    assert_rows(spark.table("shelf"), [("change", 1, True, 7)])
+
+
 def test_queries_and_topics_can_be_printed(warehouse, capsys):
     house = warehouse()
     deliver(house.input_dir, rule_changes=[rule(1, "a insert", "kafka", "a_facts", "id")], app_log=[line(1, "hello")])

@@ -1,16 +1,19 @@
 """Cleaning, unique visits, bounces and visitor statistics. The broken lines are made up."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, deliver, epoch_ms, frame, instant, line, page, time_text
+from tests.support import assert_rows, database, deliver, epoch_ms, frame, instant, line, page, time_text
 from tillflow.functions.pages import is_entry
 from tillflow.operators import logs, visits
 from tillflow.plans import rebuilds, traffic
+from tillflow.queries.logs import log_topic_messages
+from tillflow.queries.shared import sql_statement
 
 DAY = 86_400
 
@@ -190,3 +193,16 @@ def test_messages_keep_the_shape_of_their_lines_and_all_unknown_fields(warehouse
     messages = house.read("log_messages").collect()
     assert {(row.topic, row.seq, row.pos): json.loads(row.payload) for row in messages} == expected
     assert len(messages) == len(expected) and house.read("dirty_log").count() == 1
+
+
+def test_messages_agree_with_the_cleaned_log_and_its_visitor_statistics(spark, odd_dir):
+    tables, messages = database(odd_dir), log_topic_messages(spark, odd_dir).collect()
+    lines = tables.sql(sql_statement("clean_logs")).filter("log_kind <> 'dirty'").fetchall()
+    expected = [(f"dwd_{kind}_log", seq, pos) for seq, pos, kind, *_ in lines]
+    assert_rows([row[:3] for row in messages if row.topic.startswith("dwd")], expected)
+    counts = Counter(row.topic for row in messages)
+    totals = tables.sql(f"SELECT sum(uv_ct), sum(uj_ct) FROM ({sql_statement('raw_log_to_visitor_stats')})")
+    assert [(counts["dwm_unique_visit"], counts["dwm_user_jump_detail"])] == totals.fetchall()
+    for row in messages:
+        present = (name for name, value in json.loads(row.body).items() if value is not None)
+        assert row.field_names == ",".join(sorted(present))

@@ -24,6 +24,7 @@ def interval_join(
     upper_ms: int,
     how: str = "inner",
     lanes: int = 1,
+    position: str | None = None,
 ) -> DataFrame:
     """Join rows with an equal `key` where `lower_ms <= right_time - left_time <= upper_ms`.
 
@@ -31,7 +32,8 @@ def interval_join(
     that can no longer match. Rows meet per key and time slice, so a key that recurs over time is
     spread over tasks and compared only with its neighbours. A key that is hot within one slice is
     split by adaptive execution on tables; on streams, `lanes` deals its left rows out to that many
-    tasks at the price of as many copies of every right row.
+    tasks at the price of as many copies of every right row. They go by their `position`. Rows without
+    one must come straight from their source, as they go by their place in its partitions.
     """
     if lower_ms > upper_ms:
         raise ValueError("the join range is empty")
@@ -41,8 +43,9 @@ def interval_join(
         return F.floor((F.unix_millis(time) + offset_ms) / slice_ms)
 
     lanes = lanes if left.isStreaming else 1
-    # A seeded draw follows a row's position in its partition, so even identical copies part ways.
-    lane = F.floor(F.rand(0) * lanes) if lanes > 1 else 0
+    # A seeded draw parts even identical copies, and is the same when a lost task reads its partition again.
+    draw = F.pmod(F.xxhash64(position), F.lit(lanes)) if position else F.floor(F.rand(0) * lanes)
+    lane = draw if lanes > 1 else 0
     first_cell = slice_at(right_time, -upper_ms) * lanes
     last_cell = slice_at(right_time, -lower_ms) * lanes + (lanes - 1)
     left = left.withColumn("_cell", slice_at(left_time, 0) * lanes + lane)

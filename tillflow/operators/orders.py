@@ -103,6 +103,7 @@ def join_order_lines(orders: DataFrame, lines: DataFrame, settings: Settings) ->
         -settings.line_late_ms,
         settings.line_early_ms,
         lanes=settings.join_lanes,
+        position="line_seq",
     )
     return pairs.drop("line_at").withColumns(
         {"create_date": date_of("create_time"), "create_hour": hour_of("create_time")}
@@ -128,7 +129,7 @@ def order_wide(sold: DataFrame, dimension: Dimensions, settings: Settings) -> Da
 
 
 def join_payments(
-    orders: DataFrame, payments: DataFrame, settings: Settings, how: str = "inner"
+    orders: DataFrame, payments: DataFrame, settings: Settings, how: str = "inner", position: str | None = None
 ) -> DataFrame:
     """Join rows timed at `order_at` to the timed payments made within the payment deadline."""
     return interval_join(
@@ -141,6 +142,7 @@ def join_payments(
         settings.payment_late_ms,
         how,
         settings.join_lanes,
+        position,
     )
 
 
@@ -156,7 +158,7 @@ def unpaid_orders(orders: DataFrame, payments: DataFrame, settings: Settings) ->
         F.col("order_seq").alias("seq"), "order_id", "user_id", "total_amount", "create_time", "order_at"
     )
     # Streams have no anti join, so the outer join's unmatched rows stand in for it.
-    joined = join_payments(waiting, payments.select("order_id", "paid_at"), settings, "left")
+    joined = join_payments(waiting, payments.select("order_id", "paid_at"), settings, "left", "seq")
     return joined.filter(F.col("paid_at").isNull()).drop("order_at", "paid_at")
 
 

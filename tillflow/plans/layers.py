@@ -1,5 +1,7 @@
 """The steps that batch and streaming jobs share: they publish one segment of a layer's outputs."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,18 +10,28 @@ from tillflow.session import cached, run_together
 from tillflow.warehouse import Warehouse
 
 
-def publish_clean_logs(house: Warehouse, log: DataFrame, firsts: DataFrame, segment: str) -> None:
-    """Split a parsed log into its four topics; `firsts` are the claims to be new that stand.
+def publish_clean_logs(
+    house: Warehouse, log: DataFrame, segment: str, admit: Callable[[DataFrame], DataFrame] = lambda claims: claims
+) -> None:
+    """Split a parsed log into its four topics. Of its devices' first claims to be new, those stand that `admit` keeps.
 
     The log is read several times, so it should be cached or stored.
     """
     clean, dirty = logs.split_dirty(log)
     starts, pages = logs.split_log(clean)
+
+    def flagged_lines() -> None:
+        firsts = admit(logs.first_claims(log))
+        run_together(
+            house.spark,
+            lambda: house.topic("start_log").append(logs.repair_new_flag(starts, firsts), segment),
+            lambda: house.topic("clean_page_log").append(logs.repair_new_flag(pages, firsts), segment),
+        )
+
     run_together(
         house.spark,
+        flagged_lines,
         lambda: house.topic("dirty_log").append(dirty, segment),
-        lambda: house.topic("start_log").append(logs.repair_new_flag(starts, firsts), segment),
-        lambda: house.topic("clean_page_log").append(logs.repair_new_flag(pages, firsts), segment),
         lambda: house.topic("display_log").append(logs.explode_displays(pages), segment),
     )
 

@@ -26,7 +26,7 @@ def clean_logs(house: Warehouse) -> None:
     """Quarantine dirty log lines, repair the new-visitor flag, and split the rest by kind."""
     with Scratch() as scratch:
         log = scratch.table(logs.parse_log(house.read("app_log")))
-        publish_clean_logs(house, log, logs.first_claims(log), BACKFILL)
+        publish_clean_logs(house, log, BACKFILL)
 
 
 @once_from_raw

@@ -39,7 +39,7 @@ def clean_logs(house: Warehouse) -> StreamJob:
     devices = firsts.SeenKeys(consumer.folder / "devices", record(mid=TEXT), house.settings.table_buckets)
 
     def write(log: DataFrame, number: int) -> None:
-        publish_clean_logs(house, log, devices.admit(logs.first_claims(log), number), batch_segment(number))
+        publish_clean_logs(house, log, batch_segment(number), lambda claims: devices.admit(claims, number))
 
     return StreamJob(consumer, consumer.subscribe(house.topic("app_log")), write, parse=logs.parse_log)
 
