@@ -75,7 +75,10 @@ def one_of_each(docs: DataFrame, *identity: Column) -> DataFrame:
 
     Structs are equal also where they hold nulls, so a join on it needs no further shuffle of the documents.
     """
-    return docs.select(F.struct("*").alias("row"), F.struct(*identity).alias("identity")).dropDuplicates(["identity"])
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(*identity).alias("identity"))
+    # Stored fields are nullable. If the join had to cast these to match, it would shuffle again after all.
+    nullable = F.col("identity").cast(keyed.schema["identity"].dataType.toNullable())
+    return keyed.withColumn("identity", nullable).dropDuplicates(["identity"])
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
