@@ -23,6 +23,9 @@ TELLING = [
     "<form><div class='page has-sidebar'><div id='menu'>{menu}</div><div class='post'><h1>{title}</h1>"
     "<div class='entry'>{first}{rest}</div></div><div class='sidebar'>{advert}</div></div></form>",
     "<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{advert}</table><p>{notice}",
+    "<article><header><h2>{title}</h2></header><div class='text share-enabled'>{first}{rest}</div></article>",
+    "<main><h1>{title}</h1>{first}{rest}<h3>2 Comments</h3><p>{advert}<p>{advert}</main>",
+    "<div><h1>Site</h1>{menu}</div><div class='w'><h2>{title}</h2><div class='b'>{first}{rest}</div></div>",
 ]
 MUTE = [
     "<div class='xa'>{menu}</div><div class='xb'>{notice}</div><div class='xc'><h1>{title}</h1>{first}"
@@ -32,6 +35,10 @@ MUTE = [
     "<div class='top'>{notice}</div><div class='x'><h2>{title}</h2>{first}{rest}<div>{comments}</div></div>",
     "<div class='a1'><p>{notice}</div><header><h1>{title}</h1></header><div class='a2'>{first}"
     "<div class='a3'>{advert}</div>{rest}</div><div class='a4'><p>{advert}</div>",
+    "<div>{menu}</div><p>{notice}<h1>{title}</h1>{first}<p>{notice}</p>{rest}",
+    "<div class='w'><h1>{title}</h1>{first}<p class='zq'>{rotating}</p>{rest}<div class='zr'><p>{rotating}</div></div>",
+    "<div class='w'><h1>{title}</h1><div class='a'>{first}</div><div>{advert}</div><div class='b'>{rest}{more}</div>",
+    "<div class='article'>{menu}<p>{notice}</div><div class='sidebar'><h2>{title}</h2>{first}{rest}</div>",
 ]
 # Class names that differ on every page.
 UNSTEADY = "<div class='a{name}'>{menu}</div><div class='b{name}'><h1>{title}</h1>{first}{rest}</div><p>{notice}"
@@ -50,17 +57,20 @@ def made_page(layout, seed):
     title, blocks = text(5), [text(dice.randint(10, 40)) for _ in range(dice.randint(2, 7))]
     forms = ["<p>{}</p>"] * 3 + ["<h3>{}</h3>", "<ul><li>{}</ul>", "<blockquote>{}</blockquote>"]
     comments = (f"<div><div class='by'>{text(2)}</div><p>{text(90)}</p></div>" for _ in range(dice.randrange(5)))
+    more = [prose(seed + n / 8, 40) for n in range(1, 4)] if "{more}" in layout else []
     html = layout.format(
         name=f"{seed:x}",
         title=title,
         first=f"<p>{blocks[0]}</p><p>{blocks[1]}</p>",
         rest="".join(dice.choice(forms).format(block) for block in blocks[2:]),
+        more="".join(f"<p>{block}</p>" for block in more),
+        rotating=prose(seed % 3 + 0.5, 12),
         menu="<ul>" + "".join(f"<li><a href='/'>{text(2)}</a>" for _ in range(dice.randint(3, 6))) + "</ul>",
         notice=prose(0, 25),
         advert=text(12),
         comments="".join(comments),
     )
-    return html, "\n".join([title, *blocks])
+    return html, "\n".join([title, *blocks, *more])
 
 
 @pytest.mark.parametrize(
@@ -125,6 +135,23 @@ def test_a_site_may_have_several_layouts_and_pages_without_an_article(spark):
     assert_rows(extract_text(pages).drop("url"), [(n, text) for n, (_, text) in enumerate(made)])
 
 
+def test_text_that_articles_share_is_not_taken_for_the_template(spark):
+    def page(host, title, *blocks):
+        html = f"<div class='w'><h1>{title}</h1>" + "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        return f"//{host}.example", html, "\n".join([title, *(text for _, text in blocks)])
+
+    def body(seed):
+        return [("p", prose(10 * seed + n, 30)) for n in range(4)]
+
+    made = [page("quotes", f"title {n}", *body(n)) for n in range(20)]
+    made += [page("quotes", "copied", *body(99), ("blockquote", "only the copied article quotes"))] * 10
+    made += [page("edits", f"edition {n}", *body(1)) for n in range(30)]
+    made += [page("lines", f"title {n}", *body(n), *[("p", "a common line")] * (n % 5 > 0)) for n in range(30)]
+    made += [page("lines", "on programming", *body(98), ("h2", "Comments"), ("p", "they explain the code"))]
+    pages = frame(spark, PAGES, [(n, url, html) for n, (url, html, _) in enumerate(made)])
+    assert_rows(extract_text(pages).drop("url"), [(n, text) for n, (*_, text) in enumerate(made)])
+
+
 def test_odd_pages_have_a_defined_text(spark):
     long, copied = [f"paragraph {n}" for n in range(20_000)], made_page(TELLING[0], 1)
     cases = [

@@ -7,39 +7,113 @@ adverts and the like settle the rest, which matters most for a site with a singl
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator, Sequence
+from typing import NamedTuple
 
-from tillflow.llm.markup import FURNITURE, HEADINGS, TEXT, tag_of
-from tillflow.llm.wrappers import TEXT_BITS, Term, members
+from tillflow.llm.markup import COMMENTS_HEADING, FURNITURE, HEADINGS, SUSPECT, TEXT, tag_of
+from tillflow.llm.wrappers import ROOT, TEXT_BITS, Term, members
 
 _PARAGRAPHS = HEADINGS | frozenset("address blockquote caption figcaption figure hgroup p pre summary".split())
 _LISTS = frozenset("dd details dl dt li ol table tr ul".split())
 _CELLS = frozenset(("td", "th"))
 # So many sightings of one and the same text show it to belong to the template.
 _TEMPLATE_SIGHTINGS = 3
+# Articles share lines by chance too, so what stands in an article element gets more benefit of the doubt.
+_SIGHTINGS_IN_ARTICLE = 20
+# A box whose texts vary this much less than those of the article rotates through a stock, as adverts do.
+_STOCK_VARIETY = 0.4
+# A name is taken to mislead if the prose under it outweighs the best elsewhere by this factor.
+_OVERRULING_WEIGHT = 5
 
 Path = tuple[Term, ...]
 
 
-def article_slots(wrapper: Term) -> list[list[Term]]:
-    """The slots of each of the site's kinds of article, the weightiest kind first.
+class Article(NamedTuple):
+    """One of a site's kinds of article: the ids of its `slots`, and of those at which it `ends` early.
+
+    `constants` are the digests of template texts that share a slot with the article's own.
+    """
+
+    slots: frozenset[int]
+    ends: frozenset[int]
+    constants: frozenset[int]
+
+    def places_among(self, page_slots: Sequence[Term | None]) -> list[int]:
+        places = []
+        for place, slot in enumerate(page_slots):
+            if places and id(slot) in self.ends:
+                break
+            if id(slot) in self.slots:
+                places.append(place)
+        return places
+
+
+def find_articles(wrapper: Term) -> list[Article]:
+    """The site's kinds of article, the weightiest first.
 
     A page has one article. So a place counts as a further kind only if it occurs on no more pages than are
     still without one; otherwise it is something that stands beside an article.
     """
     kinds, taken, pages_left = [], set(), wrapper.pages
-    for path in sorted(_places((wrapper,)), key=_promise, reverse=True):
+    for path in _ranked_places(wrapper):
         if path[-1].pages > pages_left or not _promise(path):
             continue
         depth = max((n for n, term in enumerate(path, 1) if tag_of(term.label) == "article"), default=len(path))
-        slots = list(_content(path[depth - 1]))
+        region = path[depth - 1]
+        slots = list(_content(region))
         if slots and taken.isdisjoint(map(id, slots)):
+            slots += _surroundings(path[:depth])
             taken.update(map(id, slots))
-            kinds.append([*_outside_title(path[:depth]), *slots])
-            pages_left -= path[depth - 1].pages
+            kinds.append(Article(frozenset(map(id, slots)), _ends(region), _constants(region, slots)))
+            pages_left -= region.pages
     return kinds
 
 
+def _ranked_places(wrapper: Term) -> list[Path]:
+    """The likeliest first. One under a suspect name leads only if it has a title and nearly all the prose."""
+    ranked = sorted(_places((wrapper,)), key=_promise, reverse=True)
+    suspects = (place for path in _suspects((wrapper,)) for place in _places(path))
+    titled = (
+        path
+        for path in suspects
+        if _paragraphs(path[-1]) > path[-1].count and (_headings(path[-1]) or _outside_title(path)[1])
+    )
+    best = max(titled, key=_promise, default=None)
+    if best and _prose_weight(best[-1]) > _OVERRULING_WEIGHT * _prose_weight(ranked[0][-1]):
+        return [best, *ranked]
+    return ranked
+
+
+def _suspects(path: Path) -> Iterator[Path]:
+    """The paths to the elements that nothing but their names rules out."""
+    for child in members(path[-1].children):
+        if not _is_furniture(child) or child.label.startswith(SUSPECT):
+            yield from [(*path, child)] if _is_furniture(child) else ()
+            yield from _suspects((*path, child))
+
+
+def _ends(region: Term) -> frozenset[int]:
+    """The headings that announce comments. One that few pages have is a heading of their articles."""
+    headings = (term for term in _below(region) if term.label == COMMENTS_HEADING and _is_usual(term, region))
+    return frozenset(id(slot) for heading in headings for slot in _slots(heading))
+
+
+def _constants(region: Term, slots: Sequence[Term]) -> frozenset[int]:
+    """The texts that the region holds on every page, unless its pages are variants of too few articles."""
+    usual = (term for term in _below(region) if term.pages >= _TEMPLATE_SIGHTINGS and _is_usual(term, region))
+    constants = frozenset().union(*(term.constants for term in usual))
+    blocks_per_page = sum(slot.count for slot in slots) / region.pages
+    articles = sum(map(_different, slots)) / blocks_per_page
+    needed = _SIGHTINGS_IN_ARTICLE if tag_of(region.label) == "article" else _TEMPLATE_SIGHTINGS
+    own = set(map(id, slots))
+    elsewhere = sum(id(slot) not in own and _is_template(slot) for slot in _slots(region))
+    return constants if articles > needed - 1 and 2 * (len(constants) - elsewhere) < blocks_per_page else frozenset()
+
+
+def _is_usual(term: Term, region: Term) -> bool:
+    return 2 * term.pages > region.pages
+
+
 def _below(term: Term) -> Iterator[Term]:
     yield term
     for child in term.children:
@@ -50,16 +124,19 @@ def _slots(term: Term) -> list[Term]:
     return [inner for inner in _below(term) if inner.label == TEXT]
 
 
+def _paragraphs(term: Term) -> int:
+    return sum(inner.count for inner in _below(term) if tag_of(inner.label) == "p")
+
+
 def _is_furniture(term: Term) -> bool:
-    """Marked as furniture, and not merely a frame with such a name around the page's main part."""
-    if not term.label.startswith(FURNITURE):
+    """Marked as furniture or headed as comments, and not merely a frame around the page's main part."""
+    is_headed = term.label != ROOT and bool(term.children) and term.children[0].label == COMMENTS_HEADING
+    if not term.label.startswith((FURNITURE, SUSPECT)) and not (is_headed and term.children[0].count == term.count):
         return False
     if tag_of(term.label) not in ("article", "div", "form", "main", "section"):
         return True
-    inside = [(tag_of(inner.label), inner) for inner in _below(term)]
-    tags = {tag for tag, _ in inside}
-    paragraphs = sum(inner.count for tag, inner in inside if tag == "p")
-    return not ("main" in tags or "h1" in tags and ("article" in tags or paragraphs > term.count))
+    tags = {tag_of(inner.label) for inner in _below(term)}
+    return not ("main" in tags or "h1" in tags and ("article" in tags or _paragraphs(term) > term.count))
 
 
 def _parts(term: Term) -> list[Term]:
@@ -100,13 +177,23 @@ def _recurring(parts: list[Term]) -> list[bool]:
     return [part.repeated and part.count > part.pages or counts[kind] > 1 for part, kind in zip(parts, kinds)]
 
 
+def _different(slot: Term) -> float:
+    """About how many different texts a slot has seen; at least so many if its bitmap is full."""
+    free = TEXT_BITS - slot.texts.bit_count()
+    return min(TEXT_BITS * math.log(TEXT_BITS / (free or 0.5)), slot.count)
+
+
+def _variety(term: Term) -> float:
+    """The share of its texts that were new, in the slot where that is highest."""
+    return max((_different(slot) / slot.count for slot in _slots(term)), default=0.0)
+
+
 def _weight(term: Term) -> float:
     """The characters of different texts outside links and furniture."""
     if term.label != TEXT:
         return sum(map(_weight, _parts(term)))
-    free = TEXT_BITS - term.texts.bit_count()
-    different = min(TEXT_BITS * math.log(TEXT_BITS / free), term.count) if free else term.count
-    return 0.0 if _is_links(term) else (term.chars - term.link_chars) * different / term.count
+    variety = 1.0 if term.texts.bit_count() == TEXT_BITS else _variety(term)
+    return 0.0 if _is_links(term) else (term.chars - term.link_chars) * variety
 
 
 def _prose_weight(term: Term) -> float:
@@ -131,17 +218,17 @@ def _places(path: Path) -> Iterator[Path]:
 
 def _promise(path: Path) -> float:
     is_announced = any(tag_of(term.label) in ("article", "main") for term in path)
-    has_title = any(tag_of(part.label) == "h1" for part in _parts(path[-1])) or bool(_outside_title(path))
+    has_title = "h1" in (tag_of(part.label) for part in _parts(path[-1])) or bool(_outside_title(path, ["h1"])[1])
     return _prose_weight(path[-1]) * (4 if is_announced else 1) * (4 if has_title else 1)
 
 
 def _content(region: Term) -> Iterator[Term]:
     """The slots of a region, without furniture, link lists, template text and what stands beside its prose."""
     parts = _parts(region)
-    # Where nothing varies, the pages are copies of one article rather than all template.
-    is_copied = all(map(_is_template, parts))
-    varying = {part.label for part in parts if (is_copied or not _is_template(part)) and not _is_links(part)}
-    extras = [_is_extra(part, recurs, region) for part, recurs in zip(parts, _recurring(parts))]
+    body = (slot for part in parts if tag_of(part.label) not in HEADINGS for slot in _slots(part))
+    usual_variety = _variety(max(body, key=_weight, default=region))
+    varying = {part.label for part in parts if not _is_stock(part, region, usual_variety) and not _is_links(part)}
+    extras = _extras(region)
     has_prose = any(
         _weight(part) and tag_of(part.label) not in HEADINGS and not is_extra for part, is_extra in zip(parts, extras)
     )
@@ -151,17 +238,54 @@ def _content(region: Term) -> Iterator[Term]:
             yield from _slots(part)
         elif part.label in varying and not (is_extra and has_prose):
             yield from _slots(part) if tag in (TEXT, "p", "table") and _is_prose(part) else _content(part)
-    # A title may sit in a header. Outside an article element, it must be seen to vary, or it names the site.
-    titles = (slot for part in members(region.children) if _is_furniture(part) for slot in _titles(part))
-    yield from (slot for slot in titles if tag_of(region.label) == "article" or slot.texts.bit_count() > 1)
+    yield from _marked_headings(region)
 
 
-def _is_extra(part: Term, recurs: bool, region: Term) -> bool:
-    """Whether a part is a list of records or one of them, or a small named box of bare text."""
-    is_box = not _is_prose(part) and "." in part.label and all(inner.label == TEXT for inner in _parts(part))
-    if is_box and sum(_weight(other) for other in _parts(region) if other.label == part.label) < _weight(region) / 3:
-        return True
-    return recurs and _is_record(part) or _lists_records(part)
+def _marked_headings(region: Term) -> Iterator[Term]:
+    """The article's headings among the furniture: a title in a header, or a rare heading about comments."""
+    is_article = tag_of(region.label) == "article"
+    for part in filter(_is_furniture, members(region.children)):
+        if part.label == COMMENTS_HEADING:
+            yield from () if _is_usual(part, region) else _slots(part)
+            continue
+        titles = _titles(part) or (_headings(part)[:1] if "header" in part.label and not _titles(region) else [])
+        # Outside an article element, a title must be seen to vary, or it names the site.
+        yield from (slot for slot in titles if is_article or slot.texts.bit_count() > 1)
+
+
+def _is_stock(part: Term, region: Term, usual_variety: float) -> bool:
+    """Whether a part repeats its texts far more than the article does, whose pages may be copies too."""
+    if part.pages < _TEMPLATE_SIGHTINGS or _variety(part) > _STOCK_VARIETY * usual_variety:
+        return False
+    # Plain prose that few pages have may be that of a much copied article.
+    return "." in part.label or not _is_prose(part) or _is_usual(part, region) and _is_template(part)
+
+
+def _extras(region: Term) -> list[bool]:
+    """Which parts are records or lists of them, small named boxes of bare text, or a fixed closing section."""
+    parts = _parts(region)
+    weights = Counter()
+    for part in parts:
+        weights[part.label] += _weight(part)
+    # In a region without headings, a box at the very start is the title.
+    title = parts[0] if parts and parts[0].count == region.count and not _headings(region) else None
+    closing = [part for part in parts if _has_fixed_heading(part)]
+    closing = closing[0] if len(closing) == 1 and closing[0] is parts[-1] else None
+
+    def is_small_box(part: Term) -> bool:
+        is_box = not _is_prose(part) and "." in part.label and all(inner.label == TEXT for inner in _parts(part))
+        return is_box and part is not title and 3 * weights[part.label] < weights.total()
+
+    return [
+        part is closing or is_small_box(part) or recurs and _is_record(part) or _lists_records(part)
+        for part, recurs in zip(parts, _recurring(parts))
+    ]
+
+
+def _has_fixed_heading(term: Term) -> bool:
+    """Whether an element puts varying texts under one and the same heading, as a section of comments does."""
+    first = next(iter(_parts(term)), term)
+    return first is not term and tag_of(first.label) in HEADINGS and _is_template(first) and not _is_template(term)
 
 
 def _lists_records(term: Term) -> bool:
@@ -175,19 +299,59 @@ def _lists_records(term: Term) -> bool:
     return bool(fields) and all(fields) and not _titles(term)
 
 
+def _headings(term: Term, tags: Container[str] = HEADINGS) -> list[Term]:
+    return [slot for inner in _below(term) if tag_of(inner.label) in tags for slot in _slots(inner)]
+
+
 def _titles(term: Term) -> list[Term]:
-    return [slot for inner in _below(term) if tag_of(inner.label) == "h1" for slot in _slots(inner)]
+    return _headings(term, ["h1"])
 
 
-def _outside_title(path: Path) -> list[Term]:
-    """For a region without a title, the title among the few elements just before it."""
-    if len(path) < 2 or _titles(path[-1]):
-        return []
-    siblings = members(path[-2].children)
+def _neighbours(path: Path) -> tuple[list[Term], list[Term]]:
+    """The elements before a region, the nearest first, and those after it."""
+    siblings = members(path[-2].children) if len(path) > 1 else list(path)
     place = next(place for place, sibling in enumerate(siblings) if sibling is path[-1])
-    for sibling in reversed(siblings[max(place - 3, 0) : place]):
-        may_name_site = _is_furniture(sibling) or _is_template(sibling) and not _is_template(path[-1])
-        if titles := [slot for slot in _titles(sibling) if not may_name_site or slot.texts.bit_count() > 1]:
-            # A title with much other text beside it heads that text instead.
-            return titles if _weight(sibling) <= 2 * sum(map(_weight, titles)) else []
-    return []
+    return siblings[:place][::-1], siblings[place + 1 :]
+
+
+def _outside_title(path: Path, tags: Sequence[str] = ("h1", "h2")) -> tuple[int, list[Term]]:
+    """For a region without a title, the title among the few elements just before it, and how many lie between."""
+    region = path[-1]
+    opening = [tag_of(part.label) for part in _parts(region)[:1] if part.count == region.count]
+    for tag in tags:
+        if _titles(region) or tag in opening:
+            break
+        for between, sibling in enumerate(_neighbours(path)[0][:4]):
+            titles = [slot for slot in _headings(sibling, [tag]) if _may_be_title(slot, sibling, region)]
+            if titles:
+                # A title with much other text beside it heads that text instead.
+                return (between, titles) if _weight(sibling) <= 2 * sum(map(_weight, titles)) else (0, [])
+    return 0, []
+
+
+def _may_be_title(slot: Term, holder: Term, region: Term) -> bool:
+    """A heading that is not seen to vary names the site if it stands in a header or menu, or the articles vary."""
+    if slot.texts.bit_count() > 1:
+        return slot.count == slot.pages or bool(_titles(holder))
+    has_menu = any(_is_links(other) for other in _slots(holder) if other is not slot)
+    return not (_is_furniture(holder) or has_menu or _is_template(slot) and not _is_template(region))
+
+
+def _surroundings(path: Path) -> list[Term]:
+    """For a region whose title stands before it: that title, and the parts of the body on either side."""
+    region, (between, titles), (before, after) = path[-1], _outside_title(path), _neighbours(path)
+    if not titles:
+        return []
+
+    def is_body(part: Term) -> bool:
+        is_plain = all(map(_is_prose, _parts(part))) and not _has_fixed_heading(part) and not _is_links(part)
+        is_own = not _is_furniture(part) and not _is_stock(part, region, _variety(region))
+        return is_plain and is_own and _paragraphs(part) > 0
+
+    def continues(part: Term) -> bool:
+        # Unlike comments, the rest of a body is on every page; unlike an advert, it has several paragraphs.
+        is_always_filled = any(slot.pages >= region.pages for slot in _slots(part))
+        return path[-2].label != ROOT and is_always_filled and _paragraphs(part) > part.count
+
+    bodies = filter(is_body, [*before[:between], *filter(continues, after)])
+    return [*titles, *(slot for part in bodies for slot in _content(part))]

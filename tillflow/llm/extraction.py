@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillflow.llm import wrappers
-from tillflow.llm.articles import article_slots
+from tillflow.llm.articles import Article, find_articles
 from tillflow.llm.batches import decoded, map_rows, utf8
 from tillflow.llm.markup import tokenize
 from tillflow.storage import materialize
@@ -61,19 +61,23 @@ def _summarise(rows: Iterator[tuple]) -> Iterator[tuple]:
     """A literal wrapper for each host and token stream, with the sums over its pages."""
 
     def flush() -> Iterator[tuple]:
-        for (host, tokens), (pages, slots) in seen.items():
+        for (host, tokens), (pages, slots, constants) in seen.items():
             shape = xxh3_64_intdigest(" ".join(tokens).encode()) >> 1
-            yield host, shape % _LANES, shape, wrappers.dumps(wrappers.literal_wrapper(tokens, pages, iter(slots)))
+            wrapper = wrappers.literal_wrapper(tokens, pages, iter(slots), constants)
+            yield host, shape % _LANES, shape, wrappers.dumps(wrapper)
         seen.clear()
 
     seen, held = {}, 0
     for host, html in rows:
-        tokens, blocks, link_chars = tokenize(decoded(html))
-        pages, slots = seen.get((host, tokens), (0, repeat((0, 0, 0))))
-        seen[host, tokens] = pages + 1, [
-            (chars + len(block), linked + in_links, texts | wrappers.text_bit(block))
-            for (chars, linked, texts), block, in_links in zip(slots, blocks, link_chars)
+        tokens, blocks, link_chars, holders = tokenize(decoded(html))
+        digests = list(map(wrappers.text_digest, blocks))
+        placed = set(zip(holders, digests))
+        pages, slots, constants = seen.get((host, tokens), (0, repeat((0, 0, 0)), placed))
+        slots = [
+            (chars + len(block), linked + in_links, texts | 1 << digest % wrappers.TEXT_BITS)
+            for (chars, linked, texts), block, in_links, digest in zip(slots, blocks, link_chars, digests)
         ]
+        seen[host, tokens] = pages + 1, slots, constants & placed
         held += 0 if pages else len(tokens) + 1
         if held >= _TOKENS_IN_MEMORY:
             yield from flush()
@@ -90,20 +94,19 @@ def _fold(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 def _extract(rows: Iterator[tuple]) -> Iterator[tuple]:
     @lru_cache(maxsize=256)
-    def site(stored: str) -> tuple[wrappers.Term, dict[int, int]]:
+    def site(stored: str) -> tuple[wrappers.Term, list[Article]]:
         wrapper = wrappers.loads(stored)
-        kinds = reversed(list(enumerate(article_slots(wrapper))))
-        return wrapper, {id(slot): kind for kind, slots in kinds for slot in slots}
+        return wrapper, find_articles(wrapper)
 
     @lru_cache(maxsize=1024)
-    def chosen(stored: str, tokens: tuple[str, ...]) -> list[int]:
-        wrapper, kind_of = site(stored)
-        slots = wrappers.match_slots(wrapper, wrappers.literal_wrapper(tokens, 1, repeat(())))
-        found = [(kind_of[id(slot)], number) for number, slot in enumerate(slots) if id(slot) in kind_of]
-        best, _ = min(found, default=(0, 0))
-        return [number for kind, number in found if kind == best]
+    def chosen(stored: str, tokens: tuple[str, ...]) -> tuple[list[int], frozenset[int]]:
+        wrapper, articles = site(stored)
+        slots = list(wrappers.match_slots(wrapper, wrappers.literal_wrapper(tokens, 1, repeat(()))))
+        found = ((article.places_among(slots), article.constants) for article in articles)
+        return next((choice for choice in found if choice[0]), ([], frozenset()))
 
     for page_id, url, html, stored in rows:
         page = tokenize(decoded(html))
-        stored = stored or next(_summarise(iter([("", html)])))[3]
-        yield page_id, url, "\n".join(page.blocks[number] for number in chosen(stored, page.tokens))
+        places, constants = chosen(stored or next(_summarise(iter([("", html)])))[3], page.tokens)
+        blocks = (page.blocks[place] for place in places)
+        yield page_id, url, "\n".join(b for b in blocks if not constants or wrappers.text_digest(b) not in constants)

@@ -6,14 +6,16 @@ from html import unescape
 from typing import NamedTuple
 
 TEXT, CLOSE = "#text", "/"
-# Starts the label of an element that its tag or attributes declare to be no part of an article.
-FURNITURE = "!"
+# These start the label of an element that is declared to be no part of an article, or whose name suggests so.
+FURNITURE, SUSPECT = "!", "?"
+COMMENTS_HEADING = "!h2.#comments"
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form header hgroup li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_CONTAINERS = frozenset("article center div form main section td".split())
 _LINE_BREAKS = frozenset(("br", "hr"))
 _VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 _FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
@@ -29,11 +31,17 @@ _IMPLIED_ENDS = {
 }
 # Words in a class, id or role that name something other than an article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs "
     "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer header login masthead "
-    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_COMMENT_WORDS = frozenset("comentarios comment commentaires comments kommentare replies reply responses".split())
+# Names such as "has-sidebar" and "tag-social" say something about an element, but not what it is.
+_MODIFIER = re.compile(r"(?:category|has|no|tag|topic|with|without)[-_]|.*[-_](?:disabled|enabled|free)$", re.IGNORECASE)
+_ANNOUNCES_COMMENTS = re.compile(
+    rf"(?:\d+ |leave a |no |reader )?(?:{'|'.join(sorted(_COMMENT_WORDS))})(?: \(\d+\))?:?", re.IGNORECASE
+)
 _MAX_DEPTH = 48
 
 _MARKUP = re.compile(
@@ -52,15 +60,19 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Page(NamedTuple):
-    """`tokens` are element labels, `CLOSE` and `TEXT`. Each `TEXT` has one of the `blocks`."""
+    """`tokens` are element labels, `CLOSE` and `TEXT`. Each `TEXT` has one of the `blocks`.
+
+    A block's holder is the place among the tokens of the container that it lies in, or -1 for the page itself.
+    """
 
     tokens: tuple[str, ...]
     blocks: list[str]
     link_chars: list[int]
+    holders: list[int]
 
 
 def tag_of(label: str) -> str:
-    return label.lstrip(FURNITURE).partition(".")[0]
+    return label.lstrip(FURNITURE + SUSPECT).partition(".")[0]
 
 
 def tokenize(html: str) -> Page:
@@ -82,27 +94,29 @@ def tokenize(html: str) -> Page:
 
 def _label(tag: str, attributes: str) -> str:
     """The tag, named after its first class or else its id. Serial numbers, which differ by page, are left out."""
-    is_furniture, name = tag in _FURNITURE_BLOCKS or tag in _FURNITURE_INLINE, ""
+    is_furniture, is_suspect, name = tag in _FURNITURE_BLOCKS or tag in _FURNITURE_INLINE, False, ""
     if attributes and _TELLING.search(attributes):
         values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        words = {word.lower() for name in names for word in _NAME_WORD.findall(name)}
+        words = {word.lower() for name in names if not _MODIFIER.match(name) for word in _NAME_WORD.findall(name)}
         is_furniture |= "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-        is_furniture |= tag != "h1" and not words.isdisjoint(_FURNITURE_WORDS)
+        is_furniture |= tag != "h1" and tag in _BLOCKS and not words.isdisjoint(_COMMENT_WORDS)
+        is_suspect = tag != "h1" and not words.isdisjoint(_FURNITURE_WORDS)
         classes = [name for name in values.get("class", "").split() if not _SERIAL_NUMBER.search(name)]
         ids = [name for name in values.get("id", "").split() if not any(map(str.isdigit, name))]
         name = next((f".{name}" for name in classes + ids), "")
         if values.get("role") == "main" or values.get("itemprop") == "articleBody":
             tag = "main"
-    return FURNITURE * is_furniture + tag + name
+    return (FURNITURE if is_furniture else SUSPECT * is_suspect) + tag + name
 
 
 class _Reader:
     """Keeps the open elements, and supplies the end tags that HTML lets authors leave out."""
 
     def __init__(self) -> None:
-        self._tokens, self._blocks, self._link_chars = [], [], []
+        self._tokens, self._blocks, self._link_chars, self._holders = [], [], [], []
         self._open: list[str] = []
+        self._holder_by_depth = [-1]
         self._run: list[str] = []
         self._linked, self._in_link = 0, False
         self._muted_by, self._muted_nesting, self._muted_depth = "", 0, 0
@@ -120,6 +134,7 @@ class _Reader:
             if len(self._open) == _MAX_DEPTH:
                 self._close_to(_MAX_DEPTH - 1)
             self._open.append(tag)
+            self._holder_by_depth.append(len(self._tokens) if tag in _CONTAINERS else self._holder_by_depth[-1])
             self._tokens.append(_label(tag, attributes))
         elif tag in _LINE_BREAKS:
             self._flush()
@@ -127,7 +142,7 @@ class _Reader:
             return
         elif self._muted_nesting:
             self._muted_nesting += tag == self._muted_by
-        elif _label(tag, attributes).startswith(FURNITURE):
+        elif _label(tag, attributes).startswith((FURNITURE, SUSPECT)):
             self._muted_by, self._muted_nesting, self._muted_depth = tag, 1, len(self._open)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -144,7 +159,7 @@ class _Reader:
     def finish(self) -> Page:
         self._flush()
         self._close_to(0)
-        return Page(tuple(self._tokens), self._blocks, self._link_chars)
+        return Page(tuple(self._tokens), self._blocks, self._link_chars, self._holders)
 
     def _end_implied(self, tag: str) -> None:
         if self._open and (self._open[-1] == "p" or self._open[-1] in HEADINGS and (tag == "p" or tag in HEADINGS)):
@@ -161,16 +176,23 @@ class _Reader:
 
     def _close_to(self, depth: int) -> None:
         self._tokens += [CLOSE] * (len(self._open) - depth)
-        del self._open[depth:]
+        del self._open[depth:], self._holder_by_depth[depth + 1 :]
         # An inline element that was never closed ends with its block.
         self._in_link = False
         if depth < self._muted_depth:
             self._muted_nesting = 0
 
+    def _begins_subheading(self) -> bool:
+        tag = self._open[-1] if self._open else ""
+        return tag in HEADINGS and tag != "h1" and self._tokens[-1] not in (TEXT, CLOSE)
+
     def _flush(self) -> None:
         if self._run:
             if block := " ".join("".join(self._run).split()):
+                if self._begins_subheading() and _ANNOUNCES_COMMENTS.fullmatch(block):
+                    self._tokens[-1] = COMMENTS_HEADING
                 self._tokens.append(TEXT)
                 self._blocks.append(block)
+                self._holders.append(self._holder_by_depth[-1])
                 self._link_chars.append(min(self._linked, len(block)))
             self._run, self._linked = [], 0

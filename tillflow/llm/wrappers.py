@@ -8,7 +8,8 @@ Merialdo, "RoadRunner", 2001.
 
 import json
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -30,6 +31,7 @@ class Term(NamedTuple):
 
     The term was seen `count` times on `pages` pages. A slot also sums up its texts: their characters, those
     in links, and a bitmap in which each text sets one bit, to tell how many different ones there were.
+    A container's `constants` are the hashes of the texts that it held on all its pages, in whichever slot.
     """
 
     label: str
@@ -41,31 +43,45 @@ class Term(NamedTuple):
     chars: int = 0
     link_chars: int = 0
     texts: int = 0
+    constants: frozenset[int] = frozenset()
 
 
-def text_bit(text: str) -> int:
-    return 1 << zlib.crc32(text.encode()) % TEXT_BITS
+def text_digest(text: str) -> int:
+    return zlib.crc32(text.encode())
 
 
-def literal_wrapper(tokens: Sequence[str], pages: int, slots: Iterator[Sequence[int]]) -> Term:
-    """The wrapper of `pages` pages with these very tokens, given the three sums of each of their slots."""
-    stack: list[tuple[str, list[Term]]] = [(ROOT, [])]
-    for token in tokens:
+def literal_wrapper(
+    tokens: Sequence[str], pages: int, slots: Iterator[Sequence[int]], constants: Iterable[tuple[int, int]] = ()
+) -> Term:
+    """The wrapper of `pages` pages with these very tokens, given the three sums of each of their slots.
+
+    `constants` are the holder and the digest of each block that all these pages have.
+    """
+    held = defaultdict(list)
+    for holder, digest in constants:
+        held[holder].append(digest)
+
+    def element(place: int, label: str, children: list[Term]) -> Term:
+        return Term(label, tuple(children), pages=pages, count=pages, constants=frozenset(held.get(place, ())))
+
+    stack: list[tuple[int, str, list[Term]]] = [(-1, ROOT, [])]
+    for place, token in enumerate(tokens):
         if token == TEXT:
-            stack[-1][1].append(Term(TEXT, (), False, False, pages, pages, *next(slots)))
+            stack[-1][2].append(Term(TEXT, (), False, False, pages, pages, *next(slots)))
         elif token == CLOSE:
-            label, children = stack.pop()
-            stack[-1][1].append(Term(label, tuple(children), False, False, pages, pages))
+            closed = element(*stack.pop())
+            stack[-1][2].append(closed)
         else:
-            stack.append((token, []))
-    return Term(ROOT, tuple(stack[0][1]), False, False, pages, pages)
+            stack.append((place, token, []))
+    return element(*stack[0])
 
 
 def added(first: Term, second: Term) -> Term:
     """The sum of two literal wrappers of the same tokens."""
-    sums = (ours + theirs for ours, theirs in zip(first[4:-1], second[4:-1]))
+    sums = (ours + theirs for ours, theirs in zip(first[4:-2], second[4:-2]))
     children = tuple(map(added, first.children, second.children))
-    return Term(first.label, children, False, False, *sums, first.texts | second.texts)
+    texts, constants = first.texts | second.texts, first.constants & second.constants
+    return Term(first.label, children, False, False, *sums, texts, constants)
 
 
 def generalise(first: Term, second: Term, same_pages: bool = False) -> Term:
@@ -80,6 +96,7 @@ def generalise(first: Term, second: Term, same_pages: bool = False) -> Term:
         first.chars + second.chars,
         first.link_chars + second.link_chars,
         first.texts | second.texts,
+        first.constants & second.constants,
     )
 
 
@@ -117,12 +134,12 @@ def expression(term: Term) -> str:
 
 
 def dumps(term: Term) -> str:
-    return json.dumps(term, separators=(",", ":"))
+    return json.dumps(term, separators=(",", ":"), default=sorted)
 
 
 def loads(text: str) -> Term:
     def rebuild(fields: list) -> Term:
-        return Term(fields[0], tuple(map(rebuild, fields[1])), *fields[2:])
+        return Term(fields[0], tuple(map(rebuild, fields[1])), *fields[2:-1], frozenset(fields[-1]))
 
     return rebuild(json.loads(text))
 
