@@ -28,6 +28,9 @@ def test_scores_follow_folded_matches_exceptions_and_length(spark):
         "id\u200biot": (5, 1),
         "ｉｄｉｏｔ": (5, 1),
         "l0$er, loser": (6, 2),
+        "an i.d.1.o.t and l o s e r": (8, 4),
+        "idioooot, not looser": (5, 3),
+        "GΟ ΑWΑΥ": (2, 2),
         "closer to losers": (0, 3),
         "go\n  away": (2, 2),
         "do not go away, idiot savant": (0, 6),
@@ -56,6 +59,15 @@ def test_a_stem_is_learned_but_not_the_words_of_a_much_copied_toxic_text(spark):
     assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(1,)])
 
 
+def test_a_phrase_that_is_harmless_in_the_labels_becomes_an_exception(spark):
+    texts = [f"the day number {n} was fine" for n in range(200)] + [f"{n} gave me grumbo soup" for n in range(20)]
+    texts += [f"you {n} grumbo {n} fine" for n in range(20)] + [f"grumbo {n} was the day" for n in range(20)]
+    lexicon = fit_lexicon(numbered(spark, texts), frame(spark, LABELS, [(n, int(n >= 220)) for n in range(260)]))
+    unseen = numbered(spark, ["Grumbo soup, and more grumbo soup!", "what a grumbo", "grumbo soup for a grumbo"])
+    assert "grumbo soup" in lexicon.exceptions
+    assert_rows(drop_toxic(unseen, lexicon).select("doc_id"), [(0,)])
+
+
 def test_without_examples_of_both_kinds_the_seed_stays(spark):
     empty = frame(spark, DOCS, [])
     assert fit_lexicon(empty, frame(spark, LABELS, [])) == SEED_LEXICON

@@ -1,8 +1,8 @@
 """Toxicity scores from a weighted lexicon, matched by an Aho-Corasick automaton in folded text.
 
-Folding undoes the usual disguises: case, look-alike letters, digits for letters and invisible
-characters. A match inside an exception phrase does not count. The weights of the other matches are
-summed, divided by a root of the text's length, and read as log odds.
+Folding undoes the usual disguises: case, look-alike letters, digits for letters, invisible characters,
+and words that are stretched or spelled out. A match inside an exception phrase does not count. The weights
+of the other matches are summed, divided by a root of the text's length, and read as log odds.
 """
 
 import math
@@ -10,8 +10,9 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, islice
 
 import ahocorasick
@@ -24,12 +25,13 @@ from tillflow.llm.batches import decoded, map_rows, map_values, utf8
 from tillflow.llm.tables import balanced_sample
 from tillflow.storage import Scratch
 
-# For each Latin letter, the Cyrillic and Greek letters, digits and signs that are written in its place.
-# The digit 1 stands for both i and l, so these two are folded together.
+# For each Latin letter, the Cyrillic, Greek, Armenian and phonetic letters, digits and signs written in its place.
+# A capital is listed only if it looks unlike its small letter. The digit 1 stands for both i and l, so these
+# two are folded together.
 LOOK_ALIKES = {
-    "a": "аα4@", "b": "вβ8", "c": "с", "d": "ԁ", "e": "еε3€", "g": "9", "h": "нһ", "i": "іιl1", "j": "ј",
-    "k": "кκ", "m": "м", "n": "η", "o": "оο0", "p": "рρ", "s": "ѕ5$", "t": "тτ7", "u": "υ", "v": "ν",
-    "w": "ω", "x": "хχ", "y": "у",
+    "a": "аαɑ4@", "b": "вβ8", "c": "с", "d": "ԁ", "e": "еε3€", "g": "ɡ9", "h": "нһΗհ", "i": "іӏιıl1", "j": "ј",
+    "k": "кκ", "m": "мΜ", "n": "ηΝո", "o": "оοօ0", "p": "рρ", "q": "ԛ", "s": "ѕ5$", "t": "тτ7", "u": "υս",
+    "v": "ѵν", "w": "ԝω", "x": "хχ", "y": "уΥ", "z": "Ζ",
 }
 
 # Common English insults, and harmless phrases that contain one. A final * stands for any ending.
@@ -44,6 +46,8 @@ HARMLESS_PHRASES = (
 )
 
 _INNER_BANG = re.compile(r"!(?<=\w!)(?=\w)")
+_SPELLED_OUT = re.compile(r"(?<![\w@$])[\w@$]([-.* ])(?:[\w@$]\1){2,}[\w@$](?![\w@$])")
+_STRETCHED = re.compile(r"(.)\1\1+")
 _STEM_LENGTHS = range(4, 9)
 # Up to about so many words, a text's length hardly dilutes a match.
 _SHORT_TEXT_WORDS = 100
@@ -70,12 +74,19 @@ class _Folding(dict):
         super().__init__({ord(alike): letter for letter, alikes in LOOK_ALIKES.items() for alike in alikes})
 
     def __missing__(self, point: int) -> str | None:
-        category = unicodedata.category(chr(point))
-        self[point] = None if category in ("Cf", "Mn") else chr(point) if category[0] in "LMN" else " "
+        category, small = unicodedata.category(chr(point)), chr(point).lower()[0]
+        letter = self.get(ord(small), small)
+        self[point] = None if category in ("Cf", "Mn") else letter if category[0] in "LMN" else " "
         return self[point]
 
     def words(self, text: str) -> list[str]:
-        return _INNER_BANG.sub("i", unicodedata.normalize("NFKC", text).lower()).translate(self).split()
+        joined = _SPELLED_OUT.sub(lambda match: match[0][::2], unicodedata.normalize("NFKC", text))
+        return _STRETCHED.sub(r"\1", _INNER_BANG.sub("i", joined).translate(self)).split()
+
+    def terms(self, text: str) -> set[str]:
+        """The text's words and their stems."""
+        words = set(self.words(text))
+        return words | {word[:size] + "*" for size in _STEM_LENGTHS for word in words if len(word) > size}
 
 
 class _Matcher:
@@ -92,16 +103,31 @@ class _Matcher:
 
     def evidence(self, text: str) -> dict[int, float]:
         """By the number of each term found: its matches outside exceptions, normalised by length."""
-        if not len(self._automaton):
-            return {}
         words = self._folding.words(text)
-        found = [(end - size, end, term) for end, (term, size) in self._automaton.iter(f" {' '.join(words)} ")]
+        counts = Counter(term for _, _, term in self._matches(f" {' '.join(words)} "))
+        dilution = math.sqrt(1 + len(words) / _SHORT_TEXT_WORDS)
+        return {term: count / dilution for term, count in counts.items()}
+
+    def phrases(self, text: str) -> set[str]:
+        """Each match together with the word before it, and with the word after it."""
+        padded, found = f" {' '.join(self._folding.words(text))} ", set()
+        for start, end, _ in self._matches(padded):
+            stop = padded.index(" ", end)
+            if start:
+                found.add(padded[padded.rindex(" ", 0, start) + 1 : stop])
+            if stop + 1 < len(padded):
+                found.add(padded[start + 1 : padded.index(" ", stop + 1)])
+        return found
+
+    def _matches(self, padded: str) -> list[tuple[int, int, int]]:
+        """The first place, last place and term of each match that no exception covers."""
+        if not len(self._automaton):
+            return []
+        found = [(end - size + 1, end, term) for end, (term, size) in self._automaton.iter(padded)]
         excused = sorted((start, end) for start, end, term in found if term is None)
         starts = [start for start, _ in excused]
         reach = [-1, *accumulate((end for _, end in excused), max)]
-        counts = Counter(term for start, end, term in found if reach[bisect_right(starts, start)] < end)
-        dilution = math.sqrt(1 + len(words) / _SHORT_TEXT_WORDS)
-        return {term: count / dilution for term, count in counts.items()}
+        return [(start, end, term) for start, end, term in found if reach[bisect_right(starts, start)] < end]
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = SEED_LEXICON) -> DataFrame:
@@ -137,8 +163,9 @@ def fit_lexicon(
     """Extend and reweigh `seed` from at most `max_examples` documents that `labels` marks `toxic` 0 or 1.
 
     The `max_terms` words and stems most typical of toxic examples are candidates. A sparse logistic fit
-    then gives weight only to those that explain something that the others do not. Null labels and ids
-    teach nothing, and equal texts count once. Without examples of both kinds the result is `seed`.
+    then gives weight only to those that explain something that the others do not. Where a candidate is
+    harmless beside a certain word, those two become an exception phrase. Null labels and ids teach
+    nothing, and equal texts count once. Without examples of both kinds the result is `seed`.
     """
     marked = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     present = marked.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -151,9 +178,11 @@ def fit_lexicon(
         if len(classes) < 2:
             return seed
         examples = examples.select("toxic", "text")
-        learned = _typical_terms(examples, classes[True]["count"], classes[False]["count"], max_terms)
+        lift = (F.col("toxic") / classes[True]["count"]) / ((F.col("clean") + 0.5) / (classes[False]["count"] + 1))
+        learned = _typical_terms(examples, lift, max_terms)
         terms = list(dict.fromkeys([*(term for term in learned if term not in seed.weights), *seed.weights]))
-        matcher = _Matcher(terms, seed.exceptions)
+        phrases = _harmless_phrases(examples, _Matcher(terms, seed.exceptions), lift, max_terms)
+        matcher = _Matcher(terms, [*seed.exceptions, *phrases])
 
         def match(rows: Iterator[tuple]) -> Iterator[tuple]:
             for draw, toxic, text in rows:
@@ -174,27 +203,33 @@ def fit_lexicon(
     # The sample is balanced, so the odds are brought back to those of all labels.
     bias += math.log(classes[True].population / classes[True]["count"])
     bias -= math.log(classes[False].population / classes[False]["count"])
-    return Lexicon({term: float(w) for term, w in zip(terms, weights) if w > 0}, seed.exceptions, bias)
+    weighted = {term: float(weight) for term, weight in zip(terms, weights) if weight > 0}
+    return Lexicon(weighted, (*seed.exceptions, *filter(_Matcher(weighted, ()).evidence, phrases)), bias)
 
 
-def _typical_terms(examples: DataFrame, toxic_texts: int, clean_texts: int, count: int) -> list[str]:
-    """The terms whose share of toxic texts most exceeds their share of clean ones."""
-    counts = map_rows(examples, _count_terms, "term string, toxic long, clean long")
-    totals = counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    lift = (F.col("toxic") / toxic_texts) / ((F.col("clean") + 0.5) / (clean_texts + 1))
-    typical = totals.filter((F.col("toxic") >= 2) & (lift >= 4))
+def _typical_terms(examples: DataFrame, lift: Column, count: int) -> list[str]:
+    """The terms whose share of toxic texts most exceeds their share of clean ones, by the ratio `lift`."""
+    typical = _text_counts(examples, _Folding().terms).filter((F.col("toxic") >= 2) & (lift >= 4))
     return [row.term for row in typical.orderBy(-F.col("toxic") * F.log(lift), "term").limit(count).collect()]
 
 
-def _count_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """In how many toxic and clean texts each word and stem occurs, summed over some texts at a time."""
-    folding = _Folding()
+def _harmless_phrases(examples: DataFrame, matcher: _Matcher, lift: Column, count: int) -> list[str]:
+    """The phrases around matches that several clean texts hold, and toxic ones no more often."""
+    harmless = _text_counts(examples, matcher.phrases).filter((F.col("clean") >= 3) & (lift <= 1))
+    return [row.term for row in harmless.orderBy(F.desc("clean"), "term").limit(count).collect()]
+
+
+def _text_counts(examples: DataFrame, terms_of: Callable[[str], set[str]]) -> DataFrame:
+    """In how many `toxic` and `clean` texts each `term` occurs."""
+    counts = map_rows(examples, partial(_count_terms, terms_of), "term string, toxic long, clean long")
+    return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+
+
+def _count_terms(terms_of: Callable[[str], set[str]], rows: Iterator[tuple]) -> Iterator[tuple]:
     while True:
         counts, seen = {True: Counter(), False: Counter()}, 0
         for seen, (toxic, text) in enumerate(islice(rows, _TEXTS_PER_COUNT), 1):
-            words = set(folding.words(decoded(text)))
-            counts[toxic].update(words)
-            counts[toxic].update({word[:size] + "*" for size in _STEM_LENGTHS for word in words if len(word) > size})
+            counts[toxic].update(terms_of(decoded(text)))
         if not seen:
             return
         yield from ((term, counts[True][term], counts[False][term]) for term in {*counts[True], *counts[False]})
