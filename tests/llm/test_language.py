@@ -36,6 +36,12 @@ def test_relatives_share_a_family_and_meet_in_duels(model):
     assert [list(family.duels) for family in model.families] == [[("da", "nb")], [("es", "pt")], []]
 
 
+def test_unlisted_languages_are_grouped_by_their_likeness(spark):
+    rows = [(n, speak(language, n), language) for n, language in enumerate(["da", "nb", "es", "xx"] * 12)]
+    learned = fit_language_model(frame(spark, LABELLED, rows), families={})
+    assert [family.languages for family in learned.families] == [("da", "nb"), ("es",), ("xx",)]
+
+
 def test_close_languages_are_told_apart_in_unseen_texts(model):
     for seed, language in enumerate([*SYLLABLES] * 20, 1000):
         found, score = model.predict(speak(language, seed).upper())
@@ -61,6 +67,13 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     assert_rows(identify_languages(numbered(spark, ["word"]), untrained), [(0, "word", "und", 0.0)])
 
 
+def test_two_words_of_an_unseen_document_mostly_suffice(spark):
+    docs = queries.read_table(spark, data_dir("sf0.01"), "documents")
+    learned = fit_language_model(docs.filter("doc_id % 4 > 0"))
+    pairs = [(" ".join(row.text.split()[:2]), row.lang) for row in docs.filter("doc_id % 4 = 0").collect()]
+    assert sum(learned.predict(text)[0] == language for text, language in pairs) >= 0.95 * len(pairs)
+
+
 def test_held_out_documents_get_their_language(spark):
     folder = data_dir("sf0.01")
     judged = queries.document_languages(spark, folder).join(queries.read_table(spark, folder, "documents"), "doc_id")

@@ -2,10 +2,12 @@
 
 Every decision is a linear support vector machine over hashed character n-grams. Families are told
 apart one against the rest. Within the winning family each pair of languages has a machine of its own,
-which attends only to what separates those two.
+which attends only to what separates those two. Families come from a table where that knows a language,
+and otherwise from how alike the languages' n-grams are.
 """
 
 import math
+import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -20,7 +22,7 @@ from tillflow.llm.tables import balanced_sample, unpacked
 
 UNDETERMINED = "und"
 
-# ISO 639-1 codes of related languages. A language that is not listed is a family of its own.
+# ISO 639-1 codes of related languages.
 FAMILIES = {
     "baltic": ("lt", "lv"),
     "celtic": ("br", "cy", "ga", "gd"),
@@ -39,6 +41,10 @@ _LONGEST_GRAM = 4
 _PIECE = 1 << 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _EPOCHS, _TOLERANCE = 30, 0.1
+# Examples that are clear of the margin are looked at only once in so many epochs.
+_EPOCHS_PER_REVIEW = 6
+_EXCERPT_WORDS = 4
+_EXAMPLES = "doc_id long, lang string, features binary, values binary, excerpt string"
 # A text on the margin of a machine is taken to be on the right side 98 times in 100.
 _LOG_ODDS_PER_MARGIN = 4.0
 
@@ -87,32 +93,35 @@ def fit_language_model(
     families: Mapping[str, Sequence[str]] = FAMILIES,
     max_examples: int = 4000,
     cost: float = 10.0,
+    kinship: float = 0.7,
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of at most `max_examples` documents, shared evenly among languages.
 
-    Rows with a null id or language, or without a letter, teach nothing. `cost` is the machines' penalty
-    for an example inside the margin. A model without examples calls every text undetermined.
+    Each document teaches twice: whole, and by a few of its words, so that short texts are recognised too.
+    A language that `families` does not list joins the family of the language most like it, if their n-gram
+    shares overlap by at least `kinship`. `cost` is the machines' penalty for an example inside the margin.
+
+    Rows with a null id or language, or without a letter, teach nothing. A model without examples calls
+    every text undetermined.
     """
     labelled = docs.select("doc_id", "lang").dropna()
     chosen = balanced_sample(labelled, "doc_id", "lang", max_examples).select("doc_id", "lang")
     texts = docs.select("doc_id", "lang", utf8("text")).join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi")
-    profiles = map_rows(texts, _examples, "doc_id long, lang string, features binary, values binary")
+    profiles = map_rows(texts, _examples, _EXAMPLES)
     # An id may have several rows, so the bound is applied once more.
-    rows = profiles.orderBy(F.xxhash64("doc_id"), "lang", "features", "values").limit(max_examples).collect()
-    labels = [row.lang for row in rows]
-    examples = [_Profile(np.frombuffer(row[2], np.uint16), np.frombuffer(row[3], np.float16)) for row in rows]
+    rows = profiles.orderBy(F.xxhash64("doc_id"), *profiles.columns).limit(max_examples).collect()
+    whole = [(_Profile(np.frombuffer(row[2], np.uint16), np.frombuffer(row[3], np.float16)), row.lang) for row in rows]
+    examples = whole + [(profile, row.lang) for row in rows if (profile := _profile(row.excerpt))]
 
     def machine(positive: Sequence[str], negative: Sequence[str]) -> np.ndarray:
         signs = dict.fromkeys(negative, -1) | dict.fromkeys(positive, 1)
-        return _fit_machine([(x, signs[label]) for x, label in zip(examples, labels) if label in signs], cost)
+        return _fit_machine([(x, signs[label]) for x, label in examples if label in signs], cost)
 
-    known = sorted(set(labels))
-    relatives = {language: members for members in families.values() for language in members}
-    groups = {tuple(other for other in known if other in relatives.get(name, [name])) for name in known}
+    known = sorted({row.lang for row in rows})
     return LanguageModel(
         tuple(
             Family(group, machine(group, known), {(a, b): machine([a], [b]) for a, b in combinations(group, 2)})
-            for group in sorted(groups)
+            for group in _families(whole, families, kinship)
         )
     )
 
@@ -129,9 +138,37 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _examples(rows: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, language, text in rows:
-        if profile := _profile(decoded(text)):
+        if profile := _profile(text := decoded(text)):
             features, values = profile.features.astype(np.uint16), profile.values.astype(np.float16)
-            yield doc_id, language, features.tobytes(), values.tobytes()
+            yield doc_id, language, features.tobytes(), values.tobytes(), _excerpt(text)
+
+
+def _excerpt(text: str) -> str:
+    """A few adjacent words, which the text's own hash picks. In unspaced scripts, a few dozen characters."""
+    words = text.split()
+    start, extra = divmod(zlib.crc32(text.encode()), _EXCERPT_WORDS)
+    start %= len(words)
+    return " ".join(word[:32] for word in words[start : start + 1 + extra])
+
+
+def _families(
+    examples: Sequence[tuple[_Profile, str]], listed: Mapping[str, Sequence[str]], kinship: float
+) -> list[tuple[str, ...]]:
+    """The languages of the examples in groups of relatives. Likeness is the Bhattacharyya coefficient."""
+    shares = {language: np.zeros(_BIAS + 1) for language in sorted({label for _, label in examples})}
+    for (features, values), language in examples:
+        shares[language][features] += values.astype(float) ** 2
+    roots = {language: np.sqrt(sums[:_BIAS] / sums[:_BIAS].sum()) for language, sums in shares.items()}
+
+    relatives = {language: set(members) for members in listed.values() for language in members}
+    groups = {language: relatives.get(language, {language}) & set(roots) for language in roots}
+    for language in (language for language in roots if language not in relatives):
+        others = ((roots[language] @ root, other) for other, root in roots.items() if other != language)
+        likeness, nearest = max(others, default=(0.0, language))
+        if likeness >= kinship:
+            united = groups[language] | groups[nearest]
+            groups.update(dict.fromkeys(united, united))
+    return sorted({tuple(sorted(group)) for group in groups.values()})
 
 
 def _profile(text: str) -> _Profile | None:
@@ -173,9 +210,11 @@ def _fit_machine(examples: Sequence[tuple[_Profile, int]], cost: float) -> np.nd
     """Hinge-loss weights by dual coordinate descent (Hsieh and others, 2008)."""
     weights, duals = np.zeros(_BIAS + 1, np.float32), [0.0] * len(examples)
     random = np.random.default_rng(0)
-    for _ in range(_EPOCHS):
-        largest_step = 0.0
-        for index in random.permutation(len(examples)):
+    close: list[int] = []
+    for epoch in range(_EPOCHS):
+        is_review, largest_step = epoch % _EPOCHS_PER_REVIEW == 0, 0.0
+        visited, close = random.permutation(len(examples) if is_review else close).tolist(), []
+        for index in visited:
             (features, values), sign = examples[index]
             values = values.astype(np.float32)
             shortfall = 1 - sign * _margin(weights, _Profile(features, values))
@@ -184,6 +223,7 @@ def _fit_machine(examples: Sequence[tuple[_Profile, int]], cost: float) -> np.nd
                 duals[index] += step
                 weights[features] += sign * step * values
                 largest_step = max(largest_step, abs(step))
-        if largest_step < _TOLERANCE:
+                close.append(index)
+        if is_review and largest_step < _TOLERANCE:
             break
     return weights
