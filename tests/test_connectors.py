@@ -68,6 +68,17 @@ def test_a_sql_table_takes_each_row_of_a_repeated_batch_once(spark, url, warehou
     assert_rows(table.read(), batch)
 
 
+def test_a_sql_table_without_keys_takes_a_repeated_batch_once_but_keeps_resent_rows(spark, url, warehouse):
+    frame(spark, schemas.ORDER_WIDE, []).write.jdbc(url, "WIDE")
+    batch = frame(spark, schemas.ORDER_WIDE, [{"order_id": 1}] * 2)
+
+    def reopened():
+        return replace(warehouse(), locations={"order_wide": f"{url}#WIDE"}).topic("order_wide")
+
+    assert [reopened().append(batch, segment) for segment in ("first", "first", "second")] == [True, False, True]
+    assert read_jdbc(spark, url, "SELECT * FROM WIDE").count() == 4
+
+
 def test_spaced_text_is_read_past_comments_and_blank_lines(spark, tmp_path):
     (tmp_path / "a.txt").write_text("# header\n#\n\n  S1   2024 2  1.50 \n   \nS2 2024 12 NA\n# late remark\nS3 x\n")
     assert_rows(

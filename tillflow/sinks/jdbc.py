@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from tillflow.operators.rows import conform, join_null_safe
 from tillflow.sources.jdbc import read_jdbc
-from tillflow.storage import Scratch
+from tillflow.sources.topics import BACKFILL
+from tillflow.storage import Folder, Scratch
 
 SCHEME = "jdbc:"
 
@@ -43,13 +44,15 @@ class JdbcTable:
 
     Jobs can append statistics to it, or read a dimension from it, but cannot follow it as a stream.
     Rows whose `keys` the table holds already are skipped, so a repeated job or batch adds nothing.
-    Only the batch's range of the first key is read for that. Without keys, writes are at least once.
+    Only the batch's range of the first key is read for that. A table without keys notes each finished
+    segment in the folder `ledger` and skips it from then on, so only a failure during a write can double rows.
     """
 
     spark: SparkSession
     url: str
     table: str
     schema: StructType
+    ledger: Folder
     keys: Sequence[str] = ()
 
     def read(self) -> DataFrame:
@@ -65,15 +68,24 @@ class JdbcTable:
     def end(self) -> str:
         return ""
 
-    def append(self, rows: DataFrame, segment: str = "") -> bool:
+    def append(self, rows: DataFrame, segment: str = BACKFILL) -> bool:
         rows = rows.select(*self.schema.names)
+        return self._append_new_keys(rows) if self.keys else self._append_new_segment(rows, segment)
+
+    def _append_new_segment(self, rows: DataFrame, segment: str) -> bool:
+        if (self.ledger / segment).exists():
+            return False
+        write_stats(rows, self.url, self.table)
+        self.ledger.write_text(segment, self.table)
+        return True
+
+    def _append_new_keys(self, rows: DataFrame) -> bool:
         with Scratch() as scratch:
-            if self.keys:
-                rows = scratch.table(rows)
-                # The table is read to the end before the first row is written to it.
-                rows = scratch.table(join_null_safe(rows, self._keys_near(rows), self.keys, "anti"))
-                if rows.isEmpty():
-                    return False
+            rows = scratch.table(rows)
+            # The table is read to the end before the first row is written to it.
+            rows = scratch.table(join_null_safe(rows, self._keys_near(rows), self.keys, "anti"))
+            if rows.isEmpty():
+                return False
             write_stats(rows, self.url, self.table)
         return True
 

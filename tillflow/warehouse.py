@@ -168,7 +168,8 @@ class Warehouse:
         if location.startswith(kafka.SCHEME):
             return kafka.KafkaTopic(self.spark, *kafka.split_address(location), schema, settings.max_batch_messages)
         if location.startswith(jdbc.SCHEME):
-            return jdbc.JdbcTable(self.spark, *location.rsplit("#", 1), schema, _KEYS.get(name, ("seq",)))
+            ledger, keys = self.folder("_segments") / name, _KEYS.get(name, ("seq",))
+            return jdbc.JdbcTable(self.spark, *location.rsplit("#", 1), schema, ledger, keys)
         folder = self.folder(name) if name in INPUTS else self.folder(name).create()
         return FileTopic(folder, schema, "json" if name in _JSON_OUTPUTS else "parquet", settings.max_batch_bytes)
 
