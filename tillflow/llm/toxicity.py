@@ -46,7 +46,8 @@ HARMLESS_PHRASES = (
 )
 
 _INNER_BANG = re.compile(r"!(?<=\w!)(?=\w)")
-_SPELLED_OUT = re.compile(r"(?<![\w@$])[\w@$]([-.* ])(?:[\w@$]\1){2,}[\w@$](?![\w@$])")
+# Four or more single letters with one separator. A match starts at the first separator, which is quicker to find.
+_SPELLED_OUT = re.compile(r"([-.* ]){0}\1(?<={0}...)(?<!{0}....)(?:{0}\1)+{0}(?!{0})".format(r"[\w@$]"))
 _STRETCHED = re.compile(r"(.)\1\1+")
 _STEM_LENGTHS = range(4, 9)
 # Up to about so many words, a text's length hardly dilutes a match.
@@ -80,7 +81,7 @@ class _Folding(dict):
         return self[point]
 
     def words(self, text: str) -> list[str]:
-        joined = _SPELLED_OUT.sub(lambda match: match[0][::2], unicodedata.normalize("NFKC", text))
+        joined = _SPELLED_OUT.sub(lambda match: match[0][1::2], unicodedata.normalize("NFKC", text))
         return _STRETCHED.sub(r"\1", _INNER_BANG.sub("i", joined).translate(self)).split()
 
     def terms(self, text: str) -> set[str]:
