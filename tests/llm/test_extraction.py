@@ -3,6 +3,7 @@
 import random
 from functools import reduce
 from itertools import repeat
+from operator import or_
 
 import pytest
 from hypothesis import given, settings
@@ -152,6 +153,25 @@ def test_text_that_articles_share_is_not_taken_for_the_template(spark):
     assert_rows(extract_text(pages).drop("url"), [(n, text) for n, (*_, text) in enumerate(made)])
 
 
+@pytest.mark.parametrize("count", [80, 5000])
+def test_a_named_list_stays_and_a_rotating_advert_goes_on_a_host_of_any_size(spark, count):
+    def page(n):
+        title, body = f"title {n}", [prose(20 * n + k, 40) for k in range(2)]
+        steps = [prose(20 * n + k, 4) for k in range(2, 10 + n % 3)]
+        html = f"<article><h1>{title}</h1><p>{'<p>'.join(body)}<ul class='steps'><li>{'<li>'.join(steps)}</ul>"
+        return f"{html}<p class='zq'>offer {n % (count // 10)}</p></article>", "\n".join([title, *body, *steps])
+
+    made = list(map(page, range(count)))
+    pages = frame(spark, PAGES, [(n, "//large.example", html) for n, (html, _) in enumerate(made)])
+    assert_rows(extract_text(pages).drop("url"), [(n, text) for n, (_, text) in enumerate(made)])
+
+
+@pytest.mark.parametrize("count", [0, 1, 3, 100, 2000, 50_000, 1_000_000])
+def test_different_texts_are_counted_however_many_they_are(count):
+    sketch = reduce(or_, (wrappers.text_sketch(wrappers.text_digest(f"text {n}")) for n in range(count)), 0)
+    assert wrappers.different_texts(sketch) == pytest.approx(count, rel=0.15)
+
+
 def test_odd_pages_have_a_defined_text(spark):
     long, copied = [f"paragraph {n}" for n in range(20_000)], made_page(TELLING[0], 1)
     cases = [

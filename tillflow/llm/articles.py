@@ -5,13 +5,12 @@ on every page weighs next to nothing, whatever its markup. Tags and class names
 adverts and the like settle the rest, which matters most for a site with a single page.
 """
 
-import math
 from collections import Counter
 from collections.abc import Container, Iterator, Sequence
 from typing import NamedTuple
 
 from tillflow.llm.markup import COMMENTS_HEADING, FURNITURE, HEADINGS, SUSPECT, TEXT, tag_of
-from tillflow.llm.wrappers import ROOT, TEXT_BITS, Term, members
+from tillflow.llm.wrappers import ROOT, Term, different_texts, members
 
 _PARAGRAPHS = HEADINGS | frozenset("address blockquote caption figcaption figure hgroup p pre summary".split())
 _LISTS = frozenset("dd details dl dt li ol table tr ul".split())
@@ -178,9 +177,8 @@ def _recurring(parts: list[Term]) -> list[bool]:
 
 
 def _different(slot: Term) -> float:
-    """About how many different texts a slot has seen; at least so many if its bitmap is full."""
-    free = TEXT_BITS - slot.texts.bit_count()
-    return min(TEXT_BITS * math.log(TEXT_BITS / (free or 0.5)), slot.count)
+    """About how many different texts a slot has seen."""
+    return min(different_texts(slot.texts), slot.count)
 
 
 def _variety(term: Term) -> float:
@@ -192,8 +190,7 @@ def _weight(term: Term) -> float:
     """The characters of different texts outside links and furniture."""
     if term.label != TEXT:
         return sum(map(_weight, _parts(term)))
-    variety = 1.0 if term.texts.bit_count() == TEXT_BITS else _variety(term)
-    return 0.0 if _is_links(term) else (term.chars - term.link_chars) * variety
+    return 0.0 if _is_links(term) else (term.chars - term.link_chars) * _variety(term)
 
 
 def _prose_weight(term: Term) -> float:

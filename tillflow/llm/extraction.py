@@ -74,7 +74,7 @@ def _summarise(rows: Iterator[tuple]) -> Iterator[tuple]:
         placed = set(zip(holders, digests))
         pages, slots, constants = seen.get((host, tokens), (0, repeat((0, 0, 0)), placed))
         slots = [
-            (chars + len(block), linked + in_links, texts | 1 << digest % wrappers.TEXT_BITS)
+            (chars + len(block), linked + in_links, texts | wrappers.text_sketch(digest))
             for (chars, linked, texts), block, in_links, digest in zip(slots, blocks, link_chars, digests)
         ]
         seen[host, tokens] = pages + 1, slots, constants & placed

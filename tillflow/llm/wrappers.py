@@ -7,17 +7,22 @@ Merialdo, "RoadRunner", 2001.
 """
 
 import json
-import zlib
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 from tillflow.llm.markup import CLOSE, TEXT, tag_of
 
 ROOT, GROUP = "#root", "#group"
-TEXT_BITS = 256
 
+# A sketch of texts is a row of bitmaps. Each takes half as many texts as the one before, and the last the rest.
+_BITMAP_BITS, _BITMAPS = 256, 48
+# A bitmap with fewer free bits is too full to count by.
+_FEWEST_FREE = 32
 _LONGEST_PERIOD = 6
 # More siblings than this are taken for repetitions unseen, which keeps every alignment small.
 _WIDEST = 64
@@ -30,7 +35,7 @@ class Term(NamedTuple):
     """An element with the sequence inside it, a text slot, or a `GROUP`, which stands for `(a? b? ...)+`.
 
     The term was seen `count` times on `pages` pages. A slot also sums up its texts: their characters, those
-    in links, and a bitmap in which each text sets one bit, to tell how many different ones there were.
+    in links, and a sketch in which each text sets one bit, to tell how many different ones there were.
     A container's `constants` are the hashes of the texts that it held on all its pages, in whichever slot.
     """
 
@@ -47,7 +52,30 @@ class Term(NamedTuple):
 
 
 def text_digest(text: str) -> int:
-    return zlib.crc32(text.encode())
+    return xxh3_64_intdigest(text.encode())
+
+
+def text_sketch(digest: int) -> int:
+    """The sketch of one text. Sketches merge by `|`, in any order."""
+    draw, bit = divmod(digest, _BITMAP_BITS)
+    level = _BITMAPS - 1 - (draw % (1 << _BITMAPS - 1)).bit_length()
+    return 1 << level * _BITMAP_BITS + bit
+
+
+def different_texts(sketch: int) -> float:
+    """How many different texts a sketch has seen, with a standard error of about 5% however many they are.
+
+    The bitmaps after the last crowded one are counted, and scaled by the share of texts that they take
+    (Estan, Varghese and Fisk, "Bitmap Algorithms for Counting Active Flows on High Speed Links", 2003).
+    """
+    counted, scale = 0.0, 1
+    for level, start in enumerate(range(0, sketch.bit_length(), _BITMAP_BITS)):
+        free = _BITMAP_BITS - (sketch >> start & (1 << _BITMAP_BITS) - 1).bit_count()
+        if free < _FEWEST_FREE:
+            counted, scale = 0.0, 2 << level
+        else:
+            counted += _BITMAP_BITS * math.log(_BITMAP_BITS / free)
+    return counted * scale
 
 
 def literal_wrapper(
