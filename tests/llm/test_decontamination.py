@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -15,9 +16,9 @@ def overlaps_by_brute_force(texts, items):
         ours = re.findall(r"[^\W_]+", text.lower())
         for item_id, item in enumerate(items):
             theirs = item.split()
-            length, allowed = min(len(theirs), 13), 2 * (len(theirs) >= 13)
+            length, allowed = min(len(theirs), 13), (len(theirs) >= 7) + (len(theirs) >= 13)
             found = {}
-            for start in range(len(ours) - length + 1 if length >= 7 else 0):
+            for start in range(len(ours) - length + 1):
                 for other in range(len(theirs) - length + 1):
                     if sum(a != b for a, b in zip(ours[start : start + length], theirs[other:])) <= allowed:
                         found.setdefault(start - other, []).append(start)
@@ -40,12 +41,36 @@ def test_overlaps_equal_comparing_every_window(spark, capsys):
     assert_native(found, capsys)
 
 
+def test_short_items_are_found_whole_with_their_share_of_substitutions(spark):
+    items = {length: [f"i{length}w{n}" for n in range(length)] for length in range(1, 14)}
+    copies = [(length, changed) for length in items for n in range(3) for changed in combinations(range(length), n)]
+    texts = [
+        " ".join(["before"] * (doc_id % 2) + ["other" if n in changed else w for n, w in enumerate(items[length])])
+        for doc_id, (length, changed) in enumerate(copies)
+    ]
+    benchmark = frame(spark, ITEMS, [(length, " ".join(item)) for length, item in items.items()])
+    expected = [
+        (doc_id, length, doc_id % 2, doc_id % 2 + length, 0)
+        for doc_id, (length, changed) in enumerate(copies)
+        if len(changed) <= (length >= 7) + (length >= 13)
+    ]
+    assert_rows(find_overlaps(numbered(spark, texts), benchmark).drop("text_hash"), expected)
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         OverlapRule(masks=("111111",))
     assert OverlapRule(13, 3, ("1111", "11011")).lead == 9
 
 
+@pytest.mark.parametrize("rule", [OverlapRule(), OverlapRule(short_masks=()), OverlapRule(13, 3, ("1111", "11011"))])
+def test_a_seed_survives_the_substitutions_at_every_length(rule):
+    for length in range(1, rule.window + 1):
+        seed = "|".join(rule.masks_for(length)).replace("0", ".")
+        for changed in combinations(range(length), rule.allowed(length)):
+            assert re.search(seed, "".join("0" if n in changed else "1" for n in range(length)))
+
+
 def test_every_row_is_judged_by_its_own_text(spark):
     secret, unspaced = prose(1, 20), "天地玄黄宇宙洪荒日月盈昃辰宿"
     items = frame(spark, ITEMS, [(1, secret), (1, secret), (None, secret), (2, None), (3, ""), (4, unspaced)])

@@ -5,6 +5,7 @@ intact. Seeds of documents are joined to those of the benchmark, and the words a
 compared one by one (Ma, Tromp and Li, "PatternHunter", 2002).
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -25,33 +26,51 @@ def _ones(mask: str) -> list[int]:
     return [offset for offset, flag in enumerate(mask) if flag == "1"]
 
 
+def _missed(masks: tuple[str, ...], length: int, substitutions: int) -> tuple[int, ...] | None:
+    """Places of so many substitutions among `length` words that spoil every seed, if there are any."""
+    placements = [
+        {start + offset for offset in _ones(mask)} for mask in masks for start in range(length - len(mask) + 1)
+    ]
+    for changed in combinations(range(length), substitutions):
+        if not any(placement.isdisjoint(changed) for placement in placements):
+            return changed
+    return None
+
+
 @dataclass(frozen=True)
 class OverlapRule:
     """An overlap is `window` aligned words of which at most `substitutions` differ.
 
-    Case and punctuation are ignored. An item with fewer words must occur whole and unchanged, and one
-    that is shorter than every mask matches nothing, as it could occur by chance. The `masks` must catch
-    every placement of the substitutions, so that no overlap is ever missed.
+    Case and punctuation are ignored. An item with fewer words must occur whole, with no larger a share of
+    them substituted: by default one of 7 to 12 words, and none of fewer. The `masks` must catch every
+    placement of the substitutions, so that no overlap is ever missed. The `short_masks` stand in for them
+    where an item is too short for that.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1111011", "111001011")
+    short_masks: tuple[str, ...] = ("111011", "11011")
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + offset for offset in _ones(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"the masks miss an overlap whose words {changed} are substituted")
+        changed = _missed(self.masks, self.window, self.substitutions)
+        if changed is not None:
+            raise ValueError(f"the masks miss an overlap whose words {changed} are substituted")
+
+    def allowed(self, length: int) -> int:
+        """How many words may differ in an overlap of `length` words."""
+        return self.substitutions * length // self.window
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """The first masks that miss no overlap of `length` words, or else a run that each must leave intact."""
+        allowed, choices = self.allowed(length), [self.masks, *((mask,) for mask in self.short_masks)]
+        run = "1" * (length // (allowed + 1))
+        return next((masks for masks in choices if _missed(masks, length, allowed) is None), (run,))
 
     @property
     def lead(self) -> int:
         """How many words before its seed a window can start."""
-        return self.window - min(map(len, self.masks))
+        return max(length - len(mask) for length in range(1, self.window + 1) for mask in self.masks_for(length))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -60,29 +79,33 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     The overlaps run from the document's word `start` to before its word `stop`, counted from 0, and
     begin at the item's word `item_start`. Null and empty texts overlap nothing, and repeated rows are
     reported once. Only seeds that pass a filter of fixed size are shuffled, each with the few words
-    around it, so no document is.
+    around it, so no document is. An item of a few common words overlaps every document that has them in a row.
     """
-    items = _seeds(benchmark.select("item_id", "text").distinct(), rule, F.col("item_id"))
+    items = _words(benchmark.select("item_id", "text").distinct(), F.col("item_id"))
+    items = items.withColumn("length", F.when(F.size("words") > 0, F.least(F.size("words"), F.lit(rule.window))))
+    masks = _needed_masks(items, rule)
     wanted = materialize(
-        items.select(
+        _seeds(items, {mask: F.col("length").isin(lengths) for mask, lengths in masks.items()}).select(
             "seed",
             "item_id",
             F.col("position").alias("item_position"),
-            F.least(F.size("words"), F.lit(rule.window)).alias("length"),
+            "length",
             _context(rule).alias("item_context"),
         )
     )
-    seeds = probably_among(_seeds(docs, rule, F.col("doc_id"), text_hash()), "seed", wanted)
+    seeds = _seeds(_words(docs, F.col("doc_id"), text_hash()), dict.fromkeys(masks, F.lit(True)))
+    seeds = probably_among(seeds, "seed", wanted)
     hits = seeds.select(*_ROW, "seed", "position", _context(rule).alias("context")).join(wanted, "seed")
 
     # Beyond the end of either text a comparison is null, and so is the sum of any window that holds it.
     differs = F.zip_with("context", "item_context", lambda word, other: (word != other).cast("int"))
     start, length, shift = F.col("start"), F.col("length"), F.col("shift")
     changed = F.aggregate(F.slice("differs", shift + rule.lead + 1, length), F.lit(0), lambda n, flag: n + flag)
+    allowed = F.lit([rule.allowed(words) for words in range(rule.window + 1)])[length]
     windows = (
         hits.withColumn("differs", differs)
         .withColumn("shift", F.explode(F.sequence(F.lit(-rule.lead), F.lit(0))))
-        .filter(changed <= F.when(length == rule.window, rule.substitutions).otherwise(0))
+        .filter(changed <= allowed)
         .withColumn("start", F.col("position") + shift)
     )
     return (
@@ -119,16 +142,29 @@ def _word_at(offset: int) -> Column:
     return F.get("words", F.col("position") + offset)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, *identity: Column) -> DataFrame:
-    """A row with the `seed` of each mask at each `position` of a text's `words` where it fits."""
+def _words(texts: DataFrame, *identity: Column) -> DataFrame:
+    return texts.select(*identity, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
+
+
+def _needed_masks(items: DataFrame, rule: OverlapRule) -> dict[str, list[int]]:
+    """The lengths that each mask serves. A mask costs a seed per word of the corpus, so unused ones are left out."""
+    found = items.agg(F.collect_set("length")).first()[0]
+    masks: dict[str, list[int]] = {}
+    for length in sorted({rule.window, *found}, reverse=True):
+        for mask in rule.masks_for(length):
+            masks.setdefault(mask, []).append(length)
+    return masks
+
+
+def _seeds(texts: DataFrame, masks: Mapping[str, Column]) -> DataFrame:
+    """A row with the `seed` of each mask that applies to a text, at each `position` of its `words` where it fits."""
     seeds = (
-        F.when(_word_at(len(mask) - 1).isNotNull(), F.xxhash64(F.lit(number), *map(_word_at, _ones(mask))))
-        for number, mask in enumerate(rule.masks)
+        F.when(applies & _word_at(len(mask) - 1).isNotNull(), F.xxhash64(F.lit(number), *map(_word_at, _ones(mask))))
+        for number, (mask, applies) in enumerate(masks.items())
     )
     # An outer generator keeps the optimizer from splitting each text again only to see whether it has words.
     return (
-        texts.select(*identity, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
-        .select("*", F.posexplode_outer("words").alias("position", "word"))
+        texts.select("*", F.posexplode_outer("words").alias("position", "word"))
         .withColumn("seed", F.explode(F.array(*seeds)))
         .filter(F.col("seed").isNotNull())
     )
