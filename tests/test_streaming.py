@@ -144,6 +144,19 @@ def test_product_windows_add_up_inputs_that_come_one_at_a_time(warehouse):
     )
 
 
+def test_a_window_of_many_products_waits_in_a_few_pieces_of_state(warehouse):
+    house, job = warehouse(), sales.product_stats
+    clicks = [click(seq, 3, seq % 200) for seq in range(400)]
+    refunds = [fact(seq, 2, kind="refund", sku_id=7, order_id=seq % 3) for seq in range(60)]
+    assert step(house, job, page_log=clicks, product_actions=refunds[:30]) == 8
+    job(house).consumer.advance(epoch_ms(30))
+    assert step(house, job, product_actions=refunds[30:]) == 0
+    assert_rows(
+        house.read("product_stats").select("sku_id", "click_ct", "refund_order_ct"),
+        [(sku, 2, 3 if sku == 7 else 0) for sku in range(200)],
+    )
+
+
 def test_an_alert_is_raised_only_once_the_deadline_has_passed(warehouse):
     house, job = warehouse(), sales.unpaid_order_alerts
     orders = [fact(1, 0, order_status="1001"), fact(2, 0, order_status="1001"), fact(3, 900, order_status="1002")]
