@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, click, data_dir, deliver, fact, page
 from tillflow.models.forecast import forecast_orders
+from tillflow.models.recommendations import Recommender
 from tillflow.plans import learning
 from tillflow.queries import learning as queries
 from tillflow.queries.shared import open_warehouse
+from tillflow.storage import materialize
 
 DAY = 86_400
 
@@ -74,6 +76,13 @@ def test_only_new_products_from_the_history_are_recommended(spark, tmp_path):
     assert_rows(found.drop("score"), [(2, 1, 30), (2, 2, 20), (4, 1, 10), (4, 2, 20)])
 
 
+def test_no_task_makes_the_candidates_of_most_users(spark):
+    touches = materialize(spark.range(3000).selectExpr("id AS user_id", "id % 20 AS sku_id", "id AS ts"))
+    candidates = Recommender(touches)._popular_candidates()
+    sizes = [size for _, size in candidates.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 33_000 and max(sizes) < 16_500
+
+
 def test_segments_are_tighter_than_bands_of_spending(house):
     learning.buyer_segments(house)
     buyers = house.read("buyer_segments").toPandas().sort_values(["order_amount", "user_id"], ignore_index=True)

@@ -26,6 +26,8 @@ _MIN_LINK_USERS, _MIN_LINK_SHARE = 2, 0.01
 _LINK_DOUBT = 20
 # Nearly every user asks for the first places of the popular list, so each of these is offered in many lanes.
 _HOT_PLACES, _LANES = 128, 64
+# A user is a few bytes but has many candidates, so users are dealt out by a bound on those, not by their size.
+_CANDIDATES_PER_TASK = 2_000_000
 
 
 def first_touches(pages: DataFrame, actions: Sequence[DataFrame], zone: str) -> DataFrame:
@@ -45,7 +47,8 @@ class Recommender:
         counts = touches.groupBy("sku_id").agg((-F.count("*")).alias("minus_users"))
         shelf = materialize(counts.withColumn("shop", F.lit(0)))
         placed = with_running(shelf, ["shop"], ["minus_users", "sku_id"], place=sum_so_far(F.lit(1)))
-        share = -F.col("minus_users") / max(touches.count(), 1)
+        self._touch_count = touches.count()
+        share = -F.col("minus_users") / max(self._touch_count, 1)
         self._popular = materialize(placed.select("sku_id", "place", share.alias("popularity")))
 
     def recommend(self) -> DataFrame:
@@ -82,7 +85,9 @@ class Recommender:
     def _popular_candidates(self) -> DataFrame:
         """For each user, enough popular products that `places` are left without their own."""
         places = F.sequence(F.lit(1).cast("bigint"), F.col("touch_ct") + self._places)
-        wanted = self._users.select("user_id", F.explode(places).alias("place"))
+        cores = self._users.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, self._touch_count * (1 + self._places) // _CANDIDATES_PER_TASK + 1)
+        wanted = self._users.repartition(tasks, "user_id").select("user_id", F.explode(places).alias("place"))
         lanes = F.when(F.col("place") <= _HOT_PLACES, _LANES).otherwise(1)
         offered = self._popular.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         asking = wanted.withColumn("lane", F.pmod(F.hash("user_id"), lanes))
