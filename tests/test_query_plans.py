@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from tests.support import data_dir
+from tests.support import assert_rows, data_dir, frame
 from tillflow.operators import orders, visitor_stats
 from tillflow.operators.keyword_stats import search_keywords
 from tillflow.operators.logs import parse_log, split_log
 from tillflow.operators.rows import detached
+from tillflow.operators.segmentation import segment
 from tillflow.plans import sales
 from tillflow.queries.shared import open_warehouse
 from tillflow.registry import named_queries
@@ -76,3 +77,13 @@ def test_filters_reach_the_scan(house, plan_of):
 def test_a_filtered_log_is_parsed_once(house, plan_of):
     _, pages = split_log(parse_log(house.read("app_log")))
     assert plan_of(pages.select("mid", "ts", "page_id")).count("from_json(") == 1
+
+
+def test_a_long_text_is_not_shuffled_once_for_each_of_its_places(spark, plan_of):
+    # The text is made up for the test.
+    texts, vocabulary = frame(spark, "text string", [("山水" * 1000,)]), frame(spark, "word string", zip(["山水", "水山"]))
+    words = segment(texts, "text", vocabulary)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(words, [("山水",)] * 1000)
+    units = re.findall(r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=[\d.]+ (\w+)", plan_of(words))
+    assert units and set(units) <= {"B", "KiB"}

@@ -42,25 +42,33 @@ def segment(rows: DataFrame, column: str, vocabulary: DataFrame) -> DataFrame:
 
 
 def _words_of_runs(runs: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The `words` of each `run` that holds a known word."""
-    run, start = F.col("run"), F.col("start")
+    """The `words` of each `run` that holds a known word.
+
+    A place in a run carries just the run's digest and as much text as the longest word has. With the
+    run itself at each of its places, memory would go with the square of its length.
+    """
+    run, start, ahead = F.col("run"), F.col("start"), F.col("ahead")
     lengths = vocabulary.select(
         F.substring("word", 1, _PREFIX_LENGTH).alias("prefix"), F.length("word").alias("length")
     ).distinct()
-    matches = (
-        runs.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(run))))
-        .withColumn("prefix", F.substring(run, start, _PREFIX_LENGTH))
+    longest = vocabulary.select(F.max(F.length("word"))).scalar()
+    keyed = runs.withColumn("digest", F.unhex(F.sha2(run, 256)))
+    # In this order the longest word of a place comes first, and leaves no room for the others.
+    span = F.struct(start, (-F.length("word")).alias("minus_length"))
+    spans = (
+        keyed.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(run))))
+        .select("digest", start, F.substring(run, start, longest).alias("ahead"))
+        .withColumn("prefix", F.substring(ahead, 1, _PREFIX_LENGTH))
         .join(detached(lengths), "prefix")
-        .withColumn("word", F.substring(run, start, F.col("length")))
+        .withColumn("word", F.substring(ahead, 1, F.col("length")))
         .join(detached(vocabulary), "word", "semi")
-        .groupBy(run, start)
-        .agg(F.max(start + F.length("word")).alias("end"))
-        .groupBy(run)
-        .agg(F.sort_array(F.collect_list(F.struct(start, "end"))).alias("matches"))
+        .groupBy("digest")
+        .agg(F.sort_array(F.collect_list(span)).alias("matches"))
     )
+    matches = keyed.join(spans, "digest")
 
     def take_if_free(cuts: Column, match: Column) -> Column:
-        taken = F.concat(cuts, F.array(match["start"], match["end"]))
+        taken = F.concat(cuts, F.array(match["start"], match["start"] - match["minus_length"]))
         return F.when(match["start"] >= F.element_at(cuts, -1), taken).otherwise(cuts)
 
     inner_cuts = F.aggregate("matches", F.array(F.lit(1)), take_if_free)
