@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_rows, bag, checks_in_background, database, deliver, fact, page
 from tillflow.queries.shared import open_warehouse, sql_statement
 from tillflow.registry import named_queries
+from tillflow.storage import Folder
 from tillflow.streaming import replay, sales
 from tillflow.streaming.job import StreamJob
 
@@ -211,3 +212,27 @@ def test_batches_are_spans_of_arrival_and_a_single_table_keeps_its_order(warehou
 
     assert batches("page_log") == [[1, 2], [1, 2, 3, 4], [1, 2, 3, 4, 5]]
     assert batches("page_log", "order_info") == [[1, 2, 4], [1, 2, 3, 4], [1, 2, 3, 4], [1, 2, 3, 4, 5]]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "payment_wide_stream",
+    ],
+)
+def test_a_hundred_times_the_input_gets_ten_times_the_partitions_of_state(warehouse, monkeypatch, name):
+    house, chosen = warehouse(), []
+
+    class NotedJob(RestartedJob):
+        def step(self, number, is_last):
+            chosen.append(self.job.consumer.house.settings.state_partitions)
+
+    def partitions(table_bytes):
+        monkeypatch.setattr(Folder, "size", lambda folder: table_bytes)
+        QUERIES[name](house.spark, house.input_dir)
+        return chosen[-1]
+
+    monkeypatch.setattr(replay, "_PacedJob", NotedJob)
+    monkeypatch.setattr(replay, "state_partitions", lambda house: 100_000)
+    few, many = partitions(1 << 27), partitions(100 << 27)
+    assert 10 * few <= many < 10 * (few + 1)

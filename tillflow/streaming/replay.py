@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, closing
 from dataclasses import replace
 from functools import partial
+from math import isqrt
 from threading import Event, Semaphore
 
 from pyspark.sql import DataFrame
@@ -156,9 +157,15 @@ def run_in_any_order(house: Warehouse, inputs: Sequence[str], *builders: JobBuil
 
 
 def _useful_partitions(house: Warehouse, inputs: Sequence[str], batches: int) -> int:
-    batch_bytes = sum(house.folder(name).size() for name in inputs) // batches
-    useful = min(state_partitions(house), max(batch_bytes // _MIN_BYTES_PER_PARTITION, _MIN_PARTITIONS))
-    return house.settings.state_partitions or useful
+    """Partitions of state for a backfill: up to one per core, and beyond that by the square root of a batch's size.
+
+    Every task of a stateful step reports a metric for each partition of its stores, so what the
+    application receives per batch goes with the square of their number.
+    """
+    shares = sum(house.folder(name).size() for name in inputs) // batches // _MIN_BYTES_PER_PARTITION
+    cores = house.spark.sparkContext.defaultParallelism
+    useful = max(min(shares, cores), isqrt(shares), _MIN_PARTITIONS)
+    return house.settings.state_partitions or min(state_partitions(house), useful)
 
 
 def _with_arrival(rows: DataFrame) -> DataFrame:
