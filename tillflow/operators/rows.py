@@ -29,16 +29,20 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly to all cores, ahead of costly work, if they come from too few files.
 
-    A table with a file per core is left as it is. So is a stream, whose batches `spread_batch` judges.
+    A table with a file per core is left as it is. So is a stream, whose batches `spread_batch` deals out.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if not rows.isStreaming and 0 < file_count(rows) < cores else rows
 
 
 def spread_batch(batch: DataFrame) -> DataFrame:
-    """Deal a micro-batch out to all cores, unless its partitions keep half of them busy already."""
-    cores = batch.sparkSession.sparkContext.defaultParallelism
-    return batch.repartition(cores) if 2 * batch.rdd.getNumPartitions() < cores else batch
+    """Deal a micro-batch out by `seq` to even partitions, whose size adaptive execution bounds.
+
+    The source's own partitions are no guide: one row group of a file can hold a whole batch while the
+    file's other splits are empty.
+    """
+    # If the key stayed, Spark would run the branches of a later union in one task, which reads its rows for each.
+    return batch.withColumn("_draw", F.xxhash64("seq")).hint("rebalance", "_draw").drop("_draw")
 
 
 def grid_side(spark: SparkSession) -> int:
