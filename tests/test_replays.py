@@ -221,6 +221,7 @@ def test_batches_are_spans_of_arrival_and_a_single_table_keeps_its_order(warehou
         "order_wide_stream",
         "visitor_stats_stream",
         "unpaid_order_alerts_stream",
+        "consecutive_matches_stream",
     ],
 )
 def test_a_hundred_times_the_input_gets_ten_times_the_partitions_of_state(warehouse, monkeypatch, name):
