@@ -218,6 +218,7 @@ def test_batches_are_spans_of_arrival_and_a_single_table_keeps_its_order(warehou
     "name",
     [
         "payment_wide_stream",
+        "province_stats_stream",
         "order_wide_stream",
         "visitor_stats_stream",
         "unpaid_order_alerts_stream",
